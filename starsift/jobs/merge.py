@@ -13,9 +13,9 @@ from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import write_table
 
 
-def clean_like_history(arrivals: DataFrame, cleaned: KeyedTable) -> DataFrame:
-    """Clean ``arrivals`` with the length cap that the stored history was cleaned with."""
-    return clean_with_cap(arrivals, applied_cap(cleaned.read(version=0)))
+def history_cap(cleaned: KeyedTable) -> float | None:
+    """The length cap that the stored history was cleaned with, before any merge."""
+    return applied_cap(cleaned.read(version=0))
 
 
 def merge_arrivals(cleaned: KeyedTable, arrivals: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def merge_arrivals(cleaned: KeyedTable, arrivals: DataFrame) -> DataFrame:
     Only the arrivals are cleaned and written. A merged row names its ``arrival_id``. Batches
     must be merged in the order in which they arrived; merging one again changes nothing.
     """
-    latest = latest_versions(clean_like_history(arrivals, cleaned))
+    latest = latest_versions(clean_with_cap(arrivals, history_cap(cleaned)))
     cleaned.upsert(latest.drop("arrived_at", "delivery_count"))
     return cleaned.read()
 
@@ -38,11 +38,7 @@ def refresh_monthly_tables(root: OutputRoot) -> DataFrame:
     They take the version number of the reviews that they reflect, and the monthly figures
     are committed last. So a refresh that was stopped is simply computed again.
     """
-    reviews = root.cleaned()
-    monthly, features = (
-        KeyedTable(root.spark, root.table_path(name), MONTH_KEY)
-        for name in (MONTHLY_STATS, FORECAST_FEATURES)
-    )
+    reviews, monthly, features = _tables(root)
     origin = {"history": root.files.stamp(f"{reviews.path}/{SUCCESS_MARKER}")}
     if root.report(MONTHLY_STATS) != origin:
         _store_history(reviews, monthly, features)
@@ -57,6 +53,17 @@ def refresh_monthly_tables(root: OutputRoot) -> DataFrame:
     return features.read().withColumn("row_status", status).drop("changed_in")
 
 
+def compact_tables(root: OutputRoot, after_merges: int) -> None:
+    """Rewrite each of the three tables whose readers have that many merges to apply."""
+    for table in _tables(root):
+        table.compact(after_merges)
+
+
+def _tables(root: OutputRoot) -> list[KeyedTable]:
+    paths = [root.table_path(MONTHLY_STATS), root.table_path(FORECAST_FEATURES)]
+    return [root.cleaned(), *[KeyedTable(root.spark, path, MONTH_KEY) for path in paths]]
+
+
 def _store_history(reviews: KeyedTable, monthly: KeyedTable, features: KeyedTable) -> None:
     stored = write_table(monthly_stats(reviews.read(version=0)), monthly.path)
     marks = {"row_status": F.lit("new"), "changed_in": F.lit(0)}

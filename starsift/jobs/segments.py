@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starsift.functions.draws import DEFAULT_SEED
-from starsift.jobs.merge import clean_like_history
+from starsift.jobs.merge import history_cap
 from starsift.jobs.outputs import SCALED_USER_SEGMENTS, USER_SEGMENTS, JobResult, OutputRoot
 from starsift.models.segments import (
     SEGMENT_COUNTS,
@@ -13,6 +13,7 @@ from starsift.models.segments import (
     fit_segments,
     search_segment_counts,
 )
+from starsift.operators.cleaning import clean_with_cap
 from starsift.operators.joins import join_null_safe
 from starsift.operators.users import (
     SCALED_USER_FEATURES,
@@ -58,7 +59,7 @@ def assign_active_users(root: OutputRoot, arrivals: DataFrame) -> DataFrame:
     Their profiles cover both their stored reviews and the arrivals. Nothing is refitted.
     """
     cleaned = root.cleaned()
-    active = active_user_profiles(cleaned.read(), clean_like_history(arrivals, cleaned))
+    active = active_user_profiles(cleaned.read(), clean_with_cap(arrivals, history_cap(cleaned)))
     stored = root.table(USER_SEGMENTS).withColumnRenamed("segment", "previous_segment")
     users = join_null_safe(active, stored, USER_KEY, "left")
     return assign_segments(root.model(USER_SEGMENTS), users)

@@ -25,6 +25,10 @@ SEGMENT_COUNTS = (3, 5, 8)
 MAX_ITERATIONS = 20
 USERS_PER_PARTITION = 1_000_000
 
+# One extremely active user draws a whole seeding step to itself, so MLlib's default of two
+# steps can end with fewer than k centres. Five is what Bahmani et al. (2012) recommend.
+SEEDING_STEPS = 5
+
 
 def fit_segments(
     users: DataFrame, k: int, features: Sequence[str] = USER_FEATURES, seed: int = DEFAULT_SEED
@@ -33,10 +37,16 @@ def fit_segments(
     user_count = users.count()
     if user_count == 0:
         return untrained_model(segment="int")
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="segment"),
-    ]
+    kmeans = KMeans(
+        k=k,
+        maxIter=MAX_ITERATIONS,
+        initSteps=SEEDING_STEPS,
+        seed=seed,
+        predictionCol="segment",
+        # The block solver fails when there are fewer distinct users than segments.
+        solver="row",
+    )
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), kmeans]
     with training_table(users, USER_KEY, user_count, USERS_PER_PARTITION) as rows:
         return Pipeline(stages=stages).fit(rows)
 
