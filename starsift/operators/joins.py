@@ -11,6 +11,9 @@ from starsift.runtime import small_frame
 SALT = "_salt"
 SLICES = "_slices"
 
+# Slices are hashed to partitions, so they must be small for chance collisions to even out.
+SLICES_PER_PARTITION = 8
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,8 +39,8 @@ class SaltedKey:
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str, row_count: int, partitions: int) -> "SaltedKey":
-        """Find the values that fill over half a partition: fewer than two per partition."""
-        slice_rows = max(row_count / (2 * partitions), 1)
+        """Find the values larger than a slice. There cannot be more of them than slices."""
+        slice_rows = max(row_count / (SLICES_PER_PARTITION * partitions), 1)
         sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias(SLICES))
         hot = [row.asDict() for row in sizes.where(F.col(SLICES) > 1).collect()]
         schema = f"{key} string, {SLICES} int"

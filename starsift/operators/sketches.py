@@ -124,9 +124,10 @@ def approx_frequent_terms(
     most_possible = F.lit(math.ceil(1 / (min_share - count_error)))
     words = documents.select(F.explode(tokens("text", rules.separator)).alias("term"))
     terms = words.where(~F.col("term").isin(*rules.excluded()))
+    # A constant group, because a global merge of no sketches fails instead of giving no row.
     merged = _sketch(
-        terms,
-        [],
+        terms.withColumn("everything", F.lit(True)),
+        ["everything"],
         {"sketch": F.call_function("approx_top_k_accumulate", F.col("term"), tracked)},
         lambda name: F.call_function("approx_top_k_combine", F.col(name), tracked),
     )
