@@ -18,7 +18,6 @@ from starsift.operators.terms import VOCABULARY_SIZE, TermRules
 from starsift.plans.catalog import named_queries
 from starsift.schema import ARRIVAL_SCHEMA
 from starsift.sources.dataset import read_stop_words
-from starsift.sources.json_lines import read_review_files
 from starsift.sources.landing import land_lines, list_landed, read_lines
 from starsift.sources.tables import write_table
 from starsift.streaming.feeds import FILES_PER_BATCH
@@ -131,15 +130,13 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("explore", "inputs", "root")
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarise raw files: moments, reviews per year and reviews per stars."""
-    raw = read_review_files(spark, args.inputs).drop("file_name")
-    _show_all(explore.explore_reviews(raw, OutputRoot(spark, args.root)))
+    _show_all(explore.explore_files(args.inputs, OutputRoot(spark, args.root)))
 
 
 @command("profile", "inputs", "root")
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile raw files: missing values, quartiles and a histogram of word counts."""
-    raw = read_review_files(spark, args.inputs).drop("file_name")
-    _show_all(explore.profile_reviews(raw, OutputRoot(spark, args.root)))
+    _show_all(explore.profile_files(args.inputs, OutputRoot(spark, args.root)))
 
 
 @command("ratings", "root", "--stop-words", "--fraction", "--vocabulary-sizes", "--tree-counts", "--seed")

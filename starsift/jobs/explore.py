@@ -3,6 +3,7 @@
 Each has an outline, stored as JSON, and a few small tables that are ready to be charted.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,45 +14,58 @@ from starsift.operators import profiling
 from starsift.operators.rows import preview
 from starsift.runtime import cached, concurrently
 from starsift.schema import NUMERIC_COLUMNS
+from starsift.sources.json_lines import read_review_files
 from starsift.sources.tables import write_table
 
 PREVIEW_ROWS = 5
 
 
 def explore_reviews(raw: DataFrame, root: OutputRoot) -> dict[str, DataFrame]:
-    """Report schema and previews; store ``summary``, ``years`` and ``stars``, the last two sorted.
-
-    The tables share one cached scan, because raw input is often JSON and costly to parse.
-    """
-    with cached(raw.select("date", *NUMERIC_COLUMNS)) as figures:
-        tables = {
-            "summary": profiling.describe_numeric(figures, NUMERIC_COLUMNS),
-            "years": profiling.reviews_per_year(figures),
-            "stars": profiling.star_distribution(figures),
-        }
-        stored = _store(tables, root, EXPLORATION)
+    """Record schema and previews; return ``summary`` and the sorted ``years`` and ``stars``."""
     lengths = profiling.text_lengths(raw).select("stars", "char_count")
     root.record(EXPLORATION, {**_outline(raw), "length_preview": _first_rows(lengths)})
-    return {**stored, "years": stored["years"].sort("year"), "stars": stored["stars"].sort("stars")}
+    return _exploration_tables(raw)
 
 
 def profile_reviews(raw: DataFrame, root: OutputRoot) -> dict[str, DataFrame]:
-    """Report schema, size and a preview; store ``columns``, ``summary``, ``stars`` and ``words``."""
-    tables = {
+    """Record size, schema and a preview; return ``columns``, ``summary``, ``stars``, ``words``."""
+    root.record(PROFILE, {"row_count": raw.count(), **_outline(raw)})
+    return {
         "columns": profiling.column_profile(raw),
         "summary": profiling.describe_quartiles(raw),
         "stars": profiling.star_distribution(raw).where(F.isnotnull("stars")),
         "words": profiling.histogram(profiling.text_lengths(raw), "word_count"),
     }
-    stored = _store(tables, root, PROFILE)
-    root.record(PROFILE, {"row_count": stored["columns"].first().row_count, **_outline(raw)})
-    return stored
+
+
+def explore_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
+    """:func:`explore_reviews` for JSON Lines files. The tables share one parse and are stored."""
+    raw = read_review_files(root.spark, inputs).drop("file_name")
+    explore_reviews(raw, root)
+    with cached(raw.select("date", *NUMERIC_COLUMNS)) as figures:
+        return _store(_exploration_tables(figures), root, EXPLORATION)
+
+
+def profile_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
+    """:func:`profile_reviews` for JSON Lines files. The tables share one parse and are stored."""
+    with cached(read_review_files(root.spark, inputs).drop("file_name")) as raw:
+        return _store(profile_reviews(raw, root), root, PROFILE)
+
+
+def _exploration_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "summary": profiling.describe_numeric(raw, NUMERIC_COLUMNS),
+        "years": profiling.reviews_per_year(raw),
+        "stars": profiling.star_distribution(raw),
+    }
 
 
 def _store(tables: dict[str, DataFrame], root: OutputRoot, report: str) -> dict[str, DataFrame]:
+    """Write the tables side by side, and return them as stored, sorted by their first column."""
     folder = root.table_path(report)
     writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
-    return dict(zip(tables, concurrently(root.spark, writes)))
+    stored = concurrently(root.spark, writes)
+    return {name: table.orderBy(table.columns[0]) for name, table in zip(tables, stored)}
 
 
 def _outline(raw: DataFrame) -> dict:

@@ -7,7 +7,7 @@ from starsift.jobs.outputs import FORECAST_FEATURES, MONTHLY_STATS, OutputRoot
 from starsift.operators.changes import changed_rows, latest_versions, revise_features, revise_months
 from starsift.operators.cleaning import applied_cap, clean_with_cap
 from starsift.operators.monthly import MONTH_KEY, forecast_features, monthly_stats
-from starsift.runtime import cached
+from starsift.runtime import cut_lineage
 from starsift.sources.files import SUCCESS_MARKER
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import write_table
@@ -74,9 +74,8 @@ def _apply_merges(
     reviews: KeyedTable, monthly: KeyedTable, features: KeyedTable, version: int
 ) -> None:
     removed, added = reviews.difference(monthly.version(), version)
-    is_gone = F.col("row_status") == "deleted"
-    with cached(revise_months(monthly.read(), removed, added)) as months:
-        feature_changes = changed_rows(revise_features(months))
-        features.upsert(feature_changes.withColumn("changed_in", F.lit(version)), is_gone, version)
-        month_changes = changed_rows(months).drop("row_status")
-        monthly.upsert(month_changes, F.isnull("review_count"), version)
+    months = cut_lineage(revise_months(monthly.read(), removed, added))
+    is_gone = F.isnull("review_count")
+    feature_changes = changed_rows(revise_features(months))
+    features.upsert(feature_changes.withColumn("changed_in", F.lit(version)), is_gone, version)
+    monthly.upsert(changed_rows(months).drop("row_status"), is_gone, version)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs import outputs
 from starsift.jobs.clean import clean_files
-from starsift.jobs.explore import explore_reviews
+from starsift.jobs.explore import explore_files
 from starsift.jobs.forecast import forecast_ratings, forecast_ratings_tuned
 from starsift.jobs.outputs import OutputRoot
 from starsift.jobs.rating import predict_ratings
@@ -20,7 +20,6 @@ from starsift.operators.rows import union_batches
 from starsift.operators.terms import TermRules
 from starsift.runtime import concurrently, small_frame
 from starsift.sources.files import SUCCESS_MARKER
-from starsift.sources.json_lines import read_review_files
 from starsift.sources.landing import land_lines
 
 log = logging.getLogger(__name__)
@@ -119,5 +118,4 @@ def _clean_landed(root: OutputRoot) -> None:
 
 
 def _explore_landed(root: OutputRoot) -> None:
-    raw = read_review_files(root.spark, root.table_path(outputs.LANDING))
-    explore_reviews(raw.drop("file_name"), root)
+    explore_files(root.table_path(outputs.LANDING), root)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import constant
 from starsift.functions.numbers import squared_distance
 from starsift.operators.quantiles import discrete_quantile, rank_values
-from starsift.runtime import cached
+from starsift.runtime import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -38,21 +38,20 @@ def refine_centres(
     each iteration is one aggregate over them that returns k rows.
     """
     coordinates = [F.col(name).cast("double").alias(name) for name in features]
-    with cached(rows.groupBy(*coordinates).count()) as points:
-        positions = _starting_points(points, features, order, k)
-        sizes = [0] * len(positions)
-        nearest = _nearest_centre(features).alias("centre")
-        figures = [F.sum("count").alias("size"), _mean_offset(features).alias("offset")]
-        iterations, moved = 0, math.inf
-        while positions and moved > tolerance and iterations < max_iterations:
-            placed = points.withColumn("centres", constant(positions, "array<array<double>>"))
-            pulls = placed.select("*", nearest).groupBy("centre").agg(*figures).collect()
-            sizes = [0] * k
-            for centre, size, offset in pulls:
-                sizes[centre] = size
-                positions[centre] = [at + by for at, by in zip(positions[centre], offset)]
-            moved = max(math.hypot(*pull.offset) for pull in pulls)
-            iterations += 1
+    points = cut_lineage(rows.groupBy(*coordinates).count())
+    positions = _starting_points(points, features, order, k)
+    nearest = _nearest_centre(features).alias("centre")
+    figures = [F.sum("count").alias("size"), _mean_offset(features).alias("offset")]
+    sizes, iterations, moved = [], 0, math.inf
+    while positions and moved > tolerance and iterations < max_iterations:
+        placed = points.withColumn("centres", constant(positions, "array<array<double>>"))
+        pulls = placed.select("*", nearest).groupBy("centre").agg(*figures).collect()
+        sizes = [0] * k
+        for centre, size, offset in pulls:
+            sizes[centre] = size
+            positions[centre] = [at + by for at, by in zip(positions[centre], offset)]
+        moved = max(math.hypot(*pull.offset) for pull in pulls)
+        iterations += 1
     return Centres(positions, sizes, iterations)
 
 

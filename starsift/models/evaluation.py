@@ -50,6 +50,33 @@ def confusion_matrix(predictions: DataFrame, classes: Sequence[int]) -> DataFram
     )
 
 
+def class_report(predictions: DataFrame) -> DataFrame:
+    """``precision``, ``recall`` and ``f1`` of each class that occurs or is answered.
+
+    Accuracy alone hides a model that never answers the rare classes.
+    """
+    hit = F.equal_null("stars", "predicted_stars")
+    sides = (
+        predictions.groupBy("stars", "predicted_stars")
+        .count()
+        .unpivot(["count", hit.alias("hit")], ["stars", "predicted_stars"], "side", "class")
+        .where(F.isnotnull("class"))
+    )
+    is_actual = F.col("side") == "stars"
+    actual, predicted, correct = (
+        F.sum(F.when(counted, F.col("count")).otherwise(0))
+        for counted in (is_actual, ~is_actual, is_actual & F.col("hit"))
+    )
+    return sides.groupBy(F.col("class").alias("stars")).agg(
+        actual.alias("actual_rows"),
+        predicted.alias("predicted_rows"),
+        correct.alias("correct_rows"),
+        F.try_divide(correct, predicted).alias("precision"),
+        F.try_divide(correct, actual).alias("recall"),
+        (2 * correct / (actual + predicted)).alias("f1"),
+    )
+
+
 def silhouette_scores(points: DataFrame, features: Sequence[str], group: str) -> DataFrame:
     """Add each point's squared-Euclidean ``silhouette``; null if there is only one group.
 
@@ -71,7 +98,8 @@ def silhouette_scores(points: DataFrame, features: Sequence[str], group: str) ->
         mean = [summary["mean"][axis] for axis in range(len(features))]
         return squared_distance([F.col(name) for name in features], mean) + summary["variance"]
 
-    own = F.element_at(groups, F.array_position(groups["id"], F.col(group)).cast("int"))
+    place = F.array_position(groups["id"], F.col(group)).cast("int")
+    own = F.col("_own")
     others = F.filter(groups, lambda summary: summary["id"] != F.col(group))
     distances = {
         "_within": F.try_divide(distance_to(own) * own["size"], own["size"] - 1),
@@ -80,7 +108,8 @@ def silhouette_scores(points: DataFrame, features: Sequence[str], group: str) ->
     within, nearest = F.col("_within"), F.col("_nearest")
     # Undefined for a point that is alone in its group or at no distance from either.
     score = F.coalesce(F.try_divide(nearest - within, F.greatest(within, nearest)), F.lit(0.0))
-    return points.withColumns(distances).withColumn("silhouette", score).drop(*distances)
+    measured = points.withColumn("_own", F.element_at(groups, place)).withColumns(distances)
+    return measured.select(*points.columns, score.alias("silhouette"))
 
 
 def silhouette(points: DataFrame, features: Sequence[str], group: str) -> float | None:

@@ -1,9 +1,9 @@
 """Forecasting a business's monthly mean rating from its previous active month."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,11 @@ from starsift.functions.dates import month_number
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import rmse
 from starsift.models.training import (
-    Candidate,
+    PARALLEL_FITS,
     Search,
+    fit_on_columns,
     param_grid,
-    training_table,
-    tune,
-    untrained_model,
+    validation_split,
 )
 from starsift.operators.monthly import MONTH_KEY
 from starsift.operators.quantiles import discrete_quantile, rank_few_values
@@ -29,25 +28,16 @@ TREES = 50
 DEPTH = 5
 TREE_GRID = (50, 100)
 DEPTH_GRID = (5, 10)
-MONTHS_PER_PARTITION = 250_000
+
+# MLlib adds the partition number to its seed, so the seeds of independent fits lie far apart.
+SEED_STRIDE = 2**32
 
 
 def fit_forecast(
     train: DataFrame, num_trees: int = TREES, max_depth: int = DEPTH, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """A random forest over forecast features; every business month weighs the same."""
-    row_count = train.count()
-    if row_count == 0:
-        return untrained_model(prediction="double")
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        # With cached node ids the growing trees are not sent along with every level's tasks.
-        RandomForestRegressor(
-            labelCol=TARGET, numTrees=num_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True
-        ),
-    ]
-    with training_table(train, MONTH_KEY, row_count, MONTHS_PER_PARTITION) as rows:
-        return Pipeline(stages=stages).fit(rows)
+    return fit_on_columns(train, MONTH_KEY, FEATURES, [_forest(num_trees, max_depth, seed)])[0]
 
 
 def predict_months(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -60,20 +50,32 @@ def search_forecasts(
     tree_counts: Sequence[int] = TREE_GRID,
     depths: Sequence[int] = DEPTH_GRID,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> Search:
     """The validation error of each forest size; ties go to fewer trees, then less depth.
 
-    ``train`` is read several times and should be cached or stored.
+    A forest is the mean of independent trees, so each candidate takes over the trees of the
+    next smaller one of its depth, and only the further trees are grown. ``train`` is read
+    several times and should be cached or stored.
     """
-
-    def score(fit: DataFrame, validation: DataFrame, candidate: Candidate) -> float | None:
-        predictions = predict_months(fit_forecast(fit, **candidate, seed=seed), validation)
-        return predictions.agg(rmse(TARGET, "prediction")).first()[0]
-
     candidates = param_grid(num_trees=tree_counts, max_depth=depths)
-    return tune(
-        train, MONTH_KEY, candidates, score, metric="rmse", higher_is_better=False, seed=seed
-    )
+    sizes = sorted(set(tree_counts))
+    further = {size: size - smaller for smaller, size in pairwise([0, *sizes])}
+    groves = [
+        _forest(further[candidate["num_trees"]], candidate["max_depth"], seed + SEED_STRIDE * number)
+        for number, candidate in enumerate(candidates)
+    ]
+    fit, validation = validation_split(train, MONTH_KEY, seed)
+    models = fit_on_columns(fit, MONTH_KEY, FEATURES, groves, parallelism)
+
+    sums, errors = dict.fromkeys(depths, F.lit(0.0)), []
+    for number, (candidate, model) in enumerate(zip(candidates, models)):
+        size, depth = candidate["num_trees"], candidate["max_depth"]
+        grove = f"grove_{number}"
+        validation = predict_months(model, validation).withColumnRenamed("prediction", grove)
+        sums[depth] += further[size] * F.col(grove)
+        errors.append(rmse(TARGET, sums[depth] / size))
+    return Search("rmse", candidates, validation.agg(*errors).first(), higher_is_better=False)
 
 
 def split_by_time(
@@ -90,3 +92,10 @@ def split_by_time(
         return features, features, None
     name = f"{cutoff // 12:04d}-{cutoff % 12 + 1:02d}"
     return features.where(number <= cutoff), features.where(number > cutoff), name
+
+
+def _forest(num_trees: int, max_depth: int, seed: int) -> RandomForestRegressor:
+    # With cached node ids the growing trees are not sent along with every level's tasks.
+    return RandomForestRegressor(
+        labelCol=TARGET, numTrees=num_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True
+    )

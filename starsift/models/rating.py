@@ -21,17 +21,18 @@ from starsift.functions.literals import constant
 from starsift.functions.text import tokens
 from starsift.models.evaluation import accuracy
 from starsift.models.training import (
+    PARALLEL_FITS,
     Candidate,
     Search,
     param_grid,
-    training_table,
-    tune,
+    stable_layout,
     untrained_model,
+    validation_split,
 )
 from starsift.operators.ratings import index_labels
 from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
 from starsift.operators.terms import TermRules, Vocabulary, fit_vocabulary
-from starsift.runtime import collect_at_most, concurrently, small_frame
+from starsift.runtime import cached, collect_at_most, concurrently, small_frame
 
 TREES = 20
 DEPTH = 5
@@ -92,10 +93,10 @@ def fit_rating_model(
     )
     identity = [*REVIEW_KEY, "stars", "text"]
     distinct = train.groupBy(*identity).count()
-    with training_table(distinct, identity, row_count, CELLS_PER_PARTITION // rules.size) as rows:
-        encoded = encoder.transform(rows)
-        label = _label(classes).alias("label", metadata=nominal)
-        fitted = forest.fit(encoded.select("features", label, "count"))
+    rows = stable_layout(distinct, identity, row_count, CELLS_PER_PARTITION // rules.size)
+    label = _label(classes).alias("label", metadata=nominal)
+    with cached(encoder.transform(rows).select("features", label, "count")) as encoded:
+        fitted = forest.fit(encoded)
 
     decoder = IndexToString(
         inputCol="prediction", outputCol="predicted_stars", labels=[str(c) for c in classes]
@@ -109,22 +110,24 @@ def search_rating_models(
     train: DataFrame,
     rules: TermRules,
     vocabulary_sizes: Sequence[int],
-    tree_counts: Sequence[int],
+    tree_counts: Sequence[int] = (TREES,),
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> Search:
     """Validation accuracy of each vocabulary size and tree count; a lone candidate just wins."""
     candidates = param_grid(vocabulary_size=vocabulary_sizes, num_trees=tree_counts)
     if len(candidates) == 1:
-        return Search("accuracy", True, candidates, [None])
+        return Search("accuracy", candidates, [None], higher_is_better=True)
+    fit_rows, validation = validation_split(train, REVIEW_KEY, seed)
 
-    def score(fit_rows: DataFrame, validation: DataFrame, candidate: Candidate) -> float | None:
+    def score(candidate: Candidate) -> float | None:
         sized = replace(rules, size=candidate["vocabulary_size"])
         fit = fit_rating_model(fit_rows, sized, candidate["num_trees"], seed=seed)
         return fit.evaluate(predict_stars(fit.model, validation))["accuracy"]
 
-    return tune(
-        train, REVIEW_KEY, candidates, score, metric="accuracy", higher_is_better=True, seed=seed
-    )
+    trials = [partial(score, candidate) for candidate in candidates]
+    scores = concurrently(train.sparkSession, trials, parallelism)
+    return Search("accuracy", candidates, scores, higher_is_better=True)
 
 
 def predict_stars(model: PipelineModel, reviews: DataFrame) -> DataFrame:

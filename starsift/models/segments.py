@@ -1,29 +1,28 @@
 """Behavioural user segments by k-means, with the number of segments chosen by silhouette."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import silhouette
 from starsift.models.training import (
-    Candidate,
+    PARALLEL_FITS,
     Search,
+    fit_on_columns,
     param_grid,
-    training_table,
-    tune,
-    untrained_model,
+    validation_split,
 )
 from starsift.operators.joins import join_null_safe
 from starsift.operators.users import USER_FEATURES, USER_KEY
+from starsift.runtime import concurrently
 
 SEGMENT_COUNTS = (3, 5, 8)
 MAX_ITERATIONS = 20
-USERS_PER_PARTITION = 1_000_000
 
 # One extremely active user draws a whole seeding step to itself, so MLlib's default of two
 # steps can end with fewer than k centres. Five is what Bahmani et al. (2012) recommend.
@@ -34,21 +33,7 @@ def fit_segments(
     users: DataFrame, k: int, features: Sequence[str] = USER_FEATURES, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """Euclidean k-means on ``features`` as they are. The model adds a ``segment`` from 0."""
-    user_count = users.count()
-    if user_count == 0:
-        return untrained_model(segment="int")
-    kmeans = KMeans(
-        k=k,
-        maxIter=MAX_ITERATIONS,
-        initSteps=SEEDING_STEPS,
-        seed=seed,
-        predictionCol="segment",
-        # The block solver fails when there are fewer distinct users than segments.
-        solver="row",
-    )
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), kmeans]
-    with training_table(users, USER_KEY, user_count, USERS_PER_PARTITION) as rows:
-        return Pipeline(stages=stages).fit(rows)
+    return fit_on_columns(users, USER_KEY, features, [_kmeans(k, seed)])[0]
 
 
 def assign_segments(model: PipelineModel, users: DataFrame) -> DataFrame:
@@ -61,20 +46,21 @@ def search_segment_counts(
     counts: Sequence[int] = SEGMENT_COUNTS,
     features: Sequence[str] = USER_FEATURES,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> Search:
     """The silhouette of validation users for each number of segments ``k``.
 
     ``users`` is read several times and should be cached or stored.
     """
-
-    def score(fit: DataFrame, validation: DataFrame, candidate: Candidate) -> float | None:
-        model = fit_segments(fit, candidate["k"], features, seed)
-        return silhouette(assign_segments(model, validation), features, "segment")
-
     candidates = param_grid(k=counts)
-    return tune(
-        users, USER_KEY, candidates, score, metric="silhouette", higher_is_better=True, seed=seed
-    )
+    fit, validation = validation_split(users, USER_KEY, seed)
+    estimators = [_kmeans(candidate["k"], seed) for candidate in candidates]
+    judgements = [
+        partial(silhouette, assign_segments(model, validation), features, "segment")
+        for model in fit_on_columns(fit, USER_KEY, features, estimators, parallelism)
+    ]
+    scores = concurrently(users.sparkSession, judgements, parallelism)
+    return Search("silhouette", candidates, scores, higher_is_better=True)
 
 
 def describe_segments(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -99,3 +85,25 @@ def describe_segments(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
         "mean_rating",
         "mean_length",
     )
+
+
+def segment_moves(placed: DataFrame) -> DataFrame:
+    """Users per ``previous_segment`` (null for new users) and ``segment``.
+
+    ``share`` is their fraction of all those with that previous segment.
+    """
+    moves = placed.groupBy("previous_segment", "segment").agg(F.count("*").alias("user_count"))
+    origin = F.sum("user_count").over(Window.partitionBy("previous_segment"))
+    return moves.withColumn("share", F.col("user_count") / origin)
+
+
+def _kmeans(k: int, seed: int) -> KMeans:
+    return KMeans(
+        k=k,
+        maxIter=MAX_ITERATIONS,
+        initSteps=SEEDING_STEPS,
+        seed=seed,
+        predictionCol="segment",
+        # The block solver fails when there are fewer distinct users than segments.
+        solver="row",
+    )

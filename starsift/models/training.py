@@ -2,14 +2,13 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Estimator, PipelineModel, Predictor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from starsift.operators.sampling import split_rows
@@ -18,23 +17,24 @@ from starsift.runtime import cached, concurrently
 log = logging.getLogger(__name__)
 
 PARTITION_STEP = 8
+ROWS_PER_PARTITION = 250_000
+
+# A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
+PARALLEL_FITS = 4
 
 Candidate = Mapping[str, int]
 
 
-@contextmanager
-def training_table(
+def stable_layout(
     rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_partition: int
-) -> Iterator[DataFrame]:
-    """``rows``, unique by ``keys``, cached in a layout that depends on nothing but themselves.
+) -> DataFrame:
+    """``rows``, unique by ``keys``, partitioned and ordered by nothing but their own content.
 
     MLlib seeds its bootstraps and initial centres per partition, so a seed alone does not
     make a fit repeatable across file layouts and cluster sizes.
     """
     steps = max(1, math.ceil(row_count / (PARTITION_STEP * rows_per_partition)))
-    laid_out = rows.repartition(PARTITION_STEP * steps, *keys).sortWithinPartitions(*keys)
-    with cached(laid_out) as table:
-        yield table
+    return rows.repartition(PARTITION_STEP * steps, *keys).sortWithinPartitions(*keys)
 
 
 def untrained_model(**outputs: str) -> PipelineModel:
@@ -44,6 +44,28 @@ def untrained_model(**outputs: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {nulls} FROM __THIS__")])
 
 
+def fit_on_columns(
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    estimators: Sequence[Estimator],
+    parallelism: int = PARALLEL_FITS,
+) -> list[PipelineModel]:
+    """One pipeline per estimator over the numeric ``features``, all fitted on one cached copy."""
+    row_count = rows.count()
+    if row_count == 0:
+        return [
+            untrained_model(**{e.getPredictionCol(): "double" if isinstance(e, Predictor) else "int"})
+            for e in estimators
+        ]
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembled = assembler.transform(stable_layout(rows, keys, row_count, ROWS_PER_PARTITION))
+    with cached(assembled.drop(*keys, *features)) as table:
+        fits = [partial(estimator.fit, table) for estimator in estimators]
+        fitted = concurrently(rows.sparkSession, fits, parallelism)
+    return [PipelineModel([assembler, model]) for model in fitted]
+
+
 def param_grid(**axes: Sequence[int]) -> list[Candidate]:
     """Every combination of the given values, smallest first."""
     if not all(axes.values()):
@@ -57,9 +79,9 @@ class Search:
     """The validation score of every candidate; None where it is undefined."""
 
     metric: str
-    higher_is_better: bool
     candidates: Sequence[Candidate]
     scores: Sequence[float | None]
+    higher_is_better: bool
 
     @property
     def best(self) -> Candidate:
@@ -79,24 +101,3 @@ class Search:
 def validation_split(rows: DataFrame, keys: Sequence[str], seed: int) -> list[DataFrame]:
     """80% of ``rows`` to fit candidates on and 20% to judge them, independent of the test split."""
     return split_rows(rows, keys, purpose="tune", seed=seed)
-
-
-def tune(
-    rows: DataFrame,
-    keys: Sequence[str],
-    candidates: Sequence[Candidate],
-    score: Callable[[DataFrame, DataFrame, Candidate], float | None],
-    *,
-    metric: str,
-    higher_is_better: bool,
-    seed: int,
-    parallelism: int = 4,
-) -> Search:
-    """Judge all candidates on one validation split with ``score(fit, validation, candidate)``.
-
-    A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
-    """
-    fit, validation = validation_split(rows, keys, seed)
-    trials = [partial(score, fit, validation, candidate) for candidate in candidates]
-    scores = concurrently(rows.sparkSession, trials, parallelism)
-    return Search(metric, higher_is_better, candidates, scores)

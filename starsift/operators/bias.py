@@ -5,17 +5,18 @@ damped means (the baseline predictors of Koren, "Factor in the Neighbors", 2010)
 """
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import SaltedKey
+from starsift.operators.joins import SaltedKey, is_broadcastable
 from starsift.runtime import cached, cut_lineage
 
 USER = "user_id"
 BUSINESS = "business_id"
-PAIRS_PER_PARTITION = 2_000_000
-PASSES_PER_CHECKPOINT = 3
+MIN_PARTITION_PAIRS = 20_000
+MAX_PARTITION_PAIRS = 2_000_000
 
 
 def bias_adjusted_ratings(reviews: DataFrame, passes: int = 10, damping: float = 5) -> DataFrame:
@@ -25,8 +26,9 @@ def bias_adjusted_ratings(reviews: DataFrame, passes: int = 10, damping: float =
     ``damping`` acts like that many average reviews, pulling thin evidence toward the mean.
     Reviews without a user or business id are skipped.
 
-    The reviews are reduced to user-business pairs, and these are cached twice, partitioned by
-    either id, so that a pass shuffles only partial sums and effects.
+    The reviews are reduced to user-business pairs, which are partitioned and cached once, so
+    that a pass shuffles only partial sums and effects. Few enough business effects are
+    broadcast to the pairs; beyond that, a second copy of the pairs is kept by business.
     """
     if passes < 1:
         raise ValueError(f"passes must be at least 1, got {passes}")
@@ -38,36 +40,38 @@ def bias_adjusted_ratings(reviews: DataFrame, passes: int = 10, damping: float =
     count, stars = F.sum("reviews"), F.sum("stars")
     pair_count, mean = pairs.agg(F.count("*"), F.coalesce(stars / count, F.lit(0.0))).first()
     explained = count * mean + F.sum(F.col("reviews") * F.col("effect"))
-    effect = ((stars - explained) / (count + damping)).alias("effect")
+    figures = [
+        count.alias("review_count"),
+        (stars / count).alias("avg_rating"),
+        ((stars - explained) / (count + damping)).alias("effect"),
+    ]
 
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, math.ceil(pair_count / PAIRS_PER_PARTITION))
-    user, business = (
-        SaltedKey.detect(pairs, key, pair_count, partitions) for key in (USER, BUSINESS)
-    )
-    with (
-        cached(_partitioned(pairs, user, BUSINESS, partitions)) as by_user,
-        cached(_partitioned(pairs, business, USER, partitions)) as by_business,
-    ):
-        with_user_effect = by_business.withColumn("effect", F.lit(0.0))
-        for done in range(1, passes):
-            business_effects = with_user_effect.groupBy(BUSINESS).agg(effect)
-            if done % PASSES_PER_CHECKPOINT == 0:
-                business_effects = cut_lineage(business_effects)
-            with_business_effect = _attach(by_business, business, business_effects)
-            with_user_effect = _attach(by_user, user, with_business_effect.groupBy(USER).agg(effect))
-        ratings = with_user_effect.groupBy(BUSINESS).agg(
-            count.alias("review_count"),
-            (stars / count).alias("avg_rating"),
-            (effect + mean).alias("adjusted_rating"),
-        )
-        return cut_lineage(ratings)
+    businesses = cut_lineage(pairs.withColumn("effect", F.lit(0.0)).groupBy(BUSINESS).agg(*figures))
+    few_businesses = is_broadcastable(businesses)
+    with ExitStack() as caches:
+        by_user = _PairsBy(USER, pairs, pair_count, caches)
+        by_business = None if few_businesses else _PairsBy(BUSINESS, pairs, pair_count, caches)
+        for _ in range(passes - 1):
+            if few_businesses:
+                known = by_user.pairs.join(F.broadcast(businesses), BUSINESS)
+            else:
+                known = by_business.join(businesses)
+            users = known.groupBy(USER).agg(*figures)
+            businesses = cut_lineage(by_user.join(users).groupBy(BUSINESS).agg(*figures))
+    return businesses.withColumn("adjusted_rating", F.col("effect") + mean).drop("effect")
 
 
-def _partitioned(pairs: DataFrame, key: SaltedKey, partner: str, partitions: int) -> DataFrame:
-    salted = key.split(pairs, by=partner)
-    return salted.repartition(partitions, *key.columns).sortWithinPartitions(*key.columns)
+class _PairsBy:
+    """The pairs, cached in the order of one id, with its hot values split."""
 
+    def __init__(self, key: str, pairs: DataFrame, pair_count: int, caches: ExitStack):
+        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, pair_count // MIN_PARTITION_PAIRS)
+        partitions = max(1, busy_cores, math.ceil(pair_count / MAX_PARTITION_PAIRS))
+        self.key = SaltedKey.detect(pairs, key, pair_count, partitions)
+        salted = self.key.split(pairs, by=BUSINESS if key == USER else USER)
+        partitioned = salted.repartition(partitions, *self.key.columns)
+        self.pairs = caches.enter_context(cached(partitioned.sortWithinPartitions(*self.key.columns)))
 
-def _attach(pairs: DataFrame, key: SaltedKey, effects: DataFrame) -> DataFrame:
-    return pairs.join(key.replicate(effects).hint("merge"), key.columns)
+    def join(self, effects: DataFrame) -> DataFrame:
+        return self.pairs.join(self.key.replicate(effects).hint("merge"), self.key.columns)

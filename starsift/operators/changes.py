@@ -1,14 +1,13 @@
 """What newly delivered reviews change in tables that were built from the history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import join_null_safe
-from starsift.operators.monthly import LAG_NAMES, MONTH_KEY, forecast_features, with_month
+from starsift.operators.monthly import LAG_NAMES, MONTH_KEY, with_month
 from starsift.operators.rows import union_batches
 
 MONTH_FIGURES = tuple(LAG_NAMES)
-FEATURE_FIGURES = (*LAG_NAMES, *LAG_NAMES.values())
 
 
 def latest_versions(arrivals: DataFrame) -> DataFrame:
@@ -64,16 +63,18 @@ def revise_months(monthly: DataFrame, removed: DataFrame, added: DataFrame) -> D
 
 def revise_features(months: DataFrame) -> DataFrame:
     """The forecast features ``before`` and ``after``, given the result of :func:`revise_months`."""
-
-    def features(side: str) -> DataFrame:
-        monthly = months.where(F.isnotnull(side)).select(*MONTH_KEY, f"{side}.*")
-        return forecast_features(monthly).select(*MONTH_KEY, F.struct(*FEATURE_FIGURES).alias(side))
-
-    return (
-        union_batches([features("before"), features("after")])
-        .groupBy(*MONTH_KEY)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    )
+    series = Window.partitionBy("business_id").orderBy("year", "month")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    sides = ("before", "after")
+
+    def features(side: str) -> Column:
+        own = [F.col(f"{side}.{name}") for name in MONTH_FIGURES]
+        lags = [F.col(f"previous_{side}.{name}").alias(lag) for name, lag in LAG_NAMES.items()]
+        exists = F.isnotnull(side) & F.isnotnull(f"previous_{side}")
+        return F.when(exists, F.struct(*own, *lags)).alias(side)
+
+    previous = {f"previous_{side}": F.last(side, ignorenulls=True).over(earlier) for side in sides}
+    return months.withColumns(previous).select(*MONTH_KEY, *map(features, sides))
 
 
 def changed_rows(revised: DataFrame) -> DataFrame:

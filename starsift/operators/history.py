@@ -1,44 +1,82 @@
-"""Per-review features from strictly earlier days, which cannot leak the future into a model."""
+"""Per-review features from strictly earlier days, which cannot leak the future into a model.
 
-from pyspark.sql import DataFrame, Window
+An ordinary id gets them from one window over its reviews. A hot id would crowd that window's
+task, so it is reduced to daily totals, which the calendar bounds, and those are joined back.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
+from starsift.operators.joins import hot_values, is_broadcastable
+from starsift.runtime import concurrently, cut_lineage
 from starsift.schema import ID_COLUMNS
 
+SUBJECTS = {"user": "user_id", "business": "business_id"}
+
+# An id is hot if its reviews would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.25
+
 
 def history_features(reviews: DataFrame) -> DataFrame:
     """Each review with the earlier review count and mean stars of its user and its business.
 
     A null id, an unreadable date or no earlier review gives a count of 0 and no mean.
     """
-    rows = reviews.select(*ID_COLUMNS, day_of("date").alias("review_day"), "stars")
-    features = rows
-    for subject in ("user", "business"):
-        key = [f"{subject}_id", "review_day"]
-        features = features.join(_prior_figures(rows, subject), key, "left")
-    figures = [name for name in features.columns if name not in rows.columns]
-    counts = {"user_prior_count": 0, "business_prior_count": 0}
-    return features.select(*rows.columns, *figures).fillna(counts)
-
+    spark = reviews.sparkSession
+    rows = cut_lineage(reviews.select(*ID_COLUMNS, day_of("date").alias("review_day"), "stars"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_rows = HOT_PARTITION_SHARE * rows.count() / partitions
+    lookups = [partial(_hot_days, rows, key, most_rows) for key in SUBJECTS.values()]
+    for (subject, key), hot_days in zip(SUBJECTS.items(), concurrently(spark, lookups)):
+        rows = _with_prior_figures(rows, subject, key, hot_days)
+    return rows.select(*ID_COLUMNS, "review_day", *rows.drop(*ID_COLUMNS, "review_day").columns)
 
-def _prior_figures(rows: DataFrame, subject: str) -> DataFrame:
-    """Count and mean stars before each day on which the ``subject`` has reviews.
 
-    The window runs over days, not reviews, so the calendar bounds it. Joining back by id and
-    day spreads a hot id over its days, and adaptive execution splits a single hot day.
-    """
-    key = f"{subject}_id"
+def _hot_days(rows: DataFrame, key: str, most_rows: float) -> DataFrame | None:
+    """The ``prior`` figures of each hot id on each of its days; None if no id is hot."""
+    hot = hot_values(rows, key, most_rows)
+    if hot is None:
+        return None
     days = (
-        rows.where(F.isnotnull(key) & F.isnotnull("review_day"))
+        rows.where(F.isnotnull("review_day"))
+        .join(hot, key, "semi")
         .groupBy(key, "review_day")
         .agg(F.count("*").alias("reviews"), F.sum(F.col("stars").cast("double")).alias("stars"))
     )
-    earlier = Window.partitionBy(key).orderBy("review_day").rowsBetween(Window.unboundedPreceding, -1)
-    count = F.sum("reviews").over(earlier)
-    return days.select(
-        key,
-        "review_day",
-        count.alias(f"{subject}_prior_count"),
-        (F.sum("stars").over(earlier) / count).alias(f"{subject}_prior_avg"),
+    count, stars = (F.sum(name).over(_earlier_days(key)) for name in ("reviews", "stars"))
+    prior = _figures(count, stars / count).alias("prior")
+    priors = cut_lineage(days.select(key, "review_day", prior))
+    return F.broadcast(priors) if is_broadcastable(priors) else priors
+
+
+def _with_prior_figures(
+    rows: DataFrame, subject: str, key: str, hot_days: DataFrame | None
+) -> DataFrame:
+    if hot_days is None:
+        rows = rows.withColumn("prior", F.lit(None))
+    else:
+        rows = rows.join(hot_days, [key, "review_day"], "left")
+    is_ordinary = F.isnull("prior") & F.isnotnull(key) & F.isnotnull("review_day")
+    # The other rows only pass through the window, in slices no larger than an input partition.
+    salt = F.when(~is_ordinary, F.hash(F.spark_partition_id(), "review_day"))
+    earlier = _earlier_days(key, "salt")
+    windowed = _figures(F.count("*").over(earlier), F.avg("stars").over(earlier))
+    return (
+        rows.withColumn("salt", salt)
+        .withColumn("prior", F.nvl2("salt", "prior", windowed))
+        .withColumn(f"{subject}_prior_count", F.coalesce("prior.count", F.lit(0)))
+        .withColumn(f"{subject}_prior_avg", F.col("prior.mean"))
+        .drop("prior", "salt")
     )
+
+
+def _earlier_days(*group: str) -> WindowSpec:
+    by_day = Window.partitionBy(*group).orderBy(F.unix_date("review_day"))
+    return by_day.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _figures(count: Column, mean: Column) -> Column:
+    return F.struct(count.alias("count"), mean.alias("mean"))

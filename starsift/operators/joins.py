@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from starsift.runtime import small_frame
 
+MAX_BROADCAST_ROWS = 500_000
+
+# A value with no more rows than this is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 10_000
+
 SALT = "_salt"
 SLICES = "_slices"
 
@@ -24,6 +29,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def is_broadcastable(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows is small enough to send to every executor."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
+def hot_values(rows: DataFrame, key: str, most_rows: float) -> DataFrame | None:
+    """The non-null values of the text ``key`` with a ``count`` above ``most_rows``, or None.
+
+    Callers pass a fixed share of the row count. That bounds the number of such values, so
+    they are collected and marked for broadcast.
+    """
+    limit = max(most_rows, MIN_HOT_ROWS)
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+    hot = [row.asDict() for row in counts.where(F.col("count") > limit).collect()]
+    if not hot:
+        return None
+    return F.broadcast(small_frame(rows.sparkSession, hot, f"{key} string, count bigint"))
+
+
 @dataclass(frozen=True)
 class SaltedKey:
     """A text join key whose hot values are split over several partitions.
@@ -35,34 +59,33 @@ class SaltedKey:
     """
 
     key: str
-    hot_values: DataFrame | None
+    hot: DataFrame | None
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str, row_count: int, partitions: int) -> "SaltedKey":
         """Find the values larger than a slice. There cannot be more of them than slices."""
         slice_rows = max(row_count / (SLICES_PER_PARTITION * partitions), 1)
-        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias(SLICES))
-        hot = [row.asDict() for row in sizes.where(F.col(SLICES) > 1).collect()]
-        schema = f"{key} string, {SLICES} int"
-        return cls(key, small_frame(rows.sparkSession, hot, schema) if hot else None)
+        hot = hot_values(rows, key, slice_rows)
+        slices = F.ceil(F.col("count") / slice_rows).cast("int").alias(SLICES)
+        return cls(key, None if hot is None else hot.select(key, slices))
 
     @property
     def columns(self) -> list[str]:
-        return [self.key] if self.hot_values is None else [self.key, SALT]
+        return [self.key] if self.hot is None else [self.key, SALT]
 
     def split(self, rows: DataFrame, by: str) -> DataFrame:
         """Deal each hot value's rows out to its slices by a hash of the column ``by``."""
-        if self.hot_values is None:
+        if self.hot is None:
             return rows
         salt = F.pmod(F.xxhash64(by), F.col(SLICES)).cast("int")
         return self._with_slices(rows).withColumn(SALT, salt).drop(SLICES)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each hot value's row to all of its slices."""
-        if self.hot_values is None:
+        if self.hot is None:
             return lookup
         salts = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
         return self._with_slices(lookup).withColumn(SALT, salts).drop(SLICES)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hot_values), self.key, "left").fillna({SLICES: 1})
+        return rows.join(self.hot, self.key, "left").fillna({SLICES: 1})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import constant
 from starsift.functions.text import TOKEN_SEPARATOR, tokens, without_words
 from starsift.operators.rows import top_rows_per_group
+from starsift.runtime import small_frame
 
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 5
@@ -105,24 +106,24 @@ def tf_idf(
     found = term_counts(with_words, "words", vocabulary).select(
         *documents.columns, entries.alias("term_index", "term_count")
     )
-    idf = F.get(constant(vocabulary.idf, "array<double>"), "term_index")
-    term = F.get(constant(vocabulary.terms, "array<string>"), "term_index")
-    return found.withColumns({"term": term, "weight": F.col("term_count") * idf})
+    return _weigh(found, vocabulary)
 
 
 def top_terms_per_business(
     reviews: DataFrame, rules: TermRules = TermRules(), count: int = 5
 ) -> DataFrame:
     """The ``count`` vocabulary terms with the most TF-IDF weight in each business's reviews."""
-    # At most rules.size rows.
-    vocabulary = F.broadcast(vocabulary_table(reviews, rules).select("term", "idf"))
-    weighted = (
+    vocabulary = fit_vocabulary(reviews, rules)
+    numbered = [{"term": term, "term_index": index} for index, term in enumerate(vocabulary.terms)]
+    # At most rules.size rows. Shuffling a term's number is cheaper than shuffling its text.
+    numbers = F.broadcast(small_frame(reviews.sparkSession, numbered, "term string, term_index int"))
+    counts = (
         reviews.select("business_id", F.explode(tokens("text", rules.separator)).alias("term"))
-        .join(vocabulary, "term")
-        .groupBy("business_id", "term", "idf")
+        .join(numbers, "term")
+        .groupBy("business_id", "term_index")
         .agg(F.count("*").alias("term_count"))
-        .withColumn("weight", F.col("term_count") * F.col("idf"))
     )
+    weighted = _weigh(counts, vocabulary)
     top = top_rows_per_group(weighted, ["business_id"], [F.desc("weight"), F.asc("term")], count)
     return top.select("business_id", "position", "term", "term_count", "weight")
 
@@ -163,6 +164,13 @@ def term_rating_profile(reviews: DataFrame, rules: TermRules = TermRules()) -> D
     )
 
 
+def _weigh(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``term`` and its TF-IDF ``weight`` to rows of ``term_index`` and ``term_count``."""
+    idf = F.get(constant(vocabulary.idf, "array<double>"), "term_index")
+    term = F.get(constant(vocabulary.terms, "array<string>"), "term_index")
+    return counts.withColumns({"term": term, "weight": F.col("term_count") * idf})
+
+
 def _term_totals(documents: DataFrame, rules: TermRules, by: Sequence[str] = ()) -> DataFrame:
     """``total_count`` and ``doc_count`` per term, including :data:`EVERY_DOCUMENT`.
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs.merge import merge_arrivals, refresh_monthly_tables
+from starsift.jobs.merge import refresh_monthly_tables
 from starsift.operators import bias, monthly
+from starsift.operators.changes import latest_versions
+from starsift.operators.cleaning import usable_reviews
 from starsift.plans.workspace import Workspace
 from starsift.sources.tables import write_table
 
@@ -38,6 +40,8 @@ def refresh_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     root = work.new_outputs("refresh")
     reviews = root.cleaned()
-    write_table(work.cleaned(), reviews.path)
-    merge_arrivals(reviews, work.arrivals())
+    needed = ["review_id", "business_id", "stars", "date"]
+    write_table(work.usable().select(*needed), reviews.path)
+    arrivals = usable_reviews(work.arrivals()).select(*needed, "arrival_id", "arrived_at")
+    reviews.upsert(latest_versions(arrivals).select(*needed))
     return refresh_monthly_tables(root)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import explore
 from starsift.operators import profiling, ratings, sketches
+from starsift.operators.cleaning import clean_with_cap, length_cap
+from starsift.operators.drift import distribution_drift
 from starsift.operators.rows import union_batches
 from starsift.plans.workspace import Workspace
 from starsift.runtime import spread
@@ -37,6 +39,31 @@ def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each raw column, and how many of its values are present and missing."""
+    return profiling.column_profile(Workspace(spark, data_dir).reviews())
+
+
+def describe_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, moments, extremes and exact quartiles of raw stars and votes, one row each."""
+    return profiling.describe_quartiles(Workspace(spark, data_dir).reviews())
+
+
+def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: raw reviews per year, ascending."""
+    return profiling.reviews_per_year(Workspace(spark, data_dir).reviews())
+
+
+def star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: raw reviews per stars value, ascending."""
+    return profiling.star_distribution(Workspace(spark, data_dir).reviews())
+
+
+def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: raw reviews in 50 equally wide bins of their word count."""
+    return profiling.histogram(review_text_lengths(spark, data_dir), "word_count")
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the raw history."""
     return profiling.dataset_overview(Workspace(spark, data_dir).reviews())
@@ -62,6 +89,14 @@ def length_and_votes_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.length_and_votes_by_stars(Workspace(spark, data_dir).cleaned())
 
 
+def arrival_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far stars, votes and length of the cleaned arrivals have moved from the history's."""
+    work = Workspace(spark, data_dir)
+    cap = length_cap(work.usable())
+    history, recent = (clean_with_cap(raw, cap) for raw in (work.reviews(), work.arrivals()))
+    return distribution_drift(history, recent)
+
+
 def approx_length_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length cap at rank errors of 5%, 1% and 0.1%, and how many reviews each would cap."""
     return sketches.approx_length_caps(Workspace(spark, data_dir).usable())

@@ -1,6 +1,12 @@
 """DuckDB SQL for the exact profiling queries."""
 
-from starsift.plans.shared_sql import CLEANED_REVIEWS, REVIEW_YEAR, USABLE_REVIEWS, WORD_COUNT
+from starsift.plans.shared_sql import (
+    CLEANED_ARRIVALS,
+    CLEANED_REVIEWS,
+    REVIEW_YEAR,
+    USABLE_REVIEWS,
+    WORD_COUNT,
+)
 
 _RAW = "(SELECT * REPLACE (if(isnan(stars), NULL, stars) AS stars) FROM reviews)"
 _NUMERIC = ("stars", "useful", "funny", "cool")
@@ -18,29 +24,52 @@ def _measures(fields: tuple[str, ...], aggregates: dict[str, str]) -> str:
     )
 
 
-EXPLORATION_REPORT = f"""
-    WITH raw AS {_RAW}
-    {_measures(_NUMERIC, {"count": "count({})", **_MOMENTS})}
-    UNION ALL SELECT 'year', 'reviews', {REVIEW_YEAR}, count(*) FROM raw GROUP BY 3
-    UNION ALL SELECT 'stars', 'reviews', stars, count(*) FROM raw GROUP BY 3"""
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{field}' AS field,
+               replace(lower(typeof(min({field}))), 'varchar', 'string') AS data_type,
+               count(*) AS row_count, count({field}) AS non_null,
+               count(*) - count({field}) AS "nulls" FROM {_RAW}"""
+    for field in _COLUMNS
+)
 
-PROFILE_REPORT = f"""
-    WITH raw AS {_RAW},
-    words AS (SELECT {WORD_COUNT} AS n FROM raw WHERE text IS NOT NULL),
+NUMERIC_SUMMARY = " UNION ALL ".join(
+    f"SELECT '{field}' AS field, count({field}) AS count, "
+    + ", ".join(
+        f"({aggregate.format(field)})::DOUBLE AS {measure}"
+        for measure, aggregate in {**_MOMENTS, **_QUARTILES}.items()
+    )
+    + f" FROM {_RAW}"
+    for field in _NUMERIC
+)
+
+YEAR_COUNTS = f"SELECT {REVIEW_YEAR} AS year, count(*) AS reviews FROM reviews GROUP BY ALL"
+
+STAR_COUNTS = f"SELECT stars, count(*) AS reviews FROM {_RAW} GROUP BY ALL"
+
+WORD_COUNT_BINS = f"""
+    WITH words AS (SELECT {WORD_COUNT} AS n FROM reviews WHERE text IS NOT NULL),
     span AS (
         SELECT (min(n) - if(min(n) = max(n), 0.5, 0))::DOUBLE AS low,
                (max(n) + if(min(n) = max(n), 0.5, 0))::DOUBLE AS high
         FROM words HAVING count(*) > 0),
     edges AS (
-        SELECT unnest(range(50)) AS bin, low + bin * (high - low) / 50 AS lo,
+        SELECT unnest(range(50))::INT AS bin, low + bin * (high - low) / 50 AS lo,
                low + (bin + 1) * (high - low) / 50 AS hi
-        FROM span),
-    bins AS (
-        SELECT bin, lo, hi, count(n)::DOUBLE AS reviews
-        FROM edges LEFT JOIN words ON n >= lo AND (n < hi OR bin = 49) GROUP BY ALL)
+        FROM span)
+    SELECT bin, lo, hi, count(n) AS reviews
+    FROM edges LEFT JOIN words ON n >= lo AND (n < hi OR bin = 49) GROUP BY ALL"""
+
+EXPLORATION_REPORT = f"""
+    WITH raw AS {_RAW}
+    {_measures(_NUMERIC, {"count": "count({})", **_MOMENTS})}
+    UNION ALL SELECT 'year', 'reviews', * FROM ({YEAR_COUNTS})
+    UNION ALL SELECT 'stars', 'reviews', * FROM ({STAR_COUNTS})"""
+
+PROFILE_REPORT = f"""
+    WITH raw AS {_RAW}, bins AS ({WORD_COUNT_BINS})
     {_measures(_COLUMNS, {"non_null": "count({})", "nulls": "count(*) - count({})"})}
     UNION ALL {_measures(_NUMERIC, {**_MOMENTS, **_QUARTILES})}
-    UNION ALL SELECT 'stars', 'reviews', stars, count(*) FROM raw WHERE stars IS NOT NULL GROUP BY 3
+    UNION ALL SELECT 'stars', 'reviews', * FROM ({STAR_COUNTS}) WHERE stars IS NOT NULL
     UNION ALL SELECT 'word_count', measure, bin, value
               FROM (UNPIVOT bins ON lo, hi, reviews INTO NAME measure VALUE value)"""
 
@@ -75,3 +104,27 @@ LENGTH_AND_VOTES_BY_STARS = f"""
            median(review_length) AS median_review_length, avg(useful) AS avg_useful,
            avg(funny) AS avg_funny, avg(cool) AS avg_cool
     FROM {CLEANED_REVIEWS} GROUP BY stars"""
+
+DISTRIBUTION_DRIFT = f"""
+    WITH both_sources AS (FROM {CLEANED_REVIEWS} UNION ALL BY NAME FROM {CLEANED_ARRIVALS}),
+    figures AS (
+        SELECT field, value, arrival_id IS NOT NULL AS recent
+        FROM (UNPIVOT both_sources ON stars, useful, funny, cool, review_length
+              INTO NAME field VALUE value)),
+    edges AS (
+        SELECT DISTINCT field, value AS up_to
+        FROM (SELECT *, row_number() OVER (PARTITION BY field ORDER BY value) AS place,
+                     count(*) OVER (PARTITION BY field) AS n
+              FROM figures WHERE NOT recent)
+        WHERE list_contains([(tenth * n + 9) // 10 FOR tenth IN range(1, 10)], place)),
+    counts AS (
+        SELECT figures.field, up_to, count(*) FILTER (NOT recent) AS history_rows,
+               count(*) FILTER (recent) AS recent_rows
+        FROM figures ASOF LEFT JOIN edges ON figures.field = edges.field AND value <= up_to
+        GROUP BY ALL),
+    shares AS (
+        SELECT *, (history_rows + 0.5) / sum(history_rows + 0.5) OVER own AS p,
+               (recent_rows + 0.5) / sum(recent_rows + 0.5) OVER own AS q
+        FROM counts WINDOW own AS (PARTITION BY field))
+    SELECT * EXCLUDE (p, q), sum((q - p) * ln(q / p)) OVER (PARTITION BY field) AS drift
+    FROM shares"""

@@ -6,12 +6,18 @@ from starsift.jobs import rating as rating_job
 from starsift.jobs.outputs import RATING_PREDICTIONS
 from starsift.jobs.view import view_ratings
 from starsift.models.baselines import rating_baselines
-from starsift.models.evaluation import confusion_matrix
-from starsift.models.rating import compare_sample_sizes, predict_stars, term_importance
+from starsift.models.evaluation import class_report, confusion_matrix
+from starsift.models.rating import (
+    compare_sample_sizes,
+    predict_stars,
+    search_rating_models,
+    term_importance,
+)
 from starsift.operators.history import history_features
 from starsift.operators.ratings import index_labels
 from starsift.operators.sampling import REVIEW_KEY, split_rows
 from starsift.plans.workspace import Workspace
+from starsift.runtime import small_frame
 
 
 def star_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +47,15 @@ def rating_sample_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_sample_sizes(work.documents("review_id", "stars"), work.term_rules())
 
 
+def rating_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation accuracy of a 250-term and a 1,000-term vocabulary, and which one wins."""
+    work = Workspace(spark, data_dir)
+    train, _ = split_rows(work.documents("review_id", "stars"), REVIEW_KEY)
+    search = search_rating_models(train, work.term_rules(), vocabulary_sizes=[250, 1000])
+    schema = "vocabulary_size int, num_trees int, accuracy double, selected boolean"
+    return small_frame(spark, search.report(), schema)
+
+
 def view_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten stored rating predictions."""
     root = Workspace(spark, data_dir).outputs_with(RATING_PREDICTIONS, predict_ratings)
@@ -54,6 +69,12 @@ def rating_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(root.table(RATING_PREDICTIONS), classes)
 
 
+def rating_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of the stored predictions for each star class."""
+    root = Workspace(spark, data_dir).outputs_with(RATING_PREDICTIONS, predict_ratings)
+    return class_report(root.table(RATING_PREDICTIONS))
+
+
 def rating_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's terms by importance, with the mean stars of their training reviews."""
     root = Workspace(spark, data_dir).outputs_with(RATING_PREDICTIONS, predict_ratings)

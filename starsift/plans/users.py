@@ -9,7 +9,7 @@ from starsift.jobs.outputs import USER_SEGMENTS
 from starsift.jobs.view import view_segments
 from starsift.models.centres import refine_centres
 from starsift.models.evaluation import silhouette_by_group
-from starsift.models.segments import describe_segments, search_segment_counts
+from starsift.models.segments import describe_segments, search_segment_counts, segment_moves
 from starsift.models.training import validation_split
 from starsift.operators import users
 from starsift.operators.users import USER_FEATURES, USER_KEY
@@ -98,3 +98,8 @@ def assign_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     root = work.outputs_with(USER_SEGMENTS, segment_users)
     return segment_jobs.assign_active_users(root, work.arrivals())
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users among the arrivals stay in, move between or newly enter segments."""
+    return segment_moves(assign_user_segments(spark, data_dir))

@@ -76,21 +76,25 @@ class KeyedTable:
         return version
 
     def compact(self, after_changes: int = 1) -> bool:
-        """Write a snapshot if reading has to apply at least ``after_changes`` versions.
-
-        Folders that this object wrote before the previous snapshot are then removed; later
-        ones stay for readers that are still running.
-        """
-        previous = max(self._versions(SNAPSHOTS), default=0)
-        pending = self._changes_between(previous, self.version())
+        """Write a snapshot if reading has to apply at least ``after_changes`` versions."""
+        pending = self._changes_between(max(self._versions(SNAPSHOTS), default=0), self.version())
         if len(pending) < max(after_changes, 1):
             return False
         self._write(rebalance(self.read()), SNAPSHOTS, pending[-1])
-        for kind, version in [entry for entry in self._written if entry[1] < previous]:
-            self._files.discard(self._folder(kind, version))
-            self._written.remove((kind, version))
         return True
 
+    def discard_superseded(self) -> None:
+        """Remove what this object wrote before the last snapshot but one.
+
+        That snapshot stays for readers that are still running. Earlier versions must not be
+        read afterwards.
+        """
+        kept = self._versions(SNAPSHOTS)[-2:]
+        for kind, version in list(self._written):
+            if len(kept) == 2 and version < kept[0]:
+                self._files.discard(self._folder(kind, version))
+                self._written.remove((kind, version))
+
     def _read_changes(self, versions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
         """The keys that ``versions`` touch, and the latest row of each that is not deleted."""
         reader = self.spark.read.option("basePath", f"{self.path}/{CHANGES}")

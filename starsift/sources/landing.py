@@ -52,7 +52,9 @@ def land_lines(lines: DataFrame, folder: str, skip_landed: bool = False) -> None
     incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
     try:
         encoded = lines.select("line", F.url_encode("file_name").alias("file_name"))
-        encoded.write.partitionBy("file_name").text(incoming)
+        # Readers drop a byte order mark at the start of a part, so such lines go last.
+        ordered = encoded.sortWithinPartitions("file_name", F.col("line").startswith("\ufeff"))
+        ordered.write.partitionBy("file_name").text(incoming)
         names = _file_folders(files, incoming)
         for name in names:
             files.rename(f"{incoming}/{name}", f"{folder}/{name}")
@@ -97,12 +99,12 @@ def _named_lines(text: DataFrame) -> DataFrame:
 def _file_name(uri: Column) -> Column:
     """The name of the landed file that a part belongs to, or else the file's own name."""
     parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    # Escaped three times: by land_lines, as a partition value, and as part of a URI.
-    landed = F.url_decode(F.url_decode(F.url_decode(F.substring_index(parent, "=", -1))))
-    own = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    landed = F.substring_index(parent, "=", -1)
+    own = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return (
-        F.when(parent == FILE_PREFIX + EMPTY_PARTITION, "")
-        .when(parent.startswith(FILE_PREFIX), landed)
-        .otherwise(own)
+        F.when(~parent.startswith(FILE_PREFIX), F.url_decode(own))
+        .when(landed == EMPTY_PARTITION, "")
+        # Escaped three times: by land_lines, as a partition value, and as part of a URI.
+        .otherwise(F.url_decode(F.url_decode(F.url_decode(landed))))
         .alias("file_name")
     )

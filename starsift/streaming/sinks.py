@@ -51,7 +51,8 @@ def upsert_into_table(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, version=batch_id + 1)
-        table.compact(options.compact_after)
+        if table.compact(options.compact_after):
+            table.discard_superseded()
 
     defaults = dict(STATE_DEFAULTS)
     if options.state_partitions:

@@ -8,6 +8,7 @@ ROW_QUERIES = [
     rating.predict_ratings,
     rating.view_rating_predictions,
     rating.rating_confusion_matrix,
+    rating.rating_class_report,
     rating.rating_term_importance,
     rating.score_new_reviews,
     streams.stream_rating_accuracy,
@@ -16,6 +17,7 @@ ROW_QUERIES = [
     users.view_user_segments,
     users.segment_sizes,
     users.assign_user_segments,
+    users.segment_transitions,
     users.refine_user_centres,
     forecast.forecast_ratings,
     forecast.forecast_ratings_tuned,
@@ -31,7 +33,9 @@ def test_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("search", [users.segment_count_search, forecast.forecast_grid_search])
+@pytest.mark.parametrize(
+    "search", [rating.rating_grid_search, users.segment_count_search, forecast.forecast_grid_search]
+)
 def test_a_search_has_no_scores_and_picks_the_smallest_candidate(spark, empty_dir, search):
     first, *others = [tuple(trial)[-2:] for trial in search(spark, empty_dir).collect()]
     assert first == (None, True)

@@ -10,7 +10,14 @@ from pyspark.ml.evaluation import (
 from pyspark.ml.feature import VectorAssembler
 
 from starsift.models.baselines import rating_baselines
-from starsift.models.evaluation import accuracy, confusion_matrix, rmse, silhouette, silhouette_scores
+from starsift.models.evaluation import (
+    accuracy,
+    class_report,
+    confusion_matrix,
+    rmse,
+    silhouette,
+    silhouette_scores,
+)
 from starsift.models.training import Search, param_grid
 from starsift.operators.cleaning import usable_reviews
 from tests.support import assert_same_rows, draw, frame, review, reviews_frame, tuples
@@ -40,6 +47,14 @@ def test_the_confusion_matrix_includes_pairs_that_never_occur(spark):
     assert_same_rows(confusion_matrix(rows, [5, 1]), expected)
 
 
+def test_the_class_report_shows_classes_that_are_never_answered(spark):
+    rows = frame(spark, [(5, 5), (5, 5), (5, 1), (9, 5), (9, 5)], "stars int, predicted_stars int")
+    assert_same_rows(
+        class_report(rows),
+        [(5, 3, 4, 2, 0.5, 2 / 3, 4 / 7), (9, 2, 0, 0, None, 0.0, 0.0), (1, 0, 1, 0, 0.0, None, 0.0)],
+    )
+
+
 def test_silhouettes_equal_the_pairwise_definition(spark):
     rng = np.random.default_rng(2)
     groups = np.array([0] * 20 + [-3] * 12 + [7] * 2 + [9])
@@ -91,5 +106,5 @@ def test_a_grid_lists_smaller_candidates_first():
     ],
 )
 def test_the_best_score_wins_and_ties_go_to_the_first(higher_is_better, scores, winner):
-    search = Search("score", higher_is_better, param_grid(k=[3, 5, 8]), scores)
+    search = Search("score", param_grid(k=[3, 5, 8]), scores, higher_is_better)
     assert [row["k"] for row in search.report() if row["selected"]] == [winner]

@@ -79,16 +79,18 @@ def test_upserts_deletes_and_compactions_agree_with_a_dictionary(spark, tmp_path
         batch = {key: rng.choice([None, rng.randrange(99), rng.randrange(99)]) for key in keys}
         table.upsert(rows(spark, *batch.items()), delete_when=F.isnull("value"))
         table.compact(after_changes=3)
+        table.discard_superseded()
         expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
         assert_same_rows(table.read(), expected.items())
 
 
-def test_compaction_removes_only_what_the_same_writer_superseded(spark, table):
+def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, table):
     table.upsert(rows(spark, ("c", 1)))
     later = KeyedTable(spark, table.path, ["key"])
     for value in (2, 3, 4):
         later.upsert(rows(spark, ("c", value)))
         assert later.compact()
+        later.discard_superseded()
 
     def versions(kind):
         return sorted(path.name[-1] for path in Path(table.path, kind).iterdir())

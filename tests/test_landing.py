@@ -24,6 +24,7 @@ def lines_frame(spark, *rows):
 
 def test_landing_is_an_exact_round_trip(spark, tmp_path):
     rows = [(name, line) for name in [*FILE_NAMES, "a*[b]{c}?#:.json"] for line in 2 * ODD_LINES]
+    rows.insert(0, ("a.json", "\ufeff{}"))
     folder = str(tmp_path / "new" / "landing")
     land_lines(lines_frame(spark, *rows), folder)
     assert_same_rows(read_lines(spark, folder), rows)

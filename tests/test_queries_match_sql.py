@@ -40,11 +40,17 @@ STATEMENTS = {
     cleaning.upsert_cleaned_reviews: cleaning_sql.MERGED_TABLE,
     profiling.explore_reviews: profiling_sql.EXPLORATION_REPORT,
     profiling.profile_reviews: profiling_sql.PROFILE_REPORT,
+    profiling.schema_profile: profiling_sql.COLUMN_PROFILE,
+    profiling.describe_quartiles: profiling_sql.NUMERIC_SUMMARY,
+    profiling.reviews_per_year: profiling_sql.YEAR_COUNTS,
+    profiling.star_distribution: profiling_sql.STAR_COUNTS,
+    profiling.word_count_histogram: profiling_sql.WORD_COUNT_BINS,
     profiling.dataset_overview: profiling_sql.HEADLINE_FIGURES,
     profiling.review_text_lengths: profiling_sql.TEXT_LENGTHS,
     profiling.most_useful_reviews: profiling_sql.MOST_USEFUL,
     profiling.yearly_star_mix: profiling_sql.YEARLY_STAR_MIX,
     profiling.length_and_votes_by_stars: profiling_sql.LENGTH_AND_VOTES_BY_STARS,
+    profiling.arrival_drift: profiling_sql.DISTRIBUTION_DRIFT,
     users.user_profiles: users_sql.USER_PROFILES,
     users.scaled_user_profiles: users_sql.SCALED_PROFILES,
     users.user_activity_distribution: users_sql.ACTIVITY_DISTRIBUTION,

@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import bias, joins
 from starsift.operators.history import history_features
 from starsift.operators.joins import SaltedKey
 from starsift.operators.quantiles import rank_columns
-from starsift.plans import businesses, forecast, profiling, text, users
+from starsift.plans import businesses, forecast, profiling, rating, text, users
+from starsift.plans.businesses_sql import BIAS_ADJUSTED_RATINGS
+from starsift.plans.rating_sql import HISTORY_FEATURES
 from starsift.schema import VOTE_COLUMNS
 from starsift.sources.dataset import Dataset
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import write_table
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 # Thresholds at which small test tables are treated as large ones would be.
 AS_IF_LARGE = {
@@ -94,8 +97,33 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_day_is_split_in_both_history_joins(skewed, set_conf):
+def test_no_task_holds_a_hot_id_in_the_history_features(skewed, set_conf):
+    set_conf({**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    features = history_features(skewed).withColumn("task", F.spark_partition_id())
+    assert features.toPandas().task.value_counts(normalize=True).max() < 0.15
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_ROWS])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (rating.review_history_features, HISTORY_FEATURES),
+        (businesses.bias_adjusted_ratings, BIAS_ADJUSTED_RATINGS),
+    ],
+    ids=["history", "bias"],
+)
+def test_the_paths_for_hot_ids_give_the_same_rows(
+    spark, awkward_dir, monkeypatch, query, sql, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(bias, "MAX_PARTITION_PAIRS", 50)
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
+
+
+def test_a_hot_day_is_split_when_its_totals_are_too_many_to_broadcast(skewed, set_conf, monkeypatch):
     set_conf(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert final_plan(history_features(skewed)).count("skew=true") == 2
 
 

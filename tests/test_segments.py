@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,6 +112,17 @@ def test_active_users_go_to_the_nearest_saved_centre(spark, request, dataset):
         assert row.segment == nearest(np.array([[row[name] for name in USER_FEATURES]]), centres)[0]
 
 
+def test_transitions_count_the_placed_users(spark, awkward_dir):
+    placed = users.assign_user_segments(spark, awkward_dir).collect()
+    origins = Counter(row.previous_segment for row in placed)
+    moves = Counter((row.previous_segment, row.segment) for row in placed)
+    assert None in origins
+    assert_same_rows(
+        users.segment_transitions(spark, awkward_dir),
+        [(*move, count, count / origins[move[0]]) for move, count in moves.items()],
+    )
+
+
 @pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir", "single_row_dir"])
 def test_refined_centres_match_a_plain_implementation(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -6,6 +6,7 @@ import pytest
 
 from starsift.operators import monthly, profiling
 from starsift.operators.cleaning import applied_cap, cap_outliers, clean_reviews, clean_with_cap
+from starsift.operators.drift import distribution_drift
 from starsift.operators.ratings import index_labels
 from starsift.operators.rows import preview, union_batches
 from starsift.operators.terms import tokenize
@@ -98,6 +99,19 @@ def test_a_constant_histogram_is_widened_and_keeps_empty_bins(spark):
     assert tuples(bins) == [(0, 6.5, 7, 0), (1, 7, 7.5, 2)]
 
 
+def test_drift_is_zero_for_the_same_rows_and_large_for_shifted_ones(spark):
+    history = spark.range(1000).selectExpr("id AS steady", "id AS moved")
+    recent = history.selectExpr("steady", "moved + 500 AS moved")
+    bins = distribution_drift(history, recent, ["steady", "moved"], bins=4)
+    drift = dict(tuples(bins.select("field", "drift")))
+    assert drift["steady"] == 0
+    assert drift["moved"] > 0.25
+    assert_same_rows(
+        bins.where("field = 'moved'").select("up_to", "history_rows", "recent_rows"),
+        [(249.0, 250, 0), (499.0, 250, 0), (749.0, 250, 250), (None, 250, 750)],
+    )
+
+
 def test_labels_rank_classes_by_frequency(cleaned):
     assert_same_rows(index_labels(cleaned), [(5, 0.0, 3), (4, 1.0, 2), (1, 2.0, 1)])
 
