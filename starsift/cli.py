@@ -139,18 +139,21 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_all(explore.profile_files(args.inputs, OutputRoot(spark, args.root)))
 
 
-@command("ratings", "root", "--stop-words", "--fraction", "--vocabulary-sizes", "--tree-counts", "--seed")
+@command(
+    "ratings", "root", "--stop-words", "--fraction", "--vocabulary-sizes", "--tree-counts", "--seed"
+)
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn stars from text; store the model and the held-out predictions."""
     root, rules = OutputRoot(spark, args.root), _term_rules(spark, args)
-    tree_counts = args.tree_counts or [RATING_TREES]
-    rating.predict_ratings(root, rules, args.fraction, args.vocabulary_sizes, tree_counts, args.seed)
+    trees = args.tree_counts or [RATING_TREES]
+    rating.predict_ratings(root, rules, args.fraction, args.vocabulary_sizes, trees, args.seed)
 
 
 @command("segments", "root", "--segment-counts", "--scaled", "--seed")
 def _segments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Segment all users; store the model and the assignments."""
-    segments.segment_users(OutputRoot(spark, args.root), args.segment_counts, args.scaled, args.seed)
+    root = OutputRoot(spark, args.root)
+    segments.segment_users(root, args.segment_counts, args.scaled, args.seed)
 
 
 @command("forecast", "root", "--trees", "--depth", "--by-time", "--seed")
@@ -171,7 +174,8 @@ def _forecast_tuned(spark: SparkSession, args: argparse.Namespace) -> None:
 def _forecast_next(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast the month after each business's latest one."""
     reviews = OutputRoot(spark, args.root).cleaned().read()
-    write_table(forecast.forecast_next_month(reviews, args.trees, args.depth, args.seed), args.output)
+    forecasts = forecast.forecast_next_month(reviews, args.trees, args.depth, args.seed)
+    write_table(forecasts, args.output)
 
 
 @command("score", "root", "arrivals", "output")

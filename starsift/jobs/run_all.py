@@ -84,9 +84,9 @@ def run_all(
         Stage(outputs.LANDING, outputs.EXPLORATION, _explore_landed, {}).run(root, force)
 
     seeded = {"seed": seed}
-    text_settings = {"rules": rules, "fraction": fraction, **seeded}
+    for_text = {"rules": rules, "fraction": fraction, **seeded}
     models = {
-        "ratings": Stage(outputs.CLEANED, outputs.RATING_PREDICTIONS, predict_ratings, text_settings),
+        "ratings": Stage(outputs.CLEANED, outputs.RATING_PREDICTIONS, predict_ratings, for_text),
         "segments": Stage(outputs.CLEANED, outputs.USER_SEGMENTS, segment_users, seeded),
         "forecast": Stage(outputs.CLEANED, outputs.FORECASTS, forecast_ratings, seeded),
         "forecast-tuned": Stage(

@@ -28,11 +28,12 @@ def rating_baselines(reviews: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             for part in (F.lit(baseline), F.col(key) if key else F.lit("all"))
         ]
     )
+    held_out = F.col("held_out")
     tallies = (
         reviews.withColumn("held_out", is_held_out(REVIEW_KEY, seed))
         .select("stars", "held_out", F.explode(subjects).alias("baseline", "subject"))
         .groupBy("baseline", "subject", "stars")
-        .agg(F.count_if(~F.col("held_out")).alias("trained"), F.count_if("held_out").alias("tested"))
+        .agg(F.count_if(~held_out).alias("trained"), F.count_if(held_out).alias("tested"))
     )
     known = F.isnotnull("subject") & (F.col("trained") > 0)
     mode = F.min_by("stars", F.when(known, F.struct(F.negate("trained"), "stars")))

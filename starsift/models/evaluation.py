@@ -26,7 +26,7 @@ def rmse(label: str, prediction: Column | str) -> Column:
 
 
 def accuracy_by(predictions: DataFrame, group: str, commonest_stars: int | None) -> DataFrame:
-    """Per ``group``: rows scored, rows predicted exactly, and rows that have the commonest stars."""
+    """Per ``group``: rows scored, rows with the commonest stars, and rows predicted exactly."""
     stars = F.col("stars")
     return predictions.groupBy(group).agg(
         F.count("*").alias("scored_rows"),

@@ -62,8 +62,8 @@ def search_forecasts(
     sizes = sorted(set(tree_counts))
     further = {size: size - smaller for smaller, size in pairwise([0, *sizes])}
     groves = [
-        _forest(further[candidate["num_trees"]], candidate["max_depth"], seed + SEED_STRIDE * number)
-        for number, candidate in enumerate(candidates)
+        _forest(further[point["num_trees"]], point["max_depth"], seed + SEED_STRIDE * number)
+        for number, point in enumerate(candidates)
     ]
     fit, validation = validation_split(train, MONTH_KEY, seed)
     models = fit_on_columns(fit, MONTH_KEY, FEATURES, groves, parallelism)

@@ -196,8 +196,9 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     rows = [{"term": term, "importance": share} for term, share in zip(terms, importances) if term]
     vocabulary = small_frame(reviews.sparkSession, rows, "term string, importance double")
 
+    distinct_terms = F.explode(F.array_distinct(tokens("text", separator)))
     usage = (
-        reviews.select("stars", F.explode(F.array_distinct(tokens("text", separator))).alias("term"))
+        reviews.select("stars", distinct_terms.alias("term"))
         .join(F.broadcast(vocabulary), "term", "semi")
         .groupBy("term")
         .agg(F.count("*").alias("doc_count"), F.avg("stars").alias("term_avg_rating"))

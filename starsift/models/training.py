@@ -17,6 +17,7 @@ from starsift.runtime import cached, concurrently
 log = logging.getLogger(__name__)
 
 PARTITION_STEP = 8
+MAX_PARTITIONS = 65_536
 ROWS_PER_PARTITION = 250_000
 
 # A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
@@ -34,7 +35,8 @@ def stable_layout(
     make a fit repeatable across file layouts and cluster sizes.
     """
     steps = max(1, math.ceil(row_count / (PARTITION_STEP * rows_per_partition)))
-    return rows.repartition(PARTITION_STEP * steps, *keys).sortWithinPartitions(*keys)
+    partitions = min(PARTITION_STEP * steps, MAX_PARTITIONS)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def untrained_model(**outputs: str) -> PipelineModel:
@@ -54,10 +56,7 @@ def fit_on_columns(
     """One pipeline per estimator over the numeric ``features``, all fitted on one cached copy."""
     row_count = rows.count()
     if row_count == 0:
-        return [
-            untrained_model(**{e.getPredictionCol(): "double" if isinstance(e, Predictor) else "int"})
-            for e in estimators
-        ]
+        return [_untrained_like(estimator) for estimator in estimators]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     assembled = assembler.transform(stable_layout(rows, keys, row_count, ROWS_PER_PARTITION))
     with cached(assembled.drop(*keys, *features)) as table:
@@ -101,3 +100,8 @@ class Search:
 def validation_split(rows: DataFrame, keys: Sequence[str], seed: int) -> list[DataFrame]:
     """80% of ``rows`` to fit candidates on and 20% to judge them, independent of the test split."""
     return split_rows(rows, keys, purpose="tune", seed=seed)
+
+
+def _untrained_like(estimator: Estimator) -> PipelineModel:
+    data_type = "double" if isinstance(estimator, Predictor) else "int"
+    return untrained_model(**{estimator.getPredictionCol(): data_type})

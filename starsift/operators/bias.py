@@ -70,8 +70,9 @@ class _PairsBy:
         partitions = max(1, busy_cores, math.ceil(pair_count / MAX_PARTITION_PAIRS))
         self.key = SaltedKey.detect(pairs, key, pair_count, partitions)
         salted = self.key.split(pairs, by=BUSINESS if key == USER else USER)
-        partitioned = salted.repartition(partitions, *self.key.columns)
-        self.pairs = caches.enter_context(cached(partitioned.sortWithinPartitions(*self.key.columns)))
+        columns = self.key.columns
+        partitioned = salted.repartition(partitions, *columns).sortWithinPartitions(*columns)
+        self.pairs = caches.enter_context(cached(partitioned))
 
     def join(self, effects: DataFrame) -> DataFrame:
         return self.pairs.join(self.key.replicate(effects).hint("merge"), self.key.columns)

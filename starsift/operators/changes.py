@@ -51,12 +51,13 @@ def revise_months(monthly: DataFrame, removed: DataFrame, added: DataFrame) -> D
     def figures(rating: Column, count: Column) -> Column:
         return F.when(count > 0, F.struct(rating.alias("avg_rating"), count.alias("review_count")))
 
+    remaining = F.sum("reviews")
     return (
         union_batches([stored, adjustments])
         .groupBy(*MONTH_KEY)
         .agg(
             figures(F.max("avg_rating"), F.max("review_count")).alias("before"),
-            figures(F.try_divide(F.sum("stars"), F.sum("reviews")), F.sum("reviews")).alias("after"),
+            figures(F.try_divide(F.sum("stars"), remaining), remaining).alias("after"),
         )
     )
 

@@ -96,12 +96,13 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
         return small_frame(spark, [], "bin int, lo double, hi double, reviews bigint")
     if least == greatest:
         least, greatest = least - 0.5, greatest + 0.5
+    span = greatest - least
 
     def edge(number: Column) -> Column:
-        return F.when(number == bins, greatest).otherwise(number * (greatest - least) / bins + least)
+        return F.when(number == bins, greatest).otherwise(number * span / bins + least)
 
     # Multiplying before dividing keeps a whole number that lies on an edge in the upper bin.
-    place = F.least(F.floor((value - least) * bins / (greatest - least)), F.lit(bins - 1))
+    place = F.least(F.floor((value - least) * bins / span), F.lit(bins - 1))
     every_bin = spark.range(bins, numPartitions=1).select("id", F.lit(0))
     placed = counts.select(place.alias("bin"), "count").union(every_bin)
     number = F.col("bin")
@@ -118,6 +119,7 @@ def dataset_overview(reviews: DataFrame) -> DataFrame:
     narrow = reviews.select(
         year_of("date").alias("year"), nan_to_null("stars").alias("stars"), "useful"
     )
+    # One scan gives a row per year and a row for all; the second aggregate picks from both.
     levels = narrow.rollup("year").agg(
         F.grouping("year").alias("is_total"),
         F.count("*").alias("reviews"),

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import magnitude_band, rank_at_share
 from starsift.operators.joins import join_null_safe
 
+# Every task makes one sketch and a single task merges them, so tasks share splits beyond this.
+MAX_PARTIAL_SKETCHES = 16_384
+
 
 def rank_few_values(counts: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rows_before`` and ``total`` to distinct values and their ``count``.
@@ -85,8 +88,9 @@ def quantiles(
     if not 0 <= share <= 1:
         raise ValueError(f"share must lie between 0 and 1, got {share}")
     if relative_error > 0:
-        # The sketch rounds its error to whole ranks; asking for half keeps the promise.
-        found = rows.approxQuantile(list(columns), [float(share)], relative_error / 2)
+        # The sketch's error comes in whole ranks; asking for half keeps the promise.
+        sketched = rows.coalesce(MAX_PARTIAL_SKETCHES)
+        found = sketched.approxQuantile(list(columns), [float(share)], relative_error / 2)
         return {column: next(iter(value), None) for column, value in zip(columns, found)}
     ranked = rank_columns(rows, columns)
     exact = dict(ranked.groupBy("field").agg(discrete_quantile(F.col("value"), share)).collect())

@@ -93,6 +93,7 @@ def approx_active_counts(reviews: DataFrame, register_bits: int = 14) -> DataFra
     dated = with_month(reviews).where(F.isnotnull("year"))
     months = _sketch(dated, ["year", "month"], sketches, F.hll_union_agg)
     so_far = Window.orderBy("year", "month")
+    running = {name: F.hll_union_agg(name).over(so_far) for name in subjects}
 
     def estimate(sketch: Column | str) -> Column:
         # After a union the estimate depends on the set of ids alone, not on their order.
@@ -103,7 +104,7 @@ def approx_active_counts(reviews: DataFrame, register_bits: int = 14) -> DataFra
         "month",
         F.col("rows").alias("review_count"),
         *[estimate(name).alias(f"active_{name}") for name in subjects],
-        *[estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date") for name in subjects],
+        *[estimate(sketch).alias(f"{name}_to_date") for name, sketch in running.items()],
     )
 
 
@@ -132,11 +133,10 @@ def approx_frequent_terms(
         lambda name: F.call_function("approx_top_k_combine", F.col(name), tracked),
     )
     found = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
-    return (
-        merged.where(F.col("rows") > 0)
-        .select(F.inline(found).alias("term", "estimated_count"), F.col("rows").alias("total_tokens"))
-        .where(F.col("estimated_count") / F.col("total_tokens") >= min_share)
+    candidates = merged.select(
+        F.inline(found).alias("term", "estimated_count"), F.col("rows").alias("total_tokens")
     )
+    return candidates.where(F.col("estimated_count") / F.col("total_tokens") >= min_share)
 
 
 def _sketch(

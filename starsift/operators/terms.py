@@ -94,7 +94,8 @@ def vocabulary_coverage(
     """:func:`term_counts` of each text, with the number of ``unknown_tokens`` they miss."""
     counted = term_counts(tokenize(documents, rules), "filtered", vocabulary)
     known = F.aggregate("term_counts", F.lit(0), lambda total, count: total + count)
-    return counted.withColumn("unknown_tokens", F.size("filtered") - known).drop("words", "filtered")
+    unknown = F.size("filtered") - known
+    return counted.withColumn("unknown_tokens", unknown).drop("words", "filtered")
 
 
 def tf_idf(
@@ -116,10 +117,10 @@ def top_terms_per_business(
     vocabulary = fit_vocabulary(reviews, rules)
     numbered = [{"term": term, "term_index": index} for index, term in enumerate(vocabulary.terms)]
     # At most rules.size rows. Shuffling a term's number is cheaper than shuffling its text.
-    numbers = F.broadcast(small_frame(reviews.sparkSession, numbered, "term string, term_index int"))
+    numbers = small_frame(reviews.sparkSession, numbered, "term string, term_index int")
     counts = (
         reviews.select("business_id", F.explode(tokens("text", rules.separator)).alias("term"))
-        .join(numbers, "term")
+        .join(F.broadcast(numbers), "term")
         .groupBy("business_id", "term_index")
         .agg(F.count("*").alias("term_count"))
     )

@@ -36,7 +36,7 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's monthly tables, apply the arrivals, and mark the features that changed."""
+    """Store the history's monthly tables, apply the arrivals, and mark the changed features."""
     work = Workspace(spark, data_dir)
     root = work.new_outputs("refresh")
     reviews = root.cleaned()

@@ -45,8 +45,8 @@ def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the repeatable 80/20 split that each cleaned review is on."""
-    side = F.when(is_held_out(REVIEW_KEY), "test").otherwise("train")
-    return Workspace(spark, data_dir).usable().select("review_id", "stars", side.alias("split_name"))
+    side = F.when(is_held_out(REVIEW_KEY), "test").otherwise("train").alias("split_name")
+    return Workspace(spark, data_dir).usable().select("review_id", "stars", side)
 
 
 def upsert_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

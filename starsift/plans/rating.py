@@ -86,4 +86,5 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's stars for every arrival with text, rated or not."""
     work = Workspace(spark, data_dir)
     model = work.outputs_with(RATING_PREDICTIONS, predict_ratings).model(RATING_PREDICTIONS)
-    return predict_stars(model, work.arrivals()).select("arrival_id", "review_id", "predicted_stars")
+    scored = predict_stars(model, work.arrivals())
+    return scored.select("arrival_id", "review_id", "predicted_stars")

@@ -58,7 +58,8 @@ def stream_rating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Workspace(spark, data_dir).outputs_with(RATING_PREDICTIONS, predict_ratings)
     model, path = root.model(RATING_PREDICTIONS), scratch_folder(spark, "predictions")
     predictions = tables.append_predictions(_arrivals(spark, data_dir), model, path).finish()
-    return accuracy_by(predictions, "arrival_day", root.report(RATING_PREDICTIONS)["commonest_stars"])
+    commonest_stars = root.report(RATING_PREDICTIONS)["commonest_stars"]
+    return accuracy_by(predictions, "arrival_day", commonest_stars)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,15 +70,11 @@ def refine_user_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = refine_centres(user_profiles(spark, data_dir), USER_FEATURES, order)
     axes = ("centre_review_count", "centre_rating", "centre_length")
     rows = [
-        {"segment": segment, **dict(zip(axes, at)), "user_count": size, "rounds": centres.iterations}
+        {"segment": segment, **dict(zip(axes, at)), "user_count": size}
         for segment, (at, size) in enumerate(zip(centres.positions, centres.sizes))
     ]
-    return small_frame(
-        spark,
-        rows,
-        "segment int, centre_review_count double, centre_rating double, centre_length double,"
-        " user_count bigint, rounds int",
-    )
+    schema = ", ".join(["segment int", *[f"{axis} double" for axis in axes], "user_count bigint"])
+    return small_frame(spark, rows, schema).withColumn("rounds", F.lit(centres.iterations))
 
 
 def view_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

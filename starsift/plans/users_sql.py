@@ -38,7 +38,8 @@ RATING_GROUP_SILHOUETTE = f"""
         FROM points GROUP BY rating_group),
     distances AS (
         SELECT user_id, rating_group, g.id, g.n,
-               g.n * (x * x + y * y + z * z) + g.squares - 2 * (x * g.x + y * g.y + z * g.z) AS total
+               g.n * (x * x + y * y + z * z) + g.squares
+               - 2 * (x * g.x + y * g.y + z * g.z) AS total
         FROM (SELECT *, unnest((SELECT list(sums) FROM sums)) AS g FROM points)),
     sides AS (
         SELECT rating_group, max(total / nullif(n - 1, 0)) FILTER (id = rating_group) AS a,

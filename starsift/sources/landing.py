@@ -7,6 +7,7 @@ and read one large file. A file is known by its plain name and is landed only on
 import logging
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starsift.sources.files import FileSystem
 log = logging.getLogger(__name__)
 
 FILE_PREFIX = "file_name="
+MAX_FILTERED_NAMES = 100_000
 
 # Only a line feed ends a line, so carriage returns are stored like any other character.
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -46,8 +48,10 @@ def land_lines(lines: DataFrame, folder: str, skip_landed: bool = False) -> None
     spark = lines.sparkSession
     files = FileSystem(spark, folder)
     files.make_folder(folder)
-    if _file_folders(files, folder):
-        lines = _not_yet_landed(lines, folder, skip_landed)
+    if landed := _file_folders(files, folder):
+        repeated, lines = _split_by_landed(lines, folder, landed)
+        if not skip_landed and (clash := repeated.select("file_name").first()):
+            raise FileExistsError(f"{clash.file_name} is already landed in {folder}")
 
     incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
     try:
@@ -77,15 +81,22 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _not_yet_landed(lines: DataFrame, folder: str, skip_landed: bool) -> DataFrame:
+def _split_by_landed(
+    lines: DataFrame, folder: str, landed: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of files that are among the ``landed`` subfolders, and those of other files.
+
+    A filter on the name lets Spark skip landed source files without opening them. With too
+    many names for a filter, a join does the same after reading.
+    """
+    if len(landed) <= MAX_FILTERED_NAMES:
+        values = [name.removeprefix(FILE_PREFIX) for name in landed]
+        names = ["" if v == EMPTY_PARTITION else unquote_plus(unquote(v)) for v in values]
+        is_landed = F.col("file_name").isin(names)
+        return lines.where(is_landed), lines.where(~is_landed)
     parts = lines.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    landed = parts.select(_file_name(F.col("_metadata.file_path")))
-    if skip_landed:
-        return lines.join(landed, "file_name", "left_anti")
-    clash = lines.select("file_name").intersect(landed).first()
-    if clash is not None:
-        raise FileExistsError(f"{clash.file_name} is already landed in {folder}")
-    return lines
+    listing = parts.select(_file_name(F.col("_metadata.file_path")))
+    return lines.join(listing, "file_name", "semi"), lines.join(listing, "file_name", "anti")
 
 
 def _file_folders(files: FileSystem, folder: str) -> list[str]:

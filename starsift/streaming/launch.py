@@ -41,5 +41,6 @@ def start_stream(
             cleaned, history = root.cleaned(), f"{path}-history"
             if not has_table(spark, history):
                 write_table(user_profiles(cleaned.read(version=0)), history)
-            return tables.track_user_profiles(arrivals, history, history_cap(cleaned), path, options)
+            cap = history_cap(cleaned)
+            return tables.track_user_profiles(arrivals, history, cap, path, options)
     raise ValueError(f"Unknown stream {name!r}; choose from {list(STREAMS)}")

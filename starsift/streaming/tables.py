@@ -93,7 +93,7 @@ def track_daily_volume(
     """Arrivals per day written; late and misdated ones also go to ``side_path`` with a reason."""
     timed = with_timeliness(arrivals)
     counts = _upserted(daily_volume(timed), path, ["review_day"], options)
-    set_aside = timed.where(F.col("timeliness") != ON_TIME).withColumnRenamed("timeliness", "reason")
+    set_aside = timed.withColumnRenamed("timeliness", "reason").where(F.col("reason") != ON_TIME)
     return LiveTable(counts.read, [*counts.queries, append_to_table(set_aside, side_path, options)])
 
 

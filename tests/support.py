@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from starsift.schema import ARRIVAL_SCHEMA, LINE_SCHEMA, REVIEW_SCHEMA, STOP_WORD_SCHEMA
 
+Rows = Iterable[Mapping | tuple]
+Result = DataFrame | pa.Table | Iterable[Sequence]
+
 TABLE_SCHEMAS = {
     "reviews": REVIEW_SCHEMA,
     "review_arrivals": ARRIVAL_SCHEMA,
@@ -44,7 +47,7 @@ def arrival(arrival_id: int, at: str, review_id: str | None = "r", **values: obj
     return {**review(review_id, **values), **delivery}
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructType | str) -> DataFrame:
+def frame(spark: SparkSession, rows: Rows, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
@@ -57,12 +60,12 @@ def arrivals_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, rows, ARRIVAL_SCHEMA)
 
 
-def write_parquet(path: Path, rows: Iterable[Mapping | tuple], schema: StructType) -> None:
+def write_parquet(path: Path, rows: Rows, schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(rows, schema), path)
 
 
-def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
+def write_dataset(folder: Path, **tables: Rows) -> str:
     """Write the input tables to ``folder``; those that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
@@ -83,7 +86,7 @@ def draw(purpose: str, *keys: object) -> float:
     return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / 2**32
 
 
-def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def tuples(rows: Result) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
@@ -91,7 +94,7 @@ def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """The same rows, as often, in any order. Floats may differ by rounding error."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -107,7 +110,7 @@ def executed_plan(rows: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
-def _arrow(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
+def _arrow(rows: Rows, schema: StructType) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 

@@ -57,7 +57,7 @@ def test_a_second_run_has_nothing_to_do(finished, raw_dir):
     assert rewritten_by(finished, "run", finished.path, "--input", raw_dir) == []
 
 
-def test_a_restart_repeats_only_the_stage_that_was_stopped(finished, raw_dir, small_dir, monkeypatch):
+def test_a_restart_repeats_only_the_stopped_stage(finished, raw_dir, small_dir, monkeypatch):
     def stop(*args):
         raise OSError("stopped")
 
@@ -98,7 +98,8 @@ def test_the_jobs_run_one_by_one(spark, root, raw_dir, small_dir, tmp_path, caps
     assert_same_rows(root.cleaned().read(), run_sql(small_dir, CLEANED_FILES))
 
     main(["merge", root.path, arrivals])
-    main(["ratings", root.path, "--tree-counts", "3", "--stop-words", f"{small_dir}/stop_words.parquet"])
+    stop_words = f"{small_dir}/stop_words.parquet"
+    main(["ratings", root.path, "--tree-counts", "3", "--stop-words", stop_words])
     main(["segments", root.path, "--segment-counts", "2"])
     main(["forecast", root.path, "--trees", "3", "--by-time"])
     main(["forecast-tuned", root.path, "--tree-counts", "3", "--depths", "1", "2"])
@@ -111,7 +112,8 @@ def test_the_jobs_run_one_by_one(spark, root, raw_dir, small_dir, tmp_path, caps
     assert root.report(outputs.PROFILE)["row_count"] > 0
     assert not spark.read.parquet(str(tmp_path / "next")).isEmpty()
     shown = capsys.readouterr().out
-    assert all(word in shown for word in ("byte_count", "kept_lines", "stddev", "p75", "row_status"))
+    for heading in ("byte_count", "kept_lines", "stddev", "p75", "row_status"):
+        assert heading in shown
 
 
 @pytest.mark.parametrize(("name", "answer"), [("score", "predicted_stars"), ("assign", "segment")])

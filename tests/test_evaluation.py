@@ -49,10 +49,12 @@ def test_the_confusion_matrix_includes_pairs_that_never_occur(spark):
 
 def test_the_class_report_shows_classes_that_are_never_answered(spark):
     rows = frame(spark, [(5, 5), (5, 5), (5, 1), (9, 5), (9, 5)], "stars int, predicted_stars int")
-    assert_same_rows(
-        class_report(rows),
-        [(5, 3, 4, 2, 0.5, 2 / 3, 4 / 7), (9, 2, 0, 0, None, 0.0, 0.0), (1, 0, 1, 0, 0.0, None, 0.0)],
-    )
+    expected = [
+        (5, 3, 4, 2, 0.5, 2 / 3, 4 / 7),
+        (9, 2, 0, 0, None, 0.0, 0.0),
+        (1, 0, 1, 0, 0.0, None, 0.0),
+    ]
+    assert_same_rows(class_report(rows), expected)
 
 
 def test_silhouettes_equal_the_pairwise_definition(spark):

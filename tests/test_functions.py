@@ -97,5 +97,5 @@ def test_a_draw_depends_on_purpose_and_keys(spark):
 
 def test_constants_are_exact(spark):
     numbers, words = [0.1 + 0.2, 1e-300, math.pi], ['"', "\\", "é😋"]
-    row = spark.range(1).select(constant(numbers, "array<double>"), constant(words, "array<string>"))
-    assert tuple(row.first()) == (numbers, words)
+    literals = [constant(numbers, "array<double>"), constant(words, "array<string>")]
+    assert tuples(spark.range(1).select(*literals)) == [(numbers, words)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.clean import audit_files, clean_files
 from starsift.operators.quality import infer_fields
 from starsift.schema import LINE_SCHEMA, REVIEW_COLUMNS
+from starsift.sources import landing
 from starsift.sources.files import FileSystem
 from starsift.sources.json_lines import parse_lines, read_review_files
 from starsift.sources.landing import land_lines, list_landed, read_lines
@@ -50,6 +51,24 @@ def test_a_second_landing_is_refused_and_changes_nothing(spark, tmp_path):
     assert tuples(read_lines(spark, str(tmp_path))) == [("a", "1")]
 
 
+@pytest.mark.parametrize("filter_limit", [0, landing.MAX_FILTERED_NAMES])
+def test_landed_files_are_skipped_whatever_their_names(spark, tmp_path, monkeypatch, filter_limit):
+    monkeypatch.setattr(landing, "MAX_FILTERED_NAMES", filter_limit)
+    rows = [(name, "line") for name in FILE_NAMES]
+    land_lines(lines_frame(spark, *rows[1:]), str(tmp_path))
+    land_lines(lines_frame(spark, *rows), str(tmp_path), skip_landed=True)
+    assert_same_rows(read_lines(spark, str(tmp_path)), rows)
+
+
+def test_a_landed_source_file_is_not_opened_again(spark, tmp_path):
+    source, folder = tmp_path / "a.json.gz", str(tmp_path / "landing")
+    source.write_bytes(gzip.compress(b"line\n"))
+    land_lines(read_lines(spark, str(source)), folder)
+    source.write_bytes(b"no longer a readable archive")
+    land_lines(read_lines(spark, str(source)), folder, skip_landed=True)
+    assert tuples(read_lines(spark, folder)) == [("a.json.gz", "line")]
+
+
 def test_a_stopped_landing_resumes_with_the_missing_files(spark, tmp_path, monkeypatch):
     rows = [(name, line) for name in "abc" for line in "123"]
     rename = FileSystem.rename
@@ -112,7 +131,8 @@ def test_the_schema_can_be_inferred(spark, tmp_path):
     (tmp_path / "b.json").write_text('{"stars":4.5,"channel":"phone"}\n')
     rows = read_review_files(spark, str(tmp_path), schema=None)
     assert rows.dtypes == [("file_name", "string"), ("channel", "string"), ("stars", "double")]
-    assert_same_rows(rows, [("a.json", None, 4.0), ("a.json", None, None), ("b.json", "phone", 4.5)])
+    expected = [("a.json", None, 4.0), ("a.json", None, None), ("b.json", "phone", 4.5)]
+    assert_same_rows(rows, expected)
 
 
 def test_a_repeated_key_counts_once_with_its_last_value(spark):

@@ -7,7 +7,7 @@ from starsift.operators.monthly import MONTH_KEY, forecast_features, monthly_sta
 from starsift.sources.keyed_table import KeyedTable
 from tests.support import arrival, arrivals_frame, assert_same_rows, review, reviews_frame, tuples
 
-HISTORY = [review(f"m{month}", stars=float(month), date=f"2020-0{month}-01") for month in range(1, 6)]
+HISTORY = [review(f"m{n}", stars=float(n), date=f"2020-0{n}-01") for n in range(1, 6)]
 
 
 @pytest.fixture
@@ -21,7 +21,8 @@ def refresh(root):
     """Refresh, check both stored tables against a full rebuild, and return each month's status."""
     features = refresh_monthly_tables(root)
     rebuilt = monthly_stats(root.cleaned().read())
-    assert_same_rows(KeyedTable(root.spark, root.table_path(MONTHLY_STATS), MONTH_KEY).read(), rebuilt)
+    monthly = KeyedTable(root.spark, root.table_path(MONTHLY_STATS), MONTH_KEY)
+    assert_same_rows(monthly.read(), rebuilt)
     assert_same_rows(features.drop("row_status"), forecast_features(rebuilt))
     return dict(tuples(features.select("month", "row_status")))
 

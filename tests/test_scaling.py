@@ -121,7 +121,7 @@ def test_the_paths_for_hot_ids_give_the_same_rows(
     assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
 
 
-def test_a_hot_day_is_split_when_its_totals_are_too_many_to_broadcast(skewed, set_conf, monkeypatch):
+def test_a_hot_day_is_split_when_its_totals_are_not_broadcast(skewed, set_conf, monkeypatch):
     set_conf(AS_IF_LARGE)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert final_plan(history_features(skewed)).count("skew=true") == 2

@@ -73,8 +73,9 @@ def test_yearly_quartiles_of_more_values_than_a_sketch_holds(spark):
 
 
 def test_active_counts(spark, any_dir):
-    sql = f"""SELECT {REVIEW_YEAR} AS year, {REVIEW_MONTH}, count(*), list(user_id), list(business_id)
-              FROM {USABLE_REVIEWS} WHERE year IS NOT NULL GROUP BY ALL ORDER BY 1, 2"""
+    sql = f"""
+        SELECT {REVIEW_YEAR} AS year, {REVIEW_MONTH}, count(*), list(user_id), list(business_id)
+        FROM {USABLE_REVIEWS} WHERE year IS NOT NULL GROUP BY ALL ORDER BY 1, 2"""
     exact = tuples(run_sql(any_dir, sql))
     found = profiling.approx_active_counts(spark, any_dir).orderBy("year", "month").collect()
 

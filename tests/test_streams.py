@@ -86,7 +86,8 @@ def test_files_are_cleaned_once_as_they_land(spark, history, feed, awkward_dir):
     land_lines(lines.where("file_name < 'a'"), str(feed))
     catch_up("clean", feed, history)
     land_lines(lines, str(feed), skip_landed=True)
-    assert_same_rows(catch_up("clean", feed, history), run_sql(awkward_dir, streams_sql.CLEANED_LINES))
+    table = catch_up("clean", feed, history)
+    assert_same_rows(table, run_sql(awkward_dir, streams_sql.CLEANED_LINES))
 
 
 @pytest.mark.parametrize("step", ["upsert", "compact"])
@@ -118,7 +119,8 @@ def test_late_and_misdated_rows_are_set_aside_with_their_reason(spark, root, fee
 
 
 def test_a_running_stream_keeps_its_table_current(root, feed, tmp_path):
-    live = start_stream("latest", str(feed), root, options=StreamOptions(interval="100 milliseconds"))
+    options = StreamOptions(interval="100 milliseconds")
+    live = start_stream("latest", str(feed), root, options=options)
     try:
         for number, stars in enumerate([2.0, 4.0], start=1):
             staged = tmp_path / f"{number}.parquet"

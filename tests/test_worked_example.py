@@ -117,7 +117,8 @@ def test_labels_rank_classes_by_frequency(cleaned):
 
 
 def test_equally_frequent_classes_are_ranked_as_text(spark):
-    assert_same_rows(index_labels(frame(spark, [(2,), (10,)], "stars int")), [(10, 0.0, 1), (2, 1.0, 1)])
+    labels = index_labels(frame(spark, [(2,), (10,)], "stars int"))
+    assert_same_rows(labels, [(10, 0.0, 1), (2, 1.0, 1)])
 
 
 def test_user_profiles(cleaned):
