@@ -28,6 +28,7 @@ TREES = 50
 DEPTH = 5
 TREE_GRID = (50, 100)
 DEPTH_GRID = (5, 10)
+MONTHS_PER_PARTITION = 250_000
 
 # MLlib adds the partition number to its seed, so the seeds of independent fits lie far apart.
 SEED_STRIDE = 2**32
@@ -37,7 +38,8 @@ def fit_forecast(
     train: DataFrame, num_trees: int = TREES, max_depth: int = DEPTH, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """A random forest over forecast features; every business month weighs the same."""
-    return fit_on_columns(train, MONTH_KEY, FEATURES, [_forest(num_trees, max_depth, seed)])[0]
+    forest = _forest(num_trees, max_depth, seed)
+    return fit_on_columns(train, MONTH_KEY, FEATURES, [forest], MONTHS_PER_PARTITION)[0]
 
 
 def predict_months(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def search_forecasts(
         for number, point in enumerate(candidates)
     ]
     fit, validation = validation_split(train, MONTH_KEY, seed)
-    models = fit_on_columns(fit, MONTH_KEY, FEATURES, groves, parallelism)
+    models = fit_on_columns(fit, MONTH_KEY, FEATURES, groves, MONTHS_PER_PARTITION, parallelism)
 
     sums, errors = dict.fromkeys(depths, F.lit(0.0)), []
     for number, (candidate, model) in enumerate(zip(candidates, models)):

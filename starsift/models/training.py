@@ -16,9 +16,10 @@ from starsift.runtime import cached, concurrently
 
 log = logging.getLogger(__name__)
 
+# Training partitions come in multiples of eight, unless that would leave them nearly empty.
 PARTITION_STEP = 8
+MIN_PARTITION_FILL = 0.005
 MAX_PARTITIONS = 65_536
-ROWS_PER_PARTITION = 250_000
 
 # A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
 PARALLEL_FITS = 4
@@ -34,8 +35,9 @@ def stable_layout(
     MLlib seeds its bootstraps and initial centres per partition, so a seed alone does not
     make a fit repeatable across file layouts and cluster sizes.
     """
-    steps = max(1, math.ceil(row_count / (PARTITION_STEP * rows_per_partition)))
-    partitions = min(PARTITION_STEP * steps, MAX_PARTITIONS)
+    full = max(row_count, 1) / rows_per_partition
+    in_steps = PARTITION_STEP * math.ceil(full / PARTITION_STEP)
+    partitions = min(in_steps, math.ceil(full / MIN_PARTITION_FILL), MAX_PARTITIONS)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -51,6 +53,7 @@ def fit_on_columns(
     keys: Sequence[str],
     features: Sequence[str],
     estimators: Sequence[Estimator],
+    rows_per_partition: int,
     parallelism: int = PARALLEL_FITS,
 ) -> list[PipelineModel]:
     """One pipeline per estimator over the numeric ``features``, all fitted on one cached copy."""
@@ -58,7 +61,7 @@ def fit_on_columns(
     if row_count == 0:
         return [_untrained_like(estimator) for estimator in estimators]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    assembled = assembler.transform(stable_layout(rows, keys, row_count, ROWS_PER_PARTITION))
+    assembled = assembler.transform(stable_layout(rows, keys, row_count, rows_per_partition))
     with cached(assembled.drop(*keys, *features)) as table:
         fits = [partial(estimator.fit, table) for estimator in estimators]
         fitted = concurrently(rows.sparkSession, fits, parallelism)

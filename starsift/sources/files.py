@@ -27,15 +27,15 @@ class FileSystem:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
     def stamp(self, path: str) -> str:
-        """Size, file count and commit time of a file or folder: it changes when they do."""
+        """A short text that changes when the file or folder does, found without a full listing.
+
+        It holds the size, the file count and one file's time; object stores keep none for folders.
+        """
         if not self.exists(path):
             return "absent"
         summary = self._fs.getContentSummary(self._path(path))
-        status = self._fs.getFileStatus(self._path(path))
-        if status.isDirectory() and self.is_complete(path):
-            status = self._fs.getFileStatus(self._path(f"{path}/{SUCCESS_MARKER}"))
-        # Object stores keep no modification time for folders.
-        written = status.getModificationTime() if status.isFile() else 0
+        listing = self._fs.listFiles(self._path(path), True)
+        written = listing.next().getModificationTime() if listing.hasNext() else 0
         return f"{summary.getLength()}:{summary.getFileCount()}:{written}"
 
     def make_folder(self, folder: str) -> None:

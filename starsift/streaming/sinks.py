@@ -4,6 +4,7 @@ A query keeps its checkpoint inside its table, so the two cannot drift apart, an
 again on the same path resumes where it stopped.
 """
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries that start from several threads must not see each other's temporary settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -58,7 +62,7 @@ def upsert_into_table(
     if options.state_partitions:
         defaults["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     writer = _writer(aggregate, table.path, options).outputMode("update").foreachBatch(upsert)
-    with _session_defaults(aggregate.sparkSession, defaults):
+    with _STARTING, _session_defaults(aggregate.sparkSession, defaults):
         return writer.start()
 
 

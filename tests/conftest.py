@@ -7,7 +7,17 @@ from pyspark.sql import SparkSession
 
 from starsift.jobs.outputs import OutputRoot
 from tests.awkward import write_awkward_dataset
-from tests.support import arrival, review, write_dataset
+from tests.support import DATASETS, arrival, review, write_dataset
+
+# The tests run thousands of tiny jobs, whose time goes into compiling and allocating.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +26,10 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .appName("starsift-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.maxMetadataStringLength", "1000")
+        .config(map=LOW_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -79,7 +89,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "single_row_dir", "empty_dir"])
+@pytest.fixture(params=DATASETS)
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each dataset in turn: realistic, full of edge cases, minimal and empty."""
     return request.getfixturevalue(request.param)

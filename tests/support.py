@@ -18,6 +18,9 @@ from starsift.schema import ARRIVAL_SCHEMA, LINE_SCHEMA, REVIEW_SCHEMA, STOP_WOR
 Rows = Iterable[Mapping | tuple]
 Result = DataFrame | pa.Table | Iterable[Sequence]
 
+# The fixtures that give a folder of input tables.
+DATASETS = ["medium_dir", "awkward_dir", "single_row_dir", "empty_dir"]
+
 TABLE_SCHEMAS = {
     "reviews": REVIEW_SCHEMA,
     "review_arrivals": ARRIVAL_SCHEMA,

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the same columns, types and rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from starsift.plans import (
@@ -22,7 +24,8 @@ from starsift.plans import (
     users,
     users_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from starsift.runtime import concurrently
+from tests.support import DATASETS, assert_same_rows, run_sql
 
 STATEMENTS = {
     files.land_review_files: files_sql.LANDED_FILE_SIZES,
@@ -79,17 +82,27 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
-    expected = run_sql(any_dir, STATEMENTS[query])
-    actual = query(spark, any_dir).toArrow()
+@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda query: query.__name__)
+def results(request, spark):
+    """The query's and the SQL's result for each dataset, all computed side by side."""
+    query = request.param
+    folders = [request.getfixturevalue(dataset) for dataset in DATASETS]
 
-    assert actual.schema.names == expected.schema.names
-    assert [_kind(column) for column in actual.schema.types] == [
-        _kind(column) for column in expected.schema.types
-    ]
+    def both(folder):
+        return query(spark, folder).toArrow(), run_sql(folder, STATEMENTS[query])
+
+    return dict(zip(folders, concurrently(spark, [partial(both, folder) for folder in folders])))
+
+
+def test_query_matches_its_sql(results, any_dir):
+    actual, expected = results[any_dir]
+    assert columns(actual) == columns(expected)
     assert_same_rows(actual, expected)
 
 
-def _kind(data_type):
-    return [data_type.value_type] if hasattr(data_type, "value_type") else data_type
+def columns(table):
+    """Names and types, leaving out what the two engines call the element of a list."""
+    return [
+        (field.name, [field.type.value_type] if hasattr(field.type, "value_type") else field.type)
+        for field in table.schema
+    ]
