@@ -13,6 +13,7 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import rmse
 from starsift.models.training import (
     PARALLEL_FITS,
+    WEIGHT,
     Search,
     fit_on_columns,
     param_grid,
@@ -28,7 +29,7 @@ TREES = 50
 DEPTH = 5
 TREE_GRID = (50, 100)
 DEPTH_GRID = (5, 10)
-MONTHS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 250_000
 
 # MLlib adds the partition number to its seed, so the seeds of independent fits lie far apart.
 SEED_STRIDE = 2**32
@@ -39,7 +40,7 @@ def fit_forecast(
 ) -> PipelineModel:
     """A random forest over forecast features; every business month weighs the same."""
     forest = _forest(num_trees, max_depth, seed)
-    return fit_on_columns(train, MONTH_KEY, FEATURES, [forest], MONTHS_PER_PARTITION)[0]
+    return fit_on_columns(train, FEATURES, [forest], ROWS_PER_PARTITION)[0]
 
 
 def predict_months(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def search_forecasts(
         for number, point in enumerate(candidates)
     ]
     fit, validation = validation_split(train, MONTH_KEY, seed)
-    models = fit_on_columns(fit, MONTH_KEY, FEATURES, groves, MONTHS_PER_PARTITION, parallelism)
+    models = fit_on_columns(fit, FEATURES, groves, ROWS_PER_PARTITION, parallelism)
 
     sums, errors = dict.fromkeys(depths, F.lit(0.0)), []
     for number, (candidate, model) in enumerate(zip(candidates, models)):
@@ -97,7 +98,12 @@ def split_by_time(
 
 
 def _forest(num_trees: int, max_depth: int, seed: int) -> RandomForestRegressor:
-    # With cached node ids the growing trees are not sent along with every level's tasks.
     return RandomForestRegressor(
-        labelCol=TARGET, numTrees=num_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True
+        labelCol=TARGET,
+        weightCol=WEIGHT,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        seed=seed,
+        # Otherwise the growing trees are sent along with every level's tasks.
+        cacheNodeIds=True,
     )

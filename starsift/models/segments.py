@@ -12,6 +12,7 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import silhouette
 from starsift.models.training import (
     PARALLEL_FITS,
+    WEIGHT,
     Search,
     fit_on_columns,
     param_grid,
@@ -23,7 +24,7 @@ from starsift.runtime import concurrently
 
 SEGMENT_COUNTS = (3, 5, 8)
 MAX_ITERATIONS = 20
-USERS_PER_PARTITION = 2_000_000
+POINTS_PER_PARTITION = 2_000_000
 
 # One extremely active user draws a whole seeding step to itself, so MLlib's default of two
 # steps can end with fewer than k centres. Five is what Bahmani et al. (2012) recommend.
@@ -34,7 +35,7 @@ def fit_segments(
     users: DataFrame, k: int, features: Sequence[str] = USER_FEATURES, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """Euclidean k-means on ``features`` as they are. The model adds a ``segment`` from 0."""
-    return fit_on_columns(users, USER_KEY, features, [_kmeans(k, seed)], USERS_PER_PARTITION)[0]
+    return fit_on_columns(users, features, [_kmeans(k, seed)], POINTS_PER_PARTITION)[0]
 
 
 def assign_segments(model: PipelineModel, users: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def search_segment_counts(
     candidates = param_grid(k=counts)
     fit, validation = validation_split(users, USER_KEY, seed)
     estimators = [_kmeans(candidate["k"], seed) for candidate in candidates]
-    models = fit_on_columns(fit, USER_KEY, features, estimators, USERS_PER_PARTITION, parallelism)
+    models = fit_on_columns(fit, features, estimators, POINTS_PER_PARTITION, parallelism)
     judgements = [
         partial(silhouette, assign_segments(model, validation), features, "segment")
         for model in models
@@ -105,6 +106,7 @@ def _kmeans(k: int, seed: int) -> KMeans:
         maxIter=MAX_ITERATIONS,
         initSteps=SEEDING_STEPS,
         seed=seed,
+        weightCol=WEIGHT,
         predictionCol="segment",
         # The block solver fails when there are fewer distinct users than segments.
         solver="row",

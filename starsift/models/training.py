@@ -1,4 +1,4 @@
-"""What all model fits share: a repeatable row layout and the search over candidates."""
+"""What all model fits share: compact, repeatable training tables and the choice of a candidate."""
 
 import logging
 import math
@@ -10,9 +10,10 @@ from itertools import product
 from pyspark.ml import Estimator, PipelineModel, Predictor
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.operators.sampling import split_rows
-from starsift.runtime import cached, concurrently
+from starsift.runtime import cached, concurrently, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,12 @@ MAX_PARTITIONS = 65_536
 # A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
 PARALLEL_FITS = 4
 
+WEIGHT = "weight"
+EXTRA_PIECES_PER_POOL = 0.25
+
+# With fewer rows a bootstrap may draw none at all, and such a tree answers 0.
+MIN_PIECES = 32
+
 Candidate = Mapping[str, int]
 
 
@@ -48,21 +55,49 @@ def untrained_model(**outputs: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {nulls} FROM __THIS__")])
 
 
+def pool_equal_rows(
+    rows: DataFrame, features: Sequence[str], label: str | None = None
+) -> tuple[DataFrame, int]:
+    """Rows with equal ``features`` as pools with a ``weight`` and mean ``label``, and how many.
+
+    K-means and regression trees need only weighted sums, so every original row still counts,
+    and counts the same, while the table stops growing in step with the data. A bootstrap then
+    draws pools instead of rows. Heavy pools are cut into equal rows, numbered by ``piece``,
+    because MLlib ignores weights when it samples for split points and initial centres.
+    """
+    figures = [F.count("*").alias(WEIGHT)]
+    if label:
+        # A decimal sum does not depend on the order of its terms.
+        total = F.sum(F.col(label).cast("decimal(28, 18)")).cast("double")
+        figures.append((total / F.count("*")).alias(label))
+    pools = cut_lineage(rows.groupBy(*features).agg(*figures))
+    pool_count, row_count = pools.agg(F.count("*"), F.sum(WEIGHT)).first()
+
+    share = F.col(WEIGHT) / F.lit(row_count)
+    pieces = F.ceil(share * max(pool_count * EXTRA_PIECES_PER_POOL, MIN_PIECES))
+    numbered = pools.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+    return numbered.withColumn(WEIGHT, F.col(WEIGHT) / pieces), pool_count
+
+
 def fit_on_columns(
     rows: DataFrame,
-    keys: Sequence[str],
     features: Sequence[str],
     estimators: Sequence[Estimator],
     rows_per_partition: int,
     parallelism: int = PARALLEL_FITS,
 ) -> list[PipelineModel]:
-    """One pipeline per estimator over the numeric ``features``, all fitted on one cached copy."""
-    row_count = rows.count()
-    if row_count == 0:
-        return [_untrained_like(estimator) for estimator in estimators]
+    """One pipeline per estimator over the numeric ``features``, all fitted on one pooled table.
+
+    The estimators are all k-means or all regressors of the same label, and read ``weight``.
+    """
+    label = estimators[0].getLabelCol() if isinstance(estimators[0], Predictor) else None
+    pooled, pool_count = pool_equal_rows(rows, features, label)
+    if pool_count == 0:
+        output = {estimators[0].getPredictionCol(): "double" if label else "int"}
+        return [untrained_model(**output)] * len(estimators)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    assembled = assembler.transform(stable_layout(rows, keys, row_count, rows_per_partition))
-    with cached(assembled.drop(*keys, *features)) as table:
+    laid_out = stable_layout(pooled, [*features, "piece"], pool_count, rows_per_partition)
+    with cached(assembler.transform(laid_out).drop(*features)) as table:
         fits = [partial(estimator.fit, table) for estimator in estimators]
         fitted = concurrently(rows.sparkSession, fits, parallelism)
     return [PipelineModel([assembler, model]) for model in fitted]

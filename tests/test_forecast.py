@@ -2,14 +2,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.jobs.outputs import FORECASTS, TIME_BACKTEST, TUNED_FORECASTS
 from starsift.models.forecast import FEATURES, fit_forecast, predict_months
+from starsift.models.training import pool_equal_rows
 from starsift.operators.monthly import MONTH_KEY
 from starsift.plans import businesses, forecast
 from starsift.plans.businesses_sql import FORECAST_FEATURES, MONTHLY_STATS
 from starsift.plans.workspace import Workspace
-from tests.support import assert_same_rows, draw, run_sql
+from tests.support import assert_same_rows, draw, frame, run_sql
 
 KEY = list(MONTH_KEY)
 
@@ -128,3 +130,31 @@ def test_the_fit_does_not_depend_on_the_layout(spark, small_dir):
     rows = businesses.forecast_features(spark, small_dir)
     first, second = (fit_forecast(rows.repartition(n), num_trees=5) for n in (2, 7))
     assert_same_rows(predict_months(first, rows), predict_months(second, rows))
+
+
+def test_pooling_keeps_every_row_and_cuts_up_heavy_pools(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 500) AS x", "id / 7 AS y")
+    pooled, pool_count = pool_equal_rows(rows, ["x"], "y")
+    sums = pooled.groupBy("x").agg(F.sum("weight"), F.sum(F.col("weight") * F.col("y")))
+    assert_same_rows(sums, rows.groupBy("x").agg(F.sum(F.lit(1.0)), F.sum("y")))
+    assert pool_count == 500
+    assert pooled.agg(F.max("weight")).first()[0] <= 4 * 3000 / pool_count
+
+
+@pytest.mark.parametrize(("ratings", "mean"), [([4.0], 4.0), ([1.0] + [5.0] * 9, 4.6)])
+def test_a_tiny_training_set_predicts_its_mean(spark, ratings, mean):
+    schema = "lag_avg1 double, lag_cnt1 bigint, year int, month int, avg_rating double"
+    rows = frame(spark, [(3.0, 1, 2020, 1, rating) for rating in ratings], schema)
+    assert predict_months(fit_forecast(rows), rows).first().prediction == pytest.approx(mean)
+
+
+def test_a_few_very_common_feature_values_do_not_blunt_the_splits(spark):
+    rows = spark.range(1_000_000).selectExpr(
+        "if(id < 200000, 1 + id / 50000, 1 + id % 5) AS lag_avg1",
+        "1L AS lag_cnt1",
+        "2020 AS year",
+        "1 AS month",
+    )
+    rows = rows.withColumn("avg_rating", F.col("lag_avg1"))
+    predictions = predict_months(fit_forecast(rows, num_trees=20), rows.sample(0.01, seed=1))
+    assert predictions.corr("prediction", "avg_rating") > 0.95
