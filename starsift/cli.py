@@ -85,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName("starsift").getOrCreate(), args)
+    session = SparkSession.builder.appName("starsift").getOrCreate()
+    args.run(session, args)
 
 
 def command(name: str, *arguments: str) -> Callable[[Command], Command]:

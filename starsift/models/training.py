@@ -138,8 +138,3 @@ class Search:
 def validation_split(rows: DataFrame, keys: Sequence[str], seed: int) -> list[DataFrame]:
     """80% of ``rows`` to fit candidates on and 20% to judge them, independent of the test split."""
     return split_rows(rows, keys, purpose="tune", seed=seed)
-
-
-def _untrained_like(estimator: Estimator) -> PipelineModel:
-    data_type = "double" if isinstance(estimator, Predictor) else "int"
-    return untrained_model(**{estimator.getPredictionCol(): data_type})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import join_null_safe
 from starsift.operators.monthly import LAG_NAMES, MONTH_KEY, with_month
 from starsift.operators.rows import union_batches
+from starsift.runtime import cut_lineage
 
 MONTH_FIGURES = tuple(LAG_NAMES)
 
@@ -38,9 +39,14 @@ def revise_months(monthly: DataFrame, removed: DataFrame, added: DataFrame) -> D
     signed = union_batches(
         [removed.withColumn("reviews", F.lit(-1)), added.withColumn("reviews", F.lit(1))]
     )
-    stars = (F.col("stars").cast("double") * F.col("reviews")).alias("stars")
-    adjustments = with_month(signed).select(*MONTH_KEY, "reviews", stars)
-    touched = join_null_safe(monthly, adjustments.select("business_id"), ["business_id"], "semi")
+    stars = F.col("stars").cast("double") * F.col("reviews")
+    adjustments = cut_lineage(
+        with_month(signed)
+        .groupBy(*MONTH_KEY)
+        .agg(F.sum("reviews").alias("reviews"), F.sum(stars).alias("stars"))
+    )
+    businesses = adjustments.select("business_id").distinct()
+    touched = join_null_safe(monthly, businesses, ["business_id"], "semi")
     stored = touched.select(
         *MONTH_KEY,
         F.col("review_count").alias("reviews"),

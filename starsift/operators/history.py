@@ -27,17 +27,17 @@ def history_features(reviews: DataFrame) -> DataFrame:
     """
     spark = reviews.sparkSession
     rows = cut_lineage(reviews.select(*ID_COLUMNS, day_of("date").alias("review_day"), "stars"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most_rows = HOT_PARTITION_SHARE * rows.count() / partitions
-    lookups = [partial(_hot_days, rows, key, most_rows) for key in SUBJECTS.values()]
+    share = HOT_PARTITION_SHARE / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row_count = rows.count()
+    lookups = [partial(_hot_days, rows, key, row_count, share) for key in SUBJECTS.values()]
     for (subject, key), hot_days in zip(SUBJECTS.items(), concurrently(spark, lookups)):
         rows = _with_prior_figures(rows, subject, key, hot_days)
     return rows.select(*ID_COLUMNS, "review_day", *rows.drop(*ID_COLUMNS, "review_day").columns)
 
 
-def _hot_days(rows: DataFrame, key: str, most_rows: float) -> DataFrame | None:
+def _hot_days(rows: DataFrame, key: str, row_count: int, share: float) -> DataFrame | None:
     """The ``prior`` figures of each hot id on each of its days; None if no id is hot."""
-    hot = hot_values(rows, key, most_rows)
+    hot = hot_values(rows, key, row_count, share)
     if hot is None:
         return None
     days = (

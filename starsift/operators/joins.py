@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.runtime import small_frame
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_HOT_VALUES = 50_000
 
 # A value with no more rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
@@ -34,13 +35,13 @@ def is_broadcastable(stored: DataFrame) -> bool:
     return stored.count() <= MAX_BROADCAST_ROWS
 
 
-def hot_values(rows: DataFrame, key: str, most_rows: float) -> DataFrame | None:
-    """The non-null values of the text ``key`` with a ``count`` above ``most_rows``, or None.
+def hot_values(rows: DataFrame, key: str, row_count: int, share: float) -> DataFrame | None:
+    """The non-null values of the text ``key`` that hold over ``share`` of the rows, or None.
 
-    Callers pass a fixed share of the row count. That bounds the number of such values, so
+    They come with their ``count``. A floor under the share limits how many there can be, so
     they are collected and marked for broadcast.
     """
-    limit = max(most_rows, MIN_HOT_ROWS)
+    limit = max(row_count * share, row_count / MAX_HOT_VALUES, MIN_HOT_ROWS)
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
     hot = [row.asDict() for row in counts.where(F.col("count") > limit).collect()]
     if not hot:
@@ -63,10 +64,10 @@ class SaltedKey:
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str, row_count: int, partitions: int) -> "SaltedKey":
-        """Find the values larger than a slice. There cannot be more of them than slices."""
-        slice_rows = max(row_count / (SLICES_PER_PARTITION * partitions), 1)
-        hot = hot_values(rows, key, slice_rows)
-        slices = F.ceil(F.col("count") / slice_rows).cast("int").alias(SLICES)
+        """Find the values of ``rows`` that are larger than a slice."""
+        slice_share = 1 / (SLICES_PER_PARTITION * partitions)
+        hot = hot_values(rows, key, row_count, slice_share)
+        slices = F.ceil(F.col("count") / (row_count * slice_share)).cast("int").alias(SLICES)
         return cls(key, None if hot is None else hot.select(key, slices))
 
     @property

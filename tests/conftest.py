@@ -89,6 +89,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def training_dir(request: pytest.FixtureRequest) -> str:
+    """Each dataset that is large enough to learn from."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=DATASETS)
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each dataset in turn: realistic, full of edge cases, minimal and empty."""

@@ -25,52 +25,59 @@ def split(rows, purpose):
     return rows[~chosen], rows[chosen]
 
 
-def assert_good_backtest(predictions, train, test):
-    """The predictions cover ``test``, beat a constant and depend on the features alone."""
+def assert_good_backtest(predictions, train, test, error_ratio):
+    """The predictions cover ``test``, are accurate enough and depend on the features alone."""
     joined = test.merge(predictions, on=[*KEY, "avg_rating"], validate="one_to_one")
     assert len(joined) == len(test) == len(predictions)
     assert joined.prediction.between(train.avg_rating.min(), train.avg_rating.max()).all()
     assert (joined.groupby(list(FEATURES)).prediction.nunique() == 1).all()
     error = rmse(joined.avg_rating, joined.prediction)
-    assert error <= 0.95 * rmse(test.avg_rating, train.avg_rating.mean())
+    assert error <= error_ratio * rmse(test.avg_rating, train.avg_rating.mean())
     return error
 
 
 @pytest.fixture(scope="module")
-def features(medium_dir):
-    return run_sql(medium_dir, FORECAST_FEATURES).to_pandas()
+def error_ratio(training_dir, medium_dir):
+    """The error allowed, relative to a constant's. The awkward ratings are pure noise."""
+    return 0.95 if training_dir == medium_dir else 1.5
 
 
 @pytest.fixture(scope="module")
-def stored(spark, medium_dir):
-    return Workspace(spark, medium_dir).outputs()
+def features(training_dir):
+    return run_sql(training_dir, FORECAST_FEATURES).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def fixed(spark, medium_dir):
-    return forecast.forecast_ratings(spark, medium_dir).toPandas()
+def stored(spark, training_dir):
+    return Workspace(spark, training_dir).outputs()
 
 
 @pytest.fixture(scope="module")
-def tuned(spark, medium_dir):
-    return forecast.forecast_ratings_tuned(spark, medium_dir).toPandas()
+def fixed(spark, training_dir):
+    return forecast.forecast_ratings(spark, training_dir).toPandas()
 
 
-def test_the_fixed_forest_beats_a_constant(fixed, features, stored):
-    error = assert_good_backtest(fixed, *split(features, "split"))
+@pytest.fixture(scope="module")
+def tuned(spark, training_dir):
+    return forecast.forecast_ratings_tuned(spark, training_dir).toPandas()
+
+
+def test_the_fixed_forest_on_held_out_months(fixed, features, stored, error_ratio):
+    error = assert_good_backtest(fixed, *split(features, "split"), error_ratio)
     assert stored.report(FORECASTS)["rmse"] == pytest.approx(error)
 
 
-def test_the_saved_model_gives_the_stored_predictions(spark, medium_dir, fixed, stored):
-    again = predict_months(stored.model(FORECASTS), businesses.forecast_features(spark, medium_dir))
+def test_the_saved_model_gives_the_stored_predictions(spark, training_dir, fixed, stored):
+    rows = businesses.forecast_features(spark, training_dir)
+    again = predict_months(stored.model(FORECASTS), rows)
     assert len(fixed.merge(again.toPandas(), on=[*KEY, "prediction"])) == len(fixed)
 
 
-def test_the_tuned_job_saves_the_winner_of_the_grid(spark, medium_dir, tuned, features, stored):
+def test_the_tuned_job_saves_the_winner(spark, training_dir, tuned, features, stored, error_ratio):
     train, test = split(features, "split")
-    assert_good_backtest(tuned, train, test)
+    assert_good_backtest(tuned, train, test, error_ratio)
 
-    trials = forecast.forecast_grid_search(spark, medium_dir).collect()
+    trials = forecast.forecast_grid_search(spark, training_dir).collect()
     fit, validation = split(train, "tune")
     baseline = rmse(validation.avg_rating, fit.avg_rating.mean())
     assert_same_rows(
@@ -78,17 +85,17 @@ def test_the_tuned_job_saves_the_winner_of_the_grid(spark, medium_dir, tuned, fe
         [(t, d, len(fit), len(validation), baseline) for t in (50, 100) for d in (5, 10)],
     )
     (winner,) = [trial for trial in trials if trial.selected]
-    assert winner.rmse == min(trial.rmse for trial in trials) <= 0.95 * baseline
+    assert winner.rmse == min(trial.rmse for trial in trials) <= error_ratio * baseline
     forest = stored.model(TUNED_FORECASTS).stages[-1]
     assert (forest.getNumTrees, forest.getMaxDepth()) == (winner.num_trees, winner.max_depth)
 
 
-def test_the_view_shows_the_first_tuned_forecasts(spark, medium_dir, tuned):
-    shown = forecast.view_forecasts(spark, medium_dir).toPandas()
+def test_the_view_shows_the_first_tuned_forecasts(spark, training_dir, tuned):
+    shown = forecast.view_forecasts(spark, training_dir).toPandas()
     assert shown.equals(tuned.sort_values(KEY).head(10).reset_index(drop=True))
 
 
-def test_yearly_errors(spark, medium_dir, fixed, features):
+def test_yearly_errors(spark, training_dir, fixed, features):
     train, test = split(features, "split")
     expected = [
         (
@@ -100,30 +107,33 @@ def test_yearly_errors(spark, medium_dir, fixed, features):
         )
         for year, rows in test.merge(fixed).groupby("year")
     ]
-    assert_same_rows(forecast.forecast_error_by_year(spark, medium_dir), expected)
+    assert_same_rows(forecast.forecast_error_by_year(spark, training_dir), expected)
 
 
-def test_the_backtest_in_time_order_predicts_only_later_months(spark, medium_dir, features, stored):
+def test_the_backtest_in_time_order_predicts_only_later_months(
+    spark, training_dir, features, stored, error_ratio
+):
     month = features.year.astype(str) + "-" + features.month.astype(str).str.zfill(2)
     cutoff = sorted(month)[math.ceil(len(month) * 4 / 5) - 1]
-    predictions = forecast.forecast_ratings_by_time(spark, medium_dir).toPandas()
-    assert_good_backtest(predictions, features[month <= cutoff], features[month > cutoff])
+    predictions = forecast.forecast_ratings_by_time(spark, training_dir).toPandas()
+    later = month > cutoff
+    assert_good_backtest(predictions, features[~later], features[later], error_ratio)
     assert stored.report(TIME_BACKTEST)["cutoff_month"] == cutoff
 
 
-@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
-def test_every_dated_business_gets_its_next_month(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_every_dated_business_gets_its_next_month(spark, training_dir):
     following = f"""
         SELECT business_id, year + month // 12, month % 12 + 1, avg_rating, review_count
         FROM ({MONTHLY_STATS}) WHERE year IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY year DESC, month DESC) = 1"""
-    found = forecast.forecast_next_month(spark, data_dir)
+    found = forecast.forecast_next_month(spark, training_dir)
 
-    assert_same_rows(found.drop("prediction"), run_sql(data_dir, following))
+    assert_same_rows(found.drop("prediction"), run_sql(training_dir, following))
     assert found.where("prediction IS NULL").isEmpty()
-    if dataset == "medium_dir":
-        assert found.corr("prediction", "lag_avg1") > 0.7
+
+
+def test_on_realistic_reviews_next_month_follows_the_last(spark, medium_dir):
+    assert forecast.forecast_next_month(spark, medium_dir).corr("prediction", "lag_avg1") > 0.7
 
 
 def test_the_fit_does_not_depend_on_the_layout(spark, small_dir):

@@ -37,8 +37,8 @@ def planted():
 
 
 @pytest.fixture(scope="module")
-def segmented(spark, medium_dir):
-    return users.segment_users(spark, medium_dir)
+def segmented(spark, training_dir):
+    return users.segment_users(spark, training_dir)
 
 
 def test_planted_groups_are_counted_and_recovered(spark, planted):
@@ -61,49 +61,47 @@ def test_fewer_distinct_users_than_segments(spark):
     assert tuples(assigned.select("segment")) == [(0,), (0,)]
 
 
-def test_every_user_gets_a_tight_segment(medium_dir, segmented):
-    assert_same_rows(segmented.drop("segment"), run_sql(medium_dir, USER_PROFILES))
+def test_every_user_gets_a_tight_segment(training_dir, segmented):
+    assert_same_rows(segmented.drop("segment"), run_sql(training_dir, USER_PROFILES))
     assert_well_clustered(segmented.toPandas(), USER_FEATURES, max_spread=0.5)
 
 
-def test_every_user_gets_a_tight_scaled_segment(spark, medium_dir):
-    assigned = users.segment_users_scaled(spark, medium_dir)
-    assert_same_rows(assigned.drop("segment"), run_sql(medium_dir, SCALED_PROFILES))
+def test_every_user_gets_a_tight_scaled_segment(spark, training_dir):
+    assigned = users.segment_users_scaled(spark, training_dir)
+    assert_same_rows(assigned.drop("segment"), run_sql(training_dir, SCALED_PROFILES))
     assert_well_clustered(assigned.toPandas(), SCALED_USER_FEATURES, max_spread=0.8)
 
 
-def test_the_search_reports_the_choice_of_the_job(spark, medium_dir, segmented):
-    trials = users.segment_count_search(spark, medium_dir).collect()
+def test_the_search_reports_the_choice_of_the_job(spark, training_dir, segmented):
+    trials = users.segment_count_search(spark, training_dir).collect()
     sides = [draw("tune", row.user_id) >= 0.8 for row in segmented.collect()]
     sizes = (sides.count(False), sides.count(True))
     assert [tuple(trial)[:3] for trial in trials] == [(k, *sizes) for k in (3, 5, 8)]
     (winner,) = [trial for trial in trials if trial.selected]
     assert 0.7 < winner.silhouette == max(trial.silhouette for trial in trials) <= 1
-    assert winner.k == Workspace(spark, medium_dir).outputs().report(USER_SEGMENTS)["k"]
+    assert winner.k == Workspace(spark, training_dir).outputs().report(USER_SEGMENTS)["k"]
 
 
-def test_view_and_sizes_agree_with_the_assignments(spark, medium_dir, segmented):
+def test_view_and_sizes_agree_with_the_assignments(spark, training_dir, segmented):
     assigned = segmented.toPandas()
     first = assigned.sort_values("user_id").head(10)[["user_id", "segment"]]
-    assert tuples(users.view_user_segments(spark, medium_dir)) == tuples(first.to_numpy())
+    assert tuples(users.view_user_segments(spark, training_dir)) == tuples(first.to_numpy())
 
     total = len(assigned)
     expected = [
         (segment, len(rows), len(rows) / total, total, *rows[list(USER_FEATURES)].mean())
         for segment, rows in assigned.groupby("segment")
     ]
-    assert_same_rows(users.segment_sizes(spark, medium_dir), expected)
+    assert_same_rows(users.segment_sizes(spark, training_dir), expected)
 
 
-@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
-def test_active_users_go_to_the_nearest_saved_centre(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    placed = users.assign_user_segments(spark, data_dir)
+def test_active_users_go_to_the_nearest_saved_centre(spark, training_dir):
+    placed = users.assign_user_segments(spark, training_dir)
     active = f"""SELECT p.* FROM ({EXTENDED_PROFILES}) p SEMI JOIN {usable("review_arrivals")} a
                  ON p.user_id IS NOT DISTINCT FROM a.user_id"""
-    assert_same_rows(placed.select("user_id", *USER_FEATURES), run_sql(data_dir, active))
+    assert_same_rows(placed.select("user_id", *USER_FEATURES), run_sql(training_dir, active))
 
-    root = Workspace(spark, data_dir).outputs()
+    root = Workspace(spark, training_dir).outputs()
     stored = dict(tuples(root.table(USER_SEGMENTS)))
     centres = root.model(USER_SEGMENTS).stages[-1].clusterCenters()
     for row in placed.collect():
