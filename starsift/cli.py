@@ -7,17 +7,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.draws import DEFAULT_SEED
-from starsift.jobs import clean, explore, forecast, merge, outputs, rating, run_all, segments, view
+from starsift.jobs import clean, explore, forecast, merge, outputs, rating, segments, view
 from starsift.jobs.outputs import OutputRoot
+from starsift.jobs.run_all import STAGES, run_all
 from starsift.models.forecast import DEPTH, DEPTH_GRID, TREE_GRID, TREES
 from starsift.models.rating import TREES as RATING_TREES
 from starsift.models.rating import predict_stars
 from starsift.models.segments import SEGMENT_COUNTS
-from starsift.operators.cleaning import CAP_SHARE
-from starsift.operators.terms import VOCABULARY_SIZE, TermRules
+from starsift.operators.cleaning import CAP_SHARE, clean_with_cap
+from starsift.operators.drift import distribution_drift
+from starsift.operators.quality import infer_fields, validate_reviews
+from starsift.operators.rows import ascending
+from starsift.operators.terms import TermRules
 from starsift.plans.catalog import named_queries
 from starsift.schema import ARRIVAL_SCHEMA
 from starsift.sources.dataset import read_stop_words
+from starsift.sources.json_lines import parse_lines
 from starsift.sources.landing import land_lines, list_landed, read_lines
 from starsift.sources.tables import write_table
 from starsift.streaming.feeds import FILES_PER_BATCH
@@ -46,7 +51,7 @@ ARGUMENTS = {
     "data_dir": dict(help="the folder of input tables"),
     "--input": dict(nargs="+", help="the raw files to land"),
     "--output": dict(help="store the result as this Parquet table instead of showing it"),
-    "--stages": dict(nargs="+", choices=run_all.STAGES, default=run_all.STAGES),
+    "--stages": dict(nargs="+", choices=STAGES, default=STAGES, help="by default all of them"),
     "--force": dict(action="store_true", help="also run stages that are up to date"),
     "--skip-landed": dict(action="store_true", help="leave out landed files instead of failing"),
     "--cap-share": dict(type=float, default=CAP_SHARE, help="quantile at which lengths are capped"),
@@ -54,19 +59,19 @@ ARGUMENTS = {
     "--partitions": dict(type=int, help="number of files to write; by default set by size"),
     "--stop-words": dict(help="a Parquet table with a 'word' column; by default English ones"),
     "--fraction": dict(type=float, default=1.0, help="share of reviews for the rating model"),
-    "--vocabulary-sizes": dict(type=int, nargs="+", default=[VOCABULARY_SIZE]),
-    "--tree-counts": dict(type=int, nargs="+"),
-    "--depths": dict(type=int, nargs="+", default=DEPTH_GRID),
-    "--trees": dict(type=int, default=TREES),
-    "--depth": dict(type=int, default=DEPTH),
+    "--vocabulary-sizes": dict(type=int, nargs="+", help="vocabulary sizes to choose from"),
+    "--tree-counts": dict(type=int, nargs="+", help="forest sizes to choose from"),
+    "--depths": dict(type=int, nargs="+", default=DEPTH_GRID, help="tree depths to choose from"),
+    "--trees": dict(type=int, default=TREES, help="number of trees"),
+    "--depth": dict(type=int, default=DEPTH, help="depth of the trees"),
     "--by-time": dict(action="store_true", help="hold out the latest months, not random ones"),
-    "--segment-counts": dict(type=int, nargs="+", default=SEGMENT_COUNTS),
+    "--segment-counts": dict(type=int, nargs="+", default=SEGMENT_COUNTS, help="values of k"),
     "--scaled": dict(action="store_true", help="standardise the features first"),
     "--compact-after": dict(type=int, default=20, help="merges between rewrites of a table"),
     "--interval": dict(help="time between batches, such as '1 minute'; else catch up and stop"),
-    "--files-per-batch": dict(type=int, default=FILES_PER_BATCH),
+    "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files in a batch"),
     "--rows": dict(type=int, default=view.VIEW_ROWS, help="number of rows to show"),
-    "--seed": dict(type=int, default=DEFAULT_SEED),
+    "--seed": dict(type=int, default=DEFAULT_SEED, help="seed of samples, splits and fits"),
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -104,7 +109,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all or some stages, from raw files to models; a restart resumes."""
     lines = read_lines(spark, args.input) if args.input else None
     root, rules = OutputRoot(spark, args.root), _term_rules(spark, args)
-    _show(run_all.run_all(lines, root, args.stages, rules, args.fraction, args.seed, args.force))
+    _show(run_all(lines, root, args.stages, rules, args.fraction, args.seed, args.force))
 
 
 @command("land", "inputs", "landing", "--skip-landed")
@@ -114,6 +119,14 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(list_landed(spark, args.landing).orderBy("file_name"))
 
 
+@command("check", "inputs")
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the fields and types that raw files hold, and how many reviews break each rule."""
+    lines = read_lines(spark, args.inputs)
+    fields = infer_fields(lines).orderBy("field")
+    _show_all({"fields": fields, "rules": validate_reviews(parse_lines(lines))})
+
+
 @command("audit", "inputs", "output")
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count what cleaning keeps and drops per file, and store the rejected lines."""
@@ -193,6 +206,15 @@ def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(segments.assign_active_users(root, _arrivals(spark, args)), args.output)
 
 
+@command("drift", "root", "arrivals")
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how far new reviews have moved from the cleaned history."""
+    cleaned = OutputRoot(spark, args.root).cleaned()
+    recent = clean_with_cap(_arrivals(spark, args), merge.history_cap(cleaned))
+    bins = distribution_drift(cleaned.read(version=0), recent)
+    _show(bins.orderBy(*ascending("field", "up_to")))
+
+
 @command("merge", "root", "arrivals", "--compact-after")
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and edited reviews into the cleaned table, and refresh the monthly tables."""

@@ -52,9 +52,9 @@ class Workspace(Dataset):
 
     def outputs(self) -> OutputRoot:
         """The root that queries share. Changed reviews or stop words get a new one."""
-        files = FileSystem(self.spark, self.folder)
-        stamps = [files.stamp(self.path(table)) for table in ("reviews", "stop_words")]
-        identity = hashlib.sha256(" ".join([self.folder, *stamps]).encode()).hexdigest()[:16]
+        paths = [self.path("reviews"), self.path("stop_words")]
+        stamps = [FileSystem(self.spark, path).stamp(path) for path in paths]
+        identity = hashlib.sha256(" ".join(paths + stamps).encode()).hexdigest()[:16]
         return OutputRoot(self.spark, f"{application_folder(self.spark)}/outputs-{identity}")
 
     def outputs_with_cleaned(self) -> OutputRoot:

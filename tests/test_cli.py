@@ -91,12 +91,14 @@ def test_a_stage_without_its_input_fails_clearly(root):
 def test_the_jobs_run_one_by_one(spark, root, raw_dir, small_dir, tmp_path, capsys):
     landing, arrivals = root.table_path(outputs.LANDING), f"{small_dir}/review_arrivals.parquet"
     main(["land", raw_dir, landing])
+    main(["check", landing])
     main(["audit", landing, root.table_path(outputs.QUARANTINE)])
     main(["explore", landing, root.path])
     main(["profile", landing, root.path])
     main(["clean", landing, root.table_path(outputs.CLEANED)])
     assert_same_rows(root.cleaned().read(), run_sql(small_dir, CLEANED_FILES))
 
+    main(["drift", root.path, arrivals])
     main(["merge", root.path, arrivals])
     stop_words = f"{small_dir}/stop_words.parquet"
     main(["ratings", root.path, "--tree-counts", "3", "--stop-words", stop_words])
@@ -112,7 +114,7 @@ def test_the_jobs_run_one_by_one(spark, root, raw_dir, small_dir, tmp_path, caps
     assert root.report(outputs.PROFILE)["row_count"] > 0
     assert not spark.read.parquet(str(tmp_path / "next")).isEmpty()
     shown = capsys.readouterr().out
-    for heading in ("byte_count", "kept_lines", "stddev", "p75", "row_status"):
+    for heading in "byte_count rule_name kept_lines stddev p75 drift row_status".split():
         assert heading in shown
 
 
