@@ -45,7 +45,7 @@ class OutputRoot:
 
         <root>/<name>                a Parquet table
         <root>/models/<name>         the MLlib pipeline that produced it
-        <root>/reports/<name>.json   the job's figures, written last
+        <root>/reports/<name>.json   the job's figures
     """
 
     def __init__(self, spark: SparkSession, path: str):

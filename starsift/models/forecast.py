@@ -23,12 +23,14 @@ from starsift.operators.monthly import MONTH_KEY
 from starsift.operators.quantiles import discrete_quantile, rank_few_values
 from starsift.operators.sampling import TRAIN_SHARE
 
+# The features, the target, the fixed forest and the grid that tuning tries.
 FEATURES = ("lag_avg1", "lag_cnt1", "year", "month")
 TARGET = "avg_rating"
 TREES = 50
 DEPTH = 5
 TREE_GRID = (50, 100)
 DEPTH_GRID = (5, 10)
+
 ROWS_PER_PARTITION = 250_000
 
 # MLlib adds the partition number to its seed, so the seeds of independent fits lie far apart.

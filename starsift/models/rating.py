@@ -34,8 +34,10 @@ from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
 from starsift.operators.terms import TermRules, Vocabulary, fit_vocabulary
 from starsift.runtime import cached, collect_at_most, concurrently, small_frame
 
+# The size of the default forest.
 TREES = 20
 DEPTH = 5
+
 MAX_CLASSES = 1000
 
 # While it trains, a forest holds four bytes per row and vocabulary term.

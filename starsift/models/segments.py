@@ -22,8 +22,10 @@ from starsift.operators.joins import join_null_safe
 from starsift.operators.users import USER_FEATURES, USER_KEY
 from starsift.runtime import concurrently
 
+# The values of k to choose from, and the iteration limit of each fit.
 SEGMENT_COUNTS = (3, 5, 8)
 MAX_ITERATIONS = 20
+
 POINTS_PER_PARTITION = 2_000_000
 
 # One extremely active user draws a whole seeding step to itself, so MLlib's default of two

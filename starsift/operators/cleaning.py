@@ -12,6 +12,7 @@ from starsift.functions.text import char_count
 from starsift.operators.quantiles import discrete_quantile, quantiles, rank_few_values
 from starsift.schema import INT_MAX, INT_MIN, VOTE_COLUMNS
 
+# The quantile at which long-tailed values are capped.
 CAP_SHARE = 0.99
 
 

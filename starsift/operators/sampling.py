@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from starsift.functions.draws import DEFAULT_SEED, keyed_draw
 
 REVIEW_KEY = ("review_id",)
+
+# The size of a quick sample, and of the training side of a split.
 SAMPLE_FRACTION = 0.05
 TRAIN_SHARE = 0.8
 

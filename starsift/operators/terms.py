@@ -12,6 +12,7 @@ from starsift.functions.text import TOKEN_SEPARATOR, tokens, without_words
 from starsift.operators.rows import top_rows_per_group
 from starsift.runtime import small_frame
 
+# The default number of terms, and the documents that a term must occur in.
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 5
 
