@@ -23,7 +23,7 @@ from starsift.plans.catalog import named_queries
 from starsift.schema import ARRIVAL_SCHEMA
 from starsift.sources.dataset import read_stop_words
 from starsift.sources.json_lines import parse_lines
-from starsift.sources.landing import land_lines, list_landed, read_lines
+from starsift.sources.landing import land_lines, list_landed, read_lines, read_source_files
 from starsift.sources.tables import write_table
 from starsift.streaming.feeds import FILES_PER_BATCH
 from starsift.streaming.launch import STREAMS, start_stream
@@ -107,7 +107,7 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
 @command("run", "root", "--input", "--stages", "--force", "--stop-words", "--fraction", "--seed")
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all or some stages, from raw files to models; a restart resumes."""
-    lines = read_lines(spark, args.input) if args.input else None
+    lines = read_source_files(spark, args.input) if args.input else None
     root, rules = OutputRoot(spark, args.root), _term_rules(spark, args)
     _show(run_all(lines, root, args.stages, rules, args.fraction, args.seed, args.force))
 
@@ -115,7 +115,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("land", "inputs", "landing", "--skip-landed")
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store raw files unchanged in a landing folder and list it."""
-    land_lines(read_lines(spark, args.inputs), args.landing, args.skip_landed)
+    land_lines(read_source_files(spark, args.inputs), args.landing, args.skip_landed)
     _show(list_landed(spark, args.landing).orderBy("file_name"))
 
 

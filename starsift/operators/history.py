@@ -32,7 +32,7 @@ def history_features(reviews: DataFrame) -> DataFrame:
     lookups = [partial(_hot_days, rows, key, row_count, share) for key in SUBJECTS.values()]
     for (subject, key), hot_days in zip(SUBJECTS.items(), concurrently(spark, lookups)):
         rows = _with_prior_figures(rows, subject, key, hot_days)
-    return rows.select(*ID_COLUMNS, "review_day", *rows.drop(*ID_COLUMNS, "review_day").columns)
+    return rows
 
 
 def _hot_days(rows: DataFrame, key: str, row_count: int, share: float) -> DataFrame | None:
@@ -56,20 +56,22 @@ def _with_prior_figures(
     rows: DataFrame, subject: str, key: str, hot_days: DataFrame | None
 ) -> DataFrame:
     if hot_days is None:
-        rows = rows.withColumn("prior", F.lit(None))
+        marked = rows.withColumn("prior", F.lit(None))
     else:
-        rows = rows.join(hot_days, [key, "review_day"], "left")
+        marked = rows.join(hot_days, [key, "review_day"], "left")
     is_ordinary = F.isnull("prior") & F.isnotnull(key) & F.isnotnull("review_day")
     # The other rows only pass through the window, in slices no larger than an input partition.
     salt = F.when(~is_ordinary, F.hash(F.spark_partition_id(), "review_day"))
     earlier = _earlier_days(key, "salt")
     windowed = _figures(F.count("*").over(earlier), F.avg("stars").over(earlier))
     return (
-        rows.withColumn("salt", salt)
+        marked.withColumn("salt", salt)
         .withColumn("prior", F.nvl2("salt", "prior", windowed))
-        .withColumn(f"{subject}_prior_count", F.coalesce("prior.count", F.lit(0)))
-        .withColumn(f"{subject}_prior_avg", F.col("prior.mean"))
-        .drop("prior", "salt")
+        .select(
+            *rows.columns,
+            F.coalesce("prior.count", F.lit(0)).alias(f"{subject}_prior_count"),
+            F.col("prior.mean").alias(f"{subject}_prior_avg"),
+        )
     )
 
 

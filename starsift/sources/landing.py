@@ -32,6 +32,14 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _named_lines(spark.read.options(**TEXT_OPTIONS).text(paths))
 
 
+def read_source_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for files that are to be landed, whose names must all differ."""
+    names = _list_files(spark, paths).distinct().groupBy("file_name").count()
+    if clash := names.where(F.col("count") > 1).first():
+        raise ValueError(f"{clash['count']} input files are named {clash.file_name}; rename them")
+    return read_lines(spark, paths)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """:func:`read_lines` as a stream over a growing folder."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
@@ -94,11 +102,17 @@ def _split_by_landed(
         names = ["" if v == EMPTY_PARTITION else unquote_plus(unquote(v)) for v in values]
         is_landed = F.col("file_name").isin(names)
         return lines.where(is_landed), lines.where(~is_landed)
-    parts = lines.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listing = parts.select(_file_name(F.col("_metadata.file_path")))
+    listing = _list_files(lines.sparkSession, [folder])
     return lines.join(listing, "file_name", "semi"), lines.join(listing, "file_name", "anti")
 
 
+def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_name`` and ``folder`` of every file or part under ``paths``; none is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    uri = F.col("_metadata.file_path")
+    return files.select(_file_name(uri), F.regexp_replace(uri, "/[^/]*$", "").alias("folder"))
+
+
 def _file_folders(files: FileSystem, folder: str) -> list[str]:
     return [name for name in files.names(folder) if name.startswith(FILE_PREFIX)]
 

@@ -11,12 +11,12 @@ from tests.support import write_dataset
 STOP_WORDS = ["The", "and", "WAS", "not", "wasn't", "t"]
 PRAISE = {1: "awful", 2: "bland", 3: "okay", 4: "tasty", 5: "superb"}
 FILLERS = ["soup", "Bread", "the", "and", "was", "café", "wasn't", "no_1", "42", "STAFF", "😋"]
-SPACES = [" ", " ", " ", "  ", "\t", "\n", " ", " ", "​", "\x1f", "　", ", "]
+SPACES = [" ", " ", " ", "  ", "\t", "\n", "\u00a0", "\u2028", "\u200b", "\x1f", "\u3000", ", "]
 
-ODD_IDS = [None, "", "HOT", "é", "😋", "￮"]
+ODD_IDS = [None, "", "HOT", "é", "😋", "\uffee"]
 ODD_STARS = [None, math.nan, 0.0, -0.5, -1.0, 2.9, 4.7, 10.0, 3e9, -3e9]
 ODD_VOTES = [None, -1, 2**31 - 1, 2**31, -(2**31) - 1, 2**40]
-ODD_TEXTS = [None, "", "  \t", "the AND was", "!!!", "long " * 3000, 'a "quoted" \\ word']
+ODD_TEXTS = [None, "", " \u00a0\t", "the AND was", "!!!", "long " * 3000, 'a "quoted" \\ word']
 ODD_DATES = [
     None,
     "",

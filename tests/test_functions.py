@@ -40,7 +40,7 @@ def test_the_month_after_december_is_january(spark):
 
 
 def test_words_are_separated_by_exactly_the_white_space_of_python(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿", chr(sys.maxunicode)]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff", chr(sys.maxunicode)]
     counts = evaluate(spark, word_count("x"), [f"a{c}b" for c in characters], "string")
     assert counts == [2 if character.isspace() else 1 for character in characters]
 

@@ -12,7 +12,7 @@ from starsift.schema import LINE_SCHEMA, REVIEW_COLUMNS
 from starsift.sources import landing
 from starsift.sources.files import FileSystem
 from starsift.sources.json_lines import parse_lines, read_review_files
-from starsift.sources.landing import land_lines, list_landed, read_lines
+from starsift.sources.landing import land_lines, list_landed, read_lines, read_source_files
 from tests.awkward import FILE_NAMES, ODD_LINES
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
@@ -37,13 +37,30 @@ def test_files_land_byte_for_byte(spark, tmp_path):
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(content))
     sources, folder = [str(path) for path in tmp_path.iterdir()], str(tmp_path / "landing")
 
-    land_lines(read_lines(spark, sources), folder)
+    land_lines(read_source_files(spark, sources), folder)
 
     expected = [(name, 5, len(content)) for name in ("plain + one.json", "packed.json.gz")]
     assert_same_rows(list_landed(spark, folder), expected)
     assert [part.read_bytes() for part in tmp_path.glob("landing/*/part-*")] == [content, content]
 
 
+def test_source_files_of_the_same_name_are_refused(spark, tmp_path):
+    for month in ("january", "february"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "part.json").write_text("{}")
+    with pytest.raises(ValueError, match="2 input files are named part.json"):
+        read_source_files(spark, [str(tmp_path)])
+
+
+def test_what_a_killed_landing_left_is_neither_read_nor_removed(spark, tmp_path):
+    leftover = tmp_path / "_incoming-killed" / "file_name=a" / "part-0.txt"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("half a li")
+    land_lines(lines_frame(spark, ("a", "whole")), str(tmp_path))
+    assert tuples(read_lines(spark, str(tmp_path))) == [("a", "whole")]
+    assert leftover.exists()
+
+
 def test_a_second_landing_is_refused_and_changes_nothing(spark, tmp_path):
     land_lines(lines_frame(spark, ("a", "1")), str(tmp_path))
     with pytest.raises(FileExistsError, match="a is already landed"):
