@@ -4,8 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-# Spark's parser accepts 'single quotes' and NaN by default; neither is JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from starsift.schema import INT_MAX
+
+# By default Spark accepts 'single quotes' and NaN, which are not JSON, and rejects long strings.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(INT_MAX),
+}
 
 
 def is_blank(line: str) -> Column:

@@ -52,7 +52,7 @@ def forecast_ratings_tuned(
 ) -> JobResult:
     """:func:`forecast_ratings` with the best forest of a grid, stored under a name of its own.
 
-    Candidates are judged within the training rows, and the winner is refitted on all of them.
+    Candidates are scored within the training rows, and the winner is refitted on all of them.
     """
     train, test = split_rows(_features(root), MONTH_KEY, seed=seed)
     search = search_forecasts(train, tree_counts, depths, seed)

@@ -44,7 +44,7 @@ def rating_baselines(reviews: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
     overall = outcomes.where(F.col("baseline") == "overall_mode").agg(F.max("guess")).scalar()
-    judged = outcomes.withColumn("correct", F.coalesce("guess", overall) == F.col("stars"))
+    marked = outcomes.withColumn("correct", F.coalesce("guess", overall) == F.col("stars"))
 
     def tested(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("tested"))), F.lit(0))
@@ -58,7 +58,7 @@ def rating_baselines(reviews: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         for name in MODE_BASELINES
     ]
     return (
-        judged.agg(F.array(*figures).alias("figures"))
+        marked.agg(F.array(*figures).alias("figures"))
         .select(F.inline("figures"))
         .withColumn("accuracy", F.try_divide("correct_rows", "test_rows"))
     )

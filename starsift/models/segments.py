@@ -60,11 +60,11 @@ def search_segment_counts(
     fit, validation = validation_split(users, USER_KEY, seed)
     estimators = [_kmeans(candidate["k"], seed) for candidate in candidates]
     models = fit_on_columns(fit, features, estimators, POINTS_PER_PARTITION, parallelism)
-    judgements = [
+    scorers = [
         partial(silhouette, assign_segments(model, validation), features, "segment")
         for model in models
     ]
-    scores = concurrently(users.sparkSession, judgements, parallelism)
+    scores = concurrently(users.sparkSession, scorers, parallelism)
     return Search("silhouette", candidates, scores, higher_is_better=True)
 
 

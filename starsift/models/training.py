@@ -136,5 +136,5 @@ class Search:
 
 
 def validation_split(rows: DataFrame, keys: Sequence[str], seed: int) -> list[DataFrame]:
-    """80% of ``rows`` to fit candidates on and 20% to judge them, independent of the test split."""
+    """80% of ``rows`` to fit candidates on and 20% to score them, independent of the test split."""
     return split_rows(rows, keys, purpose="tune", seed=seed)

@@ -14,7 +14,7 @@ MAX_DELAY_DAYS = 7
 def with_timeliness(arrivals: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
     """Add ``review_day`` and ``timeliness``; unreadable and future dates are misdated.
 
-    Each row is judged by its own arrival time. A watermark would make the verdict depend on
+    Each row is classed by its own arrival time. A watermark would make the class depend on
     which rows happen to share a batch.
     """
     delay = F.date_diff(F.to_date("arrived_at"), "review_day")
@@ -25,7 +25,7 @@ def with_timeliness(arrivals: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -
 def daily_volume(timed: DataFrame) -> DataFrame:
     """Per ``review_day``, how many arrivals were on time, late and misdated."""
     counts = [
-        F.count_if(F.col("timeliness") == verdict).alias(f"{verdict}_count")
-        for verdict in (ON_TIME, LATE, MISDATED)
+        F.count_if(F.col("timeliness") == kind).alias(f"{kind}_count")
+        for kind in (ON_TIME, LATE, MISDATED)
     ]
     return timed.groupBy("review_day").agg(*counts)

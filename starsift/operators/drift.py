@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import constant
-from starsift.operators.quantiles import discrete_quantile, rank_columns
+from starsift.operators.quantiles import discrete_quantile, rank_values
+from starsift.runtime import cut_lineage
 from starsift.schema import NUMERIC_COLUMNS
 
 DRIFT_COLUMNS = (*NUMERIC_COLUMNS, "review_length")
@@ -22,22 +23,22 @@ def distribution_drift(
     ``drift`` is the column's population stability index: by convention, below 0.1 is stable
     and above 0.25 calls for retraining. Half a row is added to every count to keep it finite.
     """
-    value = F.col("value")
-    cuts = [discrete_quantile(value, Fraction(part, bins)) for part in range(1, bins)]
-    edges = dict(rank_columns(history, columns).groupBy("field").agg(F.array(*cuts)).collect())
-    own_edges = F.try_element_at(constant(edges, "map<string,array<double>>"), "field")
-    up_to = F.array_min(F.filter(own_edges, lambda edge: edge >= value))
-
     both = history.select(*columns, F.lit(False).alias("recent")).union(
         recent.select(*columns, F.lit(True))
     )
-    counts = (
+    values = cut_lineage(
         both.unpivot("recent", list(columns), "field", "value")
         .where(F.isnotnull("value"))
         .groupBy("field", "value")
-        .agg(F.count_if(~F.col("recent")).alias("history"), F.count_if("recent").alias("recent"))
-        .groupBy("field", up_to.alias("up_to"))
-        .agg(F.sum("history").alias("history_rows"), F.sum("recent").alias("recent_rows"))
+        .agg(F.count_if(~F.col("recent")).alias("count"), F.count_if("recent").alias("recent"))
+    )
+    value = F.col("value")
+    cuts = F.array(*[discrete_quantile(value, Fraction(part, bins)) for part in range(1, bins)])
+    edges = dict(rank_values(values, ["value"], ["field"]).groupBy("field").agg(cuts).collect())
+    own_edges = F.try_element_at(constant(edges, "map<string,array<double>>"), "field")
+    up_to = F.array_min(F.filter(own_edges, lambda edge: edge >= value))
+    counts = values.groupBy("field", up_to.alias("up_to")).agg(
+        F.sum("count").alias("history_rows"), F.sum("recent").alias("recent_rows")
     )
     field = Window.partitionBy("field")
 

@@ -137,6 +137,12 @@ def test_lines_are_parsed_strictly(spark, line, fields):
     assert row.asDict() == {"file_name": "f", **dict.fromkeys(REVIEW_COLUMNS), **fields}
 
 
+def test_a_very_long_text_is_read_whole(spark):
+    line = F.concat(F.lit('{"text":"'), F.repeat(F.lit("ab "), 7_000_000), F.lit('"}'))
+    lines = spark.range(1).select(F.lit("f").alias("file_name"), line.alias("line"))
+    assert tuples(parse_lines(lines).select(F.length("text"))) == [(21_000_000,)]
+
+
 def test_a_filter_does_not_repeat_the_parse(spark, tmp_path):
     (tmp_path / "a.json").write_text(GOOD_LINE)
     rows = read_review_files(spark, str(tmp_path)).where("text IS NOT NULL AND stars > 0")
