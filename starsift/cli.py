@@ -66,7 +66,7 @@ ARGUMENTS = {
     "--depth": dict(type=int, default=DEPTH, help="depth of the trees"),
     "--by-time": dict(action="store_true", help="hold out the latest months, not random ones"),
     "--segment-counts": dict(type=int, nargs="+", default=SEGMENT_COUNTS, help="values of k"),
-    "--scaled": dict(action="store_true", help="standardise the features first"),
+    "--scaled": dict(action="store_true", help="segment on standardised features"),
     "--compact-after": dict(type=int, default=20, help="merges between rewrites of a table"),
     "--interval": dict(help="time between batches, such as '1 minute'; else catch up and stop"),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files in a batch"),
@@ -79,6 +79,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the program's own arguments."""
     parser = argparse.ArgumentParser(prog="starsift", description="Review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
@@ -199,11 +200,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(predict_stars(model, _arrivals(spark, args)), args.output)
 
 
-@command("assign", "root", "arrivals", "output")
+@command("assign", "root", "arrivals", "output", "--scaled")
 def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
     """Place the users of new reviews with the saved segment model."""
-    root = OutputRoot(spark, args.root)
-    write_table(segments.assign_active_users(root, _arrivals(spark, args)), args.output)
+    root, arrivals = OutputRoot(spark, args.root), _arrivals(spark, args)
+    write_table(segments.assign_active_users(root, arrivals, args.scaled), args.output)
 
 
 @command("drift", "root", "arrivals")

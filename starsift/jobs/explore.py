@@ -3,6 +3,7 @@
 Each has an outline, stored as JSON, and a few small tables that are ready to be charted.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -73,4 +74,5 @@ def _outline(raw: DataFrame) -> dict:
 
 
 def _first_rows(rows: DataFrame) -> list[dict]:
-    return [row.asDict() for row in preview(rows, PREVIEW_ROWS).collect()]
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return [json.loads(text) for (text,) in preview(rows.select(record), PREVIEW_ROWS).collect()]

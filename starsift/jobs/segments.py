@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from starsift.functions.draws import DEFAULT_SEED
@@ -16,11 +17,12 @@ from starsift.models.segments import (
 from starsift.operators.cleaning import clean_with_cap
 from starsift.operators.joins import join_null_safe
 from starsift.operators.users import (
+    SCALED_NAMES,
     SCALED_USER_FEATURES,
     USER_FEATURES,
     USER_KEY,
     active_user_profiles,
-    scale_profiles,
+    fit_scaler,
     user_profiles,
 )
 from starsift.runtime import cut_lineage
@@ -36,30 +38,35 @@ def segment_users(
 
     The number of segments with the best validation silhouette is refitted on all users and
     reported as ``k``. Unscaled, review length dominates the distances; with ``scaled`` the
-    three features count alike, and the outputs are stored under a name of their own.
+    three features count alike, the saved model starts with their scaling, and the outputs
+    are stored under a name of their own.
     """
-    users = user_profiles(root.cleaned().read())
-    name, features = USER_SEGMENTS, USER_FEATURES
-    if scaled:
-        users, name, features = scale_profiles(users), SCALED_USER_SEGMENTS, SCALED_USER_FEATURES
-    users = cut_lineage(users)
+    users = cut_lineage(user_profiles(root.cleaned().read()))
+    scaling = [fit_scaler(users, SCALED_NAMES)] if scaled else []
+    features = SCALED_USER_FEATURES if scaled else USER_FEATURES
+    points = PipelineModel(scaling).transform(users).select(*USER_KEY, *features)
 
-    search = search_segment_counts(users, segment_counts, features, seed)
-    model = fit_segments(users, search.best["k"], features, seed)
+    search = search_segment_counts(points, segment_counts, features, seed)
+    clustering = fit_segments(points, search.best["k"], features, seed)
+    assigned = assign_segments(clustering, points)
 
-    assigned = assign_segments(model, users)
+    name, model = _output_name(scaled), PipelineModel([*scaling, *clustering.stages])
     root.publish(name, model, assigned.select(*USER_KEY, "segment"))
     report = root.record(name, {**search.best, "candidates": search.report()})
     return JobResult(model, assigned, report)
 
 
-def assign_active_users(root: OutputRoot, arrivals: DataFrame) -> DataFrame:
+def assign_active_users(root: OutputRoot, arrivals: DataFrame, scaled: bool = False) -> DataFrame:
     """Place the users of new ``arrivals`` with the saved model, next to their stored segment.
 
-    Their profiles cover both their stored reviews and the arrivals. Nothing is refitted.
+    Their profiles cover both their stored reviews and the arrivals, which must therefore not
+    be merged yet. Nothing is refitted.
     """
-    cleaned = root.cleaned()
+    name, cleaned = _output_name(scaled), root.cleaned()
     active = active_user_profiles(cleaned.read(), clean_with_cap(arrivals, history_cap(cleaned)))
-    stored = root.table(USER_SEGMENTS).withColumnRenamed("segment", "previous_segment")
-    users = join_null_safe(active, stored, USER_KEY, "left")
-    return assign_segments(root.model(USER_SEGMENTS), users)
+    stored = root.table(name).withColumnRenamed("segment", "previous_segment")
+    return assign_segments(root.model(name), join_null_safe(active, stored, USER_KEY, "left"))
+
+
+def _output_name(scaled: bool) -> str:
+    return SCALED_USER_SEGMENTS if scaled else USER_SEGMENTS

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER_KEY = ("user_id",)
 USER_FEATURES = ("review_count", "avg_rating_given", "avg_review_length")
 SCALED_USER_FEATURES = ("z_review_count", "z_rating", "z_length")
+SCALED_NAMES = dict(zip(USER_FEATURES, SCALED_USER_FEATURES))
 
 
 def user_profiles(cleaned: DataFrame, *further: Column) -> DataFrame:
@@ -60,34 +62,23 @@ def active_user_profiles(history: DataFrame, recent: DataFrame) -> DataFrame:
 
 
 def standardise(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Add the z-score of each column in ``names`` under its new name; 0 if it is constant.
+    """Add the z-score of each column in ``names`` under its new name; 0 if it is constant."""
+    with_moments = rows.withColumn("_moments", _moments(rows, names).scalar())
+    return with_moments.selectExpr(*_z_scores(names))
 
-    Equal extremes, not a zero deviation, identify a constant: merging partial deviations
-    can leave a tiny remainder.
-    """
-    figures = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias("deviation"),
-        ).alias(name)
-        for name in names
-    ]
-
-    def z_score(name: str) -> Column:
-        centred = F.col(name) - F.col(f"_moments.{name}.mean")
-        return F.coalesce(F.try_divide(centred, f"_moments.{name}.deviation"), F.lit(0.0))
 
-    return (
-        rows.withColumn("_moments", rows.agg(F.struct(*figures)).scalar())
-        .withColumns({scaled: z_score(name) for name, scaled in names.items()})
-        .drop("_moments")
-    )
+def fit_scaler(rows: DataFrame, names: Mapping[str, str]) -> SQLTransformer:
+    """:func:`standardise` with the moments of ``rows`` fixed, as a stage that a model can save."""
+    moments = _moments(rows, names)
+    values = moments.select(F.to_json("moments")).first()[0]
+    literal = f"from_json('{values}', '{moments.schema[0].dataType.simpleString()}')"
+    source = f"(SELECT *, {literal} AS _moments FROM __THIS__)"
+    return SQLTransformer(statement=f"SELECT {', '.join(_z_scores(names))} FROM {source}")
 
 
 def scale_profiles(profiles: DataFrame) -> DataFrame:
     """Standardised user features, so that length in characters does not outweigh the others."""
-    names = dict(zip(USER_FEATURES, SCALED_USER_FEATURES))
-    return standardise(profiles, names).select("user_id", *SCALED_USER_FEATURES)
+    return standardise(profiles, SCALED_NAMES).select("user_id", *SCALED_USER_FEATURES)
 
 
 def activity_distribution(profiles: DataFrame) -> DataFrame:
@@ -110,3 +101,27 @@ def activity_distribution(profiles: DataFrame) -> DataFrame:
             "cumulative_review_share": reviews.over(so_far) / reviews.over(whole),
         }
     )
+
+
+def _moments(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """One struct of each column's mean and deviation, the latter null for a constant.
+
+    Equal extremes identify a constant: merging partial deviations can leave a tiny remainder.
+    """
+    figures = [
+        F.struct(
+            F.avg(name).alias("mean"),
+            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias("deviation"),
+        ).alias(name)
+        for name in names
+    ]
+    return rows.agg(F.struct(*figures).alias("moments"))
+
+
+def _z_scores(names: Mapping[str, str]) -> list[str]:
+    """The select list that replaces a ``_moments`` column with the z-scores."""
+    scores = [
+        f"coalesce(try_divide({name} - _moments.{name}.mean, _moments.{name}.deviation), 0) AS {z}"
+        for name, z in names.items()
+    ]
+    return ["* EXCEPT (_moments)", *scores]

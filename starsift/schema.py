@@ -29,7 +29,6 @@ REVIEW_SCHEMA = StructType(
         StructField("date", StringType()),
     ]
 )
-REVIEW_COLUMNS = tuple(REVIEW_SCHEMA.names)
 
 ARRIVAL_SCHEMA = StructType(
     [

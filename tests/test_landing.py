@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.clean import audit_files, clean_files
 from starsift.operators.quality import infer_fields
-from starsift.schema import LINE_SCHEMA, REVIEW_COLUMNS
+from starsift.schema import LINE_SCHEMA, REVIEW_SCHEMA
 from starsift.sources import landing
 from starsift.sources.files import FileSystem
 from starsift.sources.json_lines import parse_lines, read_review_files
@@ -134,7 +134,7 @@ def test_a_failed_upload_raises_and_leaves_nothing(spark, tmp_path):
 )
 def test_lines_are_parsed_strictly(spark, line, fields):
     (row,) = parse_lines(lines_frame(spark, ("f", line))).collect()
-    assert row.asDict() == {"file_name": "f", **dict.fromkeys(REVIEW_COLUMNS), **fields}
+    assert row.asDict() == {"file_name": "f", **dict.fromkeys(REVIEW_SCHEMA.names), **fields}
 
 
 def test_a_very_long_text_is_read_whole(spark):

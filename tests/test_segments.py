@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.jobs.outputs import USER_SEGMENTS
+from starsift.jobs.outputs import SCALED_USER_SEGMENTS, USER_SEGMENTS
 from starsift.models.centres import refine_centres
 from starsift.models.segments import assign_segments, fit_segments, search_segment_counts
 from starsift.operators.users import SCALED_USER_FEATURES, USER_FEATURES
@@ -66,11 +66,16 @@ def test_every_user_gets_a_tight_segment(training_dir, segmented):
     assert_well_clustered(segmented.toPandas(), USER_FEATURES, max_spread=0.5)
 
 
-def test_every_user_gets_a_tight_scaled_segment(spark, training_dir):
+def test_scaled_segments_are_tight_and_saved_with_their_scaling(spark, training_dir):
     assigned = users.segment_users_scaled(spark, training_dir)
     assert_same_rows(assigned.drop("segment"), run_sql(training_dir, SCALED_PROFILES))
     assert_well_clustered(assigned.toPandas(), SCALED_USER_FEATURES, max_spread=0.8)
 
+    saved = Workspace(spark, training_dir).outputs().model(SCALED_USER_SEGMENTS)
+    some = "user_id < 'k'"
+    placed = saved.transform(users.user_profiles(spark, training_dir).where(some))
+    assert_same_rows(placed.select(*assigned.columns), assigned.where(some))
+
 
 def test_the_search_reports_the_choice_of_the_job(spark, training_dir, segmented):
     trials = users.segment_count_search(spark, training_dir).collect()
