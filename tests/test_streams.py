@@ -142,3 +142,13 @@ def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, sm
     assert live.queries[0].lastProgress.batchId == 2
     assert [spark.conf.get(key, None) for key in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
     assert spark.streams.active == []
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    table = str(tmp_path / "arrivals")
+    Dataset(spark, awkward_dir).arrivals().repartition(5).write.parquet(table)
+    live = track_monthly_stats(replay_arrivals(spark, table), str(tmp_path / "monthly"))
+    assert_same_rows(live.finish(), run_sql(awkward_dir, EXPECTED["monthly-stats"]))
+    progress = live.queries[0].lastProgress
+    assert progress.batchId == 2
+    assert table in progress.sources[0].description
