@@ -16,6 +16,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute URI of ``path``, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_complete(self, folder: str) -> bool:
         """Whether the Spark write into ``folder`` was committed."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
