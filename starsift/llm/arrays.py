@@ -40,6 +40,12 @@ def cut_rows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, offsets[-1]), rows
 
 
+def steps(total: int, width: int) -> Iterator[slice]:
+    """Consecutive slices of ``width`` items, or of one if that is less, up to ``total``."""
+    width = max(width, 1)
+    return (slice(start, min(start + width, total)) for start in range(0, total, width))
+
+
 def row_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows with at most ``limit`` values in all; a longer row comes alone, whole."""
     start = 0
