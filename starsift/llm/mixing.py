@@ -54,19 +54,23 @@ def source_rates(
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame, *, seed: int = DEFAULT_SEED, annotate: bool = True
+) -> DataFrame:
     """Repeat each document a Poisson number of times, with its source's ``rate`` as the mean.
 
-    The copies are sorted by a random ``shuffle_key`` across all partitions, and numbered from 0 in
-    ``copy``. Counts and order depend only on the seed, ``doc_id``, ``source`` and ``text``, so a
-    repeated task or another layout gives the same mix. A hot source is never gathered.
+    The copies are sorted at random across all partitions. ``annotate`` adds that ``shuffle_key``
+    and each ``copy``'s number from 0. Counts and order depend only on the seed, ``doc_id``,
+    ``source`` and ``text``, so a repeated task or another layout gives the same mix. A hot source
+    is never gathered.
 
     Null ids, null or empty texts and a null source are drawn like any other, and a source without
     a rate gives no copy. Each of several equal rows has its own draw. Other columns pass through,
     except that those named like the new ones are replaced. An empty table gives an empty result.
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("doc_id", "source")]
-    rows = docs.drop("copy", "shuffle_key").select(
+    annotations = ["copy", "shuffle_key"] if annotate else []
+    rows = docs.drop(*annotations).select(
         F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), *fields, "text").alias("key")
     )
     tables = cut_lineage(_poisson_tables(rates))
@@ -82,8 +86,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = DEFAULT_SEED) ->
     )
     return (
         _repeat(counted, most_copies or 0)
-        .select("row.*", "copy", F.xxhash64("key", "copy").alias("shuffle_key"))
+        .select("row", "copy", F.xxhash64("key", "copy").alias("shuffle_key"))
         .orderBy("shuffle_key")
+        .select("row.*", *annotations)
     )
 
 

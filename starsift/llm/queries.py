@@ -4,20 +4,38 @@ The folder holds ``documents.parquet``, ``embeddings.parquet`` and ``labels.parq
 files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.labels import Fold
+from starsift.llm.language_model import fit_language_model, score_documents
 from starsift.llm.mixing import mix_sources, source_rates
+from starsift.llm.near_duplicates import near_duplicate_classes
+from starsift.llm.neighbour_search import build_index, nearest_neighbours
 from starsift.llm.packing import cut_pieces, pack_pieces
+from starsift.llm.quality import fit_quality, score_quality
 from starsift.llm.records import read_records, write_records
 from starsift.llm.token_counts import compile_tokenizer, count_tokens
 from starsift.llm.tokens import TOKEN_ID, TokenEncoder, tokenizer_file
+from starsift.llm.toxicity import fit_toxicity, score_toxicity
+from starsift.llm.vector_duplicates import vector_duplicate_classes
 from starsift.runtime import scratch_folder, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 
+TOXICITY_HOLD_OUT = Fold(5, 0)
+QUALITY_HOLD_OUT = Fold(3, 1)
+LANGUAGE_HOLD_OUT = Fold(10, 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows, by Euclidean distance, of each row whose id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+    return found.orderBy("query_id", "rank")
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and byte-level tokens, and whether it exceeds ``TOKEN_LIMIT``."""
@@ -27,6 +45,38 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without a fifth of the labels."""
+    docs, labels = _texts(spark, data_dir), training_labels(spark, data_dir, TOXICITY_HOLD_OUT)
+    return _decisions(docs, score_toxicity(docs, fit_toxicity(docs, labels)), TOXICITY_HOLD_OUT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, learned without a third of the labels."""
+    docs, labels = _texts(spark, data_dir), training_labels(spark, data_dir, QUALITY_HOLD_OUT)
+    return _decisions(docs, score_quality(docs, fit_quality(docs, labels)), QUALITY_HOLD_OUT)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its class, at a cosine of 0.95 or more."""
+    return vector_duplicate_classes(_table(spark, data_dir, "embeddings"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned without a tenth of the documents."""
+    docs, held_out = _texts(spark, data_dir), LANGUAGE_HOLD_OUT.holds()
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document, with the checksum of its ids and its place in a sequence."""
     pieces = cut_pieces(_texts(spark, data_dir), TokenEncoder(tokenizer_file(WORD_TOKENIZER)))
@@ -50,6 +100,16 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_labels(spark: SparkSession, data_dir: str, hold_out: Fold) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return _table(spark, data_dir, "labels").where(~hold_out.holds())
+
+
+def _decisions(docs: DataFrame, score: Column, hold_out: Fold) -> DataFrame:
+    scored = docs.select("doc_id", hold_out.holds().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
