@@ -38,8 +38,8 @@ BREAKS = "\n\r。！？"
 STEM_LENGTHS = (5, 7)
 MAX_TERM_BYTES = 200
 
-# The intercept of the sentence score: a term needs about this weight to reach one half alone.
-INTERCEPT = -4.0
+# The intercept of the logistic sentence score.
+INTERCEPT = -1.0
 
 # The G statistic that independence of term and label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
@@ -148,12 +148,13 @@ def fit_toxicity(
     *,
     bound: SampleBound = SampleBound(),
     max_terms: int = 20_000,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from a :func:`labelled_sample` within ``bound``; only texts and labels are used.
 
     Spark counts the sample's terms and keeps the ``max_terms`` that lean most to toxic documents.
-    Only their occurrences reach the optimiser, where each unit of weight costs ``penalty``.
+    Only their occurrences reach the optimiser. The ridge ``penalty`` spreads the blame over all
+    offending terms of a document, where the likelihood would be content with one of them.
     Without both labels there are no terms, and every text gets the smoothed share of toxic ones.
     """
     sample = labelled_sample(docs, labels, label, bound)
@@ -279,7 +280,7 @@ def _fit_noisy_or(
         hazards = leak + np.bincount(documents, _hazard(evidence), len(is_toxic))
         pull = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         blame = pull[documents] / (1 + np.exp(-INTERCEPT - evidence))
-        slopes = np.bincount(terms, blame[sentences], n_terms) + penalty
+        slopes = np.bincount(terms, blame[sentences], n_terms) + penalty * weights
         gradient = np.append(slopes, leak * pull.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.02 * (gradient**2 - square)
