@@ -25,6 +25,7 @@ from starsift.models.forecast import (
     search_forecasts,
     split_by_time,
 )
+from starsift.models.training import PARALLEL_FITS, is_fitted
 from starsift.operators.monthly import (
     MONTH_KEY,
     forecast_features,
@@ -49,13 +50,14 @@ def forecast_ratings_tuned(
     tree_counts: Sequence[int] = TREE_GRID,
     depths: Sequence[int] = DEPTH_GRID,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> JobResult:
     """:func:`forecast_ratings` with the best forest of a grid, stored under a name of its own.
 
     Candidates are scored within the training rows, and the winner is refitted on all of them.
     """
     train, test = split_rows(_features(root), MONTH_KEY, seed=seed)
-    search = search_forecasts(train, tree_counts, depths, seed)
+    search = search_forecasts(train, tree_counts, depths, seed, parallelism)
     model = fit_forecast(train, **search.best, seed=seed)
     return _publish(root, TUNED_FORECASTS, model, test, **search.best, candidates=search.report())
 
@@ -72,7 +74,10 @@ def backtest_by_time(
 def forecast_next_month(
     reviews: DataFrame, num_trees: int = TREES, max_depth: int = DEPTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train on all business months, and predict the month after each business's latest."""
+    """Train on all business months, and predict the month after each business's latest.
+
+    If no business has two months, nothing can be fitted and the latest rating is repeated.
+    """
     monthly = cut_lineage(monthly_stats(reviews))
     model = fit_forecast(forecast_features(monthly), num_trees, max_depth, seed)
     return predict_months(model, next_month_features(monthly))
@@ -88,4 +93,5 @@ def _publish(
     predictions = predict_months(model, test).select(*MONTH_KEY, "prediction", TARGET)
     stored = root.publish(name, model, predictions)
     error = stored.agg(F.count("*").alias("test_rows"), rmse(TARGET, "prediction").alias("rmse"))
-    return JobResult(model, stored, root.record(name, {**error.first().asDict(), **details}))
+    report = {"fitted": is_fitted(model), **error.first().asDict(), **details}
+    return JobResult(model, stored, root.record(name, report))

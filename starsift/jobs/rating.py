@@ -12,6 +12,7 @@ from starsift.models.rating import (
     model_classes,
     search_rating_models,
 )
+from starsift.models.training import PARALLEL_FITS, is_fitted
 from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
 from starsift.operators.terms import TermRules
 
@@ -23,6 +24,7 @@ def predict_ratings(
     vocabulary_sizes: Sequence[int] | None = None,
     tree_counts: Sequence[int] = (TREES,),
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> JobResult:
     """Train on 80% of the stored cleaned reviews; store the model and its answers for the rest.
 
@@ -33,12 +35,14 @@ def predict_ratings(
     reviews = sample_rows(root.cleaned().read(), REVIEW_KEY, fraction, seed)
     train, test = split_rows(reviews, REVIEW_KEY, seed=seed)
 
-    search = search_rating_models(train, rules, vocabulary_sizes or [rules.size], tree_counts, seed)
+    sizes = vocabulary_sizes or [rules.size]
+    search = search_rating_models(train, rules, sizes, tree_counts, seed, parallelism)
     best_rules = replace(rules, size=search.best["vocabulary_size"])
     fit = fit_rating_model(train, best_rules, search.best["num_trees"], seed=seed)
 
     stored = root.publish(RATING_PREDICTIONS, fit.model, labelled_predictions(fit.model, test))
     report = {
+        "fitted": is_fitted(fit.model),
         **fit.evaluate(stored),
         "classes": model_classes(fit.model),
         "commonest_stars": fit.commonest_stars,

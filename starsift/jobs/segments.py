@@ -14,6 +14,7 @@ from starsift.models.segments import (
     fit_segments,
     search_segment_counts,
 )
+from starsift.models.training import PARALLEL_FITS, is_fitted
 from starsift.operators.cleaning import clean_with_cap
 from starsift.operators.joins import join_null_safe
 from starsift.operators.users import (
@@ -33,6 +34,7 @@ def segment_users(
     segment_counts: Sequence[int] = SEGMENT_COUNTS,
     scaled: bool = False,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLEL_FITS,
 ) -> JobResult:
     """Segment all users of the stored cleaned reviews; store the model and the assignments.
 
@@ -46,14 +48,14 @@ def segment_users(
     features = SCALED_USER_FEATURES if scaled else USER_FEATURES
     points = PipelineModel(scaling).transform(users).select(*USER_KEY, *features)
 
-    search = search_segment_counts(points, segment_counts, features, seed)
+    search = search_segment_counts(points, segment_counts, features, seed, parallelism)
     clustering = fit_segments(points, search.best["k"], features, seed)
     assigned = assign_segments(clustering, points)
 
     name, model = _output_name(scaled), PipelineModel([*scaling, *clustering.stages])
     root.publish(name, model, assigned.select(*USER_KEY, "segment"))
-    report = root.record(name, {**search.best, "candidates": search.report()})
-    return JobResult(model, assigned, report)
+    report = {"fitted": is_fitted(model), **search.best, "candidates": search.report()}
+    return JobResult(model, assigned, root.record(name, report))
 
 
 def assign_active_users(root: OutputRoot, arrivals: DataFrame, scaled: bool = False) -> DataFrame:

@@ -1,9 +1,9 @@
 """Forecasting a business's monthly mean rating from its previous active month."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import rmse
 from starsift.models.training import (
     PARALLEL_FITS,
-    WEIGHT,
     Search,
     fit_on_columns,
     param_grid,
+    stable_layout,
+    untrained_model,
     validation_split,
 )
 from starsift.operators.monthly import MONTH_KEY
@@ -33,16 +34,15 @@ DEPTH_GRID = (5, 10)
 
 ROWS_PER_PARTITION = 250_000
 
-# MLlib adds the partition number to its seed, so the seeds of independent fits lie far apart.
-SEED_STRIDE = 2**32
-
 
 def fit_forecast(
     train: DataFrame, num_trees: int = TREES, max_depth: int = DEPTH, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
-    """A random forest over forecast features; every business month weighs the same."""
-    forest = _forest(num_trees, max_depth, seed)
-    return fit_on_columns(train, FEATURES, [forest], ROWS_PER_PARTITION)[0]
+    """A random forest over forecast features; every business month is one training row.
+
+    Without training rows, the model repeats the previous month's rating.
+    """
+    return _fit_forests(train, [_forest(num_trees, max_depth, seed)])[0]
 
 
 def predict_months(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -59,28 +59,17 @@ def search_forecasts(
 ) -> Search:
     """The validation error of each forest size; ties go to fewer trees, then less depth.
 
-    A forest is the mean of independent trees, so each candidate takes over the trees of the
-    next smaller one of its depth, and only the further trees are grown. ``train`` is read
-    several times and should be cached or stored.
+    Every candidate is a fit of its own, on the same rows and with the same seed. ``train`` is
+    read several times and should be cached or stored.
     """
     candidates = param_grid(num_trees=tree_counts, max_depth=depths)
-    sizes = sorted(set(tree_counts))
-    further = {size: size - smaller for smaller, size in pairwise([0, *sizes])}
-    groves = [
-        _forest(further[point["num_trees"]], point["max_depth"], seed + SEED_STRIDE * number)
-        for number, point in enumerate(candidates)
-    ]
     fit, validation = validation_split(train, MONTH_KEY, seed)
-    models = fit_on_columns(fit, FEATURES, groves, ROWS_PER_PARTITION, parallelism)
-
-    sums, errors = dict.fromkeys(depths, F.lit(0.0)), []
-    for number, (candidate, model) in enumerate(zip(candidates, models)):
-        size, depth = candidate["num_trees"], candidate["max_depth"]
-        grove = f"grove_{number}"
-        validation = predict_months(model, validation).withColumnRenamed("prediction", grove)
-        sums[depth] += further[size] * F.col(grove)
-        errors.append(rmse(TARGET, sums[depth] / size))
-    return Search("rmse", candidates, validation.agg(*errors).first(), higher_is_better=False)
+    models = _fit_forests(fit, [_forest(**point, seed=seed) for point in candidates], parallelism)
+    answers = [f"candidate_{number}" for number in range(len(models))]
+    for answer, model in zip(answers, models):
+        validation = predict_months(model, validation).withColumnRenamed("prediction", answer)
+    errors = validation.agg(*[rmse(TARGET, answer) for answer in answers]).first()
+    return Search("rmse", candidates, errors, higher_is_better=False)
 
 
 def split_by_time(
@@ -99,10 +88,27 @@ def split_by_time(
     return features.where(number <= cutoff), features.where(number > cutoff), name
 
 
+def _fit_forests(
+    train: DataFrame, forests: Sequence[RandomForestRegressor], parallelism: int = 1
+) -> list[PipelineModel]:
+    """Fit each forest, and hold its answers within the range of the training ratings.
+
+    They can only leave it on a handful of rows, where a tree may draw none and then answers 0.
+    """
+    row_count, lowest, highest = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+    if not row_count:
+        return [untrained_model(prediction="lag_avg1")] * len(forests)
+    rows = stable_layout(train, MONTH_KEY, row_count, ROWS_PER_PARTITION).select(*FEATURES, TARGET)
+    in_range = f"least(greatest(forest_mean, {lowest!r}D), {highest!r}D)"
+    bound = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
+    models = fit_on_columns(rows, FEATURES, forests, parallelism)
+    return [PipelineModel([*model.stages, bound]) for model in models]
+
+
 def _forest(num_trees: int, max_depth: int, seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         labelCol=TARGET,
-        weightCol=WEIGHT,
+        predictionCol="forest_mean",
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=seed,

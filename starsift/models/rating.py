@@ -29,6 +29,7 @@ from starsift.models.training import (
     untrained_model,
     validation_split,
 )
+from starsift.operators.joins import hot_values
 from starsift.operators.ratings import index_labels
 from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
 from starsift.operators.terms import TermRules, Vocabulary, fit_vocabulary
@@ -83,7 +84,8 @@ def fit_rating_model(
         ],
     )
     if not labels:
-        return RatingFit(untrained_model(prediction="double", predicted_stars="int"), 0, 0, None)
+        nulls = {"prediction": "CAST(NULL AS double)", "predicted_stars": "CAST(NULL AS int)"}
+        return RatingFit(untrained_model(**nulls), 0, 0, None)
     classes = [row.stars for row in sorted(labels, key=lambda row: row.label)]
     row_count = sum(row.review_count for row in labels)
 
@@ -93,11 +95,9 @@ def fit_rating_model(
     forest = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, weightCol="count"
     )
-    identity = [*REVIEW_KEY, "stars", "text"]
-    distinct = train.groupBy(*identity).count()
-    rows = stable_layout(distinct, identity, row_count, CELLS_PER_PARTITION // rules.size)
     label = _label(classes).alias("label", metadata=nominal)
-    with cached(encoder.transform(rows).select("features", label, "count")) as encoded:
+    rows = _training_rows(train, encoder, label, row_count, CELLS_PER_PARTITION // rules.size)
+    with cached(rows) as encoded:
         fitted = forest.fit(encoded)
 
     decoder = IndexToString(
@@ -217,6 +217,35 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _training_rows(
+    train: DataFrame, encoder: PipelineModel, label: Column, row_count: int, rows_per_partition: int
+) -> DataFrame:
+    """The ``features``, ``label`` and ``count`` of each distinct review, in a stable layout.
+
+    Texts are encoded where they are read, so the one shuffle carries two hashes and a sparse
+    vector. The copies of an id that alone would overfill a partition are counted beforehand.
+    """
+    keys = ["id_hash", "text_hash", "label"]
+    hashes = F.xxhash64(*REVIEW_KEY).alias("id_hash"), F.xxhash64("text").alias("text_hash")
+    one = F.lit(1).cast("long").alias("count")
+
+    def encode(reviews: DataFrame) -> DataFrame:
+        return encoder.transform(reviews).select(*hashes, label, "features", one)
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        figures = F.first("features").alias("features"), F.sum("count").alias("count")
+        return rows.groupBy(*keys).agg(*figures)
+
+    reviews, hot = train.withColumn("_id", F.concat_ws(":", *REVIEW_KEY)), None
+    if row_count > rows_per_partition:
+        hot = hot_values(reviews, "_id", row_count, rows_per_partition / row_count)
+    rows = encode(reviews if hot is None else reviews.join(hot, "_id", "anti"))
+    if hot is not None:
+        rows = rows.union(count_copies(encode(reviews.join(hot, "_id", "semi"))))
+    distinct = count_copies(stable_layout(rows, keys, row_count, rows_per_partition))
+    return distinct.sortWithinPartitions(*keys).select("features", "label", "count")
+
+
 def _encoder(vocabulary: Vocabulary, rules: TermRules) -> PipelineModel:
     """Text to TF-IDF vector. Stop words need no stage: they are not in the vocabulary."""
     weights = Vectors.dense(vocabulary.idf or [0.0])

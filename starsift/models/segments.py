@@ -12,10 +12,11 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.models.evaluation import silhouette
 from starsift.models.training import (
     PARALLEL_FITS,
-    WEIGHT,
     Search,
     fit_on_columns,
     param_grid,
+    stable_layout,
+    untrained_model,
     validation_split,
 )
 from starsift.operators.joins import join_null_safe
@@ -37,7 +38,7 @@ def fit_segments(
     users: DataFrame, k: int, features: Sequence[str] = USER_FEATURES, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """Euclidean k-means on ``features`` as they are. The model adds a ``segment`` from 0."""
-    return fit_on_columns(users, features, [_kmeans(k, seed)], POINTS_PER_PARTITION)[0]
+    return _fit_clusterings(users, features, [_kmeans(k, seed)])[0]
 
 
 def assign_segments(model: PipelineModel, users: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def search_segment_counts(
     candidates = param_grid(k=counts)
     fit, validation = validation_split(users, USER_KEY, seed)
     estimators = [_kmeans(candidate["k"], seed) for candidate in candidates]
-    models = fit_on_columns(fit, features, estimators, POINTS_PER_PARTITION, parallelism)
+    models = _fit_clusterings(fit, features, estimators, parallelism)
     scorers = [
         partial(silhouette, assign_segments(model, validation), features, "segment")
         for model in models
@@ -102,13 +103,22 @@ def segment_moves(placed: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("user_count") / origin)
 
 
+def _fit_clusterings(
+    users: DataFrame, features: Sequence[str], estimators: Sequence[KMeans], parallelism: int = 1
+) -> list[PipelineModel]:
+    row_count = users.count()
+    if not row_count:
+        return [untrained_model(segment="CAST(NULL AS int)")] * len(estimators)
+    points = stable_layout(users, USER_KEY, row_count, POINTS_PER_PARTITION).select(*features)
+    return fit_on_columns(points, features, estimators, parallelism)
+
+
 def _kmeans(k: int, seed: int) -> KMeans:
     return KMeans(
         k=k,
         maxIter=MAX_ITERATIONS,
         initSteps=SEEDING_STEPS,
         seed=seed,
-        weightCol=WEIGHT,
         predictionCol="segment",
         # The block solver fails when there are fewer distinct users than segments.
         solver="row",

@@ -1,4 +1,4 @@
-"""What all model fits share: compact, repeatable training tables and the choice of a candidate."""
+"""What all model fits share: repeatable training tables and the choice of a candidate."""
 
 import logging
 import math
@@ -7,97 +7,63 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.ml import Estimator, PipelineModel, Predictor
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.operators.sampling import split_rows
-from starsift.runtime import cached, concurrently, cut_lineage
+from starsift.runtime import cached, concurrently
 
 log = logging.getLogger(__name__)
 
 # Training partitions come in multiples of eight, unless that would leave them nearly empty.
 PARTITION_STEP = 8
 MIN_PARTITION_FILL = 0.005
-MAX_PARTITIONS = 65_536
 
 # A fit alternates short jobs with pauses, so several run side by side to fill the cluster.
 PARALLEL_FITS = 4
 
-WEIGHT = "weight"
-EXTRA_PIECES_PER_POOL = 0.25
-
-# With fewer rows a bootstrap may draw none at all, and such a tree answers 0.
-MIN_PIECES = 32
-
 Candidate = Mapping[str, int]
 
 
 def stable_layout(
     rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_partition: int
 ) -> DataFrame:
-    """``rows``, unique by ``keys``, partitioned and ordered by nothing but their own content.
+    """``rows``, partitioned and ordered by nothing but their ``keys`` and their number.
 
     MLlib seeds its bootstraps and initial centres per partition, so a seed alone does not
     make a fit repeatable across file layouts and cluster sizes.
     """
     full = max(row_count, 1) / rows_per_partition
     in_steps = PARTITION_STEP * math.ceil(full / PARTITION_STEP)
-    partitions = min(in_steps, math.ceil(full / MIN_PARTITION_FILL), MAX_PARTITIONS)
+    partitions = min(in_steps, math.ceil(full / MIN_PARTITION_FILL))
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def untrained_model(**outputs: str) -> PipelineModel:
-    """What a fit on no rows returns: it answers null in each named and typed output column."""
-    log.warning("There are no training rows; the model will answer null")
-    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in outputs.items())
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {nulls} FROM __THIS__")])
-
+    """What stands in for a fit on no rows: each output column is a fixed SQL expression."""
+    log.warning("There are no training rows, so nothing is fitted; the answers are %s", outputs)
+    answers = ", ".join(f"{expression} AS {name}" for name, expression in outputs.items())
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {answers} FROM __THIS__")])
 
-def pool_equal_rows(
-    rows: DataFrame, features: Sequence[str], label: str | None = None
-) -> tuple[DataFrame, int]:
-    """Rows with equal ``features`` as pools with a ``weight`` and mean ``label``, and how many.
-
-    K-means and regression trees need only weighted sums, so every original row still counts,
-    and counts the same, while the table stops growing in step with the data. A bootstrap then
-    draws pools instead of rows. Heavy pools are cut into equal rows, numbered by ``piece``,
-    because MLlib ignores weights when it samples for split points and initial centres.
-    """
-    figures = [F.count("*").alias(WEIGHT)]
-    if label:
-        # A decimal sum does not depend on the order of its terms.
-        total = F.sum(F.col(label).cast("decimal(28, 18)")).cast("double")
-        figures.append((total / F.count("*")).alias(label))
-    pools = cut_lineage(rows.groupBy(*features).agg(*figures))
-    pool_count, row_count = pools.agg(F.count("*"), F.sum(WEIGHT)).first()
 
-    share = F.col(WEIGHT) / F.lit(row_count)
-    pieces = F.ceil(share * max(pool_count * EXTRA_PIECES_PER_POOL, MIN_PIECES))
-    numbered = pools.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-    return numbered.withColumn(WEIGHT, F.col(WEIGHT) / pieces), pool_count
+def is_fitted(model: PipelineModel) -> bool:
+    """Whether a pipeline has learned from rows, unlike an :func:`untrained_model`."""
+    return any(isinstance(stage, Model) for stage in model.stages)
 
 
 def fit_on_columns(
     rows: DataFrame,
     features: Sequence[str],
     estimators: Sequence[Estimator],
-    rows_per_partition: int,
     parallelism: int = PARALLEL_FITS,
 ) -> list[PipelineModel]:
-    """One pipeline per estimator over the numeric ``features``, all fitted on one pooled table.
+    """One pipeline per estimator over the numeric ``features``, each fitted on every row.
 
-    The estimators are all k-means or all regressors of the same label, and read ``weight``.
+    The fits share one cached table, so ``rows`` should hold only the features and the label.
     """
-    label = estimators[0].getLabelCol() if isinstance(estimators[0], Predictor) else None
-    pooled, pool_count = pool_equal_rows(rows, features, label)
-    if pool_count == 0:
-        output = {estimators[0].getPredictionCol(): "double" if label else "int"}
-        return [untrained_model(**output)] * len(estimators)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    laid_out = stable_layout(pooled, [*features, "piece"], pool_count, rows_per_partition)
-    with cached(assembler.transform(laid_out).drop(*features)) as table:
+    with cached(assembler.transform(rows).drop(*features)) as table:
         fits = [partial(estimator.fit, table) for estimator in estimators]
         fitted = concurrently(rows.sparkSession, fits, parallelism)
     return [PipelineModel([assembler, model]) for model in fitted]

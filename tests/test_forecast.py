@@ -2,16 +2,26 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from starsift.jobs.outputs import FORECASTS, TIME_BACKTEST, TUNED_FORECASTS
-from starsift.models.forecast import FEATURES, fit_forecast, predict_months
-from starsift.models.training import pool_equal_rows
+from starsift.jobs import forecast as forecast_jobs
+from starsift.jobs.clean import store_cleaned
+from starsift.jobs.outputs import CLEANED, FORECASTS, TIME_BACKTEST, TUNED_FORECASTS
+from starsift.models.forecast import (
+    FEATURES,
+    ROWS_PER_PARTITION,
+    fit_forecast,
+    predict_months,
+    search_forecasts,
+)
+from starsift.models.training import stable_layout, validation_split
 from starsift.operators.monthly import MONTH_KEY
 from starsift.plans import businesses, forecast
 from starsift.plans.businesses_sql import FORECAST_FEATURES, MONTHLY_STATS
 from starsift.plans.workspace import Workspace
-from tests.support import assert_same_rows, draw, frame, run_sql
+from tests.support import assert_same_rows, draw, frame, review, reviews_frame, run_sql, tuples
 
 KEY = list(MONTH_KEY)
 
@@ -86,7 +96,7 @@ def test_the_tuned_job_saves_the_winner(spark, training_dir, tuned, features, st
     )
     (winner,) = [trial for trial in trials if trial.selected]
     assert winner.rmse == min(trial.rmse for trial in trials) <= error_ratio * baseline
-    forest = stored.model(TUNED_FORECASTS).stages[-1]
+    forest = stored.model(TUNED_FORECASTS).stages[1]
     assert (forest.getNumTrees, forest.getMaxDepth()) == (winner.num_trees, winner.max_depth)
 
 
@@ -142,25 +152,48 @@ def test_the_fit_does_not_depend_on_the_layout(spark, small_dir):
     assert_same_rows(predict_months(first, rows), predict_months(second, rows))
 
 
-def test_pooling_keeps_every_row_and_cuts_up_heavy_pools(spark):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 500) AS x", "id / 7 AS y")
-    pooled, pool_count = pool_equal_rows(rows, ["x"], "y")
-    sums = pooled.groupBy("x").agg(F.sum("weight"), F.sum(F.col("weight") * F.col("y")))
-    assert_same_rows(sums, rows.groupBy("x").agg(F.sum(F.lit(1.0)), F.sum("y")))
-    assert pool_count == 500
-    assert pooled.agg(F.max("weight")).first()[0] <= 4 * 3000 / pool_count
+def test_each_candidate_has_the_error_of_a_plain_fit_on_all_its_rows(spark, small_dir):
+    rows = businesses.forecast_features(spark, small_dir)
+    search = search_forecasts(rows, tree_counts=[4, 8], depths=[2, 6])
+    fit, validation = validation_split(rows, MONTH_KEY, 42)
+    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
+    table = assemble(stable_layout(fit, MONTH_KEY, fit.count(), ROWS_PER_PARTITION))
+    for point, score in zip(search.candidates, search.scores):
+        forest = RandomForestRegressor(
+            labelCol="avg_rating", numTrees=point["num_trees"], maxDepth=point["max_depth"], seed=42
+        )
+        answers = forest.fit(table).transform(assemble(validation)).drop("features").toPandas()
+        assert score == pytest.approx(rmse(answers.avg_rating, answers.prediction), rel=1e-12)
+
+
+@pytest.mark.parametrize("ratings", [[4.0], [4.5, 5.0], [-3.0, -2.0]])
+def test_a_tiny_training_set_predicts_within_its_range(spark, ratings):
+    schema = "business_id string, lag_avg1 double, lag_cnt1 long, year int, month int"
+    months = [("b", 3.0, 1, 2020, month, rating) for month, rating in enumerate(ratings, 1)]
+    rows = frame(spark, months, f"{schema}, avg_rating double")
+    for row in predict_months(fit_forecast(rows), rows).collect():
+        assert min(ratings) <= row.prediction <= max(ratings)
+
 
+def test_without_training_rows_the_last_rating_is_repeated_and_no_fit_is_replaced(spark, root):
+    def store(months):
+        history = [review(stars=3.0, date=f"2020-{month:02d}-01") for month in months]
+        return store_cleaned(reviews_frame(spark, history), root.table_path(CLEANED))
 
-@pytest.mark.parametrize(("ratings", "mean"), [([4.0], 4.0), ([1.0] + [5.0] * 9, 4.6)])
-def test_a_tiny_training_set_predicts_its_mean(spark, ratings, mean):
-    schema = "lag_avg1 double, lag_cnt1 bigint, year int, month int, avg_rating double"
-    rows = frame(spark, [(3.0, 1, 2020, 1, rating) for rating in ratings], schema)
-    assert predict_months(fit_forecast(rows), rows).first().prediction == pytest.approx(mean)
+    assert tuples(forecast_jobs.forecast_next_month(store([12]))) == [("b", 2021, 1, 3.0, 1, 3.0)]
+    assert not forecast_jobs.forecast_ratings(root).report["fitted"]
+    store(range(1, 13))
+    assert forecast_jobs.forecast_ratings(root, num_trees=2).report["fitted"]
+    store([12])
+    with pytest.raises(ValueError, match="no training rows"):
+        forecast_jobs.forecast_ratings(root)
+    assert root.model(FORECASTS).stages[1].getNumTrees == 2
 
 
 def test_a_few_very_common_feature_values_do_not_blunt_the_splits(spark):
     rows = spark.range(1_000_000).selectExpr(
         "if(id < 200000, 1 + id / 50000, 1 + id % 5) AS lag_avg1",
+        "string(id) AS business_id",
         "1L AS lag_cnt1",
         "2020 AS year",
         "1 AS month",
