@@ -1,37 +1,124 @@
 """Strict parsing of single JSON Lines records."""
 
+import json
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from starsift.schema import INT_MAX
 
-# By default Spark accepts 'single quotes' and NaN, which are not JSON, and rejects long strings.
+# By default Spark accepts 'single quotes' and NaN, which are not JSON, and rejects long strings,
+# long numbers and deep nesting, which are.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(INT_MAX),
+    "maxNumLen": str(INT_MAX),
+    "maxNestingDepth": str(INT_MAX),
 }
 
+# A key that no line can hold, because it is made up anew in each process.
+END_MARK = f"end_{uuid.uuid4().hex}"
+
+# Valid JSON up to and including the next bracket, comma or colon outside a string.
+UP_TO_PUNCTUATION = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++)*+[{}\[\],:]'
+
+# How a number, an array or an object begins.
+REWRITTEN_VALUE = r"[-0-9\[{]"
+
 
 def is_blank(line: str) -> Column:
     """Whether the line holds nothing but spaces, tabs and carriage returns."""
     return ~F.col(line).rlike(r"[^ \t\r]")
 
 
-def explode_json_object(line: str, data_type: StructType | MapType) -> Column:
+def explode_json_object(line: str, schema: StructType) -> Column:
     """A generator of one row per line: its JSON object, or null if it is not exactly one.
 
-    A field of the wrong type is null and leaves the others intact. ``from_json`` alone
-    ignores whatever follows the first value and cannot tell ``{}`` from a broken line, so
-    the line is parsed as the array ``[<line>,null]``, which must come out with just those
-    two elements. Being a generator stops the optimizer from copying the parse into every
-    filter on the result.
+    A number field of the wrong type is null and leaves the others intact; a text field keeps any
+    other value as it is written. ``from_json`` alone ignores whatever follows the first value and
+    cannot tell ``{}`` from a broken line, so the line is parsed as the first element of an array,
+    whose second must come out as the end mark. Being a generator stops the optimizer from copying
+    the parse into every filter on the result.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
-    parsed = F.from_json(wrapped, ArrayType(data_type), STRICT_JSON)
+    marked = ArrayType(StructType([*schema, StructField(END_MARK, BooleanType())]))
+    wrapped = F.concat(F.lit("["), line, F.lit(f",{json.dumps({END_MARK: True})}]"))
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    members = F.when(_may_be_rewritten(line, texts), json_members(line))
+
+    def only_object(items: Column, written: Column) -> Column:
+        record = F.get(items, 0)
+        fields = {name: record[name] for name in schema.names}
+        for name in texts:
+            source = last_member(written, F.lit(name))
+            is_rewritten = source.rlike(f"^{REWRITTEN_VALUE}")
+            fields[name] = F.when(is_rewritten, source).otherwise(record[name])
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def if_whole(items: Column) -> Column:
+        record = F.transform(F.array(members), lambda written: only_object(items, written))[0]
+        return F.when(F.get(items, 1)[END_MARK] & F.get(items, 0).isNotNull(), record)
+
+    return F.explode(F.transform(F.array(F.from_json(wrapped, marked, STRICT_JSON)), if_whole))
+
+
+def json_members(line: str) -> Column:
+    """The top-level members of a valid JSON object: each ``key``, and its ``value`` as written."""
+
+    def advance(scan: Column, piece: Column) -> Column:
+        mark, end = F.right(piece, F.lit(1)), scan["end"] + F.length(piece)
+        step = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        is_top = F.greatest(scan["depth"], scan["depth"] + step) == 1
+        cuts = F.when(is_top, F.array_append(scan["cuts"], end)).otherwise(scan["cuts"])
+        return F.struct((scan["depth"] + step).alias("depth"), end.alias("end"), cuts.alias("cuts"))
 
-    def only_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+    def members(scan: Column) -> Column:
+        def after(place: Column) -> Column:
+            start, end = scan["cuts"][place], scan["cuts"][place + 1]
+            return F.btrim(F.substring(line, start + 1, end - start - 1), F.lit(" \t\r\n"))
 
-    return F.explode(F.transform(F.array(parsed), only_object))
+        def member(number: Column) -> Column:
+            quoted = F.concat(F.lit("["), after(2 * number - 2), F.lit("]"))
+            key = F.from_json(quoted, "array<string>")[0]
+            return F.struct(key.alias("key"), after(2 * number - 1).alias("value"))
+
+        count = F.floor((F.size(scan["cuts"]) - 1) / 2).cast("int")
+        return F.transform(F.slice(F.sequence(F.lit(0), count), 2, count), member)
+
+    pieces = F.regexp_extract_all(line, F.lit(UP_TO_PUNCTUATION), 0)
+    start = F.expr("struct(0 AS depth, 0 AS end, CAST(array() AS array<int>) AS cuts)")
+    return F.aggregate(pieces, start, advance, members)
+
+
+def last_member(members: Column, key: Column) -> Column:
+    """The written value of ``key`` in :func:`json_members`; the last of a repeated key counts."""
+    matches = F.filter(members, lambda member: member["key"] == key)
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
+def json_type(value: Column) -> Column:
+    """The column type that holds a written JSON value; null for ``null``."""
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(first == '"', "string")
+        .when(first == "{", "struct")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(first != "n", "double")
+    )
+
+
+def _may_be_rewritten(line: str, texts: list[str]) -> Column:
+    """Whether one of the ``texts``, or a key with escapes, seems to hold no string.
+
+    ``from_json`` would print such a value anew, and ``1.50`` would become ``1.5``. Only these rare
+    lines are taken apart a second time.
+    """
+    if not texts:
+        return F.lit(False)
+    keys = "|".join([*map(re.escape, texts), r'(?<=\\).[^"\\]*+'])
+    return F.col(line).rlike(rf'["\\](?:{keys})"\s*+:\s*+{REWRITTEN_VALUE}')

@@ -6,11 +6,16 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from starsift.functions.dates import day_of
-from starsift.functions.json_text import explode_json_object, is_blank
-from starsift.functions.literals import constant
+from starsift.functions.json_text import (
+    explode_json_object,
+    is_blank,
+    json_members,
+    json_type,
+    last_member,
+)
 from starsift.functions.numbers import nan_to_null
 from starsift.operators.cleaning import has_rating
 from starsift.operators.rows import union_batches
@@ -26,17 +31,6 @@ REJECTION_COLUMNS = {
     "missing_stars": "missing_stars",
 }
 
-# The column type that holds each kind of non-null JSON value, by its name as a Spark variant.
-JSON_TYPES = {
-    "BIGINT": "bigint",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "struct",
-}
-
 
 def validate_reviews(raw: DataFrame) -> DataFrame:
     """Per ``rule_name``, the ``failed_rows`` out of ``total_rows``. A row may fail several."""
@@ -105,15 +99,11 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Gives each ``field`` its ``data_type`` and ``non_null_count``, and the ``record_count`` of
     all objects. Whole and fractional numbers widen to double; any other mix is a string.
     """
-    record = explode_json_object("line", MapType(StringType(), VariantType()))
-    objects = lines.select(record.alias("record")).where(F.isnotnull("record"))
-    # Reversed, so that the last of a repeated key counts, as it does when reading reviews.
-    entries = objects.select(
-        F.reverse(F.map_keys("record")).alias("keys"),
-        F.reverse(F.map_values("record")).alias("values"),
-    ).select("*", F.posexplode_outer(F.array_distinct("keys")).alias("place", "field"))
-    value = F.get("values", (F.array_position("keys", F.col("field")) - 1).cast("int"))
-    kind = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    parsed = lines.select("line", explode_json_object("line", StructType()).alias("record"))
+    objects = parsed.where(F.isnotnull("record")).select(json_members("line").alias("members"))
+    fields = F.posexplode_outer(F.array_distinct("members.key")).alias("place", "field")
+    entries = objects.select("members", fields)
+    kind = json_type(last_member(F.col("members"), F.col("field")))
     kinds = cut_lineage(
         entries.groupBy("field", kind.alias("kind")).agg(
             F.count("*").alias("count"),
@@ -121,8 +111,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         )
     )
 
-    data_type = F.try_element_at(constant(JSON_TYPES, "map<string,string>"), "kind")
-    types = F.array_sort(F.collect_set(data_type))
+    types = F.array_sort(F.collect_set("kind"))
     common_type = (
         F.when(F.size(types) == 1, F.get(types, 0))
         .when(types == F.lit(["bigint", "double"]), "double")
@@ -133,7 +122,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .groupBy("field")
         .agg(
             common_type.alias("data_type"),
-            F.sum(F.nvl2(data_type, "count", F.lit(0))).alias("non_null_count"),
+            F.sum(F.nvl2("kind", "count", F.lit(0))).alias("non_null_count"),
         )
         .withColumn("record_count", kinds.agg(F.sum("records")).scalar())
     )
