@@ -1,14 +1,29 @@
 """File-system metadata through the session's Hadoop configuration. No table data passes here."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``uri``, ``length`` and ``modificationTime`` of the visible files; none is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
+
+
+def files_stamp() -> Column:
+    """Aggregate over :func:`list_files`: a number that changes when any of the files does."""
+    return F.bit_xor(F.xxhash64("uri", "length", "modificationTime")).alias("stamp")
+
+
 class FileSystem:
     """The file system that holds ``root``, with the few operations that jobs need."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,17 +45,25 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
-    def stamp(self, path: str) -> str:
-        """A short text that changes when the file or folder does, found without a full listing.
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder; 0 if it is absent."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
+    def stamp(self, *paths: str) -> str:
+        """A short text that changes with the path, length or time of any file under ``paths``.
 
-        It holds the size, the file count and one file's time; object stores keep none for folders.
+        Folders are listed by Spark, which skips the hidden files in them.
         """
-        if not self.exists(path):
-            return "absent"
-        summary = self._fs.getContentSummary(self._path(path))
-        listing = self._fs.listFiles(self._path(path), True)
-        written = listing.next().getModificationTime() if listing.hasNext() else 0
-        return f"{summary.getLength()}:{summary.getFileCount()}:{written}"
+        stamps, folders = [], []
+        for path in paths:
+            status = self._fs.getFileStatus(self._path(path)) if self.exists(path) else None
+            if status is not None and status.isDirectory():
+                folders.append(path)
+            else:
+                stamps.append(status and f"{status.getLen()}:{status.getModificationTime()}")
+        if folders:
+            stamps.append(list_files(self._spark, folders).agg(files_stamp()).first().stamp)
+        return " ".join(map(str, stamps))
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):

@@ -1,23 +1,31 @@
 """The landing folder: raw files stored line for line, before anything is parsed.
 
 Each file becomes a subfolder ``file_name=<name>`` of text parts, so that many tasks can write
-and read one large file. A file is known by its plain name and is landed only once.
+and read one large file. A file is known by its plain name and is landed only once. A name that
+is too long for a folder once escaped is spelled in Base64 over two levels instead, as
+``file_name=~<hash>.<beginning>/rest=<end>``, so that every part's path still tells its file.
 """
 
 import logging
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote, unquote_plus
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.files import FileSystem
+from starsift.sources.files import FileSystem, files_stamp, list_files
 
 log = logging.getLogger(__name__)
 
 FILE_PREFIX = "file_name="
 MAX_FILTERED_NAMES = 100_000
+PARALLEL_RENAMES = 32
+
+# File systems allow 255 bytes in a folder's name.
+MAX_FOLDER_NAME = 255
+LONG_NAME_MARK = "~"
+LONG_NAME_BEGINNING = 200
 
 # Only a line feed ends a line, so carriage returns are stored like any other character.
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -34,7 +42,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_source_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """:func:`read_lines` for files that are to be landed, whose names must all differ."""
-    names = _list_files(spark, paths).distinct().groupBy("file_name").count()
+    folder = F.regexp_replace("uri", "/[^/]*$", "")
+    files = list_files(spark, paths).select(_file_name(F.col("uri")), folder)
+    names = files.distinct().groupBy("file_name").count()
     if clash := names.where(F.col("count") > 1).first():
         raise ValueError(f"{clash['count']} input files are named {clash.file_name}; rename them")
     return read_lines(spark, paths)
@@ -56,20 +66,26 @@ def land_lines(lines: DataFrame, folder: str, skip_landed: bool = False) -> None
     spark = lines.sparkSession
     files = FileSystem(spark, folder)
     files.make_folder(folder)
-    if landed := _file_folders(files, folder):
-        repeated, lines = _split_by_landed(lines, folder, landed)
+    if files.size(folder):
+        repeated, lines = split_by_file(lines, stamp_landed(spark, folder).select("file_name"))
         if not skip_landed and (clash := repeated.select("file_name").first()):
             raise FileExistsError(f"{clash.file_name} is already landed in {folder}")
 
     incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
+
+    def publish(name: str) -> None:
+        is_long = name.startswith(FILE_PREFIX + LONG_NAME_MARK)
+        parts = name if is_long else f"{name}/rest={EMPTY_PARTITION}"
+        files.rename(f"{incoming}/{parts}", f"{folder}/{name}")
+
     try:
-        encoded = lines.select("line", F.url_encode("file_name").alias("file_name"))
+        encoded = lines.select("line", *_folder_values(F.col("file_name")))
         # Readers drop a byte order mark at the start of a part, so such lines go last.
-        ordered = encoded.sortWithinPartitions("file_name", F.col("line").startswith("\ufeff"))
-        ordered.write.partitionBy("file_name").text(incoming)
-        names = _file_folders(files, incoming)
-        for name in names:
-            files.rename(f"{incoming}/{name}", f"{folder}/{name}")
+        order = "file_name", "rest", F.col("line").startswith("\ufeff")
+        encoded.sortWithinPartitions(*order).write.partitionBy("file_name", "rest").text(incoming)
+        names = [name for name in files.names(incoming) if name.startswith(FILE_PREFIX)]
+        with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+            list(pool.map(publish, names))
     finally:
         files.discard(incoming)
     log.info("Landed %d new files in %s", len(names), folder)
@@ -89,32 +105,38 @@ def list_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _split_by_landed(
-    lines: DataFrame, folder: str, landed: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The lines of files that are among the ``landed`` subfolders, and those of other files.
-
-    A filter on the name lets Spark skip landed source files without opening them. With too
-    many names for a filter, a join does the same after reading.
-    """
-    if len(landed) <= MAX_FILTERED_NAMES:
-        values = [name.removeprefix(FILE_PREFIX) for name in landed]
-        names = ["" if v == EMPTY_PARTITION else unquote_plus(unquote(v)) for v in values]
-        is_landed = F.col("file_name").isin(names)
-        return lines.where(is_landed), lines.where(~is_landed)
-    listing = _list_files(lines.sparkSession, [folder])
-    return lines.join(listing, "file_name", "semi"), lines.join(listing, "file_name", "anti")
+def stamp_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed ``file_name`` with a ``stamp`` that changes when one of its parts does."""
+    return list_files(spark, [folder]).groupBy(_file_name(F.col("uri"))).agg(files_stamp())
 
 
-def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name`` and ``folder`` of every file or part under ``paths``; none is opened."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    return files.select(_file_name(uri), F.regexp_replace(uri, "/[^/]*$", "").alias("folder"))
+def split_by_file(lines: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines whose ``file_name`` is among ``names``, and the other lines.
 
-
-def _file_folders(files: FileSystem, folder: str) -> list[str]:
-    return [name for name in files.names(folder) if name.startswith(FILE_PREFIX)]
+    A filter on the name lets Spark skip files without opening them. With too many names for a
+    filter, a join does the same after reading.
+    """
+    listed = names.select(F.hex("file_name")).limit(MAX_FILTERED_NAMES + 1).collect()
+    if len(listed) > MAX_FILTERED_NAMES:
+        return lines.join(names, "file_name", "semi"), lines.join(names, "file_name", "anti")
+    # One SQL text, because ``isin`` calls the JVM once per name.
+    literals = ", ".join(f"'{digits}'" for (digits,) in listed)
+    is_listed = F.expr(f"hex(file_name) IN ({literals})") if listed else F.lit(False)
+    return lines.where(is_listed), lines.where(~is_listed)
+
+
+def _folder_values(name: Column) -> tuple[Column, Column]:
+    """The partition values ``file_name`` and ``rest``. Spark escapes ``%`` and ``*`` once more."""
+    plain = F.url_encode(name)
+    escaped_length = F.length(plain) + 2 * F.regexp_count(plain, F.lit("[%*]"))
+    is_long = escaped_length > MAX_FOLDER_NAME - len(FILE_PREFIX)
+    spelled = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
+    beginning = F.left(spelled, F.lit(LONG_NAME_BEGINNING))
+    marked = F.concat(F.lit(LONG_NAME_MARK), F.md5(name), F.lit("."), beginning)
+    return (
+        F.when(is_long, marked).otherwise(plain).alias("file_name"),
+        F.when(is_long, F.substr(spelled, F.lit(LONG_NAME_BEGINNING + 1))).alias("rest"),
+    )
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -124,12 +146,16 @@ def _named_lines(text: DataFrame) -> DataFrame:
 def _file_name(uri: Column) -> Column:
     """The name of the landed file that a part belongs to, or else the file's own name."""
     parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    landed = F.substring_index(parent, "=", -1)
+    above = F.substring_index(F.substring_index(uri, "/", -3), "/", 1)
+    value = F.substring_index(parent, "=", -1)
+    value = F.when(value == EMPTY_PARTITION, "").otherwise(value)
+    is_long = above.startswith(FILE_PREFIX + LONG_NAME_MARK)
+    spelled = F.translate(F.concat(F.substring_index(above, ".", -1), value), "-_", "+/")
     own = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return (
-        F.when(~parent.startswith(FILE_PREFIX), F.url_decode(own))
-        .when(landed == EMPTY_PARTITION, "")
+        F.when(is_long, F.unbase64(spelled).cast("string"))
+        .when(~parent.startswith(FILE_PREFIX), F.url_decode(own))
         # Escaped three times: by land_lines, as a partition value, and as part of a URI.
-        .otherwise(F.url_decode(F.url_decode(F.url_decode(landed))))
+        .otherwise(F.url_decode(F.url_decode(F.url_decode(value))))
         .alias("file_name")
     )
