@@ -1,6 +1,7 @@
 """The exploration and profiling reports on raw reviews.
 
-Each has an outline, stored as JSON, and a few small tables that are ready to be charted.
+Each has an outline, stored as JSON, and a few small tables that are ready to be charted. All
+tables of a report come from one scan.
 """
 
 import json
@@ -10,55 +11,68 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import year_of
+from starsift.functions.text import word_count
 from starsift.jobs.outputs import EXPLORATION, PROFILE, OutputRoot
 from starsift.operators import profiling
 from starsift.operators.rows import preview
-from starsift.runtime import cached, concurrently
+from starsift.runtime import concurrently, small_frame
 from starsift.schema import NUMERIC_COLUMNS
 from starsift.sources.json_lines import read_review_files
 from starsift.sources.tables import write_table
 
 PREVIEW_ROWS = 5
+WORDS = "_word_count"
 
 
 def explore_reviews(raw: DataFrame, root: OutputRoot) -> dict[str, DataFrame]:
     """Record schema and previews; return ``summary`` and the sorted ``years`` and ``stars``."""
     lengths = profiling.text_lengths(raw).select("stars", "char_count")
     root.record(EXPLORATION, {**_outline(raw), "length_preview": _first_rows(lengths)})
-    return _exploration_tables(raw)
+    fields = {name: name for name in NUMERIC_COLUMNS}
+    counts = profiling.ValueCounts(raw, {**fields, "year": year_of("date")})
+    return {
+        "summary": counts.summary(NUMERIC_COLUMNS),
+        "years": counts.distribution("year", "int"),
+        "stars": counts.distribution("stars"),
+    }
 
 
 def profile_reviews(raw: DataFrame, root: OutputRoot) -> dict[str, DataFrame]:
     """Record size, schema and a preview; return ``columns``, ``summary``, ``stars``, ``words``."""
-    root.record(PROFILE, {"row_count": raw.count(), **_outline(raw)})
+    numbers = profiling.numeric_columns(raw)
+    fields = {
+        name: name if name in numbers else F.when(F.isnotnull(name), 1) for name in raw.columns
+    }
+    counts = profiling.ValueCounts(raw, {**fields, WORDS: word_count("text")})
+    root.record(PROFILE, {"row_count": counts.figures[WORDS]["row_count"], **_outline(raw)})
+    columns = small_frame(
+        root.spark,
+        [{**counts.figures[name], "data_type": data_type} for name, data_type in raw.dtypes],
+        "field string, data_type string, row_count bigint, non_null bigint",
+    )
     return {
-        "columns": profiling.column_profile(raw),
-        "summary": profiling.describe_quartiles(raw),
-        "stars": profiling.star_distribution(raw).where(F.isnotnull("stars")),
-        "words": profiling.histogram(profiling.text_lengths(raw), "word_count"),
+        "columns": columns.withColumn("nulls", F.col("row_count") - F.col("non_null")),
+        "summary": counts.summary(numbers, profiling.QUARTILES),
+        "stars": counts.distribution("stars").where(F.isnotnull("stars")),
+        "words": counts.histogram(WORDS),
     }
 
 
-def explore_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
-    """:func:`explore_reviews` for JSON Lines files. The tables share one parse and are stored."""
-    raw = read_review_files(root.spark, inputs).drop("file_name")
-    explore_reviews(raw, root)
-    with cached(raw.select("date", *NUMERIC_COLUMNS)) as figures:
-        return _store(_exploration_tables(figures), root, EXPLORATION)
+def store_exploration(raw: DataFrame, root: OutputRoot) -> dict[str, DataFrame]:
+    """:func:`explore_reviews` with its tables stored."""
+    return _store(explore_reviews(raw, root), root, EXPLORATION)
 
 
-def profile_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
-    """:func:`profile_reviews` for JSON Lines files. The tables share one parse and are stored."""
-    with cached(read_review_files(root.spark, inputs).drop("file_name")) as raw:
-        return _store(profile_reviews(raw, root), root, PROFILE)
+def explore_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
+    """:func:`explore_reviews` for JSON Lines files, with its tables stored."""
+    return store_exploration(read_review_files(root.spark, inputs).drop("file_name"), root)
 
 
-def _exploration_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "summary": profiling.describe_numeric(raw, NUMERIC_COLUMNS),
-        "years": profiling.reviews_per_year(raw),
-        "stars": profiling.star_distribution(raw),
-    }
+def profile_files(inputs: str | Sequence[str], root: OutputRoot) -> dict[str, DataFrame]:
+    """:func:`profile_reviews` for JSON Lines files, with its tables stored."""
+    raw = read_review_files(root.spark, inputs).drop("file_name")
+    return _store(profile_reviews(raw, root), root, PROFILE)
 
 
 def _store(tables: dict[str, DataFrame], root: OutputRoot, report: str) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Summary statistics and distributions of raw reviews. NaN counts as missing throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,94 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 from starsift.functions.dates import year_of
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import char_count, word_count
-from starsift.operators.quantiles import interpolated_quantile, rank_columns
+from starsift.operators.quantiles import interpolated_quantile, rank_values
 from starsift.runtime import cut_lineage, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 HISTOGRAM_BINS = 50
 
 
+class ValueCounts:
+    """How often each value of some numeric ``fields`` occurs, from one scan and one shuffle.
+
+    A whole report follows from these counts, which are stored, without reading the rows again.
+    """
+
+    def __init__(self, rows: DataFrame, fields: Mapping[str, Column | str]):
+        numbers = rows.select(*[nan_to_null(value).alias(name) for name, value in fields.items()])
+        values = numbers.unpivot([], None, "field", "value")
+        self._counts = cut_lineage(values.groupBy("field", "value").count())
+        present = F.when(F.isnotnull("value"), F.col("count"))
+        figures = self._counts.groupBy("field").agg(
+            F.sum("count").alias("row_count"),
+            F.coalesce(F.sum(present), F.lit(0)).alias("non_null"),
+            nan_to_null(F.sum(F.col("value") * F.col("count")) / F.sum(present)).alias("mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        nothing = {"row_count": 0, "non_null": 0, "mean": None, "min": None, "max": None}
+        self.figures = {name: {"field": name, **nothing} for name in fields}
+        self.figures |= {row.field: row.asDict() for row in figures.collect()}
+
+    def summary(
+        self, fields: Sequence[str], quantiles: Mapping[str, float] | None = None
+    ) -> DataFrame:
+        """The figures of :func:`describe_numeric`, and interpolated ``quantiles`` by name."""
+        value, quantiles = F.col("value"), quantiles or {}
+        known = small_frame(
+            self._counts.sparkSession,
+            [self.figures[name] for name in fields],
+            "field string, non_null bigint, mean double, min double, max double",
+        )
+        counts = self._counts.where(value.isNotNull() & F.col("field").isin(*fields))
+        ranked = rank_values(counts, ["value"], ["field"]) if quantiles else counts
+        squares = F.sum(F.col("count") * (value - F.col("mean")) ** 2)
+        return (
+            ranked.join(F.broadcast(known), "field")
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(*known.columns)
+            .agg(
+                nan_to_null(F.sqrt(F.try_divide(squares, F.col("non_null") - 1))).alias("stddev"),
+                *[interpolated_quantile(value, q).alias(name) for name, q in quantiles.items()],
+            )
+            .withColumnRenamed("non_null", "count")
+            .select("field", "count", "mean", "stddev", "min", "max", *quantiles)
+        )
+
+    def distribution(self, field: str, data_type: str = "double") -> DataFrame:
+        """``reviews`` per value of ``field``, ascending. Missing values form a null group."""
+        value = F.col("value").cast(data_type).alias(field)
+        return self._of(field).select(value, F.col("count").alias("reviews")).orderBy(field)
+
+    def histogram(self, field: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+        """The :func:`histogram` of ``field``."""
+        spark = self._counts.sparkSession
+        least, greatest = self.figures[field]["min"], self.figures[field]["max"]
+        if least is None:
+            return small_frame(spark, [], "bin int, lo double, hi double, reviews bigint")
+        if least == greatest:
+            least, greatest = least - 0.5, greatest + 0.5
+        span = greatest - least
+
+        def edge(number: Column) -> Column:
+            return F.when(number == bins, greatest).otherwise(number * span / bins + least)
+
+        # Multiplying before dividing keeps a whole number that lies on an edge in the upper bin.
+        place = F.least(F.floor((F.col("value") - least) * bins / span), F.lit(bins - 1))
+        every_bin = spark.range(bins, numPartitions=1).select("id", F.lit(0))
+        placed = self._of(field).dropna().select(place.alias("bin"), "count").union(every_bin)
+        number = F.col("bin")
+        return (
+            placed.groupBy(number.cast("int").alias("bin"))
+            .agg(F.sum("count").alias("reviews"))
+            .select("bin", edge(number).alias("lo"), edge(number + 1).alias("hi"), "reviews")
+            .orderBy("bin")
+        )
+
+    def _of(self, field: str) -> DataFrame:
+        return self._counts.where(F.col("field") == field)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: ``field``, ``data_type``, ``row_count``, ``non_null`` and ``nulls``."""
 
@@ -28,38 +109,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.count(nan_to_null(field.name) if floating else field.name),
         )
 
-    profile = _one_row_each(rows, [figures(field) for field in rows.schema])
+    in_one_row = rows.agg(F.array(*map(figures, rows.schema)).alias("figures"))
+    profile = in_one_row.select(F.inline_outer("figures"))
     counted = profile.toDF("field", "data_type", "row_count", "non_null")
     return counted.withColumn("nulls", F.col("row_count") - F.col("non_null"))
 
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric ``field``: ``count``, ``mean``, sample ``stddev``, ``min`` and ``max``."""
-    numbers = _numbers(rows, columns)
-    figures = [
-        F.struct(
-            F.lit(name),
-            F.count(name),
-            nan_to_null(F.avg(name)),
-            nan_to_null(F.stddev_samp(name)),
-            F.min(name),
-            F.max(name),
-        )
-        for name in numbers.columns
-    ]
-    return _one_row_each(numbers, figures).toDF("field", "count", "mean", "stddev", "min", "max")
+    columns = numeric_columns(rows) if columns is None else columns
+    return ValueCounts(rows, {name: name for name in columns}).summary(columns)
 
 
 def describe_quartiles(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """:func:`describe_numeric` with the exact, interpolated ``p25``, ``p50`` and ``p75``."""
-    numbers = _numbers(rows, columns)
-    value = F.col("value")
-    quartiles = (
-        rank_columns(numbers, numbers.columns)
-        .groupBy("field")
-        .agg(*[interpolated_quantile(value, q).alias(name) for name, q in QUARTILES.items()])
-    )
-    return describe_numeric(rows, columns).join(quartiles, "field", "left")
+    columns = numeric_columns(rows) if columns is None else columns
+    return ValueCounts(rows, {name: name for name in columns}).summary(columns, QUARTILES)
 
 
 def reviews_per_year(reviews: DataFrame, date: str = "date") -> DataFrame:
@@ -88,30 +153,7 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
     A ``bin`` includes its edge ``lo``; only the last includes ``hi``. A constant column is
     widened by 0.5 each way, and a column without values has no bins.
     """
-    spark = rows.sparkSession
-    value = F.col("value")
-    counts = cut_lineage(rows.groupBy(nan_to_null(column).alias("value")).count()).dropna()
-    least, greatest = counts.agg(F.min(value), F.max(value)).first()
-    if least is None:
-        return small_frame(spark, [], "bin int, lo double, hi double, reviews bigint")
-    if least == greatest:
-        least, greatest = least - 0.5, greatest + 0.5
-    span = greatest - least
-
-    def edge(number: Column) -> Column:
-        return F.when(number == bins, greatest).otherwise(number * span / bins + least)
-
-    # Multiplying before dividing keeps a whole number that lies on an edge in the upper bin.
-    place = F.least(F.floor((value - least) * bins / span), F.lit(bins - 1))
-    every_bin = spark.range(bins, numPartitions=1).select("id", F.lit(0))
-    placed = counts.select(place.alias("bin"), "count").union(every_bin)
-    number = F.col("bin")
-    return (
-        placed.groupBy(number.cast("int").alias("bin"))
-        .agg(F.sum("count").alias("reviews"))
-        .select("bin", edge(number).alias("lo"), edge(number + 1).alias("hi"), "reviews")
-        .orderBy("bin")
-    )
+    return ValueCounts(rows, {column: column}).histogram(column, bins)
 
 
 def dataset_overview(reviews: DataFrame) -> DataFrame:
@@ -139,15 +181,8 @@ def dataset_overview(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _numbers(rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    if columns is None:
-        columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return rows.select(*[nan_to_null(name).alias(name) for name in columns])
-
-
-def _one_row_each(rows: DataFrame, figures: Sequence[Column]) -> DataFrame:
-    """Compute structs of aggregates in one scan and return each struct as a row."""
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline_outer("figures"))
+def numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def _distribution(rows: DataFrame, value: Column, name: str) -> DataFrame:

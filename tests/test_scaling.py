@@ -12,6 +12,7 @@ from starsift.operators.quantiles import rank_columns
 from starsift.plans import businesses, forecast, profiling, rating, text, users
 from starsift.plans.businesses_sql import BIAS_ADJUSTED_RATINGS
 from starsift.plans.rating_sql import HISTORY_FEATURES
+from starsift.runtime import cut_lineage
 from starsift.schema import VOTE_COLUMNS
 from starsift.sources.dataset import Dataset
 from starsift.sources.keyed_table import KeyedTable
@@ -81,6 +82,20 @@ def test_one_scan_without_python_or_nested_loops(spark, small_dir, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [profiling.explore_reviews, profiling.profile_reviews])
+def test_a_report_comes_from_one_scan_and_stores_only_counts(spark, small_dir, monkeypatch, query):
+    stored = []
+
+    def remember(rows):
+        stored.append(rows)
+        return cut_lineage(rows)
+
+    monkeypatch.setattr("starsift.operators.profiling.cut_lineage", remember)
+    assert scans(final_plan(query(spark, small_dir))) == 0
+    [counts] = stored
+    assert scans(final_plan(counts)) == 1 and counts.columns == ["field", "value", "count"]
+
+
 def test_monthly_figures_prune_and_filter_in_the_scan(spark, small_dir):
     plan = final_plan(businesses.calendar_month_features(spark, small_dir))
     assert "ReadSchema: struct<business_id:string,stars:double,text:string,date:string>" in plan
