@@ -60,13 +60,20 @@ def root(spark: SparkSession, tmp_path: Path) -> OutputRoot:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tables_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(tables_dir: Path) -> str:
+    return str(tables_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(tables_dir: Path) -> str:
+    return str(tables_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
