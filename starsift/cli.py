@@ -3,17 +3,19 @@
 import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs import clean, explore, forecast, merge, outputs, rating, segments, view
 from starsift.jobs.outputs import OutputRoot
-from starsift.jobs.run_all import STAGES, run_all
+from starsift.jobs.run_all import MODEL_JOBS, STAGES, run_all
 from starsift.models.forecast import DEPTH, DEPTH_GRID, TREE_GRID, TREES
 from starsift.models.rating import TREES as RATING_TREES
 from starsift.models.rating import predict_stars
 from starsift.models.segments import SEGMENT_COUNTS
+from starsift.models.training import PARALLEL_FITS
 from starsift.operators.cleaning import CAP_SHARE, clean_with_cap
 from starsift.operators.drift import distribution_drift
 from starsift.operators.quality import infer_fields, validate_reviews
@@ -23,13 +25,15 @@ from starsift.plans.catalog import named_queries
 from starsift.schema import ARRIVAL_SCHEMA
 from starsift.sources.dataset import read_stop_words
 from starsift.sources.json_lines import parse_lines
+from starsift.sources.keyed_table import COMPACT_SHARE, KeyedTable
 from starsift.sources.landing import land_lines, list_landed, read_lines, read_source_files
-from starsift.sources.tables import write_table
+from starsift.sources.tables import rebalance, write_table
 from starsift.streaming.feeds import FILES_PER_BATCH
 from starsift.streaming.launch import STREAMS, start_stream
 from starsift.streaming.sinks import StreamOptions
 
-SHOWN_ROWS = 100
+PAGE_ROWS = 1000
+PREVIEW_ROWS = 20
 VIEWERS = {
     "ratings": view.view_ratings,
     "segments": view.view_segments,
@@ -40,17 +44,18 @@ VIEWERS = {
 ARGUMENTS = {
     "inputs": dict(nargs="+", help="JSON Lines files, folders of them or a landing folder"),
     "landing": dict(help="the landing folder"),
-    "output": dict(help="the Parquet table to replace"),
+    "output": dict(help="the Parquet table to write"),
     "root": dict(help="the folder that holds all tables, models and reports"),
     "arrivals": dict(help="a Parquet table of newly delivered reviews"),
     "feed": dict(help="the folder to watch: JSON Lines for 'clean', else Parquet arrivals"),
     "result": dict(choices=list(VIEWERS), help="the kind of table"),
-    "table": dict(help="the stored result table"),
+    "table": dict(help="a table that a job or a stream stored"),
     "stream": dict(choices=STREAMS, help="the table to keep current"),
     "query": dict(choices=list(named_queries()), metavar="query", help="one of: %(choices)s"),
     "data_dir": dict(help="the folder of input tables"),
     "--input": dict(nargs="+", help="the raw files to land"),
     "--output": dict(help="store the result as this Parquet table instead of showing it"),
+    "--report": dict(help="store the report as Parquet in this folder, and show only a preview"),
     "--stages": dict(nargs="+", choices=STAGES, default=STAGES, help="by default all of them"),
     "--force": dict(action="store_true", help="also run stages that are up to date"),
     "--skip-landed": dict(action="store_true", help="leave out landed files instead of failing"),
@@ -61,19 +66,28 @@ ARGUMENTS = {
     "--fraction": dict(type=float, default=1.0, help="share of reviews for the rating model"),
     "--vocabulary-sizes": dict(type=int, nargs="+", help="vocabulary sizes to choose from"),
     "--tree-counts": dict(type=int, nargs="+", help="forest sizes to choose from"),
+    "--rating-tree-counts": dict(
+        type=int, nargs="+", default=[RATING_TREES], help="rating forest sizes to choose from"
+    ),
     "--depths": dict(type=int, nargs="+", default=DEPTH_GRID, help="tree depths to choose from"),
     "--trees": dict(type=int, default=TREES, help="number of trees"),
     "--depth": dict(type=int, default=DEPTH, help="depth of the trees"),
     "--by-time": dict(action="store_true", help="hold out the latest months, not random ones"),
     "--segment-counts": dict(type=int, nargs="+", default=SEGMENT_COUNTS, help="values of k"),
     "--scaled": dict(action="store_true", help="segment on standardised features"),
-    "--compact-after": dict(type=int, default=20, help="merges between rewrites of a table"),
+    "--parallelism": dict(type=int, help="most models that are fitted at the same time"),
+    "--compact-share": dict(
+        type=float, default=COMPACT_SHARE, help="share of changes at which a table is rewritten"
+    ),
     "--interval": dict(help="time between batches, such as '1 minute'; else catch up and stop"),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files in a batch"),
     "--rows": dict(type=int, default=view.VIEW_ROWS, help="number of rows to show"),
     "--seed": dict(type=int, default=DEFAULT_SEED, help="seed of samples, splits and fits"),
 }
 
+CLEANING = ("--cap-share", "--relative-error", "--partitions")
+SEARCH = ("--seed", "--parallelism")
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -105,36 +119,73 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("run", "root", "--input", "--stages", "--force", "--stop-words", "--fraction", "--seed")
+@command(
+    "run",
+    "root",
+    "--input",
+    "--stages",
+    "--force",
+    *CLEANING,
+    "--stop-words",
+    "--fraction",
+    "--vocabulary-sizes",
+    "--rating-tree-counts",
+    "--segment-counts",
+    "--trees",
+    "--depth",
+    "--tree-counts",
+    "--depths",
+    *SEARCH,
+)
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all or some stages, from raw files to models; a restart resumes."""
     lines = read_source_files(spark, args.input) if args.input else None
-    root, rules = OutputRoot(spark, args.root), _term_rules(spark, args)
-    _show(run_all(lines, root, args.stages, rules, args.fraction, args.seed, args.force))
-
-
-@command("land", "inputs", "landing", "--skip-landed")
+    settings = {
+        "clean": {
+            "cap_share": args.cap_share,
+            "relative_error": args.relative_error,
+            "partitions": args.partitions,
+        },
+        "ratings": {
+            "rules": _term_rules(spark, args),
+            "fraction": args.fraction,
+            "vocabulary_sizes": args.vocabulary_sizes,
+            "tree_counts": args.rating_tree_counts,
+        },
+        "segments": {"segment_counts": args.segment_counts},
+        "forecast": {"num_trees": args.trees, "max_depth": args.depth},
+        "forecast-tuned": {"tree_counts": args.tree_counts or TREE_GRID, "depths": args.depths},
+    }
+    for stage in MODEL_JOBS:
+        settings[stage]["seed"] = args.seed
+    fits = args.parallelism or len(MODEL_JOBS) * PARALLEL_FITS
+    _show(run_all(lines, OutputRoot(spark, args.root), args.stages, settings, fits, args.force))
+
+
+@command("land", "inputs", "landing", "--skip-landed", "--report")
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store raw files unchanged in a landing folder and list it."""
     land_lines(read_source_files(spark, args.inputs), args.landing, args.skip_landed)
-    _show(list_landed(spark, args.landing).orderBy("file_name"))
+    _report(list_landed(spark, args.landing), args.report, "file_name")
 
 
-@command("check", "inputs")
+@command("check", "inputs", "--report")
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the fields and types that raw files hold, and how many reviews break each rule."""
     lines = read_lines(spark, args.inputs)
-    fields = infer_fields(lines).orderBy("field")
-    _show_all({"fields": fields, "rules": validate_reviews(parse_lines(lines))})
+    _report(infer_fields(lines), args.report and f"{args.report}/fields", "field")
+    rules = validate_reviews(parse_lines(lines))
+    _report(rules, args.report and f"{args.report}/rules", "rule_name")
 
 
-@command("audit", "inputs", "output")
+@command("audit", "inputs", "output", "--report")
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count what cleaning keeps and drops per file, and store the rejected lines."""
-    _show(clean.audit_files(read_lines(spark, args.inputs), args.output).orderBy("file_name"))
+    audit = clean.audit_files(read_lines(spark, args.inputs), args.output)
+    _report(audit, args.report, "file_name")
 
 
-@command("clean", "inputs", "output", "--cap-share", "--relative-error", "--partitions")
+@command("clean", "inputs", "output", *CLEANING)
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw files into a Parquet table; the model jobs expect it at <root>/cleaned."""
     clean.clean_files(
@@ -155,20 +206,21 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 @command(
-    "ratings", "root", "--stop-words", "--fraction", "--vocabulary-sizes", "--tree-counts", "--seed"
+    "ratings", "root", "--stop-words", "--fraction", "--vocabulary-sizes", "--tree-counts", *SEARCH
 )
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn stars from text; store the model and the held-out predictions."""
     root, rules = OutputRoot(spark, args.root), _term_rules(spark, args)
     trees = args.tree_counts or [RATING_TREES]
-    rating.predict_ratings(root, rules, args.fraction, args.vocabulary_sizes, trees, args.seed)
+    sizes = args.vocabulary_sizes
+    rating.predict_ratings(root, rules, args.fraction, sizes, trees, *_search_settings(args))
 
 
-@command("segments", "root", "--segment-counts", "--scaled", "--seed")
+@command("segments", "root", "--segment-counts", "--scaled", *SEARCH)
 def _segments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Segment all users; store the model and the assignments."""
     root = OutputRoot(spark, args.root)
-    segments.segment_users(root, args.segment_counts, args.scaled, args.seed)
+    segments.segment_users(root, args.segment_counts, args.scaled, *_search_settings(args))
 
 
 @command("forecast", "root", "--trees", "--depth", "--by-time", "--seed")
@@ -178,11 +230,11 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     job(OutputRoot(spark, args.root), args.trees, args.depth, args.seed)
 
 
-@command("forecast-tuned", "root", "--tree-counts", "--depths", "--seed")
+@command("forecast-tuned", "root", "--tree-counts", "--depths", *SEARCH)
 def _forecast_tuned(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast with the best forest of a grid; store the model and the held-out predictions."""
-    root = OutputRoot(spark, args.root)
-    forecast.forecast_ratings_tuned(root, args.tree_counts or TREE_GRID, args.depths, args.seed)
+    root, trees = OutputRoot(spark, args.root), args.tree_counts or TREE_GRID
+    forecast.forecast_ratings_tuned(root, trees, args.depths, *_search_settings(args))
 
 
 @command("forecast-next", "root", "output", "--trees", "--depth", "--seed")
@@ -207,35 +259,41 @@ def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(segments.assign_active_users(root, arrivals, args.scaled), args.output)
 
 
-@command("drift", "root", "arrivals")
+@command("drift", "root", "arrivals", "--report")
 def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how far new reviews have moved from the cleaned history."""
     cleaned = OutputRoot(spark, args.root).cleaned()
     recent = clean_with_cap(_arrivals(spark, args), merge.history_cap(cleaned))
     bins = distribution_drift(cleaned.read(version=0), recent)
-    _show(bins.orderBy(*ascending("field", "up_to")))
+    _report(bins, args.report, "field", "up_to")
 
 
-@command("merge", "root", "arrivals", "--compact-after")
+@command("merge", "root", "arrivals", "--compact-share")
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and edited reviews into the cleaned table, and refresh the monthly tables."""
     root = OutputRoot(spark, args.root)
     merge.merge_arrivals(root.cleaned(), _arrivals(spark, args))
     _show(merge.refresh_monthly_tables(root).groupBy("row_status").count())
-    merge.compact_tables(root, args.compact_after)
+    merge.compact_tables(root, args.compact_share)
 
 
 @command("stream", "stream", "feed", "root", "--interval", "--files-per-batch")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table under <root>/streams current from a growing folder."""
     root, options = OutputRoot(spark, args.root), StreamOptions(interval=args.interval)
-    _show(start_stream(args.stream, args.feed, root, args.files_per_batch, options).finish())
+    _preview(start_stream(args.stream, args.feed, root, args.files_per_batch, options).finish())
+
+
+@command("export", "table", "output", "--partitions")
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current rows of a merged or streamed table to a new plain Parquet table."""
+    rebalance(KeyedTable.open(spark, args.table).read(), args.partitions).write.parquet(args.output)
 
 
 @command("view", "result", "table", "--rows")
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a stored result table."""
-    _show(VIEWERS[args.result](spark, args.table, args.rows), args.rows)
+    _preview(VIEWERS[args.result](spark, args.table, args.rows), args.rows)
 
 
 @command("query", "query", "data_dir", "--output", "--rows")
@@ -245,7 +303,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         write_table(result, args.output)
     else:
-        _show(result, args.rows)
+        _preview(result, args.rows)
 
 
 def _term_rules(spark: SparkSession, args: argparse.Namespace) -> TermRules:
@@ -256,10 +314,34 @@ def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(ARRIVAL_SCHEMA).parquet(args.arrivals)
 
 
-def _show(table: DataFrame, rows: int = SHOWN_ROWS) -> None:
+def _search_settings(args: argparse.Namespace) -> tuple[int, int]:
+    return args.seed, args.parallelism or PARALLEL_FITS
+
+
+def _report(table: DataFrame, path: str | None, *order: str) -> None:
+    """Deliver every row of a report: as a table at ``path``, or else on the screen."""
+    if path:
+        _preview(write_table(table, path).orderBy(*ascending(*order)))
+        print(f"All rows are in {path}")
+    else:
+        _show(table.orderBy(*ascending(*order)))
+
+
+def _preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     table.show(rows, truncate=False)
 
 
+def _show(table: DataFrame) -> None:
+    """Print all rows, in pages, fetching one partition at a time."""
+    rows = table.toLocalIterator()
+    while page := list(islice(rows, PAGE_ROWS)):
+        lines = [table.columns, *[["NULL" if v is None else str(v) for v in row] for row in page]]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        for line in lines:
+            print("  ".join(map(str.ljust, line, widths)).rstrip())
+        print()
+
+
 def _show_all(tables: Mapping[str, DataFrame]) -> None:
     for name, table in tables.items():
         print(name)

@@ -3,10 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.operators.cleaning import CAP_SHARE, clean_reviews
+from starsift.jobs.merge import replace_history
+from starsift.operators.cleaning import (
+    CAP_SHARE,
+    cap_of_lengths,
+    clean_with_cap,
+    has_rating,
+    length_cap,
+    usable_reviews,
+)
 from starsift.operators.quality import audit_lines, rejected_lines
-from starsift.sources.json_lines import read_review_files
+from starsift.sources.parsed import TEXT_LENGTH, parsed_files
 from starsift.sources.tables import rebalance, write_table
 
 
@@ -17,9 +26,26 @@ def store_cleaned(
     relative_error: float = 0.0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Clean ``raw`` into evenly sized Parquet files, replacing ``output``, and read them back."""
-    cleaned = clean_reviews(raw, cap_share, relative_error)
-    return write_table(rebalance(cleaned, partitions), output)
+    """Clean ``raw`` into evenly sized Parquet files, replacing ``output``, and read them back.
+
+    Reviews that were merged into the old table are carried over to the new one.
+    """
+    cap = length_cap(usable_reviews(raw), cap_share, relative_error)
+    return replace_history(rebalance(clean_with_cap(raw, cap), partitions), cap, output)
+
+
+def clean_parsed(
+    parsed: DataFrame,
+    output: str,
+    cap_share: float = CAP_SHARE,
+    relative_error: float = 0.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """:func:`store_cleaned` for a parsed table, whose stored lengths give the cap."""
+    lengths = parsed.where(has_rating(F.col("stars"))).select(TEXT_LENGTH).dropna()
+    cap = cap_of_lengths(lengths, cap_share, relative_error)
+    cleaned = clean_with_cap(parsed.drop(TEXT_LENGTH), cap)
+    return replace_history(rebalance(cleaned, partitions), cap, output)
 
 
 def clean_files(
@@ -31,8 +57,8 @@ def clean_files(
     partitions: int | None = None,
 ) -> DataFrame:
     """:func:`store_cleaned` for JSON Lines files, folders of them or a landing folder."""
-    raw = read_review_files(spark, inputs).drop("file_name")
-    return store_cleaned(raw, output, cap_share, relative_error, partitions)
+    with parsed_files(spark, inputs) as parsed:
+        return clean_parsed(parsed, output, cap_share, relative_error, partitions)
 
 
 def audit_files(lines: DataFrame, quarantine: str) -> DataFrame:

@@ -1,32 +1,66 @@
 """Bringing the stored tables up to date with new, late and edited reviews."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.jobs.outputs import FORECAST_FEATURES, MONTHLY_STATS, OutputRoot
 from starsift.operators.changes import changed_rows, latest_versions, revise_features, revise_months
-from starsift.operators.cleaning import applied_cap, clean_with_cap
+from starsift.operators.cleaning import applied_cap, clean_with_cap, with_review_length
 from starsift.operators.monthly import MONTH_KEY, forecast_features, monthly_stats
+from starsift.operators.sampling import REVIEW_KEY
 from starsift.runtime import cut_lineage
-from starsift.sources.files import SUCCESS_MARKER
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.files import SUCCESS_MARKER, FileSystem
+from starsift.sources.keyed_table import COMPACT_SHARE, KeyedTable
 from starsift.sources.tables import write_table
 
+LENGTH_CAP = "_length_cap.json"
+RECENCY = ("arrived_at", "arrival_id")
+
+
+def replace_history(history: DataFrame, cap: float | None, path: str) -> DataFrame:
+    """Store the cleaned ``history`` and its length ``cap`` at ``path``, and return the table.
+
+    The reviews merged into the old table are merged again, under the new cap. They are first
+    saved in ``<path>-merged``, so that a stop at any point loses none of them.
+    """
+    spark = history.sparkSession
+    cleaned = KeyedTable(spark, path, REVIEW_KEY)
+    saved = KeyedTable(spark, f"{path.rstrip('/')}-merged", REVIEW_KEY)
+    if (merged := cleaned.upserted()) is not None:
+        _upsert_newer(saved, merged)
+    stored = write_table(history, path)
+    FileSystem(spark, path).write_text(f"{path}/{LENGTH_CAP}", json.dumps(cap))
+    if (merged := saved.upserted()) is None:
+        return stored
+    cleaned.upsert(with_review_length(merged, cap))
+    return cleaned.read().drop("arrived_at")
+
 
 def history_cap(cleaned: KeyedTable) -> float | None:
-    """The length cap that the stored history was cleaned with, before any merge."""
-    return applied_cap(cleaned.read(version=0))
+    """The length cap that the stored history was cleaned with, before any merge.
+
+    It is recovered from the rows only for a table that was stored without it.
+    """
+    stored = FileSystem(cleaned.spark, cleaned.path).read_text(f"{cleaned.path}/{LENGTH_CAP}")
+    return json.loads(stored) if stored else applied_cap(cleaned.read(version=0))
+
+
+def history_stamp(root: OutputRoot) -> str:
+    """A short text that changes when the history is cleaned again, but not with a merge."""
+    return root.files.stamp(f"{root.cleaned().path}/{SUCCESS_MARKER}")
 
 
 def merge_arrivals(cleaned: KeyedTable, arrivals: DataFrame) -> DataFrame:
     """Upsert each review's latest usable arrival into the cleaned table, and return the table.
 
-    Only the arrivals are cleaned and written. A merged row names its ``arrival_id``. Batches
-    must be merged in the order in which they arrived; merging one again changes nothing.
+    Only the arrivals are cleaned and written. A merged row is stored with its ``arrival_id`` and
+    ``arrived_at`` and yields only to a later one, so batches may come in any order and repeat.
     """
     latest = latest_versions(clean_with_cap(arrivals, history_cap(cleaned)))
-    cleaned.upsert(latest.drop("arrived_at", "delivery_count"))
-    return cleaned.read()
+    _upsert_newer(cleaned, latest.drop("delivery_count"))
+    return cleaned.read().drop("arrived_at")
 
 
 def refresh_monthly_tables(root: OutputRoot) -> DataFrame:
@@ -39,7 +73,7 @@ def refresh_monthly_tables(root: OutputRoot) -> DataFrame:
     are committed last. So a refresh that was stopped is simply computed again.
     """
     reviews, monthly, features = _tables(root)
-    origin = {"history": root.files.stamp(f"{reviews.path}/{SUCCESS_MARKER}")}
+    origin = {"history": history_stamp(root)}
     if root.report(MONTHLY_STATS) != origin:
         _store_history(reviews, monthly, features)
         root.record(MONTHLY_STATS, origin)
@@ -53,10 +87,19 @@ def refresh_monthly_tables(root: OutputRoot) -> DataFrame:
     return features.read().withColumn("row_status", status).drop("changed_in")
 
 
-def compact_tables(root: OutputRoot, after_merges: int) -> None:
-    """Rewrite each of the three tables whose readers have that many merges to apply."""
+def compact_tables(root: OutputRoot, share: float = COMPACT_SHARE) -> None:
+    """Rewrite each of the three tables whose pending merges have reached ``share`` of its size."""
     for table in _tables(root):
-        table.compact(after_merges)
+        table.compact(share)
+
+
+def _upsert_newer(table: KeyedTable, rows: DataFrame) -> None:
+    """Upsert the ``rows`` that arrived after those merged for their ids; no history is read."""
+    if (merged := table.upserted()) is not None:
+        stored = merged.select(*REVIEW_KEY, F.struct(*RECENCY).alias("_stored"))
+        is_newer = F.isnull("_stored") | (F.struct(*RECENCY) > F.col("_stored"))
+        rows = rows.join(stored, list(REVIEW_KEY), "left").where(is_newer).drop("_stored")
+    table.upsert(rows)
 
 
 def _tables(root: OutputRoot) -> list[KeyedTable]:

@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.models.training import is_fitted
 from starsift.operators.sampling import REVIEW_KEY
 from starsift.runtime import concurrently
 from starsift.sources.files import FileSystem
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.tables import has_table, read_table, write_table
+from starsift.sources.tables import has_table, write_table
 
 log = logging.getLogger(__name__)
 
 LANDING = "landing"
+PARSED = "parsed"
 QUARANTINE = "quarantine"
 CLEANED = "cleaned"
 EXPLORATION = "exploration"
@@ -70,7 +72,8 @@ class OutputRoot:
         return has_table(self.spark, self.table_path(name))
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.table_path(name))
+        """The current rows of a table, be it written whole, merged into or kept by a stream."""
+        return KeyedTable.open(self.spark, self.table_path(name)).read()
 
     def model(self, name: str) -> PipelineModel:
         """The saved model of a finished job."""
@@ -89,7 +92,11 @@ class OutputRoot:
         """Replace a job's model and table, and return the table as stored.
 
         The old report is emptied first, so the pair counts as unfinished until :meth:`record`.
+        A job that found no training rows may not replace a fitted model.
         """
+        earlier = self.report(name)
+        if not is_fitted(model) and earlier is not None and earlier.get("fitted", True):
+            raise ValueError(f"There are no training rows; {self.model_path(name)} is kept")
         self.files.write_text(self.report_path(name), "")
         stored, _ = concurrently(
             self.spark,

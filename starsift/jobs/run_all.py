@@ -1,108 +1,124 @@
 """One entry point from raw files to the cleaned table, four models and four result tables."""
 
+import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs import outputs
-from starsift.jobs.clean import clean_files
-from starsift.jobs.explore import explore_files
+from starsift.jobs.clean import clean_parsed
+from starsift.jobs.explore import store_exploration
 from starsift.jobs.forecast import forecast_ratings, forecast_ratings_tuned
 from starsift.jobs.outputs import OutputRoot
 from starsift.jobs.rating import predict_ratings
 from starsift.jobs.segments import segment_users
+from starsift.models.training import PARALLEL_FITS
 from starsift.operators.rows import union_batches
-from starsift.operators.terms import TermRules
 from starsift.runtime import concurrently, small_frame
+from starsift.schema import REVIEW_SCHEMA
 from starsift.sources.files import SUCCESS_MARKER
 from starsift.sources.landing import land_lines
+from starsift.sources.parsed import parse_landed
 
 log = logging.getLogger(__name__)
 
-STAGES = ("land", "clean", "explore", "ratings", "segments", "forecast", "forecast-tuned")
-RESULT_TABLES = (
-    outputs.RATING_PREDICTIONS,
-    outputs.USER_SEGMENTS,
-    outputs.FORECASTS,
-    outputs.TUNED_FORECASTS,
-)
+MODEL_JOBS = {
+    "ratings": (outputs.RATING_PREDICTIONS, predict_ratings),
+    "segments": (outputs.USER_SEGMENTS, segment_users),
+    "forecast": (outputs.FORECASTS, forecast_ratings),
+    "forecast-tuned": (outputs.TUNED_FORECASTS, forecast_ratings_tuned),
+}
+STAGES = ("land", "clean", "explore", *MODEL_JOBS)
+RESULT_TABLES = tuple(table for table, _ in MODEL_JOBS.values())
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A job with the names of what it reads and writes under the root, and its settings."""
+    """A job with the name of what it writes under the root, and its settings."""
 
-    reads: str
     writes: str
     job: Callable[..., object]
-    settings: dict
-
-    def run(self, root: OutputRoot, force: bool) -> None:
-        """Run the job, unless its input, settings and output are as its last run left them."""
+    settings: Mapping[str, object]
+
+    def run(
+        self, root: OutputRoot, given: str, force: bool, inputs: Callable[[], tuple], fits: int = 1
+    ) -> None:
+        """Run the job on ``inputs()``, unless all is as its last run left it.
+
+        That takes the stamp of what it is ``given``, its settings, and every file of its tables,
+        model and report. A job that searches runs up to ``fits`` candidates at once.
+        """
+        signature = inspect.signature(self.job)
+        settings = signature.bind_partial(**self.settings)
+        settings.apply_defaults()
+        pace = {"parallelism": fits} if settings.arguments.pop("parallelism", None) else {}
         receipt = f"{root.path}/_receipts/{self.writes}"
-        given = f"{root.files.stamp(root.table_path(self.reads))} {self.settings}"
+        given = f"{given} {json.dumps(settings.arguments, default=repr)}"
         if not force and root.files.read_text(receipt) == f"{given} {self._output_stamp(root)}":
             log.info("%s is up to date", self.writes)
             return
-        self.job(root, **self.settings)
+        self.job(*inputs(), **settings.arguments, **pace)
         root.files.write_text(receipt, f"{given} {self._output_stamp(root)}")
 
     def _output_stamp(self, root: OutputRoot) -> str:
-        paths = [f"{root.table_path(self.writes)}/{SUCCESS_MARKER}", root.report_path(self.writes)]
-        return " ".join(root.files.stamp(path) for path in paths)
+        table, model = root.table_path(self.writes), root.model_path(self.writes)
+        return root.files.stamp(
+            table, f"{table}/{SUCCESS_MARKER}", model, root.report_path(self.writes)
+        )
 
 
 def run_all(
     lines: DataFrame | None,
     root: OutputRoot,
     stages: Sequence[str] = STAGES,
-    rules: TermRules = TermRules(),
-    fraction: float = 1.0,
-    seed: int = DEFAULT_SEED,
+    settings: Mapping[str, Mapping[str, object]] | None = None,
+    parallelism: int = len(MODEL_JOBS) * PARALLEL_FITS,
     force: bool = False,
 ) -> DataFrame:
     """Run ``stages`` in dependency order, and return the ``row_count`` of each stored table.
 
     Stages meet only in ``root``, so any of them can run alone; only ``land`` needs the raw
-    ``lines``. A restart skips the files that are landed and, without ``force``, the stages
-    that are up to date. The four model stages are independent and run side by side.
+    ``lines``. ``settings`` holds, by stage, keyword arguments of its job. A restart skips the
+    files that are landed and, without ``force``, the stages that are up to date. Each landed line
+    is parsed once. The model stages run side by side, with at most ``parallelism`` fits in all.
     """
-    if unknown := sorted(set(stages) - set(STAGES)):
+    settings = settings or {}
+    if unknown := sorted({*stages, *settings} - set(STAGES)):
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}")
+    landing, cleaned = root.table_path(outputs.LANDING), root.cleaned()
     if "land" in stages:
         if lines is None:
             raise ValueError("The land stage needs input files")
-        land_lines(lines, root.table_path(outputs.LANDING), skip_landed=True)
+        land_lines(lines, landing, skip_landed=True)
+
+    landed = root.files.stamp(landing)
+    parsed = cache(partial(parse_landed, root.spark, landing, root.table_path(outputs.PARSED)))
     if "clean" in stages:
-        Stage(outputs.LANDING, outputs.CLEANED, _clean_landed, {}).run(root, force)
+        stage = Stage(outputs.CLEANED, clean_parsed, settings.get("clean", {}))
+        stage.run(root, landed, force, lambda: (parsed(), cleaned.path))
     if "explore" in stages:
-        Stage(outputs.LANDING, outputs.EXPLORATION, _explore_landed, {}).run(root, force)
-
-    seeded = {"seed": seed}
-    for_text = {"rules": rules, "fraction": fraction, **seeded}
-    models = {
-        "ratings": Stage(outputs.CLEANED, outputs.RATING_PREDICTIONS, predict_ratings, for_text),
-        "segments": Stage(outputs.CLEANED, outputs.USER_SEGMENTS, segment_users, seeded),
-        "forecast": Stage(outputs.CLEANED, outputs.FORECASTS, forecast_ratings, seeded),
-        "forecast-tuned": Stage(
-            outputs.CLEANED, outputs.TUNED_FORECASTS, forecast_ratings_tuned, seeded
-        ),
-    }
-    chosen = [partial(stage.run, root, force) for name, stage in models.items() if name in stages]
-    concurrently(root.spark, chosen)
+        stage = Stage(outputs.EXPLORATION, store_exploration, settings.get("explore", {}))
+        stage.run(root, landed, force, lambda: (parsed().select(*REVIEW_SCHEMA.names), root))
+
+    models = [
+        Stage(*MODEL_JOBS[name], settings.get(name, {})) for name in MODEL_JOBS if name in stages
+    ]
+    at_once = max(min(parallelism, len(models)), 1)
+    reviews, fits = f"{root.files.stamp(cleaned.path)} {cleaned.version()}", parallelism // at_once
+    jobs = [partial(stage.run, root, reviews, force, lambda: (root,), fits) for stage in models]
+    concurrently(root.spark, jobs, at_once)
     return count_outputs(root)
 
 
 def count_outputs(root: OutputRoot) -> DataFrame:
     """``output_name`` and ``row_count`` of the cleaned and result tables that are stored."""
-    tables = {name: root.table(name) for name in RESULT_TABLES if root.has_table(name)}
-    if root.has_table(outputs.CLEANED):
-        tables = {outputs.CLEANED: root.cleaned().read(), **tables}
+    names = (outputs.CLEANED, *RESULT_TABLES)
+    tables = {name: root.table(name) for name in names if root.has_table(name)}
     if not tables:
         return small_frame(root.spark, [], "output_name string, row_count bigint")
     return union_batches(
@@ -111,11 +127,3 @@ def count_outputs(root: OutputRoot) -> DataFrame:
             for name, table in tables.items()
         ]
     )
-
-
-def _clean_landed(root: OutputRoot) -> None:
-    clean_files(root.spark, root.table_path(outputs.LANDING), root.table_path(outputs.CLEANED))
-
-
-def _explore_landed(root: OutputRoot) -> None:
-    explore_files(root.table_path(outputs.LANDING), root)

@@ -42,7 +42,12 @@ def length_cap(
     Exact by default. An error of ``1 - share`` or more admits the longest text as an answer,
     and such a cap changes nothing.
     """
-    lengths = reviews.select(char_count("text").alias("length"))
+    return cap_of_lengths(reviews.select(char_count("text")), share, relative_error)
+
+
+def cap_of_lengths(lengths: DataFrame, share: float, relative_error: float) -> float | None:
+    """:func:`length_cap` for a table whose only column holds the lengths."""
+    lengths = lengths.toDF("length")
     if relative_error > 0:
         return quantiles(lengths, ["length"], share, relative_error)["length"]
     ranked = rank_few_values(lengths.groupBy("length").count(), ["length"])

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.clean import store_cleaned
-from starsift.jobs.merge import merge_arrivals
+from starsift.jobs.merge import merge_arrivals, replace_history
 from starsift.jobs.outputs import CLEANED
 from starsift.operators import quality
-from starsift.operators.cleaning import cap_outliers
+from starsift.operators.cleaning import cap_outliers, clean_with_cap, length_cap
 from starsift.operators.rows import union_batches
 from starsift.operators.sampling import REVIEW_KEY, is_held_out, sample_rows
 from starsift.plans.workspace import Workspace
 from starsift.schema import VOTE_COLUMNS
-from starsift.sources.tables import write_table
 
 
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +52,6 @@ def upsert_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned history, merge the arrivals into it, and return the merged table."""
     work = Workspace(spark, data_dir)
     table = work.new_outputs("merge").cleaned()
-    write_table(work.cleaned(), table.path)
+    cap = length_cap(work.usable())
+    replace_history(clean_with_cap(work.reviews(), cap), cap, table.path)
     return merge_arrivals(table, work.arrivals())

@@ -41,4 +41,5 @@ def clean_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw files to the four models, and count the stored tables."""
     work = Workspace(spark, data_dir)
-    return run_all(work.lines_by_file(), work.new_outputs("all-jobs"), rules=work.term_rules())
+    settings = {"ratings": {"rules": work.term_rules()}}
+    return run_all(work.lines_by_file(), work.new_outputs("all-jobs"), settings=settings)

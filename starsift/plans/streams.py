@@ -12,7 +12,7 @@ from starsift.runtime import scratch_folder
 from starsift.sources.tables import write_table
 from starsift.streaming import tables
 from starsift.streaming.feeds import replay_arrivals, replay_lines
-from starsift.streaming.sinks import StreamOptions
+from starsift.streaming.sinks import StreamOptions, state_partitions_for
 
 
 def stream_clean_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def stream_clean_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rating and volume of each business, from the arrivals."""
     path = scratch_folder(spark, "monthly-stats")
-    return tables.track_monthly_stats(_arrivals(spark, data_dir), path, _backfill(spark)).finish()
+    options = _backfill(spark, data_dir)
+    return tables.track_monthly_stats(_arrivals(spark, data_dir), path, options).finish()
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +35,26 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     cap = length_cap(history)
     folder = scratch_folder(spark, "user-profiles")
     write_table(user_profiles(with_review_length(history, cap)), f"{folder}/history")
+    options = _backfill(spark, data_dir, f"{folder}/history")
     return tables.track_user_profiles(
-        _arrivals(spark, data_dir), f"{folder}/history", cap, f"{folder}/current", _backfill(spark)
+        _arrivals(spark, data_dir), f"{folder}/history", cap, f"{folder}/current", options
     ).finish()
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time, late and misdated arrivals per day written; the last two kinds are set aside."""
     folder = scratch_folder(spark, "daily-volume")
+    options = _backfill(spark, data_dir)
     return tables.track_daily_volume(
-        _arrivals(spark, data_dir), f"{folder}/counts", f"{folder}/set_aside", _backfill(spark)
+        _arrivals(spark, data_dir), f"{folder}/counts", f"{folder}/set_aside", options
     ).finish()
 
 
 def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every delivered review, and how often it was delivered."""
     path = scratch_folder(spark, "latest-reviews")
-    return tables.track_latest_reviews(_arrivals(spark, data_dir), path, _backfill(spark)).finish()
+    options = _backfill(spark, data_dir)
+    return tables.track_latest_reviews(_arrivals(spark, data_dir), path, options).finish()
 
 
 def stream_rating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,7 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_arrivals(spark, Workspace(spark, data_dir).path("review_arrivals"))
 
 
-def _backfill(spark: SparkSession) -> StreamOptions:
-    """A replay ends with the application, so its state is sized for the cores at hand."""
-    return StreamOptions(state_partitions=spark.sparkContext.defaultParallelism)
+def _backfill(spark: SparkSession, data_dir: str, *history: str) -> StreamOptions:
+    """Options with the state sized for the stored feed and any ``history`` that it starts from."""
+    feed = Workspace(spark, data_dir).path("review_arrivals")
+    return StreamOptions(state_partitions=state_partitions_for(spark, feed, *history))

@@ -4,13 +4,14 @@ Edits fall all over a table, so rewriting the files they touch would rewrite nea
 for every batch. An upsert therefore writes only its own rows, as a numbered version, and
 reading applies them with an anti join::
 
-    <path>/*.parquet               version 0, as written by write_table (optional)
-    <path>/_changes/_version=N     the rows upserted or deleted by version N
-    <path>/_snapshots/_version=N   the whole table at version N, written by compact
+    <path>/*.parquet             version 0, as written by write_table (optional)
+    <path>/_changes/_version=N   the rows upserted or deleted by version N
+    <path>/_snapshots/a, b       the whole table at two recent versions, replaced in turn
 
 A version exists once its Spark write is committed, so a stopped upsert changes nothing.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,13 @@ CHANGES = "_changes"
 SNAPSHOTS = "_snapshots"
 VERSION = "_version"
 DELETED = "_deleted"
+KEYS = "_keys.json"
+
+# A table is rewritten when its pending changes reach this share of its bytes. Each version counts
+# as at least the cost of opening it, and each table as at least the cost of a rewrite's job.
+COMPACT_SHARE = 0.1
+MIN_VERSION_BYTES = 1 << 20
+MIN_TABLE_BYTES = 1 << 28
 
 
 class KeyedTable:
@@ -34,17 +42,22 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self._files = FileSystem(spark, path)
-        self._written: set[tuple[str, int]] = set()
+        self._written: set[int] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table at ``path`` with the keys of its upserts; without any it needs no keys."""
+        keys = FileSystem(spark, path).read_text(f"{path}/{KEYS}")
+        return cls(spark, path, json.loads(keys or "[]"))
 
     def version(self) -> int:
         """The latest committed version; 0 before the first upsert."""
-        return max(self._versions(CHANGES) + self._versions(SNAPSHOTS), default=0)
+        return max(self._versions(), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the current ones."""
         version = self.version() if version is None else version
-        start = max((v for v in self._versions(SNAPSHOTS) if v <= version), default=0)
-        base = self._folder(SNAPSHOTS, start) if start else self.path
+        start, base = self._base(version)
         pending = self._changes_between(start, version)
         if not pending:
             return read_table(self.spark, base)
@@ -59,6 +72,11 @@ class KeyedTable:
         changed_keys, upserted = self._read_changes(self._changes_between(since, until))
         return join_null_safe(self.read(since), changed_keys, self.keys, "semi"), upserted
 
+    def upserted(self) -> DataFrame | None:
+        """The current rows that came from upserts, without reading the others; None before any."""
+        versions = self._versions()
+        return self._read_changes(versions)[1] if versions else None
+
     def upsert(
         self, rows: DataFrame, delete_when: Column | None = None, version: int | None = None
     ) -> int:
@@ -72,50 +90,69 @@ class KeyedTable:
         if version < max(current, 1):
             raise ValueError(f"{self.path} is at version {current}; cannot write {version}")
         deleted = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
-        self._write(rows.withColumn(DELETED, deleted), CHANGES, version)
+        if not current:
+            self._files.write_text(f"{self.path}/{KEYS}", json.dumps(self.keys))
+        write_table(rows.withColumn(DELETED, deleted), self._folder(version))
+        self._written.add(version)
         return version
 
-    def compact(self, after_changes: int = 1) -> bool:
-        """Write a snapshot if reading has to apply at least ``after_changes`` versions."""
-        pending = self._changes_between(max(self._versions(SNAPSHOTS), default=0), self.version())
-        if len(pending) < max(after_changes, 1):
+    def compact(self, share: float = COMPACT_SHARE) -> bool:
+        """Write a snapshot if the changes that reading has to apply reach ``share`` of the table.
+
+        It replaces the older of the two snapshots; the newer stays for readers that are running.
+        """
+        version, size = self.version(), self._files.size
+        start, base = self._base(version)
+        pending = self._changes_between(start, version)
+        changed_bytes = sum(max(size(self._folder(v)), MIN_VERSION_BYTES) for v in pending)
+        table_bytes = size(base) - size(f"{base}/{CHANGES}") - size(f"{base}/{SNAPSHOTS}")
+        if not pending or changed_bytes < share * max(table_bytes, MIN_TABLE_BYTES):
             return False
-        self._write(rebalance(self.read()), SNAPSHOTS, pending[-1])
+        _, older = min(self._snapshots())
+        self._files.write_text(f"{older}/{VERSION}", "")
+        write_table(rebalance(self.read()), older)
+        self._files.write_text(f"{older}/{VERSION}", str(version))
         return True
 
     def discard_superseded(self) -> None:
-        """Remove what this object wrote before the last snapshot but one.
+        """Remove the changes that this object wrote and that both snapshots hold.
 
-        That snapshot stays for readers that are still running. Earlier versions must not be
-        read afterwards.
+        Earlier versions must not be read afterwards.
         """
-        kept = self._versions(SNAPSHOTS)[-2:]
-        for kind, version in list(self._written):
-            if len(kept) == 2 and version < kept[0]:
-                self._files.discard(self._folder(kind, version))
-                self._written.remove((kind, version))
+        older, _ = min(self._snapshots())
+        for version in [version for version in self._written if version <= older]:
+            self._files.discard(self._folder(version))
+            self._written.remove(version)
 
     def _read_changes(self, versions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
         """The keys that ``versions`` touch, and the latest row of each that is not deleted."""
         reader = self.spark.read.option("basePath", f"{self.path}/{CHANGES}")
-        changes = latest = reader.parquet(*[self._folder(CHANGES, v) for v in versions])
+        changes = latest = reader.parquet(*[self._folder(v) for v in versions])
         if len(versions) > 1:
             newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
             latest = changes.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
         upserted = latest.where(~F.col(DELETED)).drop(VERSION, DELETED, "_newest")
         return changes.select(*self.keys), upserted
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        write_table(rows, self._folder(kind, version))
-        self._written.add((kind, version))
+    def _base(self, version: int) -> tuple[int, str]:
+        """The latest whole copy of the table up to ``version``: its version and its folder."""
+        usable = [(start, folder) for start, folder in self._snapshots() if 0 < start <= version]
+        return max(usable, default=(0, self.path))
+
+    def _snapshots(self) -> list[tuple[int, str]]:
+        """Both snapshot folders with their versions; 0 where there is none or it is unfinished."""
+        folders = [f"{self.path}/{SNAPSHOTS}/{slot}" for slot in "ab"]
+        return [
+            (int(self._files.read_text(f"{folder}/{VERSION}") or 0), folder) for folder in folders
+        ]
 
     def _changes_between(self, since: int, until: int) -> list[int]:
-        return [version for version in self._versions(CHANGES) if since < version <= until]
+        return [version for version in self._versions() if since < version <= until]
 
-    def _versions(self, kind: str) -> list[int]:
-        names = self._files.names(f"{self.path}/{kind}")
+    def _versions(self) -> list[int]:
+        names = self._files.names(f"{self.path}/{CHANGES}")
         found = [int(name.partition("=")[2]) for name in names if name.startswith(VERSION)]
-        return sorted(v for v in found if self._files.is_complete(self._folder(kind, v)))
+        return sorted(v for v in found if self._files.is_complete(self._folder(v)))
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{VERSION}={version}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{CHANGES}/{VERSION}={version}"

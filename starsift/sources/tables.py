@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.files import FileSystem
 
+# Where a stream that appends to a table lists the files that it has committed.
+STREAM_LOG = "_spark_metadata"
+
 
 def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly over ``partitions``, or over as many as their size calls for."""
@@ -22,7 +25,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether a whole table is stored at ``path``; a write that was stopped does not count."""
-    return FileSystem(spark, path).is_complete(path)
+    files = FileSystem(spark, path)
+    return files.is_complete(path) or files.exists(f"{path}/{STREAM_LOG}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

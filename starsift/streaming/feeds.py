@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.runtime import scratch_folder
 from starsift.schema import ARRIVAL_SCHEMA
+from starsift.sources.files import FileSystem
 from starsift.sources.landing import read_lines, stream_lines
 
 FILES_PER_BATCH = 1000
+
+# A replay has at least this many batches, and more where they would exceed this size.
 REPLAY_BATCHES = 3
+REPLAY_BATCH_BYTES = 1 << 38
 
 
 def stream_arrivals(
@@ -21,12 +25,13 @@ def stream_arrivals(
 
 
 def replay_arrivals(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The stored arrivals at ``path`` as a stream of about ``batches`` batches.
+    """The stored arrivals at ``path`` as a stream of about ``batches`` batches, or more.
 
     A batch is made of whole files. A table with enough of them is streamed in place; any
     other is first copied into smaller files.
     """
     table = spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
+    batches = _batch_count(spark, path, batches)
     if len(table.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "replay")
         pieces = batches * max(table.rdd.getNumPartitions(), 1)
@@ -36,9 +41,14 @@ def replay_arrivals(spark: SparkSession, path: str, batches: int = REPLAY_BATCHE
 
 
 def replay_lines(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The lines already in ``folder`` as a stream of about ``batches`` batches."""
+    """The lines already in ``folder`` as a stream of about ``batches`` batches, or more."""
+    batches = _batch_count(spark, folder, batches)
     return stream_lines(spark, folder, _files_per_batch(read_lines(spark, folder), batches))
 
 
+def _batch_count(spark: SparkSession, path: str, at_least: int) -> int:
+    return max(at_least, math.ceil(FileSystem(spark, path).size(path) / REPLAY_BATCH_BYTES))
+
+
 def _files_per_batch(table: DataFrame, batches: int) -> int:
     return max(math.ceil(len(table.inputFiles()) / batches), 1)

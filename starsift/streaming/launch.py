@@ -1,13 +1,15 @@
 """Start a streaming job on top of what the batch jobs stored under an output root."""
 
-from starsift.jobs.merge import history_cap
+from dataclasses import replace
+
+from starsift.jobs.merge import history_cap, history_stamp
 from starsift.jobs.outputs import RATING_PREDICTIONS, OutputRoot
 from starsift.operators.users import user_profiles
 from starsift.sources.landing import stream_lines
-from starsift.sources.tables import has_table, write_table
+from starsift.sources.tables import write_table
 from starsift.streaming import tables
 from starsift.streaming.feeds import FILES_PER_BATCH, stream_arrivals
-from starsift.streaming.sinks import StreamOptions
+from starsift.streaming.sinks import StreamOptions, state_partitions_for
 from starsift.streaming.tables import LiveTable
 
 STREAMS = ("clean", "monthly-stats", "user-profiles", "daily-volume", "latest", "predictions")
@@ -27,6 +29,10 @@ def start_stream(
         return tables.append_cleaned_reviews(lines, history_cap(root.cleaned()), path, options)
 
     arrivals = stream_arrivals(spark, feed, files_per_batch)
+    if options.state_partitions is None:
+        # A feed that has only begun may well grow as large as the history.
+        sized = state_partitions_for(spark, feed, root.cleaned().path)
+        options = replace(options, state_partitions=sized)
     match name:
         case "monthly-stats":
             return tables.track_monthly_stats(arrivals, path, options)
@@ -38,9 +44,21 @@ def start_stream(
             model = root.model(RATING_PREDICTIONS)
             return tables.append_predictions(arrivals, model, path, options)
         case "user-profiles":
-            cleaned, history = root.cleaned(), f"{path}-history"
-            if not has_table(spark, history):
-                write_table(user_profiles(cleaned.read(version=0)), history)
-            cap = history_cap(cleaned)
+            history, cap = _history_profiles(root, f"{path}-history"), history_cap(root.cleaned())
             return tables.track_user_profiles(arrivals, history, cap, path, options)
     raise ValueError(f"Unknown stream {name!r}; choose from {list(STREAMS)}")
+
+
+def _history_profiles(root: OutputRoot, path: str) -> str:
+    """Store the history's profiles once. A stream's state holds them, so they may not go stale."""
+    origin, stamp = f"{path}/_origin", history_stamp(root)
+    stored = root.files.read_text(origin)
+    if not stored:
+        write_table(user_profiles(root.cleaned().read(version=0)), path)
+        root.files.write_text(origin, stamp)
+    elif stored != stamp:
+        raise ValueError(
+            f"The history was cleaned again after {path} was taken from it;"
+            " move that folder and the stream's table away to start afresh"
+        )
+    return path

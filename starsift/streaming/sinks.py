@@ -4,6 +4,7 @@ A query keeps its checkpoint inside its table, so the two cannot drift apart, an
 again on the same path resumes where it stopped.
 """
 
+import math
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.files import FileSystem
+from starsift.sources.keyed_table import COMPACT_SHARE, KeyedTable
 
 # No review is too late, so state never expires; RocksDB keeps it on disk instead of the heap.
 STATE_DEFAULTS = {
@@ -22,6 +24,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STATE_PARTITION_BYTES = 1 << 30
+
 # Queries that start from several threads must not see each other's temporary settings.
 _STARTING = threading.Lock()
 
@@ -32,12 +36,24 @@ class StreamOptions:
 
     ``interval`` is the time between batches, such as ``"1 minute"``; without it the query
     takes what has arrived and stops. ``state_partitions`` applies if the session does not
-    set its shuffle partitions. A keyed table is compacted every ``compact_after`` batches.
+    set its shuffle partitions. A keyed table is rewritten when the pending changes reach
+    ``compact_share`` of its size.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
-    compact_after: int = 20
+    compact_share: float = COMPACT_SHARE
+
+
+def state_partitions_for(spark: SparkSession, *inputs: str) -> int:
+    """How many partitions the state of the stored ``inputs`` calls for, at least one per core.
+
+    A stream keeps the number it starts with, however many executors join later.
+    """
+    stored_bytes = sum(FileSystem(spark, path).size(path) for path in inputs)
+    return max(
+        math.ceil(stored_bytes / STATE_PARTITION_BYTES), spark.sparkContext.defaultParallelism
+    )
 
 
 def append_to_table(stream: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
@@ -55,7 +71,7 @@ def upsert_into_table(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, version=batch_id + 1)
-        if table.compact(options.compact_after):
+        if table.compact(options.compact_share):
             table.discard_superseded()
 
     defaults = dict(STATE_DEFAULTS)

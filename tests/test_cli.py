@@ -71,14 +71,39 @@ def test_a_restart_repeats_only_the_stopped_stage(finished, raw_dir, small_dir,
     assert_same_rows(run_all.count_outputs(finished), run_sql(small_dir, OUTPUT_ROW_COUNTS))
 
 
-def test_a_new_file_is_landed_and_cleaned_with_the_others(root, raw_dir, tmp_path):
+def test_a_changed_setting_or_a_lost_file_repeats_only_its_own_stage(finished):
+    run = ["run", finished.path, "--stages", *run_all.STAGES[1:]]
+    assert rewritten_by(finished, *run, "--trees", "3", "--parallelism", "1") == [outputs.FORECASTS]
+    next(Path(finished.model_path(outputs.USER_SEGMENTS)).rglob("*.parquet")).unlink()
+    next(Path(finished.table_path(outputs.EXPLORATION)).rglob("*.parquet")).unlink()
+    repeated = [outputs.EXPLORATION, outputs.USER_SEGMENTS, outputs.FORECASTS]
+    assert rewritten_by(finished, *run) == repeated
+
+
+def test_a_new_file_is_landed_and_cleaned_with_the_others(
+    spark, root, raw_dir, small_dir, tmp_path
+):
     stages = ["--stages", "land", "clean"]
     main(["run", root.path, "--input", raw_dir, *stages])
-    before = root.cleaned().read().count()
+    main(["merge", root.path, f"{small_dir}/review_arrivals.parquet"])
+    before = tuples(root.table(outputs.CLEANED).select("review_id", "stars", "text"))
     extra = tmp_path / "extra.json"
     extra.write_text('{"stars":3,"text":"One more"}\n')
     main(["run", root.path, "--input", raw_dir, str(extra), *stages])
-    assert root.cleaned().read().count() == before + 1
+    main(["export", root.table_path(outputs.CLEANED), str(tmp_path / "plain")])
+    after = spark.read.parquet(str(tmp_path / "plain")).select("review_id", "stars", "text")
+    assert_same_rows(after, [*before, (None, 3, "One more")])
+
+
+def test_listings_are_delivered_whole(spark, tmp_path, capsys):
+    names, landing = [f"part-{number:03d}.json" for number in range(105)], str(tmp_path / "landing")
+    (tmp_path / "raw").mkdir()
+    for name in names:
+        (tmp_path / "raw" / name).write_text("{}\n")
+    main(["land", str(tmp_path / "raw"), landing])
+    assert [line.split()[0] for line in capsys.readouterr().out.strip().splitlines()[1:]] == names
+    main(["audit", landing, str(tmp_path / "quarantine"), "--report", str(tmp_path / "audit")])
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 105
 
 
 def test_a_stage_without_its_input_fails_clearly(root):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starsift.sources import keyed_table
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, frame
@@ -78,7 +79,7 @@ def test_upserts_deletes_and_compactions_agree_with_a_dictionary(spark, tmp_path
         keys = rng.sample([None, *"abcdef"], 4)
         batch = {key: rng.choice([None, rng.randrange(99), rng.randrange(99)]) for key in keys}
         table.upsert(rows(spark, *batch.items()), delete_when=F.isnull("value"))
-        table.compact(after_changes=3)
+        table.compact(share=0.01)
         table.discard_superseded()
         expected = {key: value for key, value in {**expected, **batch}.items() if value is not None}
         assert_same_rows(table.read(), expected.items())
@@ -89,18 +90,38 @@ def test_a_writer_discards_only_what_it_wrote_and_superseded(spark, table):
     later = KeyedTable(spark, table.path, ["key"])
     for value in (2, 3, 4):
         later.upsert(rows(spark, ("c", value)))
-        assert later.compact()
+        assert later.compact(share=0)
         later.discard_superseded()
 
     def versions(kind):
         return sorted(path.name[-1] for path in Path(table.path, kind).iterdir())
 
-    assert versions("_changes") == ["1", "3", "4"]
-    assert versions("_snapshots") == ["3", "4"]
-    assert not later.compact()
+    assert versions("_changes") == ["1", "4"]
+    assert versions("_snapshots") == ["a", "b"]
+    assert not later.compact(share=0)
     assert_same_rows(table.read(), [*BASE, ("c", 4)])
 
 
+def test_snapshots_of_separate_writers_do_not_pile_up(spark, table):
+    for value in range(4):
+        writer = KeyedTable(spark, table.path, ["key"])
+        writer.upsert(rows(spark, ("c", value)))
+        assert writer.compact(share=0)
+    assert len(list(Path(table.path, "_snapshots").iterdir())) == 2
+    assert_same_rows(KeyedTable.open(spark, table.path).read(), [*BASE, ("c", 3)])
+    assert_same_rows(table.read(version=1), [*BASE, ("c", 0)])
+
+
+def test_a_table_is_rewritten_for_the_size_of_its_changes(spark, table, monkeypatch):
+    for value in range(20):
+        table.upsert(rows(spark, ("c", value)))
+    assert not table.compact()
+    monkeypatch.setattr(keyed_table, "MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "MIN_VERSION_BYTES", 0)
+    assert not table.compact(share=100)
+    assert table.compact(share=10)
+
+
 def test_a_half_written_table_is_not_read(spark, table):
     Path(table.path, "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError, match="No complete table"):

@@ -1,6 +1,7 @@
 """Landing and reading raw files. All broken lines are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +14,9 @@ from starsift.sources import landing
 from starsift.sources.files import FileSystem
 from starsift.sources.json_lines import parse_lines, read_review_files
 from starsift.sources.landing import land_lines, list_landed, read_lines, read_source_files
+from starsift.sources.parsed import parse_landed
+from starsift.streaming.feeds import replay_lines
+from starsift.streaming.tables import append_cleaned_reviews
 from tests.awkward import FILE_NAMES, ODD_LINES
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
@@ -90,13 +94,13 @@ def test_a_stopped_landing_resumes_with_the_missing_files(spark, tmp_path, monke
     rows = [(name, line) for name in "abc" for line in "123"]
     rename = FileSystem.rename
 
-    def rename_once(files, source, target):
-        if list(tmp_path.glob("file_name=*")):
+    def rename_only_one(files, source, target):
+        if not target.endswith("=a"):
             raise OSError("connection lost")
         rename(files, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr(FileSystem, "rename", rename_once)
+        patch.setattr(FileSystem, "rename", rename_only_one)
         land_lines(lines_frame(spark, *rows), str(tmp_path))
     assert tuples(list_landed(spark, str(tmp_path)).select("line_count")) == [(3,)]
 
@@ -125,7 +129,24 @@ def test_a_failed_upload_raises_and_leaves_nothing(spark, tmp_path):
         ('{"stars":4,"text":"a"},', {}),
         ('{"stars":4,"text":"a"},{}]', {}),
         ('{"stars":4,"text":"a"},null', {}),
+        ('{"text":"a","stars":5},null] junk', {}),
+        ('{"text":"a","stars":5},{"end_":true}] junk', {}),
         ("\u00a0", {}),
+        (
+            '{"text":1.50,"date": {"a": 1e2} ,"cool":1}',
+            {"text": "1.50", "date": '{"a": 1e2}', "cool": 1},
+        ),
+        (
+            '{"user_id":12345678901234567890.123456789}',
+            {"user_id": "12345678901234567890.123456789"},
+        ),
+        (
+            '{"x":{"text":1.0},"text":"😀\\",:[","d\\u0061te":[-0, "]"]}',
+            {"text": '😀",:[', "date": '[-0, "]"]'},
+        ),
+        ('{"text":1.0,"text":null,"date":"x","date":2.50}', {"date": "2.50"}),
+        pytest.param(f'{{"text":"a","x":{"9" * 1001}}}', {"text": "a"}, id="long-number"),
+        pytest.param(f'{{"x":{"[" * 1500}{"]" * 1500},"text":"a"}}', {"text": "a"}, id="deep"),
         ('{"stars":1,"stars":2}', {"stars": 2.0}),
         ('{"cool":[{"text":"inner"}],"text":"outer"}', {"text": "outer"}),
         ('{"useful":-0,"stars":100000000000000000000}', {"useful": 0, "stars": 1e20}),
@@ -146,7 +167,7 @@ def test_a_very_long_text_is_read_whole(spark):
 def test_a_filter_does_not_repeat_the_parse(spark, tmp_path):
     (tmp_path / "a.json").write_text(GOOD_LINE)
     rows = read_review_files(spark, str(tmp_path)).where("text IS NOT NULL AND stars > 0")
-    assert executed_plan(rows).count("from_json") == 1
+    assert executed_plan(rows).count("from_json(ArrayType(StructType") == 1
 
 
 def test_the_schema_can_be_inferred(spark, tmp_path):
@@ -182,3 +203,62 @@ def test_cleaning_again_replaces_the_table_with_even_files(spark, tmp_path):
 
     per_file = cleaned.groupBy("_metadata.file_name", "review_id", "stars").count()
     assert tuples(per_file.drop("file_name")) == [("r", 4, 10)] * 4
+
+
+def test_every_reader_agrees_on_tricky_lines(spark, tmp_path):
+    tricky = [
+        '{"text":"a","stars":5},null] junk',
+        '{"text":1.50,"stars":5}',
+        '{"text":"d","stars":5,"x":{"k":1,"k":2}}',
+        f'{{"text":"e","stars":5,"n":{"9" * 1001}}}',
+    ]
+    lines, folder = lines_frame(spark, *[("f", line) for line in tricky]), str(tmp_path / "landing")
+    land_lines(lines, folder)
+    streamed = append_cleaned_reviews(replay_lines(spark, folder), None, str(tmp_path / "stream"))
+    for cleaned in (clean_files(spark, folder, str(tmp_path / "cleaned")), streamed.finish()):
+        assert_same_rows(cleaned.select("text"), [("1.50",), ("d",), ("e",)])
+    assert tuples(audit_files(lines, str(tmp_path / "quarantine"))) == [("f", 4, 0, 1, 0, 0, 3)]
+    fields = [("text", "string", 3), ("stars", "bigint", 3), ("x", "struct", 1), ("n", "double", 1)]
+    assert_same_rows(infer_fields(lines), [(*field, 3) for field in fields])
+
+
+def test_the_longest_names_land_list_stream_and_are_refused_again(spark, tmp_path):
+    names = [
+        "я" * 125 + ".json", "я" * 125 + ".JSON", "я" * 25 + ".json", "a" * 255, "~" + "?" * 254
+    ]
+    folder = str(tmp_path / "landing")
+    land_lines(lines_frame(spark, *[(name, GOOD_LINE) for name in names]), folder)
+    assert_same_rows(list_landed(spark, folder), [(name, 1, len(GOOD_LINE) + 1) for name in names])
+    streamed = append_cleaned_reviews(replay_lines(spark, folder), None, str(tmp_path / "stream"))
+    assert_same_rows(streamed.finish().select("file_name"), [(name,) for name in names])
+    with pytest.raises(FileExistsError, match=f"{names[0]} is already landed"):
+        land_lines(lines_frame(spark, (names[0], "again")), folder)
+
+
+def test_a_rewrite_of_any_file_changes_the_stamp_of_its_folder(spark, tmp_path):
+    parts = [tmp_path / name for name in "abcd"]
+    for part in parts:
+        part.write_text("same size")
+    stamps = {FileSystem(spark, str(tmp_path)).stamp(str(tmp_path))}
+    for part in parts:
+        os.utime(part, (0, part.stat().st_mtime + 5))
+        stamps.add(FileSystem(spark, str(tmp_path)).stamp(str(tmp_path)))
+    assert len(stamps) == 5
+
+
+def test_landed_files_are_parsed_once_unless_they_change(spark, tmp_path):
+    folder, parsed = tmp_path / "landing", tmp_path / "parsed"
+
+    def texts_and_parts():
+        texts = sorted(row.text for row in parse_landed(spark, str(folder), str(parsed)).collect())
+        return texts, set(parsed.glob("batch=*/*.parquet"))
+
+    land_lines(lines_frame(spark, ("a", '{"text":"1"}')), str(folder))
+    _, first = texts_and_parts()
+    assert texts_and_parts() == (["1"], first)
+    land_lines(lines_frame(spark, ("b", '{"text":"2"}')), str(folder))
+    texts, second = texts_and_parts()
+    assert texts == ["1", "2"] and first < second
+    (folder / "file_name=a" / "part-by-hand.txt").write_text('{"text":"3"}')
+    texts, third = texts_and_parts()
+    assert texts == ["1", "2", "3"] and not third & second

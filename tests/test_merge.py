@@ -1,7 +1,8 @@
 import pytest
 
+from starsift.jobs import merge as merge_job
 from starsift.jobs.clean import store_cleaned
-from starsift.jobs.merge import compact_tables, merge_arrivals, refresh_monthly_tables
+from starsift.jobs.merge import compact_tables, history_cap, merge_arrivals, refresh_monthly_tables
 from starsift.jobs.outputs import CLEANED, MONTHLY_STATS
 from starsift.operators.monthly import MONTH_KEY, forecast_features, monthly_stats
 from starsift.sources.keyed_table import KeyedTable
@@ -47,7 +48,7 @@ def test_an_edit_changes_its_month_and_the_lags_of_the_next(root, merge):
     edits += [arrival(2, "2022-01-01", "new", date="2020-08-01")]
     merge(*edits)
     assert refresh(root) == {2: "same", 3: "changed", 4: "changed", 5: "same", 8: "new"}
-    compact_tables(root, after_merges=1)
+    compact_tables(root, share=0)
     merge(*edits)
     assert set(refresh(root).values()) == {"same"}
 
@@ -81,4 +82,35 @@ def test_a_rebuilt_history_rebuilds_the_monthly_tables(spark, root, merge):
     merge(arrival(1, "2022-01-01", "new", date="2020-08-01"))
     refresh_monthly_tables(root)
     store_cleaned(reviews_frame(spark, HISTORY[:3]), root.table_path(CLEANED))
-    assert refresh(root) == {2: "new", 3: "new"}
+    assert refresh(root) == {2: "same", 3: "same", 8: "new"}
+
+
+def test_an_older_batch_does_not_undo_a_newer_one(root, merge):
+    older = arrival(9, "2022-01-01", "m1", stars=2.0), arrival(5, "2022-01-01", "m2", stars=1.0)
+    newer = arrival(1, "2022-01-02", "m1", stars=5.0), arrival(6, "2022-01-01", "m2", stars=4.0)
+    for batch in (older, newer, older):
+        merge(*batch)
+    current = root.table(CLEANED).where("arrival_id IS NOT NULL")
+    assert_same_rows(current.select("review_id", "stars"), [("m1", 5), ("m2", 4)])
+
+
+def test_cleaning_again_keeps_merged_reviews_even_if_it_is_stopped(spark, root, merge, monkeypatch):
+    merge(arrival(1, "2022-01-01", "m1", stars=5.0), arrival(2, "2022-01-01", "new"))
+    history = reviews_frame(spark, [review("m1", stars=1.0, text="Bad"), review("m2", text="Ok")])
+    write_table = merge_job.write_table
+
+    def write_then_stop(rows, path):
+        write_table(rows, path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(merge_job, "write_table", write_then_stop)
+        store_cleaned(history, root.table_path(CLEANED))
+    store_cleaned(history, root.table_path(CLEANED))
+    current = root.table(CLEANED).select("review_id", "stars", "review_length")
+    assert_same_rows(current, [("m1", 5, 3.0), ("m2", 5, 2.0), ("new", 5, 3.0)])
+
+
+def test_the_cap_is_stored_with_the_history(root, merge, monkeypatch):
+    monkeypatch.delattr(KeyedTable, "read")
+    assert history_cap(root.cleaned()) == len("Good soup")

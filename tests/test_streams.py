@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batch sizes, the order and the restarts."""
 
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from starsift.schema import ARRIVAL_SCHEMA
 from starsift.sources.dataset import Dataset
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.landing import land_lines
+from starsift.streaming import feeds, sinks
 from starsift.streaming.feeds import replay_arrivals
 from starsift.streaming.launch import start_stream
 from starsift.streaming.sinks import STATE_DEFAULTS, StreamOptions
@@ -53,7 +55,7 @@ def deliver(feed, rows):
 
 
 def catch_up(name, feed, root):
-    return start_stream(name, str(feed), root, 1, StreamOptions(compact_after=2)).finish()
+    return start_stream(name, str(feed), root, 1, StreamOptions(compact_share=0.005)).finish()
 
 
 def in_two_runs(name, feed, root, data_dir):
@@ -71,6 +73,7 @@ def in_two_runs(name, feed, root, data_dir):
 def test_a_resumed_stream_equals_the_batch_result(history, feed, awkward_dir, name):
     table = in_two_runs(name, feed, history, awkward_dir)
     assert_same_rows(table, run_sql(awkward_dir, EXPECTED[name]))
+    assert_same_rows(history.table(f"streams/{name}"), table)
 
 
 def test_resumed_predictions_equal_scoring_at_once(spark, history, feed, awkward_dir):
@@ -88,6 +91,7 @@ def test_files_are_cleaned_once_as_they_land(spark, history, feed, awkward_dir):
     land_lines(lines, str(feed), skip_landed=True)
     table = catch_up("clean", feed, history)
     assert_same_rows(table, run_sql(awkward_dir, streams_sql.CLEANED_LINES))
+    assert_same_rows(history.table("streams/clean"), table)
 
 
 @pytest.mark.parametrize("step", ["upsert", "compact"])
@@ -152,3 +156,21 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     progress = live.queries[0].lastProgress
     assert progress.batchId == 2
     assert table in progress.sources[0].description
+
+
+def test_state_partitions_and_batches_grow_with_the_input(spark, small_dir, tmp_path, monkeypatch):
+    path = Dataset(spark, small_dir).path("review_arrivals")
+    monkeypatch.setattr(sinks, "STATE_PARTITION_BYTES", 1)
+    assert sinks.state_partitions_for(spark, path, path) == 2 * Path(path).stat().st_size
+    monkeypatch.setattr(feeds, "REPLAY_BATCH_BYTES", Path(path).stat().st_size / 4.5)
+    live = track_monthly_stats(replay_arrivals(spark, path), str(tmp_path))
+    live.finish()
+    assert live.queries[0].lastProgress.batchId == 4
+
+
+def test_profiles_of_a_history_that_was_cleaned_again_are_refused(spark, history, feed, small_dir):
+    deliver(feed, [arrival(1, "2022-01-01")])
+    catch_up("user-profiles", feed, history)
+    store_cleaned(Dataset(spark, small_dir).reviews(), history.table_path(CLEANED))
+    with pytest.raises(ValueError, match="cleaned again"):
+        catch_up("user-profiles", feed, history)
