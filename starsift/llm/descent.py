@@ -49,7 +49,7 @@ class Descent:
         return max(math.ceil(math.log2(max(count, 1) / self.leaf_rows)), 1)
 
     def tables_for(self, count: int, miss_rate: float) -> int:
-        """How many tables leave at most ``miss_rate`` of the pairs at the threshold unacquainted."""
+        """How many tables miss at most ``miss_rate`` of the pairs right at the threshold."""
         same_leaf = (1 - math.acos(self.threshold) / math.pi) ** self.leaf_bits(count)
         return math.ceil(math.log(miss_rate) / math.log1p(-min(same_leaf, 1 - miss_rate)))
 
@@ -112,7 +112,8 @@ class Descent:
         finds = map_groups(members, ["group"], self._local_join, schema)
 
         def merged(name: str) -> Column:
-            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))), False).alias(name)
+            distinct = F.array_distinct(F.flatten(F.collect_list(name)))
+            return F.sort_array(distinct, asc=False).alias(name)
 
         links = F.size(F.filter("neighbours", lambda neighbour: neighbour["linked"]))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.neighbours)), F.lit(0))
@@ -144,7 +145,9 @@ class Descent:
                 rows = np.take_along_axis(rows, ids[rows].argsort(axis=1), axis=1)
                 cosines = units[rows] @ units[rows].transpose(0, 2, 1)
                 cosines[ids[rows][:, :, None] == ids[rows][:, None]] = -np.inf
-                yield self._finds(cosines.reshape(-1, size), ids[rows.ravel()], floors[rows.ravel()])
+                yield self._finds(
+                    cosines.reshape(-1, size), ids[rows.ravel()], floors[rows.ravel()]
+                )
 
     def _finds(self, cosines: np.ndarray, ids: np.ndarray, floors: np.ndarray) -> Columns:
         """What each member takes from its row of cosines: its links, and its best newcomers."""

@@ -44,14 +44,16 @@ class Gru:
         # Equal shares of the square-rooted mass give frequent words small classes.
         roots = np.sqrt(unigram[OTHER + 1 :])
         shares = (np.cumsum(roots) - roots) * np.sqrt(len(roots)) // max(roots.sum(), 1e-30)
-        self.class_of = np.unique(np.append([-2, -1], shares), return_inverse=True)[1].astype(np.int16)
+        _, classes = np.unique(np.append([-2, -1], shares), return_inverse=True)
+        self.class_of = classes.astype(np.int16)
         self.class_offsets = offsets_of(np.bincount(self.class_of))
         log_masses = np.log(np.bincount(self.class_of, unigram))
         self.class_bias = log_masses.astype(np.float32)
         self.word_bias = (self.log_unigram - log_masses[self.class_of]).astype(np.float32)
 
         vocabulary, gates = (len(unigram), hidden), (3 * hidden, hidden)
-        self.shapes = [vocabulary, gates, (3 * hidden, 1), gates, (len(log_masses), hidden), vocabulary]
+        bias, class_rows = (3 * hidden, 1), (len(log_masses), hidden)
+        self.shapes = [vocabulary, gates, bias, gates, class_rows, vocabulary]
         self.cuts = offsets_of(np.prod(self.shapes, axis=1))
 
     def unpack(self, vector: np.ndarray) -> Weights:
@@ -66,7 +68,9 @@ class Gru:
         weights.bias[: self.hidden, 0] = np.linspace(0, 4, self.hidden)
         return vector
 
-    def log_likelihoods(self, vector: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, vector: np.ndarray, tokens: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each whole text, its state carried across windows."""
         weights, (times, lanes) = self.unpack(vector), _lay_out(offsets)
         grid = np.full((times.max() + 2, lanes.max() + 1), END, np.int32)
@@ -106,7 +110,8 @@ class Gru:
         """The gradient of a window's negative log-likelihood, and the state after the window."""
         total, size = np.zeros_like(vector), self.hidden
         weights, gradient = self.unpack(vector), self.unpack(total)
-        states, (embedded, carried, previous, gates, recalled) = self._forward(weights, inputs, state)
+        states, activations = self._forward(weights, inputs, state)
+        embedded, carried, previous, gates, recalled = activations
         _, state_slopes = self._output(weights, states, targets, gradient)
 
         later = np.zeros_like(state)
@@ -155,9 +160,13 @@ class Gru:
         return states, (embedded, carried, previous, gates, recalled)
 
     def _output(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        gradient: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probabilities of the targets. Given a ``gradient`` to fill, also the states' slopes."""
+        """The targets' log probabilities; given a ``gradient`` to fill, also the states' slopes."""
         classes = self.class_of[targets.ravel()]
         order = np.argsort(classes, kind="stable")
         bounds = offsets_of(np.bincount(classes))

@@ -9,7 +9,7 @@ TILE = ["low_block", "high_block"]
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if its row count allows; else it shuffles."""
+    """Mark a stored table of narrow rows for broadcast if its row count allows it."""
     return F.broadcast(stored) if is_broadcastable(stored) else stored
 
 

@@ -29,7 +29,9 @@ class SampleBound:
     text_bytes: int = 64 << 20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> DataFrame:
     """Whole distinct texts with a boolean ``label`` and a random ``draw``, within ``bound``.
 
     Labels other than 0 and 1, and those with a null or unknown ``doc_id``, are ignored. Copies of

@@ -103,7 +103,9 @@ def fit_language_model(
     masses = np.concatenate([[end, other], predicted])
     network = Gru(masses / masses.sum(), hidden, window, learning_rate)
     words = common["word"].combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(words, frequencies, n_texts, network))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Vocabulary(words, frequencies, n_texts, network)
+    )
 
     weights = network.initial_vector(seed)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**merges - 1)) + 1

@@ -194,7 +194,9 @@ class _HammingJoin:
             )
         )
 
-    def _open_tiles(self, members: DataFrame, labelled: DataFrame, signatures: DataFrame) -> DataFrame:
+    def _open_tiles(
+        self, members: DataFrame, labelled: DataFrame, signatures: DataFrame
+    ) -> DataFrame:
         """Each set with each pair of homes (``tile``) in which another class is within the radius.
 
         A bucket's largest class is not compared with itself.
@@ -264,4 +266,5 @@ class _HammingJoin:
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each ``doc_id``; a document without links is its own."""
     known = broadcast_if_small(components.withColumnRenamed("node", "doc_id"))
-    return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    component = F.coalesce("component", "doc_id")
+    return rows.join(known, "doc_id", "left").withColumn("component", component)

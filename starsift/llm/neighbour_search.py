@@ -173,7 +173,9 @@ def nearest_neighbours(
         probes *= 2
 
 
-def search(index: VectorIndex, queries: Vectors, k: int, probes: int, confidence: float) -> DataFrame:
+def search(
+    index: VectorIndex, queries: Vectors, k: int, probes: int, confidence: float
+) -> DataFrame:
     """Scan the ``probes`` nearest lists of each query, and more if those hold too few rows.
 
     The nearest eighth of them go first, and give each query a radius to test the others against.
@@ -327,7 +329,9 @@ def _brute_force(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray,
         for batch in batches:
             ids, vectors = batch["vec_id"].to_numpy(), to_matrix(batch["embedding"], dimension)
             is_other = query_ids[:, None] != ids
-            rough = np.where(is_other, squared_distances(queries - origin, vectors - origin), np.inf)
+            rough = np.where(
+                is_other, squared_distances(queries - origin, vectors - origin), np.inf
+            )
             last = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
             last += ROUNDING * (np.abs(last) + ROUNDING * ((queries - origin) ** 2).sum(axis=1))
             shortlist = np.nonzero(is_other & ~(rough > last[:, None]))

@@ -16,7 +16,7 @@ LEVEL = 3
 # Texts are compressed in windows. A long text would otherwise serve as its own dictionary.
 WINDOW_BYTES = 1024
 
-# A few words compress alike under any dictionary, so each text is pooled with this much typical one.
+# A few words compress alike under any dictionary, so this much typical text is added to each.
 PRIOR_BYTES = 96
 
 CALIBRATION_FOLDS = 4
@@ -41,7 +41,9 @@ class Dictionaries:
         for content in (self.bad, self.good):
             dictionary = zstandard.ZstdCompressionDict(content)
             compressor = zstandard.ZstdCompressor(LEVEL, dictionary, write_dict_id=False)
-            sizes.append([sum(map(len, map(compressor.compress, _windows(text)))) for text in texts])
+            sizes.append(
+                [sum(map(len, map(compressor.compress, _windows(text)))) for text in texts]
+            )
         return np.subtract(*sizes, dtype=np.float64)
 
 
@@ -83,7 +85,8 @@ def fit_quality(
 
     lengths = np.array([len(text) for text in texts])
     smaller_class = int(min(lengths[is_good].sum(), lengths[~is_good].sum()))
-    size = max(min(dictionary_bytes, smaller_class // TEXT_PER_DICTIONARY_BYTE), MIN_DICTIONARY_BYTES)
+    supported = max(smaller_class // TEXT_PER_DICTIONARY_BYTE, MIN_DICTIONARY_BYTES)
+    size = min(dictionary_bytes, supported)
     folds = np.where(is_good, is_good.cumsum(), (~is_good).cumsum()) % CALIBRATION_FOLDS
     savings = np.zeros(len(texts))
     for fold in range(CALIBRATION_FOLDS):

@@ -71,9 +71,14 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models learned without a tenth of the documents."""
     docs, held_out = _texts(spark, data_dir), LANGUAGE_HOLD_OUT.holds()
     model = fit_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )
 
 

@@ -31,7 +31,11 @@ class MultiIndex:
 
     @classmethod
     def for_similarity(
-        cls, similarity: float, miss_rate: float = 1e-4, chunk_symbols: int = 5, chunk_errors: int = 1
+        cls,
+        similarity: float,
+        miss_rate: float = 1e-4,
+        chunk_symbols: int = 5,
+        chunk_errors: int = 1,
     ) -> "MultiIndex":
         """The fewest chunks with which sets of ``similarity`` rarely lie beyond the radius."""
         for chunks in range(1, 1000 // chunk_symbols):
@@ -58,7 +62,9 @@ class MultiIndex:
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """Per signature, a 64-bit key for each chunk and each choice of ignored places."""
-        exact = list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors))
+        exact = list(
+            combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)
+        )
         places = self.chunk_symbols * np.arange(self.chunks)[:, None, None] + exact
         places = places.reshape(self.chunks * len(exact), -1)
         keys = scramble(np.arange(1, len(places) + 1, dtype=np.uint64))

@@ -126,7 +126,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     marks = np.zeros(len(data) + 1, bool)
     places = np.flatnonzero(data[1:-1] < ord("A")) + 1
     before, here, after = data[places - 1], data[places], data[places + 1]
-    leads_word = np.isin(here, list(b" \n")) & (after > ord(" ")) & ~np.isin(after, WIDE_SPACE_LEADS)
+    no_space_after = (after > ord(" ")) & ~np.isin(after, WIDE_SPACE_LEADS)
+    leads_word = np.isin(here, list(b" \n")) & no_space_after
     follows_letter = np.isin(before, list(string.ascii_letters.encode()))
     marks[places] = leads_word | (follows_letter & np.isin(here, list(PUNCTUATION.encode())))
     return marks

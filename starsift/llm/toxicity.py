@@ -8,7 +8,7 @@ offending terms and the sentence scores show where a document offends.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 from unicodedata import category
 
@@ -193,9 +193,8 @@ def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float
 
     Null, empty and clean texts give no row, and repeated rows give repeated finds.
     """
-    found = text_column(
-        docs.sparkSession, lambda fitted, texts: fitted.locate(texts, threshold), model, SENTENCE_TYPE
-    )
+    locate = partial(ToxicityModel.locate, threshold=threshold)
+    found = text_column(docs.sparkSession, locate, model, SENTENCE_TYPE)
     return docs.select("doc_id", F.inline(found))
 
 
@@ -246,7 +245,9 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         (n_toxic - toxic, n_toxic * (1 - share)),
         (n_clean - clean, n_clean * (1 - share)),
     ]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(
+        F.when(seen > 0, seen * F.ln(seen / due)).otherwise(0) for seen, due in cells
+    )
     suspects = (
         map_batches(sample, _count_terms, "term string, toxic long, clean long")
         .where(F.octet_length("term") <= MAX_TERM_BYTES)

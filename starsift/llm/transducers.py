@@ -50,10 +50,12 @@ def entry_states(maps: np.ndarray) -> np.ndarray:
 
 
 class Splitter:
-    """Cuts texts as ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|...`` does.
+    r"""Cuts texts into the pieces that the byte-level split pattern matches::
 
-    The pattern ends in ``\\s+(?!\\S)|\\s+``. Its look-ahead becomes output that is delayed by one
-    character. The first character of a text is a symbol of its own, which forgets the state.
+        's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+
+    Looking ahead becomes output that is delayed by one character. The first character of a text
+    is a symbol of its own, which forgets the state.
     """
 
     def __init__(self):

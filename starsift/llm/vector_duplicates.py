@@ -65,7 +65,9 @@ def vector_duplicate_classes(
     distinct = Vectors(nodes, vectors.dimension, nodes.count())
     graph, recall = _descend(descent, distinct, min_recall, audit_rows, max_passes)
 
-    components = connected_components(graph.select(F.col("vec_id"), F.explode("roots")).toDF("a", "b"))
+    components = connected_components(
+        graph.select(F.col("vec_id"), F.explode("roots")).toDF("a", "b")
+    )
     counts = cut_lineage(_link_counts(descent, graph, components))
     copied = nodes.where(F.col("copies") > 1).select("embedding", F.col("vec_id").alias("node"))
     copies = cut_lineage(rows.join(copied, "embedding").select("vec_id", "node"))
@@ -154,7 +156,9 @@ def _link_counts(descent: Descent, graph: DataFrame, components: DataFrame) -> D
     counts = counts.union(copied.select("node", F.col("copies") - 1))
     full = graph.where(is_full).select("node", "embedding", "copies")
     if not full.isEmpty():
-        counts = counts.union(_count_dense(descent, full.join(broadcast_if_small(components), "node")))
+        counts = counts.union(
+            _count_dense(descent, full.join(broadcast_if_small(components), "node"))
+        )
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -196,7 +200,9 @@ def _count_dense(descent: Descent, nodes: DataFrame) -> DataFrame:
 
     tiles = with_tiles(nodes.drop("core_copies"), "node", F.col("core"), BLOCK_ROWS)
     compared = map_groups(tiles, ["component", *TILE], count, "node long, n_links long")
-    return compared.union(nodes.where("core").select("node", F.col("core_copies") - F.col("copies")))
+    return compared.union(
+        nodes.where("core").select("node", F.col("core_copies") - F.col("copies"))
+    )
 
 
 def _dot(left: str, right: str) -> Column:

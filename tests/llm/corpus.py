@@ -16,6 +16,8 @@ TOKENIZERS = [BYTE_TOKENIZER, WORD_TOKENIZER]
 
 SYLLABLES = ("ta", "ri", "mon", "el", "su", "ka", "ver", "in", "do", "lu", "ße", "né")
 
+INSULTS = ("blorg", "snarfhead", "zibbler", "quaggy", "wumpus")
+
 ODD_TEXTS = [
     None,
     "",
@@ -32,18 +34,36 @@ ODD_TEXTS = [
 
 # Names that the operators give to their own columns.
 CLASHING_NAMES = """a b block component component_id copies copy count draw group ids key kept label
-    length list n_links n_tokens node offset position rank rate row score size start tie word""".split()
+    length list n_links n_tokens node offset position rank rate row score size start tie
+    word""".split()
 
 
 def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """Sentences of invented words, in which the first syllables are the most frequent."""
     draw, weights = random.Random(seed), [1 / (rank + 1) for rank in range(len(syllables))]
     return " ".join(
-        "".join(draw.choices(syllables, weights, k=draw.randint(1, 3))) + "." * (draw.random() < 0.1)
+        "".join(
+            draw.choices(syllables, weights, k=draw.randint(1, 3))
+        ) + "." * (draw.random() < 0.1)
         for _ in range(words)
     )
 
 
+def insult(text: str, seed: int) -> str:
+    """``text`` with four insults at random places."""
+    draw, words = random.Random(seed), text.split(" ")
+    for word in draw.choices(INSULTS, k=4):
+        words.insert(draw.randrange(len(words)), word)
+    return " ".join(words)
+
+
+def junk(text: str, seed: int) -> str:
+    """``text`` spoiled by symbols, by shouting, or as a menu."""
+    return [
+        text.replace(" ", "#@# "), text.upper().replace(" ", "!! "), text.replace(" ", " | ")
+    ][seed % 3]
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, null and extreme ids, a repeated id and a repeated row."""
     rows = list(enumerate([*ODD_TEXTS, prose(0, 30_000)]))

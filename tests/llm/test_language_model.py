@@ -34,7 +34,9 @@ def plain_distributions(model: Gru, vector: np.ndarray, text: list[int]) -> list
         state = update * state + (1 - update) * np.tanh(entering[2] + reset * recalled[2])
         classes = np.exp(weights.classes @ state + model.class_bias)
         words = np.exp(weights.words @ state + model.word_bias)
-        found.append(words * (classes / classes.sum() / np.bincount(model.class_of, words))[model.class_of])
+        found.append(
+            words * (classes / classes.sum() / np.bincount(model.class_of, words))[model.class_of]
+        )
     return found
 
 
@@ -88,7 +90,9 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, monkeypatch, common
 def test_context_beats_the_unigram_model_on_held_out_texts(spark):
     rows = [(seed, prose(seed, 150, SYLLABLES[seed % 2 :: 2])) for seed in range(440)]
     model = fit_language_model(documents(spark, rows[:400]))
-    mixed = " ".join(word for pair in zip(*[text.split() for _, text in rows[-2:]]) for word in pair)
+    mixed = " ".join(
+        word for pair in zip(*[text.split() for _, text in rows[-2:]]) for word in pair
+    )
     scored = tuples(score_documents(documents(spark, [*rows[400:], (-1, mixed)]), model))
     gains = {doc_id: (score - base) / length for doc_id, length, _, base, score in scored}
     assert gains.pop(-1) < 0

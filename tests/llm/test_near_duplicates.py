@@ -28,7 +28,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         if 175 * len(left & right) >= 75 * (len(left) + len(right))
     ]
     roots = smallest_reachable([doc_id for doc_id, _ in sets], links)
-    return [(doc_id, len(members), roots[doc_id], roots[doc_id] == doc_id) for doc_id, members in sets]
+    return [
+        (doc_id, len(members), roots[doc_id], roots[doc_id] == doc_id) for doc_id, members in sets
+    ]
 
 
 def edited_copies() -> list[tuple]:
@@ -51,7 +53,9 @@ def edited_copies() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("block_rows", "broadcast_rows"), [(1024, 500_000), (8, -1)])
-def test_classes_match_brute_force_whatever_the_plan(spark, monkeypatch, block_rows, broadcast_rows):
+def test_classes_match_brute_force_whatever_the_plan(
+    spark, monkeypatch, block_rows, broadcast_rows
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     rows = edited_copies()
     found = near_duplicate_classes(documents(spark, rows), block_rows=block_rows)

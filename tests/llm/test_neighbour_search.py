@@ -18,7 +18,9 @@ def brute_force(matrix: np.ndarray, queries: range, k: int = 10) -> list[tuple]:
     for query in queries:
         distances = np.linalg.norm(matrix.astype(np.float64) - matrix[query], axis=1)
         nearest = [row for row in np.argsort(distances, kind="stable").tolist() if row != query]
-        found += [(query, rank, row, float(distances[row])) for rank, row in enumerate(nearest[:k], 1)]
+        found += [
+            (query, rank, row, float(distances[row])) for rank, row in enumerate(nearest[:k], 1)
+        ]
     return found
 
 
@@ -58,7 +60,9 @@ def test_a_search_that_abandons_too_early_is_widened(spark):
 def test_partial_distances_abandon_most_candidates_and_few_neighbours():
     random = np.random.default_rng(0)
     matrix = random.normal(size=(2000, 128)) / np.arange(1, 129)
-    quantiser = Quantiser(np.zeros(128), np.linalg.qr(random.normal(size=(128, 128)))[0], matrix[:1])
+    quantiser = Quantiser(
+        np.zeros(128), np.linalg.qr(random.normal(size=(128, 128)))[0], matrix[:1]
+    )
     distances = np.linalg.norm(matrix[:50, None] - matrix, axis=2)
     radii = np.sort(distances, axis=1)[:, 10]
     queries, blocks = quantiser.column_blocks(matrix[:50]), quantiser.column_blocks(matrix)
@@ -70,7 +74,9 @@ def test_partial_distances_abandon_most_candidates_and_few_neighbours():
 
 def test_odd_rows_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0], [1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (3, [1.0, 1e100]), (None, [1.0, 0.0])]
+    rows = [
+        (1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (3, [1.0, 1e100]), (None, [1.0, 0.0])
+    ]
     table = with_clashing_columns(embeddings(spark, [*rows, *enumerate(unusable, 10)], "double"))
     assert_same_rows(
         nearest_neighbours(build_index(table), table).drop("recall"),

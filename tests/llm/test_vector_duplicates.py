@@ -40,7 +40,9 @@ def test_descent_finds_what_the_hyperplanes_miss_and_invents_nothing(spark, monk
     expected = np.array([row[1] for row in brute_force(matrix)])
 
     def links(**settings) -> tuple[np.ndarray, float]:
-        found = vector_duplicate_classes(table, leaf_rows=16, **settings).toArrow().sort_by("vec_id")
+        found = vector_duplicate_classes(
+            table, leaf_rows=16, **settings
+        ).toArrow().sort_by("vec_id")
         return found["n_links"].to_numpy(), found["recall"][0].as_py()
 
     (seeded, first_recall), (refined, recall) = links(max_passes=1), links()
