@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,14 @@ class Dictionaries:
 
     @classmethod
     def train(cls, texts: np.ndarray, is_good: np.ndarray, size: int) -> "Dictionaries":
-        return cls(_dictionary(texts[is_good], size), _dictionary(texts[~is_good], size))
+        """Lines that both kinds of text hold, such as licences, enter neither dictionary."""
+        good, bad = ([text.splitlines() for text in texts[kind]] for kind in (is_good, ~is_good))
+        shared = set(chain.from_iterable(bad)).intersection(chain.from_iterable(good))
+        own = (
+            [b"\n".join(line for line in lines if line not in shared) for lines in kind]
+            for kind in (good, bad)
+        )
+        return cls(*[_dictionary(kind, size) for kind in own])
 
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """By how many bytes the good dictionary compresses each whole text better than the bad."""
