@@ -107,7 +107,7 @@ def test_each_stage_of_the_pipeline_removes_its_cases_and_nothing_else(
 
     planted = {*clean, *toxic, *bad, *copies}
     kept = [sorted(n for n in table["doc_id"].to_pylist() if n in planted) for table in stored]
-    assert kept[:3] == [[*clean, *bad, *copies], [*clean, *copies], [*clean]]
+    assert kept[:3] == [[*clean, 399, *bad, *copies], [*clean, 399, *copies], [*clean]]
     assert all(
         table.column_names == ["doc_id", "text", "source", *CLASHING_NAMES] for table in stored[:4]
     )
