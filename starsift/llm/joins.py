@@ -26,8 +26,8 @@ def with_tiles(rows: DataFrame, identity: str, in_core: Column, block_rows: int)
     block = F.when(in_core, fringe_blocks + F.pmod(draw, core_blocks))
     partners = F.when(in_core, fringe_blocks).otherwise(fringe_blocks + core_blocks)
     return (
-        rows.withColumn("block", block.otherwise(F.pmod(draw, fringe_blocks)))
-        .where(F.col("fringe_rows") > 0)
+        rows.where(F.col("fringe_rows") > 0)
+        .withColumn("block", block.otherwise(F.pmod(draw, fringe_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))

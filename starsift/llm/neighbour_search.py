@@ -8,13 +8,10 @@ neighbour. Only the survivors are measured exactly, on the original vectors.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
@@ -22,8 +19,8 @@ from starsift.functions.literals import constant
 from starsift.llm.arrays import cut_rows, owners, run_offsets, steps, to_binary
 from starsift.llm.joins import broadcast_if_small
 from starsift.llm.tasks import Batches, Columns, map_batches
+from starsift.llm.vector_index import SEGMENT_VALUES, Quantiser, VectorIndex, shard_count
 from starsift.llm.vectors import (
-    MAX_SAMPLE_VALUES,
     Vectors,
     sample_vectors,
     squared_distances,
@@ -32,110 +29,16 @@ from starsift.llm.vectors import (
 )
 from starsift.runtime import cut_lineage
 
-SAMPLE_ROWS_PER_LIST = 32
-COLUMN_BLOCKS = 4
-MAX_BLOCK_DIMENSIONS = 32
-
-# A list is cut into shards, the unit of a join, and those into segments, the unit of a scan.
-SEGMENT_VALUES = 1 << 17
 QUERY_BLOCK_ROWS = 256
 QUERIES_PER_TASK = 8192
 
 # How far single precision can move a rotated vector, as a share of its length.
 ROUNDING = 1e-6
 
-SEGMENT_SCHEMA = "list int, shard long, ids binary, blocks array<binary>, originals binary"
 PROBE_SCHEMA = "list int, query_ids binary, queries binary, radii binary"
 MATCH_SCHEMA = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class Quantiser:
-    """The lists' centroids, and the random rotation about the ``origin`` of the data."""
-
-    origin: np.ndarray
-    rotation: np.ndarray
-    centroids: np.ndarray
-
-    def distances(self, vectors: np.ndarray) -> np.ndarray:
-        return squared_distances(vectors - self.origin, self.centroids)
-
-    def nearest_list(self, vectors: np.ndarray) -> np.ndarray:
-        parts = steps(len(vectors), QUERY_BLOCK_ROWS)
-        return np.concatenate([self.distances(vectors[rows]).argmin(axis=1) for rows in parts])
-
-    def list_ranks(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and list, how many lists are nearer."""
-        orders = (
-            self.distances(vectors[rows]).argsort(axis=1, kind="stable")
-            for rows in steps(len(vectors), QUERY_BLOCK_ROWS)
-        )
-        return np.concatenate([order.argsort(axis=1).astype(np.uint16) for order in orders])
-
-    def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
-        rotated = (vectors - self.origin) @ self.rotation
-        width = min(math.ceil(len(self.origin) / COLUMN_BLOCKS), MAX_BLOCK_DIMENSIONS)
-        return [rotated[:, columns] for columns in steps(len(self.origin), width)]
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """Every usable vector, in the ``segments`` of its nearest list."""
-
-    vectors: Vectors
-    quantiser: Broadcast
-    list_sizes: np.ndarray
-    shard_rows: int
-    segments: DataFrame
-
-
-def build_index(
-    table: DataFrame, *, max_lists: int = 4096, shard_rows: int = 65_536, seed: int = DEFAULT_SEED
-) -> VectorIndex:
-    """Index all :func:`usable_vectors` in about ``sqrt(rows)`` lists, but at most ``max_lists``.
-
-    Only the centroids come from a sample, of ``SAMPLE_ROWS_PER_LIST`` rows a list. A list of any
-    size is kept whole, in shards of about ``shard_rows`` rows.
-    """
-    vectors = usable_vectors(table)
-    dimension = vectors.dimension
-    lists = min(math.isqrt(vectors.count), max_lists, MAX_SAMPLE_VALUES // (4 * dimension), 0xFFFF)
-    _, sample = sample_vectors(vectors, SAMPLE_ROWS_PER_LIST * lists, seed)
-    quantiser = table.sparkSession.sparkContext.broadcast(_fit_quantiser(sample, lists, seed))
-
-    def assign(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            nearest = quantiser.value.nearest_list(to_matrix(batch["embedding"], dimension))
-            yield {"list": nearest, "vec_id": batch["vec_id"], "embedding": batch["embedding"]}
-
-    def pack(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            shards = run_offsets(batch["list"].to_numpy(), batch["shard"].to_numpy())
-            cuts, _ = cut_rows(shards, max(SEGMENT_VALUES // max(dimension, 32), 1))
-            originals = to_matrix(batch["embedding"], dimension)
-            blocks = [
-                to_binary(block.astype(np.float32), cuts * block.shape[1]).to_pylist()
-                for block in quantiser.value.column_blocks(originals)
-            ]
-            yield {
-                "list": batch["list"].take(cuts[:-1]),
-                "shard": batch["shard"].take(cuts[:-1]),
-                "ids": to_binary(batch["vec_id"].to_numpy(), cuts),
-                "blocks": list(zip(*blocks)),
-                "originals": to_binary(originals, cuts * dimension),
-            }
-
-    schema = "list int, vec_id long, embedding array<double>"
-    assigned = cut_lineage(map_batches(vectors.rows, assign, schema))
-    sizes = np.zeros(len(quantiser.value.centroids), np.int64)
-    for number, size in assigned.groupBy("list").count().collect():
-        sizes[number] = size
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _shard_count(sizes, shard_rows))
-    ordered = assigned.withColumn("shard", shard).repartition("list", "shard")
-    segments = map_batches(ordered.sortWithinPartitions("list", "shard"), pack, SEGMENT_SCHEMA)
-    return VectorIndex(vectors, quantiser, sizes, shard_rows, cut_lineage(segments))
-
-
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
@@ -220,26 +123,6 @@ def surviving_pairs(
     return rows, columns
 
 
-def _fit_quantiser(sample: np.ndarray, lists: int, seed: int, iterations: int = 8) -> Quantiser:
-    """Lloyd's k-means from distinct rows of the sample, and a uniformly random rotation."""
-    random, dimension = np.random.default_rng(seed), sample.shape[1]
-    sample = sample if len(sample) else np.zeros((1, dimension))
-    origin = np.median(sample, axis=0)
-    rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
-    centroids = random.permutation(np.unique(sample, axis=0))[: max(lists, 1)] - origin
-    quantiser = Quantiser(origin, rotation, centroids)
-    for _ in range(iterations):
-        nearest = quantiser.nearest_list(sample)
-        sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
-        np.add.at(sums, nearest, sample - origin)
-        centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return quantiser
-
-
-def _shard_count(list_sizes: np.ndarray, shard_rows: int) -> Column:
-    return constant((list_sizes // shard_rows + 1).tolist(), "array<long>")[F.col("list")]
-
-
 def _scan_lists(
     index: VectorIndex, count: int, k: int, confidence: float, queries: DataFrame, ranks: range
 ) -> DataFrame:
@@ -266,7 +149,7 @@ def _scan_lists(
                 yield _scan_segment(quantiser.value, pair, k, confidence)
 
     blocks = map_batches(queries.repartition(count // QUERIES_PER_TASK + 1), probe, PROBE_SCHEMA)
-    shards = F.sequence(F.lit(0), _shard_count(index.list_sizes, index.shard_rows) - 1)
+    shards = F.sequence(F.lit(0), shard_count(index.list_sizes, index.shard_rows) - 1)
     pairs = blocks.withColumn("shard", F.explode(shards)).join(index.segments, ["list", "shard"])
     return map_batches(pairs, scan, MATCH_SCHEMA)
 
@@ -317,7 +200,9 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def _brute_force(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list:
+def _brute_force(
+    index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> list[Row]:
     """The true neighbours of a bounded set of queries, each with the rank of its list."""
     if not len(query_ids):
         return []
@@ -348,7 +233,7 @@ def _brute_force(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray,
     return _top(matches, k).collect()
 
 
-def _recall(found: DataFrame, truth: list) -> float:
+def _recall(found: DataFrame, truth: list[Row]) -> float:
     wanted = {(row.query_id, row.vec_id) for row in truth}
     if not wanted:
         return 1.0

@@ -11,7 +11,7 @@ from starsift.llm.labels import Fold
 from starsift.llm.language_model import fit_language_model, score_documents
 from starsift.llm.mixing import mix_sources, source_rates
 from starsift.llm.near_duplicates import near_duplicate_classes
-from starsift.llm.neighbour_search import build_index, nearest_neighbours
+from starsift.llm.neighbour_search import nearest_neighbours
 from starsift.llm.packing import cut_pieces, pack_pieces
 from starsift.llm.quality import fit_quality, score_quality
 from starsift.llm.records import read_records, write_records
@@ -19,6 +19,7 @@ from starsift.llm.token_counts import compile_tokenizer, count_tokens
 from starsift.llm.tokens import TOKEN_ID, TokenEncoder, tokenizer_file
 from starsift.llm.toxicity import fit_toxicity, score_toxicity
 from starsift.llm.vector_duplicates import vector_duplicate_classes
+from starsift.llm.vector_index import build_index
 from starsift.runtime import scratch_folder, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"

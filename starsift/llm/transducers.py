@@ -20,13 +20,18 @@ CHUNK = 128
 MAX_TRANSITIONS = 400_000
 BYTES_PER_RUN = 1 << 17
 
-Kind = IntEnum("Kind", "SPACE BLANK QUOTE STMD RV E L LETTER NUMBER OTHER", start=0)
-Kind.__doc__ = "Character classes; the letters of 's 't 'm 'd 're 've and 'll have their own."
 
-State = IntEnum(
-    "State", "START SPACE BLANK QUOTE QUOTE_RV QUOTE_L LETTERS NUMBERS OTHERS", start=0
-)
-State.__doc__ = "What the splitter has read of the current piece."
+class Kind(IntEnum):
+    """Character classes; the letters of 's 't 'm 'd 're 've and 'll have their own."""
+
+    SPACE, BLANK, QUOTE, STMD, RV, E, L, LETTER, NUMBER, OTHER = range(10)
+
+
+class State(IntEnum):
+    """What the splitter has read of the current piece. A blank is any other white space."""
+
+    START, SPACE, BLANK, QUOTE, QUOTE_RV, QUOTE_L, LETTERS, NUMBERS, OTHERS = range(9)
+
 
 CONTRACTION_LETTERS = {"stmd": Kind.STMD, "rv": Kind.RV, "e": Kind.E, "l": Kind.L}
 CUT_HERE, CUT_BEFORE_PREVIOUS = 1, 2

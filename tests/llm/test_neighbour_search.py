@@ -3,12 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from starsift.llm.neighbour_search import (
-    Quantiser,
-    build_index,
-    nearest_neighbours,
-    surviving_pairs,
-)
+from starsift.llm.neighbour_search import nearest_neighbours, surviving_pairs
+from starsift.llm.vector_index import Quantiser, build_index
 from tests.llm.corpus import embeddings, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
