@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import to_binary, to_bytes
+from starsift.llm.arrays import owners, run_offsets, to_binary, to_bytes
 from starsift.llm.components import LINK_SCHEMA, connected_components, local_roots
 from starsift.llm.joins import TILE, broadcast_if_small, with_tiles
 from starsift.llm.signatures import SYMBOL, MultiIndex, intersection_sizes, minhash, shingle_sets
@@ -38,10 +38,12 @@ from starsift.llm.tasks import (
 from starsift.runtime import cut_lineage
 
 KEYS_PER_TASK = 1_000_000
+ALL_BATCHES = -1
 
 # A block's rows are weighed as this many shingles each, on top of those that they have.
 ROW_WEIGHT = 256
 
+KEY_SCHEMA = "key long, delegate long, set_id long"
 SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 
 
@@ -153,23 +155,37 @@ class _HammingJoin:
         return first_classes.toDF("a", "b").union(self._confirm(tiles.join(contents, "set_id")))
 
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
-        """``key``, ``set_id`` and the first set (``leader``) of the buckets with several sets."""
-
-        def keys_of(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                keys = self.index.keys(self._signatures(batch))
-                yield {"key": keys.ravel(), "set_id": np.repeat(batch["set_id"], keys.shape[1])}
+        """``key``, ``set_id`` and the first set (``leader``) of the buckets with several sets.
 
+        The keys are shuffled once. A batch sends a bucket only one ``delegate``, and its other
+        sets with that key meet apart under the delegate's id, so a hot bucket is never gathered.
+        """
         tasks = sets.count() * self.index.symbols // KEYS_PER_TASK + 1
         signatures = sets.select("set_id", "signature").repartition(tasks, "set_id")
-        keys = map_batches(signatures, keys_of, "key long, set_id long")
+        keys = map_batches(signatures, self._delegate_keys, KEY_SCHEMA)
         shared = cut_lineage(
-            keys.groupBy("key")
-            .agg(F.min("set_id").alias("leader"), F.count("*").alias("sets"))
-            .where(F.col("sets") > 1)
-            .drop("sets")
+            map_groups(keys, ["key", "delegate"], _keep_shared, f"{KEY_SCHEMA}, leader long")
+        )
+        is_delegation = F.col("delegate") == ALL_BATCHES
+        across = shared.where(is_delegation).selectExpr("key", "set_id AS delegate", "leader")
+        within = shared.where(~is_delegation).drop("leader")
+        return cut_lineage(
+            within.join(across, ["key", "delegate"], "full").select(
+                "key", *[F.coalesce(name, "delegate").alias(name) for name in ("set_id", "leader")]
+            )
         )
-        return cut_lineage(keys.join(broadcast_if_small(shared), "key"))
+
+    def _delegate_keys(self, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            keys = self.index.keys(self._signatures(batch))
+            keys, ids = keys.ravel(), np.repeat(batch["set_id"], keys.shape[1])
+            order = np.argsort(keys)
+            offsets, delegates = run_offsets(keys[order]), np.empty_like(ids)
+            delegates[order] = np.minimum.reduceat(ids[order], offsets[:-1])[owners(offsets)]
+            sent, met = ids == delegates, order[(np.diff(offsets) > 1)[owners(offsets)]]
+            yield {"key": keys[met], "delegate": delegates[met], "set_id": ids[met]}
+            everywhere = np.full(sent.sum(), ALL_BATCHES)
+            yield {"key": keys[sent], "delegate": everywhere, "set_id": ids[sent]}
 
     def _deal_into_blocks(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """Give the sets with the same first leader a ``home`` block, or several of bounded weight.
@@ -263,6 +279,15 @@ class _HammingJoin:
         return to_bytes(batch["signature"])[0].view(SYMBOL).reshape(-1, self.index.symbols)
 
 
+def _keep_shared(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+    """The rows of the groups with several sets, with their smallest as ``leader``."""
+    groups = owners(offsets)
+    leaders = np.minimum.reduceat(batch["set_id"].to_numpy(), offsets[:-1])
+    is_shared = (np.diff(offsets) > 1)[groups]
+    kept = batch.filter(is_shared)
+    yield {**dict(zip(kept.column_names, kept.columns)), "leader": leaders[groups[is_shared]]}
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each ``doc_id``; a document without links is its own."""
     known = broadcast_if_small(components.withColumnRenamed("node", "doc_id"))
