@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import owners, run_offsets, to_binary, to_bytes
+from starsift.llm.arrays import owners, run_offsets, to_binary, to_bytes, to_lists
 from starsift.llm.components import LINK_SCHEMA, connected_components, local_roots
 from starsift.llm.joins import TILE, broadcast_if_small, with_tiles
 from starsift.llm.signatures import SYMBOL, MultiIndex, intersection_sizes, minhash, shingle_sets
@@ -231,6 +231,7 @@ class _HammingJoin:
         )
         rows = members.join(broadcast_if_small(mixed), "key").join(signatures, "set_id")
         rows = with_tiles(rows, "set_id", F.col("component") == F.col("core"), self.block_rows)
+        labelled_columns = labelled.columns
 
         def find(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
             homes, codes = np.unique(batch["home"].to_numpy(), return_inverse=True)
@@ -238,14 +239,21 @@ class _HammingJoin:
                 np.unique(np.append(a * len(homes) + codes[b], b * len(homes) + codes[a]))
                 for a, b in self._close_pairs(batch, offsets)
             ]
-            found, other = np.divmod(np.concatenate(needs), len(homes))
-            own = {name: batch[name].take(found) for name in ("set_id", "component", "home")}
-            yield {**own, "other": homes[other]}
+            found, others = np.divmod(np.concatenate(needs), len(homes))
+            runs = run_offsets(found)
+            own = {name: batch[name].take(found[runs[:-1]]) for name in labelled_columns}
+            yield {**own, "others": to_lists(homes[others], runs)}
 
-        schema = "set_id long, component long, home long, other long"
+        schema = "set_id long, home long, component long, others array<long>"
+        others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
         tile = F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("tile")
-        found = map_groups(rows.drop("core", "block"), ["key", *TILE], find, schema)
-        return found.select("set_id", "component", tile).distinct()
+        return (
+            map_groups(rows.drop("core", "block"), ["key", *TILE], find, schema)
+            .groupBy(*labelled_columns)
+            .agg(others)
+            .withColumn("other", F.explode("others"))
+            .select("set_id", "component", tile)
+        )
 
     def _confirm(self, rows: DataFrame) -> DataFrame:
         """Per ``tile``, a spanning forest of the true links among the pairs within the radius."""
