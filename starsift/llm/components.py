@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import scramble
+from starsift.llm.joins import broadcast_if_small
 from starsift.llm.tasks import Batches, Columns, map_batches
 from starsift.runtime import cut_lineage
 
@@ -58,6 +59,13 @@ def connected_components(
     return cut_lineage(groups.join(smallest, "top").select("node", "component"))
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``doc_id``; a document without links is its own."""
+    known = broadcast_if_small(components.withColumnRenamed("node", "doc_id"))
+    component = F.coalesce("component", "doc_id")
+    return rows.join(known, "doc_id", "left").withColumn("component", component)
+
+
 def _merge(batches: Batches, limit: int, level: int | None = None) -> Iterator[Columns]:
     """Label the nodes of every ``limit`` links: by a random order of the level, or else by id."""
     held, rows = [], 0

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.llm.components import connected_components
+from starsift.llm.hamming_join import HammingJoin
 from starsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from starsift.llm.signatures import MultiIndex, minhash, shingle_sets
 from starsift.operators import joins
@@ -62,6 +63,20 @@ def test_classes_match_brute_force_whatever_the_plan(
     assert_same_rows(found, brute_force(rows))
 
 
+def test_a_shared_passage_crowds_no_comparison(spark, monkeypatch):
+    rows = [(seed, f"{prose(0, 100)} {prose(seed, 60)}") for seed in range(1, 301)]
+    compared, open_tiles = [], HammingJoin._open_tiles
+
+    def record(join, members):
+        compared.extend(count for _, count in members.groupBy("key").count().collect())
+        return open_tiles(join, members)
+
+    monkeypatch.setattr(HammingJoin, "_open_tiles", record)
+    classes = near_duplicate_classes(documents(spark, rows), block_rows=16)
+    assert classes.where("kept").count() == len(rows)
+    assert max(compared) <= 17
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rows = odd_rows() + [(20, "a b c d e f g"), (21, "A\tb c d e f\ng H"), (22, "b c d e f g")]
     rows += [(23, "ONE "), (24, "É"), (25, "é"), (26, "another text with that id"), (27, "no id")]
