@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
-from starsift.operators.joins import join_null_safe
+from starsift.operators.joins import is_broadcastable, join_null_safe
 from starsift.runtime import cut_lineage, small_frame
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -70,9 +70,8 @@ def mix_sources(
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("doc_id", "source")]
     annotations = ["copy", "shuffle_key"] if annotate else []
-    rows = docs.drop(*annotations).select(
-        F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), *fields, "text").alias("key")
-    )
+    key = F.xxhash64(F.lit(seed), *fields, "text").alias("key")
+    rows = docs.drop(*annotations).select(F.struct("*").alias("row"), "doc_id", "source", key)
     tables = cut_lineage(_poisson_tables(rates))
     table_bytes = 8 * F.size("masses") + F.coalesce(F.octet_length("source"), F.lit(0))
     most = F.max(F.col("least") + F.size("masses"))
@@ -129,13 +128,26 @@ def _invert(masses: Column, draw: Column) -> Column:
 
 
 def _with_distinct_keys(rows: DataFrame) -> DataFrame:
-    """Give each further occurrence of a row another ``key``. Without any, no text is shuffled."""
-    most = rows.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    if most <= 1:
+    """Give each further occurrence of a row another ``key``.
+
+    Equal rows share an id, so the ids alone tell which rows have to be grouped, if any.
+    """
+
+    def renumber(some: DataFrame) -> DataFrame:
+        key = F.when(F.col("copy") > 0, F.xxhash64("copy", "key")).otherwise(F.col("key"))
+        occurrences = _repeat(some.groupBy(*rows.columns).count(), most)
+        return occurrences.withColumn("key", key).select(*rows.columns)
+
+    repeated = cut_lineage(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    most = repeated.agg(F.max("count")).first()[0]
+    if most is None:
         return rows
-    key = F.when(F.col("copy") > 0, F.xxhash64("copy", "key")).otherwise(F.col("key"))
-    occurrences = _repeat(rows.groupBy("key", "source", "row").count(), most)
-    return occurrences.select("row", "source", key.alias("key"))
+    if not is_broadcastable(repeated):
+        return renumber(rows)
+    single, several = (
+        join_null_safe(rows, F.broadcast(repeated), ["doc_id"], how) for how in ("anti", "semi")
+    )
+    return single.union(renumber(several))
 
 
 def _repeat(rows: DataFrame, most: int) -> DataFrame:

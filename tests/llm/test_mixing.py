@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import mixing
 from starsift.llm.mixing import mix_sources, source_rates
+from starsift.operators import joins
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
@@ -56,11 +57,13 @@ def test_neither_the_layout_nor_the_plan_changes_the_mix_but_the_seed_does(docs,
     assert tuples(mix_sources(docs, rates, seed=1)) != first
 
 
-def test_equal_rows_are_drawn_independently_and_scattered(spark):
+def test_equal_rows_are_drawn_independently_and_scattered(spark, monkeypatch):
     copies = spark.range(9000).selectExpr("7L AS doc_id", "'same' AS text", "'s' AS source")
-    mixed = mix_sources(copies, frame(spark, [("s", 0.5)], "source string, rate double"))
-    keys = tuples(mixed.select("shuffle_key"))
+    rates = frame(spark, [("s", 0.5)], "source string, rate double")
+    keys = tuples(mix_sources(copies, rates).select("shuffle_key"))
     assert len(set(keys)) == len(keys) == pytest.approx(4500, rel=0.06)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert tuples(mix_sources(copies, rates).select("shuffle_key")) == keys
 
 
 def test_odd_rows_keep_their_columns(spark):
