@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 # Text that is processed at once. The arrays made from it are some twenty times as large.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def whole_text() -> Column:
@@ -47,6 +47,7 @@ def map_batches(
         for columns in function(batch for batch in batches if batch.num_rows):
             arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
+        _release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -66,6 +67,7 @@ def text_column(
     def of_texts(texts: pa.Array) -> pa.Array:
         slices = row_slices(to_bytes(texts)[1], TEXT_BYTES)
         parts = [_as_arrow(function(shared.value, texts[rows]), arrow_type) for rows in slices]
+        _release_memory()
         return pa.concat_arrays(parts or [pa.array([], arrow_type)])
 
     return of_texts(whole_text())
@@ -110,6 +112,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and what Arrow keeps for itself is of no use to numpy."""
+    pa.default_memory_pool().release_unused()
+
+
 def _as_arrow(values: Any, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

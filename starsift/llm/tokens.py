@@ -17,7 +17,7 @@ from starsift.llm.arrays import offsets_of, row_slices, to_binary, to_bytes
 TOKEN_ID = np.dtype("<u4")
 
 # Text to encode at once: enough to pay for a look at all remembered words.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_WORD_BYTES = 48
@@ -93,14 +93,18 @@ class TokenEncoder:
         return tokenizer
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each distinct word, from memory or else from the library."""
-        places = pc.index_in(words, self._words)
-        is_new = places.is_null().to_numpy(zero_copy_only=False)
-        new_words = words.filter(is_new)
+        """The ids of each distinct word, from memory or else from the library.
+
+        The memory is looked up in the batch, whose hash table is much the smaller.
+        """
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_words = words.take(new)
         new_ids = self._tokenize(new_words)
-        known_then_new = pa.concat_arrays([self._ids.take(places.drop_null()), new_ids])
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
         self._remember(new_words, new_ids)
-        return known_then_new.take(np.argsort(np.argsort(is_new, kind="stable"), kind="stable"))
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
