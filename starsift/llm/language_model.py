@@ -33,7 +33,8 @@ END_WORD = ""
 MAX_COMMON_WORDS = 1 << 19
 MAX_COMMON_WORD_BYTES = 40
 
-AVERAGED_BLOCK = 4096
+# The weights are averaged in blocks of this size, so that many tasks share the summing.
+AVERAGED_BLOCK = 512
 
 # Large batches repeat fewer words, and fill more lanes beside their longest text.
 BATCH_BYTES = 8 << 20
@@ -217,7 +218,7 @@ def _train_and_average(texts: DataFrame, shared: Broadcast, weights: np.ndarray)
 
     def train(batches: Batches) -> Iterator[Columns]:
         vocabulary = shared.value
-        words = (split_words(batch["text"]) for batch in text_batches(batches))
+        words = (split_words(batch["text"]) for batch in text_batches(batches, BATCH_BYTES))
         trained, seen = vocabulary.network.train(weights, (vocabulary.tokens(w)[0] for w in words))
         if seen:
             cuts, _ = cut_rows(np.array([0, len(trained)]), AVERAGED_BLOCK)
