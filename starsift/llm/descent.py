@@ -111,9 +111,9 @@ class Descent:
         schema = f"vec_id long, neighbours {NEIGHBOURS_TYPE}, roots array<long>"
         finds = map_groups(members, ["group"], self._local_join, schema)
 
-        def merged(name: str) -> Column:
-            distinct = F.array_distinct(F.flatten(F.collect_list(name)))
-            return F.sort_array(distinct, asc=False).alias(name)
+        # Sorted, a repeated neighbour follows itself; ``array_distinct`` would compare all pairs.
+        def is_first(neighbour: Column, place: Column) -> Column:
+            return ~neighbour["id"].eqNullSafe(F.get("met", place - 1)["id"])
 
         links = F.size(F.filter("neighbours", lambda neighbour: neighbour["linked"]))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.neighbours)), F.lit(0))
@@ -126,9 +126,11 @@ class Descent:
             .agg(
                 F.first("embedding", ignorenulls=True).alias("embedding"),
                 F.max("copies").alias("copies"),
-                merged("neighbours"),
-                merged("roots"),
+                F.sort_array(F.flatten(F.collect_list("neighbours")), asc=False).alias("met"),
+                F.array_distinct(F.flatten(F.collect_list("roots"))).alias("roots"),
             )
+            .withColumn("neighbours", F.filter("met", is_first))
+            .drop("met")
             .withColumn("links", F.least(links, F.lit(self.max_neighbours)))
             .withColumn("floor", F.coalesce(last["cosine"], F.lit(NO_FLOOR)))
             .withColumn("neighbours", F.slice("neighbours", 1, capacity.cast("int")))
