@@ -150,8 +150,9 @@ def _scan_lists(
 
     blocks = map_batches(queries.repartition(count // QUERIES_PER_TASK + 1), probe, PROBE_SCHEMA)
     shards = F.sequence(F.lit(0), shard_count(index.list_sizes, index.shard_rows) - 1)
-    pairs = blocks.withColumn("shard", F.explode(shards)).join(index.segments, ["list", "shard"])
-    return map_batches(pairs, scan, MATCH_SCHEMA)
+    # Spark takes the blocks for as small as the queries, and would otherwise broadcast them.
+    blocks = blocks.withColumn("shard", F.explode(shards)).hint("merge")
+    return map_batches(blocks.join(index.segments, ["list", "shard"]), scan, MATCH_SCHEMA)
 
 
 def _scan_segment(quantiser: Quantiser, pair: dict, k: int, confidence: float) -> Columns:

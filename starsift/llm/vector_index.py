@@ -74,15 +74,19 @@ class VectorIndex:
 
 
 def build_index(
-    table: DataFrame, *, max_lists: int = 4096, shard_rows: int = 65_536, seed: int = DEFAULT_SEED
+    table: DataFrame,
+    *,
+    max_lists: int = 4096,
+    shard_values: int = 1 << 22,
+    seed: int = DEFAULT_SEED,
 ) -> VectorIndex:
     """Index all :func:`usable_vectors` in about ``sqrt(rows)`` lists, but at most ``max_lists``.
 
     Only the centroids come from a sample, of ``SAMPLE_ROWS_PER_LIST`` rows a list. A list of any
-    size is kept whole, in shards of about ``shard_rows`` rows.
+    size is kept whole, in shards of about ``shard_values`` numbers.
     """
     vectors = usable_vectors(table)
-    dimension = vectors.dimension
+    dimension, shard_rows = vectors.dimension, math.ceil(shard_values / vectors.dimension)
     lists = min(math.isqrt(vectors.count), max_lists, MAX_SAMPLE_VALUES // (4 * dimension), 0xFFFF)
     _, sample = sample_vectors(vectors, SAMPLE_ROWS_PER_LIST * lists, seed)
     quantiser = table.sparkSession.sparkContext.broadcast(_fit_quantiser(sample, lists, seed))

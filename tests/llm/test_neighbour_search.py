@@ -20,9 +20,9 @@ def brute_force(matrix: np.ndarray, queries: range, k: int = 10) -> list[tuple]:
     return found
 
 
-def search_every(spark, matrix: np.ndarray, step: int, shard_rows: int = 65_536, **settings):
+def search_every(spark, matrix: np.ndarray, step: int, shard_values: int = 1 << 22, **settings):
     table = embeddings(spark, enumerate(matrix.tolist()))
-    index = build_index(table, shard_rows=shard_rows)
+    index = build_index(table, shard_values=shard_values)
     assert index.list_sizes.sum() == len(matrix)
     return tuples(nearest_neighbours(index, table.where(f"vec_id % {step} = 0"), **settings))
 
@@ -44,7 +44,7 @@ def test_recall_holds_beyond_the_audited_queries_and_scores_are_exact(spark, spr
 def test_a_hot_list_of_copies_is_sharded_and_ties_go_to_smaller_ids(spark):
     matrix = np.random.default_rng(0).normal(size=(600, 8)).astype("f4")
     matrix[::3] = matrix[0]
-    found = search_every(spark, matrix, 20, shard_rows=16, min_recall=1.0)
+    found = search_every(spark, matrix, 20, shard_values=16 * 8, min_recall=1.0)
     assert_same_rows([row[:4] for row in found], brute_force(matrix, range(0, 600, 20)))
 
 
