@@ -1,8 +1,7 @@
 """Text quality by compression: good text shrinks more with a dictionary made of good text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,9 @@ WINDOW_BYTES = 1024
 # A few words compress alike under any dictionary, so this much typical text is added to each.
 PRIOR_BYTES = 96
 
+# The sample is fetched in this many parts, so that only one copy of it is ever held.
+SAMPLE_FETCHES = 8
+
 CALIBRATION_FOLDS = 4
 TEXT_PER_DICTIONARY_BYTE = 6
 MIN_DICTIONARY_BYTES = 1024
@@ -35,13 +37,14 @@ class Dictionaries:
     @classmethod
     def train(cls, texts: np.ndarray, is_good: np.ndarray, size: int) -> "Dictionaries":
         """Lines that both kinds of text hold, such as licences, enter neither dictionary."""
-        good, bad = ([text.splitlines() for text in texts[kind]] for kind in (is_good, ~is_good))
-        shared = set(chain.from_iterable(bad)).intersection(chain.from_iterable(good))
-        own = (
-            [b"\n".join(line for line in lines if line not in shared) for lines in kind]
-            for kind in (good, bad)
-        )
-        return cls(*[_dictionary(kind, size) for kind in own])
+        good, bad = texts[is_good], texts[~is_good]
+        bad_lines = {line for text in bad for line in text.splitlines()}
+        shared = bad_lines.intersection(line for text in good for line in text.splitlines())
+
+        def own_lines(text: bytes) -> bytes:
+            return b"\n".join(line for line in text.splitlines() if line not in shared)
+
+        return cls(_dictionary(map(own_lines, good), size), _dictionary(map(own_lines, bad), size))
 
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """By how many bytes the good dictionary compresses each whole text better than the bad."""
@@ -84,9 +87,10 @@ def fit_quality(
     built without it. Without both labels, every text gets the smoothed share of good ones, which
     is one half if there are no labels at all.
     """
-    sample = labelled_sample(docs, labels, label, bound).toArrow().sort_by("draw")
-    texts = np.array(sample["text"].cast(pa.large_binary()).to_pylist(), object)
-    is_good = sample["label"].to_numpy().astype(bool)
+    sample = labelled_sample(docs, labels, label, bound).coalesce(SAMPLE_FETCHES)
+    rows = sorted((row.draw, row.text.encode(), row.label) for row in sample.toLocalIterator())
+    texts = np.array([text for _, text, _ in rows], object)
+    is_good = np.array([good for _, _, good in rows], bool)
     if is_good.all() or not is_good.any():
         share = (is_good.sum() + 1) / (len(is_good) + 2)
         return QualityModel(Dictionaries(b"", b""), 0.0, np.zeros(1), np.array([share]))
@@ -124,7 +128,7 @@ def _margins(savings: np.ndarray, texts: Sequence[bytes], typical: float) -> np.
     return (savings + PRIOR_BYTES * typical) / (lengths + PRIOR_BYTES)
 
 
-def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
+def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little of it to train on."""
     windows = [window for text in texts for window in _windows(text)]
     np.random.default_rng(0).shuffle(windows)

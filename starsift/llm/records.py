@@ -86,7 +86,7 @@ def write_records(
     files.make_folder(folder)
     location = files.qualified(folder)
     shared = spark.sparkContext.broadcast(encoder)
-    id_type = np.dtype("<u2") if encoder.max_id < 1 << 16 else TOKEN_ID
+    id_type = np.dtype("<u2") if encoder.max_id() < 1 << 16 else TOKEN_ID
 
     def write_shard(batches: Batches) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:

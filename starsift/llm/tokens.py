@@ -68,7 +68,6 @@ class TokenEncoder:
     def __init__(self, tokenizer_path: str, end_id: int = 0):
         self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.max_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
         self.by_word = _has_independent_words(json.loads(self.definition))
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
@@ -85,6 +84,9 @@ class TokenEncoder:
         ids = np.insert(lists.values.to_numpy(), ends[1:], self.end_id)
         return ids.astype(TOKEN_ID, copy=False), ends + np.arange(len(ends))
 
+    def max_id(self) -> int:
+        return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
