@@ -13,6 +13,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_broadcastable(stored) else stored
 
 
+def row_digest(row: Column) -> Column:
+    """A key for grouping or ordering a struct, also one with maps or variants in it.
+
+    JSON tells the fields apart, and the plain text keeps the microseconds that JSON drops.
+    """
+    return F.sha2(F.concat(F.to_json(row), row.cast("string")), 256)
+
+
 def with_tiles(rows: DataFrame, identity: str, in_core: Column, block_rows: int) -> DataFrame:
     """Copy the rows of groups into tiles of two blocks, each of about ``block_rows`` rows.
 

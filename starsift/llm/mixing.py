@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
+from starsift.llm.joins import row_digest
 from starsift.operators.joins import is_broadcastable, join_null_safe
 from starsift.runtime import cut_lineage, small_frame
 
@@ -65,8 +66,9 @@ def mix_sources(
     is never gathered.
 
     Null ids, null or empty texts and a null source are drawn like any other, and a source without
-    a rate gives no copy. Each of several equal rows has its own draw. Other columns pass through,
-    except that those named like the new ones are replaced. An empty table gives an empty result.
+    a rate gives no copy. Each of several equal rows has its own draw, while rows that differ only
+    in other columns share theirs. Those columns pass through whatever their type, except that any
+    named like the new ones are replaced. An empty table gives an empty result.
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("doc_id", "source")]
     annotations = ["copy", "shuffle_key"] if annotate else []
@@ -135,8 +137,9 @@ def _with_distinct_keys(rows: DataFrame) -> DataFrame:
 
     def renumber(some: DataFrame) -> DataFrame:
         key = F.when(F.col("copy") > 0, F.xxhash64("copy", "key")).otherwise(F.col("key"))
-        occurrences = _repeat(some.groupBy(*rows.columns).count(), most)
-        return occurrences.withColumn("key", key).select(*rows.columns)
+        equal = some.groupBy("doc_id", "source", "key", row_digest(F.col("row")).alias("digest"))
+        counted = equal.agg(F.first("row").alias("row"), F.count("*").alias("count"))
+        return _repeat(counted, most).withColumn("key", key).select(*rows.columns)
 
     repeated = cut_lineage(rows.groupBy("doc_id").count().where(F.col("count") > 1))
     most = repeated.agg(F.max("count")).first()[0]

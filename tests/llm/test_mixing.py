@@ -73,3 +73,16 @@ def test_odd_rows_keep_their_columns(spark):
     assert mixed.dtypes == odd.dtypes
     assert set(tuples(mixed)) == set(tuples(odd))
     assert tuples(mix_sources(odd.limit(0), source_rates(odd.limit(0)))) == []
+
+
+def test_repeated_ids_keep_variants_and_times_a_microsecond_apart(spark):
+    repeated = spark.range(12, numPartitions=2).selectExpr(
+        "7L AS doc_id",
+        "'same' AS text",
+        "'s' AS source",
+        "parse_json(string(id % 2)) AS details",
+        "timestamp_micros(id % 3) AS fetched",
+    )
+    mixed = mix_sources(repeated, source_rates(repeated, epochs=20))
+    values = mixed.selectExpr("int(details)", "unix_micros(fetched)")
+    assert set(tuples(values)) == {(n % 2, n % 3) for n in range(6)}
