@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.components import connected_components, with_component
 from starsift.llm.hamming_join import SKETCH_SCHEMA, HammingJoin
-from starsift.llm.joins import broadcast_if_small
+from starsift.llm.joins import broadcast_if_small, row_digest
 from starsift.llm.signatures import MultiIndex
 from starsift.llm.tasks import ids_and_texts, map_batches
 from starsift.runtime import cut_lineage
@@ -67,7 +67,8 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their ``classes`` keep, with all their columns.
 
-    Of rows that share a kept id, the one with the smallest text stays. All null ids stay.
+    Of rows that share a kept id, the one with the smallest text stays. Ties go by a digest of the
+    whole row, so a repeated task or another layout keeps the same one. All null ids stay.
     """
     flagged = cut_lineage(
         classes.where(F.isnotnull("doc_id"))
@@ -79,6 +80,7 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     repeated = flagged.where("kept").select(F.col("id").alias("doc_id"))
     if repeated.isEmpty():
         return unique
-    row = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    order = F.struct(F.coalesce("text", F.lit("")), row_digest(F.struct("*")))
+    row = F.min_by(F.struct("*"), order).alias("row")
     rows = docs.join(broadcast_if_small(repeated), "doc_id", "semi")
     return unique.unionByName(rows.groupBy("doc_id").agg(row).select("row.*"))

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm.components import connected_components
 from starsift.llm.hamming_join import HammingJoin
@@ -91,6 +92,20 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in [*ids, None]])
 
 
+def test_the_same_of_several_tied_rows_stays_in_any_order(spark):
+    rows = [(1, "same", "a"), (1, "same", "b"), (2, None, "a"), (2, "", "a")]
+    classes = frame(spark, [(row[0], True) for row in rows], "doc_id long, kept boolean")
+
+    def kept(ordered):
+        docs = frame(spark, ordered, "doc_id long, text string, source string").coalesce(1)
+        docs = docs.withColumn("tags", F.create_map(F.lit("from"), "source"))
+        return tuples(drop_near_duplicates(docs, classes).drop("tags"))
+
+    forwards = kept(rows)
+    assert sorted(row[0] for row in forwards) == [1, 2]
+    assert_same_rows(kept(rows[::-1]), forwards)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert tuples(near_duplicate_classes(documents(spark, []))) == []
 
