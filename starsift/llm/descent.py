@@ -3,7 +3,7 @@
 The graph has one row per vector. In a pass, every node introduces a sample of its neighbours and
 reverse neighbours to each other, and each of them keeps the best that it met. Random hyperplanes
 supply the first acquaintances. Both steps deal vectors into small groups and compare within those,
-and every node joins a bounded number of groups, so neither a hub nor a dense spot can skew a task.
+and every group is of bounded size, so neither a hub nor a dense spot can skew a task.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import offsets_of, steps, to_lists
 from starsift.llm.components import local_roots
-from starsift.llm.joins import broadcast_if_small
+from starsift.llm.joins import TILE, broadcast_if_small, with_tiles
 from starsift.llm.tasks import Batches, Columns, map_batches, map_groups
 from starsift.llm.vectors import to_matrix, unit_rows
 from starsift.runtime import cut_lineage
@@ -53,6 +53,10 @@ class Descent:
         same_leaf = (1 - math.acos(self.threshold) / math.pi) ** self.leaf_bits(count)
         return math.ceil(math.log(miss_rate) / math.log1p(-min(same_leaf, 1 - miss_rate)))
 
+    def is_full(self) -> Column:
+        """Whether a node's list has no room for further links. Once full, it stays so."""
+        return F.col("links") >= self.max_neighbours
+
     def empty_graph(self, nodes: DataFrame) -> DataFrame:
         return nodes.withColumns(
             {
@@ -63,10 +67,13 @@ class Descent:
             }
         )
 
-    def leaves(self, graph: DataFrame, count: int, tables: range, sample: np.ndarray) -> DataFrame:
+    def leaves(
+        self, graph: DataFrame, count: int, tables: range, sample: np.ndarray
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Groups of the vectors on the same side of some hyperplanes, each halving the ``sample``.
 
-        A leaf that is far too large is dealt at random into several groups.
+        A leaf that is far too large is dealt at random into several groups, which fills the lists
+        of a dense spot cheaply. The rows of such leaves, if any, come second, for :meth:`reunions`.
         """
         bits, random = self.leaf_bits(count), np.random.default_rng([self.seed, tables.start])
         planes = random.normal(size=(self.dimension, len(tables) * bits))
@@ -83,9 +90,17 @@ class Descent:
         parts = F.ceil(F.count("*") / (2 * self.leaf_rows)).alias("parts")
         large = cut_lineage(located.groupBy("leaf").agg(parts).where(F.col("parts") > 1))
         part = F.pmod(F.xxhash64("leaf", "vec_id"), F.coalesce("parts", F.lit(1)))
-        return located.join(broadcast_if_small(large), "leaf", "left").select(
-            F.xxhash64("leaf", part).alias("group"), "vec_id"
-        )
+        located = located.join(broadcast_if_small(large), "leaf", "left")
+        divided = None if large.isEmpty() else located.where(F.col("parts") > 1).drop("parts")
+        return located.select(F.xxhash64("leaf", part).alias("group"), "vec_id"), divided
+
+    def reunions(self, graph: DataFrame, divided: DataFrame) -> DataFrame:
+        """Groups in which any two nodes of a ``divided`` leaf meet, unless one's list is full."""
+        rows = cut_lineage(divided.join(graph.where(~self.is_full()).select("vec_id"), "vec_id"))
+        sizes = cut_lineage(rows.groupBy("leaf").agg(F.count("*").alias("fringe_rows")))
+        rows = rows.join(broadcast_if_small(sizes), "leaf").withColumn("core_rows", F.lit(0))
+        tiles = with_tiles(rows, "vec_id", F.lit(False), self.leaf_rows)
+        return tiles.select(F.xxhash64("leaf", *TILE).alias("group"), "vec_id")
 
     def neighbourhoods(self, graph: DataFrame, turn: int) -> DataFrame:
         """Per node, a group of a fresh sample of its neighbours and its reverse neighbours."""

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.llm.arrays import steps
 from starsift.llm.components import connected_components
-from starsift.llm.descent import Descent
+from starsift.llm.descent import COSINES_AT_ONCE, Descent
 from starsift.llm.joins import TILE, broadcast_if_small, with_tiles
 from starsift.llm.tasks import Batches, Columns, map_batches, map_groups
 from starsift.llm.vectors import Vectors, sample_vectors, to_matrix, unit_rows, usable_vectors
@@ -30,6 +30,12 @@ SETTLED_GROWTH = 0.005
 
 BLOCK_ROWS = 1024
 
+# The centres of dense groups meet all nodes in pages of about so many numbers.
+PAGE_VALUES = 1 << 20
+
+# Covers the rounding of angles, always in favour of comparing a pair.
+ANGLE_SLACK = 1e-6
+
 
 def vector_duplicate_classes(
     table: DataFrame,
@@ -48,8 +54,9 @@ def vector_duplicate_classes(
     Pairs found with a cosine of at least ``threshold`` in double precision are linked, and no
     others. ``component_id`` is the smallest id that links reach, and that row is kept.
 
-    Equal vectors are one node. Lists start at ``neighbours`` entries and grow when saturated; the
-    links of nodes that saturate even ``max_neighbours`` are counted exactly, without listing them.
+    Equal vectors are one node. Lists start at ``neighbours`` entries and grow when saturated. A node
+    that saturates even ``max_neighbours`` gets all its links exactly, whatever their other end:
+    they are counted at both ends and join components, without being listed.
     ``audit_rows`` random nodes are compared with all others. Passes go on until the graph has
     settled and they have ``min_recall`` of their links, or else for ``max_passes``, with a warning.
 
@@ -65,10 +72,7 @@ def vector_duplicate_classes(
     distinct = Vectors(nodes, vectors.dimension, nodes.count())
     graph, recall = _descend(descent, distinct, min_recall, audit_rows, max_passes)
 
-    components = connected_components(
-        graph.select(F.col("vec_id"), F.explode("roots")).toDF("a", "b")
-    )
-    counts = cut_lineage(_link_counts(descent, graph, components))
+    components, counts = _resolve(descent, graph)
     copied = nodes.where(F.col("copies") > 1).select("embedding", F.col("vec_id").alias("node"))
     copies = cut_lineage(rows.join(copied, "embedding").select("vec_id", "node"))
     component = F.coalesce("component", "node")
@@ -99,16 +103,21 @@ def _descend(
     sample = unit_rows(sample)
     truth = F.broadcast(_true_links(descent, nodes, ids, sample))
     tables, links = range(descent.tables_for(nodes.count, SEED_MISS_RATE)), None
+    divided = None
     for turn in range(max_passes):
         groups = [descent.neighbourhoods(graph, turn)] if turn else []
+        if divided is not None:
+            groups.append(descent.reunions(graph, divided))
+            divided = None
         if tables:
-            groups.append(descent.leaves(graph, nodes.count, tables[:TABLES_PER_PASS], sample))
+            leaves, divided = descent.leaves(graph, nodes.count, tables[:TABLES_PER_PASS], sample)
+            groups.append(leaves)
             tables = tables[TABLES_PER_PASS:]
         graph, before = descent.refine(graph, reduce(DataFrame.union, groups)), links
         audited = F.coalesce(F.avg(F.col("links") / F.col("true_links")), F.lit(1.0))
         links, recall = graph.join(truth, "vec_id", "left").agg(F.sum("links"), audited).first()
         logger.info("Pass %d: %d list entries are links, recall %.4f", turn, links, recall)
-        if turn and not tables and links - before <= SETTLED_GROWTH * links:
+        if turn and not tables and divided is None and links - before <= SETTLED_GROWTH * links:
             if recall >= min_recall:
                 break
             tables = range(tables.stop, tables.stop + TABLES_PER_PASS)
@@ -135,58 +144,53 @@ def _true_links(descent: Descent, nodes: Vectors, ids: np.ndarray, sample: np.nd
     return small_frame(nodes.rows.sparkSession, rows, "vec_id long, true_links long")
 
 
-def _link_counts(descent: Descent, graph: DataFrame, components: DataFrame) -> DataFrame:
-    """Per ``node`` with any, the number of other vectors that one of its copies is linked to.
+def _resolve(descent: Descent, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per linked ``node``: its ``component``, and the ``n_links`` of one of its copies.
 
-    A link stands in the list of each end that is not full, so only those between two full lists
-    have to be counted anew.
+    Links between two lists with room are read from the lists; all others are found exactly.
     """
-    graph = graph.withColumnRenamed("vec_id", "node")
-    is_full = F.col("links") >= descent.max_neighbours
-    listed = (
-        graph.where(~is_full)
-        .select("node", F.inline("neighbours"))
-        .where("linked")
-        .selectExpr("stack(2, node, id, id, node) AS (node, other)")
-        .distinct()
-    )
+    graph = graph.withColumnRenamed("vec_id", "node").withColumn("full", descent.is_full())
+    components = connected_components(graph.select("node", F.explode("roots")).toDF("a", "b"))
+    listed = graph.where(~F.col("full")).select("node", F.inline("neighbours")).where("linked")
     copied = cut_lineage(graph.where(F.col("copies") > 1).select("node", "copies"))
-    weighed = listed.join(broadcast_if_small(copied.toDF("other", "copies")), "other", "left")
-    counts = weighed.select("node", F.coalesce("copies", F.lit(1)).alias("n_links"))
-    counts = counts.union(copied.select("node", F.col("copies") - 1))
-    full = graph.where(is_full).select("node", "embedding", "copies")
+    counts = copied.select("node", (F.col("copies") - 1).alias("n_links"))
+    full = graph.where(F.col("full")).select(F.col("node").alias("id"))
     if not full.isEmpty():
-        counts = counts.union(
-            _count_dense(descent, full.join(broadcast_if_small(components), "node"))
+        nodes = graph.join(broadcast_if_small(components), "node", "left").select(
+            "node", "embedding", "copies", "full", F.nvl("component", "node").alias("component")
         )
-    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        dense = cut_lineage(_count_dense(descent, nodes))
+        components = connected_components(
+            components.union(dense.select("node", "component")).toDF("a", "b")
+        )
+        counts = counts.union(dense.select("node", "n_links"))
+        listed = listed.join(broadcast_if_small(full), "id", "left_anti")
+    listed = listed.selectExpr("stack(2, node, id, id, node) AS (node, other)").distinct()
+    weighed = listed.join(broadcast_if_small(copied.toDF("other", "copies")), "other", "left")
+    counts = counts.union(weighed.select("node", F.coalesce("copies", F.lit(1))))
+    return components, cut_lineage(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
 
 def _count_dense(descent: Descent, nodes: DataFrame) -> DataFrame:
-    """Partial counts that add up to the exact links among the ``nodes`` of each component.
+    """All links that have a full end, as ``n_links`` per ``node`` and ``component`` it reaches.
 
-    Nodes within half the threshold's angle of the component's centre are all linked to each
-    other, by the triangle inequality. Only the others are compared, in tiles that give counts.
+    The full nodes of a component are a group. Those within half the threshold's angle of its
+    centre are all linked to each other, by the triangle inequality. The other members, and the
+    group's :func:`_guests`, are compared with every member, in tiles that give counts.
     """
-    sums = (
-        nodes.select("component", F.posexplode("embedding"))
-        .groupBy("component", "pos")
-        .agg(F.avg("col").alias("mean"))
-    )
-    centre = F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
-    centres = cut_lineage(sums.groupBy("component").agg(centre))
-    lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
-    closeness = F.nanvl(F.try_divide(_dot("embedding", "centre"), lengths), F.lit(-1.0))
-    in_core = (closeness >= math.cos(math.acos(descent.threshold) / 2) + 1e-9).eqNullSafe(True)
-    nodes = cut_lineage(nodes.join(centres, "component").withColumn("core", in_core).drop("centre"))
+    centres, members = _around_centres(descent, nodes.where(F.col("full")).drop("full"))
+    in_core = F.col("angle") <= math.acos(descent.threshold) / 2 - ANGLE_SLACK
     sizes = cut_lineage(
-        nodes.groupBy("component").agg(
-            F.count_if("core").alias("core_rows"),
-            F.count_if(~F.col("core")).alias("fringe_rows"),
-            F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
+        members.groupBy("component").agg(
+            F.count_if(in_core).alias("core_rows"),
+            F.count_if(~in_core).alias("fringe_rows"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.max("angle").alias("radius"),
         )
     )
-    nodes = nodes.join(broadcast_if_small(sizes), "component")
+    sizes = broadcast_if_small(sizes)
+    guests = _guests(descent, nodes, cut_lineage(centres.join(sizes, "component")))
+    members, guests = members.join(sizes, "component"), guests.join(sizes, "component")
 
     def count(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         units = unit_rows(to_matrix(batch["embedding"], descent.dimension))
@@ -196,15 +200,101 @@ def _count_dense(descent: Descent, nodes: DataFrame) -> DataFrame:
             left, right = tile[blocks[tile] == low[tile]], tile[blocks[tile] == high[tile]]
             linked = (units[left] @ units[right].T >= descent.threshold) & (left[:, None] != right)
             counts[left], counts[right] = linked @ copies[right], copies[left] @ linked
-        yield {"node": batch["node"], "n_links": counts}
+        yield {"node": batch["node"], "component": batch["component"], "n_links": counts}
+
+    columns = "node", "embedding", "copies", "component", "block", *TILE
+    tiles = with_tiles(members, "node", in_core, BLOCK_ROWS).select(*columns)
+    tiles = tiles.union(_guest_tiles(members, guests).select(*columns))
+    schema = "node long, component long, n_links long"
+    compared = map_groups(tiles, ["component", *TILE], count, schema)
+    other_copies = F.col("core_copies") - F.col("copies")
+    return (
+        compared.union(members.where(in_core).select("node", "component", other_copies))
+        .where(F.col("n_links") > 0)
+        .groupBy("node", "component")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
+def _around_centres(descent: Descent, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``centre`` of each component, and the ``members`` with their ``angle`` to it."""
+
+    def add(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            components, places = np.unique(batch["component"].to_numpy(), return_inverse=True)
+            sums = np.zeros((len(components), descent.dimension))
+            np.add.at(sums, places, unit_rows(to_matrix(batch["embedding"], descent.dimension)))
+            yield {"component": components, "sums": list(sums)}
 
-    tiles = with_tiles(nodes.drop("core_copies"), "node", F.col("core"), BLOCK_ROWS)
-    compared = map_groups(tiles, ["component", *TILE], count, "node long, n_links long")
-    return compared.union(
-        nodes.where("core").select("node", F.col("core_copies") - F.col("copies"))
+    def measure(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            units = unit_rows(to_matrix(batch["embedding"], descent.dimension))
+            cosines = (units * unit_rows(to_matrix(batch["centre"], descent.dimension))).sum(axis=1)
+            yield dict(zip(batch.column_names, batch.columns), angle=np.arccos(cosines.clip(-1, 1)))
+
+    sums = (
+        map_batches(members, add, "component long, sums array<double>")
+        .select("component", F.posexplode("sums"))
+        .groupBy("component", "pos")
+        .agg(F.sum("col").alias("total"))
+    )
+    total = F.array_sort(F.collect_list(F.struct("pos", "total")))["total"]
+    # The bounds hold around any direction, so an arbitrary one serves where the members cancel.
+    any_direction = F.array_repeat(F.lit(1.0), descent.dimension)
+    centre = F.when(F.exists(total, lambda x: x != 0), total).otherwise(any_direction)
+    centres = cut_lineage(sums.groupBy("component").agg(centre.alias("centre")))
+    schema = f"{_node_schema(members)}, angle double"
+    return centres, cut_lineage(map_batches(members.join(centres, "component"), measure, schema))
+
+
+def _guests(descent: Descent, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes outside a group that may be linked to a member, under the group's ``component``.
+
+    They lie within the group's radius plus the threshold's angle of its centre. Full nodes only
+    visit the groups of smaller components, so that a link between two groups is counted once.
+    """
+    margin = math.acos(descent.threshold) + ANGLE_SLACK
+
+    def visit(page: pa.Table, batches: Batches) -> Iterator[Columns]:
+        hosts, reach = page["component"].to_numpy(), page["radius"].to_numpy() + margin
+        centres = unit_rows(to_matrix(page["centre"].combine_chunks(), descent.dimension))
+        bars = np.where(reach < math.pi, np.cos(reach), -np.inf)
+        for batch in batches:
+            for rows in steps(batch.num_rows, COSINES_AT_ONCE // len(hosts)):
+                some = batch[rows]
+                cosines = unit_rows(to_matrix(some["embedding"], descent.dimension)) @ centres.T
+                full, homes = (np.asarray(some[name])[:, None] for name in ("full", "component"))
+                visitors, visited = np.nonzero((cosines >= bars) & (~full | (homes > hosts)))
+                for visits in steps(len(visitors), BLOCK_ROWS):
+                    found = dict(zip(some.column_names, some.take(visitors[visits]).columns))
+                    yield found | {"component": hosts[visited[visits]]}
+
+    pages, parts = math.ceil(groups.count() * descent.dimension / PAGE_VALUES), []
+    for number in range(pages):
+        page = groups.where(F.pmod(F.xxhash64("component"), F.lit(pages)) == number).toArrow()
+        if page.num_rows:
+            parts.append(cut_lineage(map_batches(nodes, partial(visit, page), _node_schema(nodes))))
+    return reduce(DataFrame.union, parts)
+
+
+def _guest_tiles(members: DataFrame, guests: DataFrame) -> DataFrame:
+    """Tiles in which each guest meets each member once. Blocks of guests have negative numbers."""
+    sizes = cut_lineage(guests.groupBy("component").agg(F.count("*").alias("guest_rows")))
+    member_blocks = F.ceil((F.col("core_rows") + F.col("fringe_rows")) / BLOCK_ROWS)
+    guest_blocks = F.ceil(F.col("guest_rows") / BLOCK_ROWS)
+    is_guest, draw = F.isnull("angle"), F.xxhash64("node")
+    block = F.when(is_guest, -1 - F.pmod(draw, guest_blocks)).otherwise(F.pmod(draw, member_blocks))
+    partners = F.when(is_guest, F.sequence(F.lit(0), member_blocks - 1))
+    return (
+        members.unionByName(guests, allowMissingColumns=True)
+        .join(broadcast_if_small(sizes), "component")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners.otherwise(F.sequence(-guest_blocks, F.lit(-1)))))
+        .withColumn("low_block", F.least("block", "partner"))
+        .withColumn("high_block", F.greatest("block", "partner"))
     )
 
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _node_schema(nodes: DataFrame) -> str:
+    embedding = nodes.schema["embedding"].dataType.simpleString()
+    return f"node long, embedding {embedding}, copies long, component long"

@@ -1,5 +1,8 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import vector_duplicates
 from starsift.llm.descent import Descent
@@ -25,6 +28,17 @@ def planted(groups: list[tuple[int, float]], singles: int, dimension: int = 32)
     return (matrix * random.choice([1, 4], (len(matrix), 1))).astype(np.float32)
 
 
+def tilted(degrees: float, axes: range, dimension: int = 64) -> np.ndarray:
+    """The first axis, turned by ``degrees`` towards each of the other ``axes``."""
+    basis, angle = np.eye(dimension), np.radians(degrees)
+    return np.cos(angle) * basis[0] + np.sin(angle) * basis[axes]
+
+
+def crowd(centre: np.ndarray, size: int) -> np.ndarray:
+    """Distinct vectors that are all but equal to ``centre``."""
+    return centre + 1e-4 * np.random.default_rng(size).normal(size=(size, centre.shape[-1]))
+
+
 def test_pairs_copies_and_dense_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 64)
     matrix = planted([(2, 0.1)] * 30 + [(40, 0.12), (200, 0.0), (400, 0.15), (150, 0.05)], 600)
@@ -51,6 +65,38 @@ def test_descent_finds_what_the_hyperplanes_miss_and_invents_nothing(spark, monk
     assert (refined <= expected).all() and refined.sum() >= 0.99 * expected.sum()
 
 
+def test_links_at_the_edge_of_dense_groups_are_counted_and_join_components(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(vector_duplicates, "PAGE_VALUES", 64)
+    spokes, bridge = range(2, 32), range(1, 2)
+    # A vector at 35 degrees is linked to one member only, the one at 17 degrees on its spoke.
+    parts = [crowd(tilted(0, bridge), 900), tilted(17, spokes), *[tilted(35, spokes)] * 2]
+    parts += [tilted(17, bridge), tilted(35, bridge), crowd(tilted(52, bridge), 500)]
+    matrix = np.concatenate([*parts, planted([], 1600, 64)]).astype(np.float32)
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    found = vector_duplicate_classes(table, neighbours=4, max_neighbours=8, leaf_rows=16)
+    assert_same_rows(found.drop("recall"), brute_force(matrix))
+
+
+def test_parts_of_a_dense_group_that_never_met_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "TABLES_PER_PASS", 1)
+    matrix = np.concatenate([crowd(np.ones(32), 200), planted([], 400)])
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    found = vector_duplicate_classes(table, max_neighbours=10, leaf_rows=16, max_passes=1)
+    assert tuples(found.where("vec_id < 200").select("component_id").distinct()) == [(0,)]
+
+
+def test_all_pairs_of_a_divided_leaf_meet_unless_a_list_is_full(spark):
+    rows = [(row, vector, 1) for row, vector in enumerate(crowd(np.ones(8), 60).tolist())]
+    nodes = frame(spark, rows, "vec_id long, embedding array<float>, copies long")
+    descent = Descent(8, 0.95, neighbours=4, max_neighbours=8, leaf_rows=4, seed=0)
+    graph = descent.empty_graph(nodes).withColumn("links", F.expr("if(vec_id < 40, 0, 8)"))
+    _, divided = descent.leaves(graph, 60, range(1), np.zeros((1, 8)))
+    groups = descent.reunions(graph, divided).groupBy("group").agg(F.collect_list("vec_id"))
+    met = {pair for _, ids in groups.collect() for pair in combinations(sorted(ids), 2)}
+    assert met == set(combinations(range(40), 2))
+
+
 def test_a_saturated_list_doubles_until_it_has_room(spark):
     matrix = planted([(10, 0.01), (30, 0.01)], 20)
     rows = [(row, vector, 1) for row, vector in enumerate(matrix.tolist())]
