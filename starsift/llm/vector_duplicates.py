@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from starsift.llm.descent import COSINES_AT_ONCE, Descent
 from starsift.llm.joins import TILE, broadcast_if_small, with_tiles
 from starsift.llm.tasks import Batches, Columns, map_batches, map_groups
 from starsift.llm.vectors import Vectors, sample_vectors, to_matrix, unit_rows, usable_vectors
-from starsift.runtime import cut_lineage, small_frame
+from starsift.runtime import cut_lineage
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 SEED_MISS_RATE = 0.02
 TABLES_PER_PASS = 8
 
-# The descent has settled when a pass adds less than this share of links.
+# The descent has settled when a pass adds at most this share of the links in lists with room.
 SETTLED_GROWTH = 0.005
 
 BLOCK_ROWS = 1024
@@ -37,6 +38,16 @@ PAGE_VALUES = 1 << 20
 ANGLE_SLACK = 1e-6
 
 
+class Audit(NamedTuple):
+    """The ``recall`` of sampled nodes, and how many have a true partner in another component."""
+
+    recall: float
+    separated: int
+
+    def meets(self, min_recall: float) -> bool:
+        return self.recall >= min_recall and not self.separated
+
+
 def vector_duplicate_classes(
     table: DataFrame,
     *,
@@ -57,8 +68,11 @@ def vector_duplicate_classes(
     Equal vectors are one node. Lists start at ``neighbours`` entries and grow when saturated. A node
     that saturates even ``max_neighbours`` gets all its links exactly, whatever their other end:
     they are counted at both ends and join components, without being listed.
-    ``audit_rows`` random nodes are compared with all others. Passes go on until the graph has
-    settled and they have ``min_recall`` of their links, or else for ``max_passes``, with a warning.
+
+    Up to ``audit_rows`` random nodes with full lists, and as many with room, are compared with all
+    others. ``recall`` is the mean share of their true links in ``n_links``, for the worse of the
+    two kinds. Passes go on until the graph has settled, ``recall`` reaches ``min_recall`` and all
+    their true partners are in their components, or else for ``max_passes``, with a warning.
 
     Rows that are not :func:`usable_vectors` have no links and are kept; a null id has a null
     component. Every input row gives one row. Rows that share an id count as one, with the smallest
@@ -70,9 +84,8 @@ def vector_duplicate_classes(
     nodes = cut_lineage(rows.groupBy("embedding").agg(*first_and_count))
     descent = Descent(vectors.dimension, threshold, neighbours, max_neighbours, leaf_rows, seed)
     distinct = Vectors(nodes, vectors.dimension, nodes.count())
-    graph, recall = _descend(descent, distinct, min_recall, audit_rows, max_passes)
+    components, counts, recall = _descend(descent, distinct, min_recall, audit_rows, max_passes)
 
-    components, counts = _resolve(descent, graph)
     copied = nodes.where(F.col("copies") > 1).select("embedding", F.col("vec_id").alias("node"))
     copies = cut_lineage(rows.join(copied, "embedding").select("vec_id", "node"))
     component = F.coalesce("component", "node")
@@ -94,16 +107,14 @@ def vector_duplicate_classes(
 
 def _descend(
     descent: Descent, nodes: Vectors, min_recall: float, audit_rows: int, max_passes: int
-) -> tuple[DataFrame, float]:
-    """The refined graph and its recall. A graph that settles too early gets more hyperplanes."""
-    graph, recall = descent.empty_graph(nodes.rows), 1.0
+) -> tuple[DataFrame, DataFrame, float]:
+    """Components, link counts and recall. A graph that settles too early gets more hyperplanes."""
+    graph = descent.empty_graph(nodes.rows)
     if nodes.count < 2:
-        return graph, recall
-    ids, sample = sample_vectors(nodes, audit_rows, descent.seed)
-    sample = unit_rows(sample)
-    truth = F.broadcast(_true_links(descent, nodes, ids, sample))
-    tables, links = range(descent.tables_for(nodes.count, SEED_MISS_RATE)), None
-    divided = None
+        return *_resolve(descent, graph), 1.0
+    sample = unit_rows(sample_vectors(nodes, audit_rows, descent.seed)[1])
+    tables, divided, links = range(descent.tables_for(nodes.count, SEED_MISS_RATE)), None, 0
+    links_with_room = F.sum(F.when(descent.is_full(), 0).otherwise(F.col("links")))
     for turn in range(max_passes):
         groups = [descent.neighbourhoods(graph, turn)] if turn else []
         if divided is not None:
@@ -114,34 +125,80 @@ def _descend(
             groups.append(leaves)
             tables = tables[TABLES_PER_PASS:]
         graph, before = descent.refine(graph, reduce(DataFrame.union, groups)), links
-        audited = F.coalesce(F.avg(F.col("links") / F.col("true_links")), F.lit(1.0))
-        links, recall = graph.join(truth, "vec_id", "left").agg(F.sum("links"), audited).first()
-        logger.info("Pass %d: %d list entries are links, recall %.4f", turn, links, recall)
-        if turn and not tables and divided is None and links - before <= SETTLED_GROWTH * links:
-            if recall >= min_recall:
-                break
+        links, with_room = graph.agg(F.sum("links"), links_with_room).first()
+        logger.info("Pass %d: %d links are listed, %d in lists with room", turn, links, with_room)
+        if turn and not tables and divided is None and links - before <= SETTLED_GROWTH * with_room:
+            components, counts = _resolve(descent, graph)
+            audit = _audit(descent, graph, components, counts, audit_rows)
+            if audit.meets(min_recall):
+                return components, counts, audit.recall
             tables = range(tables.stop, tables.stop + TABLES_PER_PASS)
-    if recall < min_recall:
-        logger.warning("The audited recall is only %.3f after %d passes", recall, max_passes)
-    return graph, recall
+    components, counts = _resolve(descent, graph)
+    audit = _audit(descent, graph, components, counts, audit_rows)
+    logger.warning(
+        "Stopped after %d passes: recall %.3f, and %d audited nodes are cut off from a partner",
+        max_passes,
+        *audit,
+    )
+    return components, counts, audit.recall
 
 
-def _true_links(descent: Descent, nodes: Vectors, ids: np.ndarray, sample: np.ndarray) -> DataFrame:
-    """By brute force, how many links the lists of the sampled nodes should hold, if any."""
+def _audit(
+    descent: Descent, graph: DataFrame, components: DataFrame, counts: DataFrame, audit_rows: int
+) -> Audit:
+    """Check the ``components`` and ``counts`` of sampled nodes against all their true partners.
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        counts = np.zeros(len(ids), np.int64)
+    Full lists and those with room are sampled and judged apart, so that neither hides the other.
+    """
+    samples = []
+    for full, count in graph.groupBy(descent.is_full()).count().collect():
+        rows = graph.where(descent.is_full() == full).select("vec_id", "embedding")
+        kind = Vectors(rows, descent.dimension, count)
+        samples.append(sample_vectors(kind, audit_rows, descent.seed))
+    ids, sample = map(np.concatenate, zip(*samples))
+    sample = unit_rows(sample)
+
+    def meet(batches: Batches) -> Iterator[Columns]:
+        links, limits = np.zeros(len(ids), np.int64), np.iinfo(np.int64)
+        low, high = np.full(len(ids), limits.max), np.full(len(ids), limits.min)
         for batch in batches:
             units = unit_rows(to_matrix(batch["embedding"], descent.dimension))
-            for rows in steps(batch.num_rows, BLOCK_ROWS):
-                is_other = ids[:, None] != batch["vec_id"][rows].to_numpy()
-                counts += ((sample @ units[rows].T >= descent.threshold) & is_other).sum(axis=1)
-        yield {"vec_id": ids[counts > 0], "links": counts[counts > 0]}
+            others, copies, homes = (batch[c].to_numpy() for c in ("node", "copies", "component"))
+            for rows in steps(batch.num_rows, COSINES_AT_ONCE // len(ids)):
+                is_close = sample @ units[rows].T >= descent.threshold
+                audited, partners = np.nonzero(is_close & (ids[:, None] != others[rows]))
+                np.add.at(links, audited, copies[rows][partners])
+                np.minimum.at(low, audited, homes[rows][partners])
+                np.maximum.at(high, audited, homes[rows][partners])
+        met = links > 0
+        yield {"node": ids[met], "links": links[met], "low": low[met], "high": high[met]}
+
+    nodes = _placed_nodes(descent, graph, components)
+    truth = (
+        map_batches(nodes, meet, "node long, links long, low long, high long")
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"), F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    found = F.coalesce("n_links", F.lit(0)) - (F.col("copies") - 1)
+    is_separated = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    kinds = (
+        nodes.join(F.broadcast(cut_lineage(truth)), "node")
+        .join(counts, "node", "left")
+        .groupBy("full")
+        .agg(F.avg(found / F.col("links")).alias("recall"), F.count_if(is_separated).alias("apart"))
+        .collect()
+    )
+    recall = min((kind.recall for kind in kinds), default=1.0)
+    return Audit(recall, sum(kind.apart for kind in kinds))
+
 
-    counted = map_batches(nodes.rows, count, "vec_id long, links long")
-    total = F.least(F.sum("links"), F.lit(descent.max_neighbours)).alias("true_links")
-    rows = [row.asDict() for row in counted.groupBy("vec_id").agg(total).collect()]
-    return small_frame(nodes.rows.sparkSession, rows, "vec_id long, true_links long")
+def _placed_nodes(descent: Descent, graph: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``node`` with its vector, whether its list is ``full``, and its ``component``."""
+    nodes = graph.select(
+        F.col("vec_id").alias("node"), "embedding", "copies", descent.is_full().alias("full")
+    )
+    placed = nodes.join(broadcast_if_small(components), "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
 def _resolve(descent: Descent, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,17 +206,14 @@ def _resolve(descent: Descent, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Links between two lists with room are read from the lists; all others are found exactly.
     """
-    graph = graph.withColumnRenamed("vec_id", "node").withColumn("full", descent.is_full())
-    components = connected_components(graph.select("node", F.explode("roots")).toDF("a", "b"))
-    listed = graph.where(~F.col("full")).select("node", F.inline("neighbours")).where("linked")
-    copied = cut_lineage(graph.where(F.col("copies") > 1).select("node", "copies"))
+    lists = graph.withColumnRenamed("vec_id", "node")
+    components = connected_components(lists.select("node", F.explode("roots")).toDF("a", "b"))
+    listed = lists.where(~descent.is_full()).select("node", F.inline("neighbours")).where("linked")
+    copied = cut_lineage(lists.where(F.col("copies") > 1).select("node", "copies"))
     counts = copied.select("node", (F.col("copies") - 1).alias("n_links"))
-    full = graph.where(F.col("full")).select(F.col("node").alias("id"))
+    full = lists.where(descent.is_full()).select(F.col("node").alias("id"))
     if not full.isEmpty():
-        nodes = graph.join(broadcast_if_small(components), "node", "left").select(
-            "node", "embedding", "copies", "full", F.nvl("component", "node").alias("component")
-        )
-        dense = cut_lineage(_count_dense(descent, nodes))
+        dense = cut_lineage(_count_dense(descent, _placed_nodes(descent, graph, components)))
         components = connected_components(
             components.union(dense.select("node", "component")).toDF("a", "b")
         )

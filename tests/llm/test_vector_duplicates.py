@@ -97,6 +97,29 @@ def test_all_pairs_of_a_divided_leaf_meet_unless_a_list_is_full(spark):
     assert met == set(combinations(range(40), 2))
 
 
+def test_a_dense_group_does_not_end_the_search_for_other_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SEED_MISS_RATE", 0.6)
+    pair = np.concatenate([tilted(degrees, range(1, 2)) for degrees in (0, 18)])
+    pairs = [np.roll(pair, 2 * number, axis=1) for number in range(12)]
+    matrix = np.concatenate([*pairs, planted([(1500, 0.01)], 2700, 64)]).astype(np.float32)
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    found = vector_duplicate_classes(table, neighbours=4, max_neighbours=8).toArrow()
+    assert_same_rows(found.drop_columns("recall"), brute_force(matrix))
+    assert set(found["recall"].to_pylist()) == {1.0}
+
+
+def test_the_audit_sees_a_missed_bridge_between_full_lists(spark):
+    angles = [0] * 9 + [17, 35] + [52] * 9
+    rows = [(row, tilted(angle, range(1, 2))[0].tolist(), 1, 8) for row, angle in enumerate(angles)]
+    graph = frame(spark, rows, "vec_id long, embedding array<double>, copies long, links int")
+    components = graph.selectExpr("vec_id AS node", "vec_id - vec_id % 10 AS component")
+    counts = graph.selectExpr("vec_id AS node", "9L AS n_links")
+    descent = Descent(64, 0.95, neighbours=4, max_neighbours=8, leaf_rows=16, seed=0)
+    audit = vector_duplicates._audit(descent, graph, components, counts, audit_rows=20)
+    assert audit == pytest.approx((0.99, 2))
+    assert not audit.meets(0.9)
+
+
 def test_a_saturated_list_doubles_until_it_has_room(spark):
     matrix = planted([(10, 0.01), (30, 0.01)], 20)
     rows = [(row, vector, 1) for row, vector in enumerate(matrix.tolist())]
