@@ -14,7 +14,7 @@ import numpy as np
 
 from starsift.llm.arrays import offsets_of, owners, ranges, row_sums, steps
 
-# The token that ends a text, after which the state is reset, and the one for all rare words.
+# The token that ends a text, after which the state is reset, and the first for rare words.
 END, OTHER = 0, 1
 
 MAX_LANES = 512
@@ -35,7 +35,7 @@ class Weights:
 
 
 class Gru:
-    """A model over tokens whose ``unigram`` probabilities fall from the third one on."""
+    """A model over tokens with the given ``unigram`` probabilities; neighbours share a class."""
 
     def __init__(self, unigram: np.ndarray, hidden: int, window: int, learning_rate: float):
         self.hidden, self.window, self.learning_rate = hidden, window, learning_rate

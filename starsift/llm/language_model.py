@@ -1,8 +1,9 @@
 """Log-likelihoods of whole documents under a unigram model and a gated recurrent model.
 
-Both are distributions over the same outcomes: each distinct training token, and one for all
-unseen words. The recurrent model predicts the frequent words itself. What it leaves for the others
-is shared among them by their exact counts, so the two scores can be compared directly.
+Both are distributions over the distinct training tokens and an unseen word. The recurrent model
+reads and predicts the frequent words one by one, and all others by the bucket of their hash. A
+bucket's probability is shared by exact counts among its words and one unseen word of its own, so
+the two scores can be compared directly.
 """
 
 import math
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -33,6 +35,9 @@ END_WORD = ""
 MAX_COMMON_WORDS = 1 << 19
 MAX_COMMON_WORD_BYTES = 40
 
+# Buckets per square root of the number of words in them, so that they grow with the corpus.
+BUCKETS_PER_ROOT = 4
+
 # The weights are averaged in blocks of this size, so that many tasks share the summing.
 AVERAGED_BLOCK = 512
 
@@ -44,19 +49,35 @@ PARTIAL_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The network's tokens: the end, ``buckets`` of rarer words, and the ``predicted`` words."""
+
+    predicted: pa.Array
+    buckets: int
+
+    def encode(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self.predicted).fill_null(-1).to_numpy()
+        others = words.filter(places < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64)
+        tokens = places + OTHER + self.buckets
+        tokens[places < 0] = OTHER + hashes % self.buckets
+        return tokens
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The common words with their counts, most frequent first, and the network over the first."""
+    """The common words with their counts, most frequent first, and the network with its tokens."""
 
     words: pa.Array
     counts: np.ndarray
     texts: int
+    alphabet: Alphabet
     network: Gru
 
     def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The network's tokens of each text, its end included, and their offsets."""
-        predicted = self.words[: len(self.network.log_unigram) - OTHER - 1]
-        places = pc.index_in(words.distinct, predicted).fill_null(-1).to_numpy() + OTHER + 1
+        places = self.alphabet.encode(words.distinct)
         tokens = np.insert(places[words.codes], words.offsets[1:], END)
         return tokens, words.offsets + np.arange(len(words.offsets))
 
@@ -89,6 +110,9 @@ def fit_language_model(
     a part, every task trains a copy of the network by backpropagation through ``window`` tokens,
     and the copies are averaged. So the network, unlike the counts, depends on the partitioning.
 
+    The commonest ``predicted_words`` have a token each. All others, seen or not, are hashed into
+    buckets, whose number grows with the distinct words. Words of one bucket share their context.
+
     A null text counts as empty, and repeated rows count each time. Without documents, every token
     has the probability 1 in both models.
     """
@@ -97,15 +121,16 @@ def fit_language_model(
     counts = cut_lineage(counted.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct, n_texts, common = _summarise(counts)
 
-    frequencies = common["count"].to_numpy()
-    predicted = frequencies[:predicted_words] + SMOOTHING
-    end = n_texts + SMOOTHING
-    other = max(_smoothed_total(total, distinct) - end - predicted.sum(), SMOOTHING)
-    masses = np.concatenate([[end, other], predicted])
+    words, frequencies = common["word"].combine_chunks(), common["count"].to_numpy()
+    predicted = frequencies[:predicted_words]
+    others = distinct - bool(n_texts) - len(predicted)
+    buckets = max(math.ceil(BUCKETS_PER_ROOT * math.sqrt(others)), 1)
+    # A slice would be shipped with the buffers of all common words.
+    alphabet = Alphabet(words.take(np.arange(len(predicted))), buckets)
+    masses = np.concatenate([[n_texts], _bucket_counts(counts, alphabet), predicted]) + SMOOTHING
     network = Gru(masses / masses.sum(), hidden, window, learning_rate)
-    words = common["word"].combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(
-        Vocabulary(words, frequencies, n_texts, network)
+        Vocabulary(words, frequencies, n_texts, alphabet, network)
     )
 
     weights = network.initial_vector(seed)
@@ -128,16 +153,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated id. Other columns are ignored, and an empty table gives an empty result.
     """
     shared, weights = model.vocabulary, model.weights
+    total = _smoothed_total(model.train_tokens, model.distinct_tokens)
 
     def score(batches: Batches) -> Iterator[Columns]:
         vocabulary = shared.value
         log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0.0)
         log_end = math.log10(vocabulary.texts + SMOOTHING) if vocabulary.texts else 0.0
+        # The network's total holds an unseen word per bucket, that of the base score only one.
+        log_surplus = math.log1p(SMOOTHING * (vocabulary.alphabet.buckets - 1) / total)
+        log_unigram = vocabulary.network.log_unigram + log_surplus
         for batch in text_batches(batches, BATCH_BYTES):
             words = split_words(batch["text"])
             tokens, offsets = vocabulary.tokens(words)
             likelihoods = vocabulary.network.log_likelihoods(weights, tokens, offsets)
-            unigram = row_sums(vocabulary.network.log_unigram[tokens], offsets)
+            unigram = row_sums(log_unigram[tokens], offsets)
             places = pc.index_in(words.distinct, vocabulary.words).fill_null(-1).to_numpy()
             is_rare = (places < 0)[words.codes]
             n_rare = row_sums(is_rare, words.offsets)
@@ -163,7 +192,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.col("log_counts")
         + F.col("seen")
         + (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
-        - F.col("n_tokens") * math.log10(_smoothed_total(model.train_tokens, model.distinct_tokens))
+        - F.col("n_tokens") * math.log10(total)
     )
     return (
         partial.join(rare, "row", "left")
@@ -189,6 +218,25 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield {"word": [END_WORD], "count": [batch.num_rows]}
 
 
+def _bucket_counts(counts: DataFrame, alphabet: Alphabet) -> np.ndarray:
+    """The sum of the smoothed counts of each bucket's training words."""
+
+    def locate(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"bucket": alphabet.encode(batch["word"]) - OTHER, "count": batch["count"]}
+
+    sums = (
+        map_batches(counts.where(F.col("word") != END_WORD), locate, "bucket long, count long")
+        .where(F.col("bucket") < alphabet.buckets)
+        .groupBy("bucket")
+        .agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass"))
+        .toArrow()
+    )
+    masses = np.zeros(alphabet.buckets)
+    masses[sums["bucket"].to_numpy()] = sums["mass"].to_numpy()
+    return masses
+
+
 def _summarise(counts: DataFrame) -> tuple[int, int, int, pa.Table]:
     """The number of tokens, distinct tokens and texts, and the common words in order.
 

@@ -99,6 +99,26 @@ def test_context_beats_the_unigram_model_on_held_out_texts(spark):
     assert np.mean(list(gains.values())) > 0.8 * math.log10(2)
 
 
+@pytest.mark.parametrize("common_words", [0, 100])
+def test_words_beyond_the_predicted_ones_have_context(spark, monkeypatch, common_words):
+    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", common_words)
+    forward, backward = (" a ".join(words) for words in (SYLLABLES, SYLLABLES[::-1]))
+    model = fit_language_model(documents(spark, enumerate([forward] * 200)), predicted_words=1)
+    scored = score_documents(documents(spark, enumerate([forward, backward])), model)
+    usual, permuted = scored.orderBy("doc_id").collect()
+    assert usual.base_score == pytest.approx(permuted.base_score)
+    assert usual.score > permuted.score + 5
+
+
+def test_probabilities_add_up_over_all_buckets(spark):
+    model = fit_language_model(documents(spark, [(0, prose(0, 60))]), predicted_words=3, merges=0)
+    texts = ["", "unseen", *set(prose(0, 60).split())]
+    scored = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    end, unseen, *seen = (10**row.score for row in scored.collect())
+    buckets = model.vocabulary.value.alphabet.buckets
+    assert end + (buckets * unseen + sum(seen)) / end == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert tuples(score_documents(documents(spark, []), model)) == []
