@@ -7,7 +7,8 @@ connect it. So the join never lists pairs:
 2. The others are dealt into blocks with the sets that they meet, and linked within blocks. That
    connects the bulk of each group, at a cost in proportion to its size.
 3. Buckets that still hold several classes compare signatures across classes, and name the pairs
-   of blocks with anything within the radius. Those are linked too, which completes the join.
+   of blocks with anything within the radius. Those are linked too, which completes the join. The
+   buckets of a large class are pooled first, so that its sets are not compared once per key.
 
 Links are confirmed on the whole shingle sets, and a task passes on only a spanning forest.
 """
@@ -38,6 +39,9 @@ ALL_BATCHES = -1
 # A block's rows are weighed as this many shingles each, on top of those that they have.
 ROW_WEIGHT = 256
 
+# A class is large in the buckets where it fills more than this share of a block.
+LARGE_CLASS_SHARE = 0.25
+
 KEY_SCHEMA = "key long, delegate long, set_id long"
 SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 
@@ -147,17 +151,23 @@ class HammingJoin:
 
         A passage that many documents share crowds a bucket with sets that are otherwise unlike.
         Comparing them would take quadratic time, so those that provably have no link leave first.
+        Large buckets with the same largest class are then pooled.
         """
         mixed = _mixed_buckets(members)
+        sized = members.join(broadcast_if_small(mixed), "key")
         is_crowded = F.col("fringe_rows") > self.block_rows
+        is_large = is_crowded | (F.col("core_rows") > LARGE_CLASS_SHARE * self.block_rows)
+        if mixed.where(is_large).isEmpty():
+            return sized
+        sized = cut_lineage(sized)
+        large = sized.where(is_large & ~is_crowded)
         if not mixed.where(is_crowded).isEmpty():
-            sized = cut_lineage(members.join(broadcast_if_small(mixed), "key"))
             crowd = sized.where(is_crowded).select("set_id", "component").distinct()
             able = self._sharing_enough(crowd.join(contents.select("set_id", "text"), "set_id"))
             staying = sized.where(is_crowded).join(broadcast_if_small(able), "set_id")
-            members = sized.where(~is_crowded).unionByName(staying).select(*members.columns)
-            mixed = _mixed_buckets(members)
-        return members.join(broadcast_if_small(mixed), "key")
+            large = large.unionByName(staying)
+        pooled = _pool_buckets(large.select(*members.columns, F.col("core").alias("pool")))
+        return sized.where(~is_large).unionByName(pooled)
 
     def _sharing_enough(self, crowd: DataFrame) -> DataFrame:
         """The sets that share enough shingles for a link with all other classes together."""
@@ -241,12 +251,29 @@ class HammingJoin:
         return to_bytes(batch["signature"])[0].view(SYMBOL).reshape(-1, self.index.symbols)
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
+def _pool_buckets(members: DataFrame) -> DataFrame:
+    """The ``members`` and their buckets' sizes, with a ``pool`` as one bucket if that saves pairs.
+
+    Near copies share most of their keys, so their buckets hold much the same sets. Sets that met
+    in any bucket of a pool still meet in it.
+    """
+    pooled = cut_lineage(members.withColumn("key", F.col("pool")).distinct())
+    apart, together = _mixed_buckets(members, "pool"), _mixed_buckets(pooled, "pool")
+    pairs = F.col("fringe_rows") * (F.col("fringe_rows") / 2 + F.col("core_rows"))
+    costs = together.join(apart.groupBy("pool").agg(F.sum(pairs).alias("pairs_apart")), "pool")
+    together = cut_lineage(costs.where(pairs < F.col("pairs_apart")).drop("pairs_apart"))
+    apart = cut_lineage(apart.join(together, "pool", "anti"))
+    merged = pooled.drop("pool").join(broadcast_if_small(together), "key")
+    separate = members.drop("pool").join(broadcast_if_small(apart), "key")
+    return merged.unionByName(separate).drop("pool")
+
+
+def _mixed_buckets(members: DataFrame, *carried: str) -> DataFrame:
     """The keys with several classes: the largest (``core``), and the rows in and outside it."""
     return cut_lineage(
-        members.groupBy("key", "component")
+        members.groupBy("key", *carried, "component")
         .count()
-        .groupBy("key")
+        .groupBy("key", *carried)
         .agg(
             F.max_by("component", "count").alias("core"),
             F.max("count").alias("core_rows"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.components import connected_components
-from starsift.llm.hamming_join import HammingJoin
+from starsift.llm.hamming_join import HammingJoin, _pool_buckets
 from starsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from starsift.llm.signatures import MultiIndex, minhash, shingle_sets
 from starsift.operators import joins
@@ -78,6 +78,30 @@ def test_a_shared_passage_crowds_no_comparison(spark, monkeypatch):
     assert max(compared) <= 17
 
 
+def test_a_large_class_is_not_compared_once_per_key(spark, monkeypatch):
+    texts = [f"{prose(0, 200)} ending{number}" for number in range(150)]
+    texts += [f"{prose(0, 200)} {prose(seed, 100)}" for seed in range(1, 9)]
+    rows, compared, open_tiles = list(enumerate(texts)), [], HammingJoin._open_tiles
+
+    def record(join, members):
+        compared.append(members.where("component = 0").count())
+        return open_tiles(join, members)
+
+    monkeypatch.setattr(HammingJoin, "_open_tiles", record)
+    found = near_duplicate_classes(documents(spark, rows), block_rows=64)
+    assert_same_rows(found, brute_force(rows))
+    assert 150 <= compared[0] < 300
+
+
+def test_buckets_are_pooled_only_where_that_saves_pairs(spark):
+    alike = [(key, 1, member, max(member, 1)) for key in (10, 11) for member in range(4)]
+    unlike = [(key, 2, member, 2) for key in (20, 30) for member in (4, 5)]
+    unlike += [(key, 2, key + place, key + place) for key in (20, 30) for place in range(3)]
+    members = frame(spark, alike + unlike, "key long, pool long, set_id long, component long")
+    buckets = _pool_buckets(members).groupBy("key", "core_rows", "fringe_rows").count()
+    assert_same_rows(buckets, [(1, 2, 2, 4), (20, 2, 3, 5), (30, 2, 3, 5)])
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rows = odd_rows() + [(20, "a b c d e f g"), (21, "A\tb c d e f\ng H"), (22, "b c d e f g")]
     rows += [(23, "ONE "), (24, "É"), (25, "é"), (26, "another text with that id"), (27, "no id")]
