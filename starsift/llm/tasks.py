@@ -1,22 +1,17 @@
 """Running array code on the executors, in batches of bounded size."""
 
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
-from pathlib import Path
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-import starsift
 from starsift.llm.arrays import row_slices, run_offsets, to_bytes
+from starsift.runtime import ship_library
 
 Model = TypeVar("Model")
 Batches = Iterator[pa.RecordBatch]
@@ -40,7 +35,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``function`` that yields the columns of the DDL ``schema`` by name."""
-    _ship_library(frame.sparkSession.sparkContext)
+    ship_library(frame.sparkSession.sparkContext)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -59,7 +54,7 @@ def text_column(
 
     The model must be of bounded size. It is broadcast, so that a worker unpacks it once.
     """
-    _ship_library(spark.sparkContext)
+    ship_library(spark.sparkContext)
     shared = spark.sparkContext.broadcast(model)
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
@@ -119,17 +114,3 @@ def _release_memory() -> None:
 
 def _as_arrow(values: Any, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Have Spark serve this library to every executor, including those that join later."""
-    package = Path(starsift.__file__).parent
-    if not package.is_dir():
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"starsift-{uuid.uuid4().hex}.zip")
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))

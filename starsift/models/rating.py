@@ -20,6 +20,7 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.literals import constant
 from starsift.functions.text import tokens
 from starsift.models.evaluation import accuracy
+from starsift.models.sparse_forest import SparseForestClassifier
 from starsift.models.training import (
     PARALLEL_FITS,
     Candidate,
@@ -41,8 +42,10 @@ DEPTH = 5
 
 MAX_CLASSES = 1000
 
-# While it trains, a forest holds four bytes per row and vocabulary term.
+# While it trains, MLlib's forest holds four bytes per row and vocabulary term. Where that would
+# exceed 2 GB in all, the forest is grown from the sparse rows instead.
 CELLS_PER_PARTITION = 50_000_000
+MAX_DENSE_CELLS = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,9 @@ def fit_rating_model(
     encoder = _encoder(vocabulary, rules)
     # Declaring the number of classes saves the forest a pass to find it.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    forest = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, weightCol="count"
-    )
+    fits_densely = row_count * len(vocabulary.terms) <= MAX_DENSE_CELLS
+    trainer = RandomForestClassifier if fits_densely else SparseForestClassifier
+    forest = trainer(numTrees=num_trees, maxDepth=max_depth, seed=seed, weightCol="count")
     label = _label(classes).alias("label", metadata=nominal)
     rows = _training_rows(train, encoder, label, row_count, CELLS_PER_PARTITION // rules.size)
     with cached(rows) as encoded:

@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+import starsift
 from starsift.functions.literals import constant
 
 T = TypeVar("T")
@@ -95,3 +99,17 @@ def concurrently(
     with ThreadPoolExecutor(max_workers=parallelism or max(len(tasks), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+@cache
+def ship_library(context: SparkContext) -> None:
+    """Have Spark serve this library to every executor, including those that join later."""
+    package = Path(starsift.__file__).parent
+    if not package.is_dir():
+        return
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"starsift-{uuid.uuid4().hex}.zip")
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+        for module in package.rglob("*.py"):
+            files.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
