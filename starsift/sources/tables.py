@@ -1,6 +1,7 @@
 """Parquet tables that jobs hand to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StringType
 
 from starsift.sources.files import FileSystem
 
@@ -9,8 +10,16 @@ STREAM_LOG = "_spark_metadata"
 
 
 def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over ``partitions``, or over as many as their size calls for."""
-    return rows.repartition(partitions) if partitions else rows.hint("rebalance")
+    """Spread rows evenly over ``partitions``, or over as many as their size calls for.
+
+    In the latter case rows are dealt by a hash of their texts and numbers, and Spark splits a
+    partition that copies overfill. To deal rows in turn, every task would first have to sort its
+    whole input, which spills.
+    """
+    if partitions:
+        return rows.repartition(partitions)
+    names = [f.name for f in rows.schema if isinstance(f.dataType, StringType | NumericType)]
+    return rows.hint("rebalance", *[f"`{name.replace('`', '``')}`" for name in names])
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

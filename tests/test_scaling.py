@@ -16,7 +16,7 @@ from starsift.runtime import cut_lineage
 from starsift.schema import VOTE_COLUMNS
 from starsift.sources.dataset import Dataset
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.tables import write_table
+from starsift.sources.tables import rebalance, write_table
 from tests.support import assert_same_rows, executed_plan, run_sql
 
 # Thresholds at which small test tables are treated as large ones would be.
@@ -159,3 +159,13 @@ def test_salting_evens_out_partitions_and_keeps_the_join_whole(skewed):
     lookup = skewed.groupBy("user_id").count()
     joined = salted.join(key.replicate(lookup), key.columns).select("review_id", "count")
     assert_same_rows(joined, skewed.join(lookup, "user_id").select("review_id", "count"))
+
+
+def test_rebalancing_needs_no_sort_and_splits_a_mass_of_copies(spark, set_conf):
+    set_conf(AS_IF_LARGE)
+    rows = spark.range(90_000, numPartitions=30).selectExpr(
+        "if(id % 3 = 0, 'copy', md5(string(id))) AS `the.text`", "map('number', id) AS tags"
+    )
+    assert "RoundRobinPartitioning" not in final_plan(rebalance(rows))
+    dealt = rebalance(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 90_000 and dealt.task.value_counts(normalize=True).max() < 0.15
