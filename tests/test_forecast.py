@@ -166,6 +166,12 @@ def test_each_candidate_has_the_error_of_a_plain_fit_on_all_its_rows(spark, smal
         assert score == pytest.approx(rmse(answers.avg_rating, answers.prediction), rel=1e-12)
 
 
+@pytest.mark.parametrize("row_count", [8_000, 48_000])
+def test_more_training_rows_make_more_partitions_and_no_larger_ones(spark, row_count):
+    rows = stable_layout(spark.range(row_count), ["id"], row_count, 1000)
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1150
+
+
 @pytest.mark.parametrize("ratings", [[4.0], [4.5, 5.0], [-3.0, -2.0]])
 def test_a_tiny_training_set_predicts_within_its_range(spark, ratings):
     schema = "business_id string, lag_avg1 double, lag_cnt1 long, year int, month int"
