@@ -33,6 +33,7 @@ from starsift.models.training import (
 from starsift.operators.joins import hot_values
 from starsift.operators.ratings import index_labels
 from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
+from starsift.operators.term_batches import term_vectors
 from starsift.operators.terms import TermRules, Vocabulary, fit_vocabulary
 from starsift.runtime import cached, collect_at_most, concurrently, small_frame
 
@@ -83,7 +84,7 @@ def fit_rating_model(
         train.sparkSession,
         [
             partial(collect_at_most, index_labels(train), MAX_CLASSES, "star classes"),
-            partial(fit_vocabulary, train, rules),
+            partial(fit_vocabulary, train, rules, in_batches=True),
         ],
     )
     if not labels:
@@ -99,7 +100,7 @@ def fit_rating_model(
     trainer = RandomForestClassifier if fits_densely else SparseForestClassifier
     forest = trainer(numTrees=num_trees, maxDepth=max_depth, seed=seed, weightCol="count")
     label = _label(classes).alias("label", metadata=nominal)
-    rows = _training_rows(train, encoder, label, row_count, CELLS_PER_PARTITION // rules.size)
+    rows = _training_rows(train, vocabulary, rules, label, row_count)
     with cached(rows) as encoded:
         fitted = forest.fit(encoded)
 
@@ -221,19 +222,23 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 
 def _training_rows(
-    train: DataFrame, encoder: PipelineModel, label: Column, row_count: int, rows_per_partition: int
+    train: DataFrame, vocabulary: Vocabulary, rules: TermRules, label: Column, row_count: int
 ) -> DataFrame:
     """The ``features``, ``label`` and ``count`` of each distinct review, in a stable layout.
 
     Texts are encoded where they are read, so the one shuffle carries two hashes and a sparse
-    vector. The copies of an id that alone would overfill a partition are counted beforehand.
+    vector, the same that :func:`_encoder` gives. The copies of an id that alone would overfill a
+    partition are counted beforehand.
     """
+    rows_per_partition = CELLS_PER_PARTITION // rules.size
     keys = ["id_hash", "text_hash", "label"]
     hashes = F.xxhash64(*REVIEW_KEY).alias("id_hash"), F.xxhash64("text").alias("text_hash")
     one = F.lit(1).cast("long").alias("count")
 
     def encode(reviews: DataFrame) -> DataFrame:
-        return encoder.transform(reviews).select(*hashes, label, "features", one)
+        columns = [*hashes, label]
+        encoded = term_vectors(reviews, columns, vocabulary.terms, vocabulary.idf, rules.separator)
+        return encoded.select("*", one)
 
     def count_copies(rows: DataFrame) -> DataFrame:
         figures = F.first("features").alias("features"), F.sum("count").alias("count")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import constant
 from starsift.functions.text import TOKEN_SEPARATOR, tokens, without_words
 from starsift.operators.rows import top_rows_per_group
+from starsift.operators.term_batches import batch_totals
 from starsift.runtime import small_frame
 
 # The default number of terms, and the documents that a term must occur in.
@@ -61,19 +62,26 @@ def tokenize(documents: DataFrame, rules: TermRules = TermRules()) -> DataFrame:
     return with_words.withColumn("filtered", without_words("words", rules.excluded()))
 
 
-def vocabulary_table(documents: DataFrame, rules: TermRules = TermRules()) -> DataFrame:
+def vocabulary_table(
+    documents: DataFrame, rules: TermRules = TermRules(), in_batches: bool = False
+) -> DataFrame:
     """Per ``term``: ``term_index``, ``total_count``, ``doc_count`` and ``idf``, from one scan.
 
-    With N documents, ``idf`` is ``ln((N + 1) / (doc_count + 1))``.
+    With N documents, ``idf`` is ``ln((N + 1) / (doc_count + 1))``. Counting ``in_batches`` gives
+    the same rows; it starts Python workers, but is several times faster on a large table.
     """
-    ranked = _top_terms(_term_totals(documents, rules), rules, "doc_count")
+    totals = _summed_batches(documents, rules) if in_batches else _term_totals(documents, rules)
+    ranked = _top_terms(totals, rules, "doc_count")
     idf = F.ln((F.col("of_all_documents") + 1) / (F.col("doc_count") + 1))
     return ranked.select("term", "term_index", "total_count", "doc_count", idf.alias("idf"))
 
 
-def fit_vocabulary(documents: DataFrame, rules: TermRules = TermRules()) -> Vocabulary:
+def fit_vocabulary(
+    documents: DataFrame, rules: TermRules = TermRules(), in_batches: bool = False
+) -> Vocabulary:
     """Learn the vocabulary. Only its ``rules.size`` terms are collected."""
-    rows = sorted(vocabulary_table(documents, rules).collect(), key=lambda row: row.term_index)
+    table = vocabulary_table(documents, rules, in_batches)
+    rows = sorted(table.collect(), key=lambda row: row.term_index)
     return Vocabulary([row.term for row in rows], [row.idf for row in rows])
 
 
@@ -196,6 +204,16 @@ def _term_totals(documents: DataFrame, rules: TermRules, by: Sequence[str] = ())
     )
 
 
+def _summed_batches(documents: DataFrame, rules: TermRules) -> DataFrame:
+    """:func:`_term_totals` from the totals of each batch of documents."""
+    return (
+        batch_totals(documents, rules.separator)
+        .where(~F.col("term").isin(*rules.excluded()))
+        .groupBy("term")
+        .agg(F.sum("total_count").alias("total_count"), F.sum("doc_count").alias("doc_count"))
+    )
+
+
 def _top_terms(totals: DataFrame, rules: TermRules, overall: str) -> DataFrame:
     """The vocabulary rows of ``totals``, with ``term_index`` and ``of_all_documents``.
 
