@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.literals import constant
-from starsift.functions.text import tokens
 from starsift.models.evaluation import accuracy
 from starsift.models.sparse_forest import SparseForestClassifier
 from starsift.models.training import (
@@ -202,14 +201,14 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     rows = [{"term": term, "importance": share} for term, share in zip(terms, importances) if term]
     vocabulary = small_frame(reviews.sparkSession, rows, "term string, importance double")
 
-    distinct_terms = F.explode(F.array_distinct(tokens("text", separator)))
     usage = (
-        reviews.select("stars", distinct_terms.alias("term"))
-        .join(F.broadcast(vocabulary), "term", "semi")
-        .groupBy("term")
+        term_vectors(reviews, ["stars"], terms, [1.0] * len(terms), separator)
+        .select("stars", F.explode(F.unwrap_udt("features")["indices"]).alias("term_index"))
+        .groupBy("term_index")
         .agg(F.count("*").alias("doc_count"), F.avg("stars").alias("term_avg_rating"))
+        .withColumn("term", F.get(constant(terms, "array<string>"), "term_index"))
     )
-    # One row per vocabulary term, which bounds both this window and the broadcast above.
+    # One row per vocabulary term, which bounds this window.
     ranking = Window.orderBy(F.desc("importance"), "term")
     return vocabulary.join(usage, "term", "left").select(
         F.row_number().over(ranking).alias("position"),
