@@ -32,7 +32,7 @@ from starsift.models.training import (
 from starsift.operators.joins import hot_values
 from starsift.operators.ratings import index_labels
 from starsift.operators.sampling import REVIEW_KEY, sample_rows, split_rows
-from starsift.operators.term_batches import term_vectors
+from starsift.operators.term_batches import packed_terms, term_usage, term_vectors, unpack_terms
 from starsift.operators.terms import TermRules, Vocabulary, fit_vocabulary
 from starsift.runtime import cached, collect_at_most, concurrently, small_frame
 
@@ -95,20 +95,24 @@ def fit_rating_model(
     encoder = _encoder(vocabulary, rules)
     # Declaring the number of classes saves the forest a pass to find it.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    fits_densely = row_count * len(vocabulary.terms) <= MAX_DENSE_CELLS
-    trainer = RandomForestClassifier if fits_densely else SparseForestClassifier
+    width = len(vocabulary.terms)
+    packed = row_count * width > MAX_DENSE_CELLS
+    trainer = SparseForestClassifier if packed else RandomForestClassifier
     forest = trainer(numTrees=num_trees, maxDepth=max_depth, seed=seed, weightCol="count")
     label = _label(classes).alias("label", metadata=nominal)
-    rows = _training_rows(train, vocabulary, rules, label, row_count)
+    rows = _training_rows(train, vocabulary, rules, label, row_count, packed)
     with cached(rows) as encoded:
-        fitted = forest.fit(encoded)
+        if packed:
+            fitted = forest.fit_packed(encoded, width, partial(unpack_terms, vocabulary.idf))
+        else:
+            fitted = forest.fit(encoded)
 
     decoder = IndexToString(
         inputCol="prediction", outputCol="predicted_stars", labels=[str(c) for c in classes]
     )
     commonest = min(labels, key=lambda row: (-row.review_count, row.stars)).stars
     model = PipelineModel([*encoder.stages, fitted, decoder])
-    return RatingFit(model, row_count, len(vocabulary.terms), commonest)
+    return RatingFit(model, row_count, width, commonest)
 
 
 def search_rating_models(
@@ -135,22 +139,29 @@ def search_rating_models(
     return Search("accuracy", candidates, scores, higher_is_better=True)
 
 
-def predict_stars(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+def predict_stars(model: PipelineModel, reviews: DataFrame, in_batches: bool = False) -> DataFrame:
     """The reviews that have text, with ``predicted_stars`` and its label, ``prediction``.
 
-    Works on batches and streams, and needs no ``stars``.
+    Works on batches and streams, and needs no ``stars``. Encoding the texts ``in_batches`` gives
+    the same answers without the ``text`` column; it starts Python workers, but is faster on a
+    large table.
     """
-    scored = model.transform(reviews.where(F.isnotnull("text")))
+    rows = reviews.where(F.isnotnull("text"))
+    columns = (reviews.drop("text") if in_batches else reviews).columns
+    if in_batches and (forest := _stage(model, RandomForestClassificationModel)):
+        terms = _stage(model, CountVectorizerModel).vocabulary
+        idf = _stage(model, ElementwiseProduct).getScalingVec().toArray()
+        rows = term_vectors(rows, columns, terms, idf, _stage(model, RegexTokenizer).getPattern())
+        model = PipelineModel([forest, _stage(model, IndexToString)])
     stars = F.col("predicted_stars").cast("int").alias("predicted_stars")
-    return scored.select(*reviews.columns, "prediction", stars)
+    return model.transform(rows).select(*columns, "prediction", stars)
 
 
 def labelled_predictions(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Actual and predicted ratings, as labels and as stars. An unseen class has no label."""
     label = _label(model_classes(model)).alias("label")
-    return predict_stars(model, reviews).select(
-        "review_id", "prediction", label, "stars", "predicted_stars"
-    )
+    scored = predict_stars(model, reviews.select("review_id", "stars", "text"), in_batches=True)
+    return scored.select("review_id", "prediction", label, "stars", "predicted_stars")
 
 
 def model_classes(model: PipelineModel) -> list[int]:
@@ -201,13 +212,8 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     rows = [{"term": term, "importance": share} for term, share in zip(terms, importances) if term]
     vocabulary = small_frame(reviews.sparkSession, rows, "term string, importance double")
 
-    usage = (
-        term_vectors(reviews, ["stars"], terms, [1.0] * len(terms), separator)
-        .select("stars", F.explode(F.unwrap_udt("features")["indices"]).alias("term_index"))
-        .groupBy("term_index")
-        .agg(F.count("*").alias("doc_count"), F.avg("stars").alias("term_avg_rating"))
-        .withColumn("term", F.get(constant(terms, "array<string>"), "term_index"))
-    )
+    term = F.get(constant(terms, "array<string>"), "term_index")
+    usage = term_usage(reviews, "stars", terms, separator).withColumn("term", term)
     # One row per vocabulary term, which bounds this window.
     ranking = Window.orderBy(F.desc("importance"), "term")
     return vocabulary.join(usage, "term", "left").select(
@@ -216,18 +222,23 @@ def term_importance(model: PipelineModel, reviews: DataFrame) -> DataFrame:
         "importance",
         F.sum("importance").over(ranking).alias("cumulative_importance"),
         F.coalesce("doc_count", F.lit(0)).alias("doc_count"),
-        "term_avg_rating",
+        F.col("mean").alias("term_avg_rating"),
     )
 
 
 def _training_rows(
-    train: DataFrame, vocabulary: Vocabulary, rules: TermRules, label: Column, row_count: int
+    train: DataFrame,
+    vocabulary: Vocabulary,
+    rules: TermRules,
+    label: Column,
+    row_count: int,
+    packed: bool,
 ) -> DataFrame:
     """The ``features``, ``label`` and ``count`` of each distinct review, in a stable layout.
 
     Texts are encoded where they are read, so the one shuffle carries two hashes and a sparse
-    vector, the same that :func:`_encoder` gives. The copies of an id that alone would overfill a
-    partition are counted beforehand.
+    vector, the same that :func:`_encoder` gives, or the ``packed`` terms that it follows from. The
+    copies of an id that alone would overfill a partition are counted beforehand.
     """
     rows_per_partition = CELLS_PER_PARTITION // rules.size
     keys = ["id_hash", "text_hash", "label"]
@@ -235,9 +246,10 @@ def _training_rows(
     one = F.lit(1).cast("long").alias("count")
 
     def encode(reviews: DataFrame) -> DataFrame:
-        columns = [*hashes, label]
-        encoded = term_vectors(reviews, columns, vocabulary.terms, vocabulary.idf, rules.separator)
-        return encoded.select("*", one)
+        columns, terms, separator = [*hashes, label], vocabulary.terms, rules.separator
+        if packed:
+            return packed_terms(reviews, columns, terms, separator).select("*", one)
+        return term_vectors(reviews, columns, terms, vocabulary.idf, separator).select("*", one)
 
     def count_copies(rows: DataFrame) -> DataFrame:
         figures = F.first("features").alias("features"), F.sum("count").alias("count")

@@ -7,7 +7,7 @@ follow by subtraction. Only the counts of the open nodes are collected.
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -24,16 +24,23 @@ from starsift.sources.files import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
 
+# From a batch's features to the feature, row and value of each entry, in order of feature.
+Unpack = Callable[[pa.Array], tuple[np.ndarray, ...]]
+
 # The counts that a task keeps at once. Open nodes beyond them wait for a further pass.
 COUNTS_PER_PASS = 4_000_000
 
 # Binned blocks are small, so a task adds up those of several partitions before the shuffle.
 PARTITIONS_PER_TASK = 8
 
+# Every node visits every block, so batches are joined up to this size. Rows count in 16 bits.
+BLOCK_BYTES = 1 << 22
+BLOCK_ROWS = 1 << 16
+
 # A block lists its non-zero entries feature by feature, and how often each tree draws each row.
 BLOCK_TYPES = {
     "starts": np.int64,
-    "rows": np.int32,
+    "rows": np.uint16,
     "bins": np.uint16,
     "labels": np.int32,
     "weights": np.float64,
@@ -106,20 +113,26 @@ class SparseForestClassifier(RandomForestClassifier):
     """
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        name = self.getFeaturesCol()
+        width = dataset.select(name).first()[0].size
+        return self.fit_packed(dataset.withColumn(name, F.unwrap_udt(name)), width, _unpack_vectors)
+
+    def fit_packed(
+        self, dataset: DataFrame, width: int, unpack: Unpack
+    ) -> RandomForestClassificationModel:
+        """The model of :meth:`fit`, from ``width`` features in any form that ``unpack`` reads."""
         spark = dataset.sparkSession
         ship_library(spark.sparkContext)
-        width = dataset.select(self.getFeaturesCol()).first()[0].size
         classes = dataset.schema[self.getLabelCol()].metadata["ml_attr"]["num_vals"]
-        vector = F.unwrap_udt(self.getFeaturesCol())
         weight = F.col(self.getWeightCol()) if self.isSet(self.weightCol) else F.lit(1)
         rows = dataset.select(
-            vector["indices"].alias("indices"),
-            vector["values"].alias("values"),
+            F.col(self.getFeaturesCol()).alias("features"),
             F.col(self.getLabelCol()).alias("label"),
-            weight.alias("weight"),
+            weight.cast("double").alias("weight"),
         )
-        thresholds = _thresholds(rows, width, self.getMaxBins())
-        pack = partial(_blocks, thresholds, self.getNumTrees(), self.getBootstrap(), self.getSeed())
+        thresholds = _thresholds(rows, unpack, width, self.getMaxBins())
+        draws = self.getNumTrees(), self.getBootstrap(), self.getSeed()
+        pack = partial(_blocks, unpack, thresholds, *draws)
         blocks = rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in BLOCK_TYPES))
         tasks = dataset.rdd.getNumPartitions() // PARTITIONS_PER_TASK
         with cached(blocks):
@@ -191,16 +204,51 @@ class SparseForestClassifier(RandomForestClassifier):
             files.discard(folder)
 
 
-def _thresholds(rows: DataFrame, width: int, bins: int) -> np.ndarray:
+def _unpack_vectors(vectors: pa.StructArray) -> tuple[np.ndarray, ...]:
+    features, values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+    rows = np.repeat(np.arange(len(vectors)), vectors.field("indices").value_lengths().to_numpy())
+    order = np.argsort(features, kind="stable")
+    return features[order], rows[order], values[order]
+
+
+def _entries(unpack: Unpack, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The feature, row and value of each non-zero entry."""
+    features, rows, values = unpack(batch["features"])
+    positive = values > 0
+    return features[positive], rows[positive], values[positive]
+
+
+def _joined(batches: Batches) -> Batches:
+    """The same rows in the same order, in batches the size of a block."""
+    for first in batches:
+        waiting, size = [first], first.nbytes
+        while size < BLOCK_BYTES and (batch := next(batches, None)) is not None:
+            waiting.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches(BLOCK_ROWS)
+
+
+def _value_weights(unpack: Unpack, batches: Batches) -> Batches:
+    """The weight of each value of each feature per block, which remains to be added up."""
+    for batch in _joined(batches):
+        features, rows, values = _entries(unpack, batch)
+        weights = batch["weight"].to_numpy().take(rows)
+        entries = pa.table({"feature": features, "value": values, "weight": weights})
+        groups = entries.group_by(["feature", "value"], use_threads=False)
+        summed = groups.aggregate([("weight", "sum")])
+        yield from summed.select(["feature", "value", "weight_sum"]).to_batches()
+
+
+def _thresholds(rows: DataFrame, unpack: Unpack, width: int, bins: int) -> np.ndarray:
     """Per feature, the ascending borders of its bins, padded with infinity.
 
     They lie midway between the values that occur. More values than bins share them by weight.
     """
+    weigh = partial(_value_weights, unpack)
     values = (
-        rows.select("weight", F.inline(F.arrays_zip("indices", "values")).alias("feature", "value"))
-        .where(F.col("value") > 0)
+        rows.mapInArrow(weigh, "feature int, value double, weight_sum double")
         .groupBy("feature", "value")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight_sum").alias("weight"))
     )
     feature = Window.partitionBy("feature")
     ascending = feature.orderBy("value")
@@ -219,20 +267,17 @@ def _thresholds(rows: DataFrame, width: int, bins: int) -> np.ndarray:
 
 
 def _blocks(
-    thresholds: np.ndarray, trees: int, bootstrap: bool, seed: int, batches: Batches
+    unpack: Unpack, thresholds: np.ndarray, trees: int, bootstrap: bool, seed: int, batches: Batches
 ) -> Batches:
-    """Each batch as one row of ``BLOCK_TYPES``. The draws do not depend on the batches' size."""
+    """Each block as one row of ``BLOCK_TYPES``. The draws do not depend on the blocks' size."""
     draw = _generator(seed, TaskContext.get().partitionId(), 0)
-    for batch in batches:
-        features, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-        order = np.argsort(features.astype(np.min_scalar_type(len(thresholds))), kind="stable")
-        order = order[values[order] > 0]
-        starts = np.searchsorted(features[order], np.arange(len(thresholds) + 1))
-        columns = np.split(values[order], starts[1:-1])
-        lengths, shape = batch["indices"].value_lengths().to_numpy(), (batch.num_rows, trees)
+    for batch in _joined(batches):
+        features, rows, values = _entries(unpack, batch)
+        starts = np.searchsorted(features, np.arange(len(thresholds) + 1))
+        columns, shape = np.split(values, starts[1:-1]), (batch.num_rows, trees)
         block = {
             "starts": starts,
-            "rows": np.repeat(np.arange(batch.num_rows), lengths)[order],
+            "rows": rows,
             "bins": np.concatenate(list(map(np.searchsorted, thresholds, columns))),
             "labels": batch["label"].to_numpy(),
             "weights": batch["weight"].to_numpy(),
@@ -251,25 +296,28 @@ def _count(
     batches: Batches,
 ) -> Batches:
     """A task's non-zero counts for :meth:`Node.split`, by their ``cell`` among all ``nodes``."""
-    _, bin_count, classes = shape
+    slots, bin_count, classes = shape
+    first_bins = np.arange(slots) * bin_count
     counts = np.zeros((len(nodes), math.prod(shape)))
     for block in (block for batch in batches for block in batch.to_pylist()):
         starts, rows, bins, labels, weights, draws = (
             np.frombuffer(block[name], kind) for name, kind in BLOCK_TYPES.items()
         )
         for tree, members in groupby(zip(nodes, features, counts), lambda member: member[0].tree):
-            drawn = weights * draws.reshape(len(roots), -1)[tree]
-            places = _route(roots[tree], drawn > 0, starts, rows, bins)
+            times = draws.reshape(len(roots), -1)[tree]
+            drawn = weights * times
+            places = _route(roots[tree], times > 0, starts, rows, bins)
             for node, tried, own in members:
                 is_here = places == node.place
                 here = np.flatnonzero(is_here)
                 own[:classes] += np.bincount(labels[here], drawn[here], classes)
                 stops = starts[tried + 1]
                 holders = np.concatenate([rows[a:b] for a, b in zip(starts[tried], stops)])
-                found, ends = np.flatnonzero(is_here[holders]), np.cumsum(stops - starts[tried])
-                slots = np.searchsorted(ends, found, "right")
-                cells = slots * bin_count + bins[found + (stops - ends)[slots]]
-                np.add.at(own, cells * classes + labels[holders[found]], drawn[holders[found]])
+                found = np.flatnonzero(is_here.take(holders))
+                ends, held = np.cumsum(stops - starts[tried]), holders[found].astype(np.intp)
+                sizes = np.diff(np.searchsorted(found, ends), prepend=0)
+                cells = np.repeat(first_bins, sizes) + bins[found + np.repeat(stops - ends, sizes)]
+                own += np.bincount(cells * classes + labels[held], drawn[held], len(own))
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "weight": counts.ravel()[cells]})
 
@@ -278,13 +326,13 @@ def _route(
     root: Node, is_drawn: np.ndarray, starts: np.ndarray, rows: np.ndarray, bins: np.ndarray
 ) -> np.ndarray:
     """The place that each row of a block has reached in a tree; 0 if the tree did not draw it."""
-    places = is_drawn.astype(np.int32)
+    places = is_drawn.astype(np.min_scalar_type(max(node.place for node in root.walk())))
     for node in root.walk():
         if node.children:
             column = slice(starts[node.feature], starts[node.feature + 1])
-            above = rows[column][bins[column] > node.last_left_bin]
+            above = rows[column][bins[column] > node.last_left_bin].astype(np.intp)
             is_here = places == node.place
-            places <<= is_here
+            places += places * is_here
             places[above] += is_here[above]
     return places
 

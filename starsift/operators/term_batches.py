@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from starsift.functions.text import TOKEN_SEPARATOR, tokens
 from starsift.runtime import ship_library
@@ -53,6 +53,46 @@ def term_vectors(
     return texts.mapInArrow(partial(_vectors, list(terms), np.array(weights, float)), schema)
 
 
+def packed_terms(
+    documents: DataFrame, columns: Sequence[Column | str], terms: Sequence[str], separator: str
+) -> DataFrame:
+    """Each document's ``columns``, and as binary ``features`` the numbers of the terms in its text.
+
+    That is a fraction of the size of a vector, and Spark sorts and caches it without looking into
+    it. :func:`unpack_terms` gives the entries of :func:`term_vectors` from it.
+    """
+    texts = _texts(documents, columns, separator)
+    schema = StructType([*texts.schema[:-1], StructField("features", BinaryType())])
+    return texts.mapInArrow(partial(_pack, list(terms)), schema)
+
+
+def unpack_terms(weights: Sequence[float], packed: pa.Array) -> tuple[np.ndarray, ...]:
+    """The term number, row and weighted count of each term of each row, by term and then row."""
+    kind, texts = _number_type(len(weights)), packed.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    numbers = np.frombuffer(data[starts[0] : starts[-1]], kind).astype(np.int64)
+    rows = np.repeat(np.arange(len(texts)), np.diff(starts) // kind.itemsize)
+    indices, holders, counts = _count_pairs(numbers, rows, len(texts))
+    return indices, holders, counts * np.array(weights, float)[indices]
+
+
+def term_usage(
+    documents: DataFrame, column: str, terms: Sequence[str], separator: str
+) -> DataFrame:
+    """Per ``term_index``: the ``doc_count`` that hold it, and the ``mean`` of their ``column``."""
+    texts = _texts(documents, [F.col(column).cast("double").alias("value")], separator)
+    schema = "term_index int, doc_count long, value_count long, value_sum double"
+    return (
+        texts.mapInArrow(partial(_usage, list(terms)), schema)
+        .groupBy("term_index")
+        .agg(
+            F.sum("doc_count").alias("doc_count"),
+            F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("mean"),
+        )
+    )
+
+
 def _texts(documents: DataFrame, columns: Sequence[Column | str], separator: str) -> DataFrame:
     """The ``columns`` and the text's bytes, or its tokens where only Spark knows the separator."""
     ship_library(documents.sparkSession.sparkContext)
@@ -61,53 +101,100 @@ def _texts(documents: DataFrame, columns: Sequence[Column | str], separator: str
     return documents.select(*columns, text.alias("_text"))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row of every token of a batch, and the tokens, among which may be empty ones."""
-    if not pa.types.is_list(texts.type):
-        texts = pc.ascii_split_whitespace(_normalized(texts))
-    lengths = texts.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(texts)), lengths), texts.flatten()
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the code of every token of a batch, and the words that the codes stand for."""
+    if pa.types.is_list(texts.type):
+        lengths = texts.value_lengths().fill_null(0).to_numpy()
+        coded = texts.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+    else:
+        lengths, pieces = _pieces(texts)
+        coded = pieces.dictionary_encode()
+        codes = np.frombuffer(coded.indices.buffers()[1], np.int32, len(coded))[::2]
+    return np.repeat(np.arange(len(texts)), lengths), codes.astype(np.int64), coded.dictionary
+
 
+def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each of the UTF-8 ``texts`` has, and all tokens with nulls between them.
 
-def _normalized(texts: pa.Array) -> pa.Array:
-    """UTF-8 ``texts`` in lower case, with spaces in place of the default separators."""
+    The nulls cover the separators, so that no token is copied out of its text.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    raw = texts.buffers()[2].to_pybytes()
     for capital in WIDE_CAPITALS:
-        if capital.encode() in texts.buffers()[2].to_pybytes():
+        if capital.encode() in raw:
             texts = pc.replace_substring(texts, capital, capital.lower())
-    valid, offsets, data = texts.buffers()
-    buffers = [valid, offsets, pa.py_buffer(data.to_pybytes().translate(TOKEN_BYTES))]
-    kind = pa.large_string() if pa.types.is_large_binary(texts.type) else pa.string()
-    return pa.Array.from_buffers(kind, len(texts), buffers, offset=texts.offset)
+    # A space before each text keeps its first token apart from the last of the text before.
+    _, offsets, data = pc.binary_replace_slice(texts, 0, 0, b" ").buffers()
+    letters = data.to_pybytes().translate(TOKEN_BYTES)
+    in_token = np.frombuffer(letters, np.uint8) != ord(" ")
+    edges = np.flatnonzero(np.diff(in_token, prepend=False, append=False))
+    lengths = np.diff(np.searchsorted(edges[::2], np.frombuffer(offsets, np.int64, len(texts) + 1)))
+    every_other = np.full(len(edges) // 8 + 1, 0b01010101, np.uint8)
+    buffers = [pa.py_buffer(part) for part in (every_other, edges, letters)]
+    return lengths, pa.Array.from_buffers(pa.large_string(), max(len(edges) - 1, 0), buffers)
+
+
+def _known_tokens(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term number of every token of a batch that is one of the ``terms``."""
+    rows, codes, words = _tokens(texts)
+    numbers = pc.index_in(words, terms.cast(words.type)).fill_null(-1).to_numpy()[codes]
+    found = np.flatnonzero(numbers >= 0)
+    return rows[found], numbers[found]
 
 
-def _count_pairs(rows: np.ndarray, terms: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of row and term number in ascending order, and how often each occurs."""
-    keys = rows * width + terms
+def _number_type(term_count: int) -> np.dtype:
+    return np.min_scalar_type(term_count).newbyteorder("<")
+
+
+def _count_pairs(firsts: np.ndarray, seconds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs in ascending order, and how often each occurs. ``seconds < width``."""
+    keys = firsts * width + seconds
     narrowest = np.promote_types(np.min_scalar_type(keys.max(initial=0)), np.uint32)
     pairs, counts = np.unique(keys.astype(narrowest), return_counts=True)
-    return (pairs // width).astype(np.int32), (pairs % width).astype(np.int32), counts
+    leading = pairs // width
+    return leading.astype(np.int32), (pairs - leading * width).astype(np.int32), counts
 
 
 def _totals(batches: Batches) -> Batches:
     for batch in batches:
-        rows, words = _tokens(batch["_text"])
-        coded = words.dictionary_encode()
-        numbers, terms = coded.indices.to_numpy(), coded.dictionary
+        rows, numbers, words = _tokens(batch["_text"])
+        terms = words.cast(pa.string())
         _, held, _ = _count_pairs(rows, numbers, len(terms))
         totals = pa.record_batch(
             {"term": terms, "total_count": np.bincount(numbers), "doc_count": np.bincount(held)}
         )
-        yield totals.filter(pc.not_equal(terms, ""))
+        yield totals
         yield pa.record_batch([[""], [0], [batch.num_rows]], schema=totals.schema)
 
 
+def _pack(terms: list[str], batches: Batches) -> Batches:
+    known, kind = pa.array(terms, pa.string()), _number_type(len(terms))
+    for batch in batches:
+        rows, numbers = _known_tokens(batch["_text"], known)
+        starts = np.searchsorted(rows, np.arange(batch.num_rows + 1)) * kind.itemsize
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(numbers.astype(kind))]
+        packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, buffers)
+        yield batch.append_column("features", packed.cast(pa.binary())).drop_columns("_text")
+
+
+def _usage(terms: list[str], batches: Batches) -> Batches:
+    known, width = pa.array(terms, pa.string()), max(len(terms), 1)
+    documents, valued, sums = np.zeros(width, np.int64), np.zeros(width, np.int64), np.zeros(width)
+    for batch in batches:
+        holders, indices, _ = _count_pairs(*_known_tokens(batch["_text"], known), width)
+        has_value = batch["value"].is_valid().to_numpy(zero_copy_only=False)
+        documents += np.bincount(indices, minlength=width)
+        valued += np.bincount(indices[has_value.take(holders)], minlength=width)
+        sums += np.bincount(indices, batch["value"].fill_null(0).to_numpy().take(holders), width)
+    figures = {"doc_count": documents, "value_count": valued, "value_sum": sums}
+    yield pa.record_batch({"term_index": np.arange(width, dtype=np.int32), **figures})
+
+
 def _vectors(terms: list[str], weights: np.ndarray, batches: Batches) -> Batches:
     known, width = pa.array(terms, pa.string()), max(len(terms), 1)
     for batch in batches:
-        rows, words = _tokens(batch["_text"])
-        numbers = pc.index_in(words, known).fill_null(-1).to_numpy()
-        found = np.flatnonzero(numbers >= 0)
-        holders, indices, counts = _count_pairs(rows[found], numbers[found], width)
+        holders, indices, counts = _count_pairs(*_known_tokens(batch["_text"], known), width)
         starts = np.searchsorted(holders, np.arange(batch.num_rows + 1)).astype(np.int32)
         sparse = [
             np.zeros(batch.num_rows, np.int8),

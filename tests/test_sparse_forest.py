@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -5,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from starsift.models import sparse_forest
 from starsift.models.sparse_forest import SparseForestClassifier
+from starsift.operators.term_batches import packed_terms, unpack_terms
 
 
 def labelled(spark, rows):
@@ -35,3 +38,16 @@ def test_rows_without_features_get_the_heaviest_class(spark):
     empty = Vectors.sparse(4, {})
     rows = labelled(spark, [(empty, 0.0, 1), (empty, 0.0, 1), (empty, 2.0, 9)] * 20)
     assert SparseForestClassifier(weightCol="count", seed=-1).fit(rows).predict(empty) == 2
+
+
+def test_every_row_counts_in_a_partition_of_several_blocks(spark):
+    first = sparse_forest.BLOCK_ROWS
+    texts = spark.range(first + 500, numPartitions=1).selectExpr(
+        f"if(id < {first}, 'early', 'late') AS text", f"double(id >= {first}) AS label"
+    )
+    rows = packed_terms(texts, ["label"], ["late"], r"\W")
+    rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    forest = SparseForestClassifier(numTrees=1, bootstrap=False)
+    model = forest.fit_packed(rows, 1, partial(unpack_terms, [1.0]))
+    answers = [list(model.predictProbability(Vectors.dense([count]))) for count in (0, 1)]
+    assert answers == [[1, 0], [0, 1]]

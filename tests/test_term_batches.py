@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.feature import ElementwiseProduct, RegexTokenizer
 from pyspark.ml.linalg import Vectors
 
-from starsift.operators.term_batches import term_vectors
+from starsift.operators.term_batches import packed_terms, term_vectors, unpack_terms
 from starsift.operators.terms import TermRules, fit_vocabulary, vocabulary_table
 from tests.support import frame, tuples
 
@@ -63,3 +63,18 @@ def test_a_missing_text_holds_no_term(spark):
     texts = frame(spark, [(None,), ("Soup soup",), (None,)], "text string").coalesce(1)
     found = [row.features for row in term_vectors(texts, [], ["soup"], [1.5], r"\W").collect()]
     assert found == [Vectors.sparse(1, entries) for entries in ({}, {0: 3.0}, {})]
+
+
+@pytest.mark.parametrize("unused", [0, 300, 70_000])
+def test_packed_terms_hold_the_entries_of_the_vectors(documents, unused):
+    terms = [*[f"absent{n}" for n in range(unused)], "soup", "x", "ok"]
+    weights = [1 + n / 7 for n in range(len(terms))]
+    vectors = term_vectors(documents, [], terms, weights, r"\W").collect()
+    packed = packed_terms(documents, [], terms, r"\W").toArrow()["features"].combine_chunks()
+    for part in (slice(None), slice(0, 6), slice(8, 11)):
+        expected = [
+            (index, row, value)
+            for row, (vector,) in enumerate(vectors[part])
+            for index, value in zip(vector.indices, vector.values)
+        ]
+        assert list(zip(*unpack_terms(weights, packed[part]))) == sorted(expected)
